@@ -154,8 +154,29 @@ class _Reader:
             self.cursors.advance(rows, self.cursors.longs(rows))
         elif kind == "fixed" or kind in _FIXED_WIDTHS:
             self.cursors.advance(rows, _FIXED_WIDTHS.get(kind) or schema["size"])
+        elif kind == "array":
+            self._skip_blocks([schema["items"]], rows)
+        elif kind == "map":
+            self._skip_blocks(["string", schema["values"]], rows)
         elif kind != "null":
-            raise TypeError(f"Avro {kind} is not a type of a flat table")
+            raise TypeError(f"unknown Avro type {kind}")
+
+    def _skip_blocks(self, item: list, rows: np.ndarray) -> None:
+        """Step over counted blocks of items up to the empty one. A negative count is followed by a size."""
+        cursors, left = self.cursors, np.zeros(len(rows), np.int64)
+        while True:
+            starting = rows[left == 0]
+            counts = cursors.longs(starting)
+            cursors.longs(starting[counts < 0])
+            room = cursors.end[starting] - cursors.position[starting]
+            cursors.bad[starting] |= (counts > room) | (counts < -room)
+            left[left == 0] = np.abs(counts)
+            going = (left > 0) & ~cursors.bad[rows]
+            rows, left = rows[going], left[going] - 1
+            for part in item:
+                self.read(part, rows, None)
+            if not len(rows):
+                return
 
 
 def decode_bodies(

@@ -21,23 +21,31 @@ def _decimal(value: str, scale: int) -> str:
     return f"binary(char(2 * {size})) || unhex(right(lpad(hex({unscaled}), 16, '0'), 2 * {size}))"
 
 
-def _value(field: StructField) -> str:
+def _encoding(field: StructField) -> tuple[str | dict, str]:
+    """The Avro type of a column, and SQL for the bytes of a value that isn't null."""
     match field.dataType:
         case StringType():
-            return f"{_long(f'octet_length({field.name})')} || binary({field.name})"
+            return "string", f"{_long(f'octet_length({field.name})')} || binary({field.name})"
         case LongType() | IntegerType():
-            return _long(field.name)
+            return "long", _long(field.name)
         case TimestampType():
-            return _long(f"unix_millis({field.name})")
+            return {"type": "long", "logicalType": "timestamp-millis"}, _long(f"unix_millis({field.name})")
         case DecimalType(precision=precision, scale=scale) if precision <= 18:
-            return _decimal(field.name, scale)
+            kind = {"type": "bytes", "logicalType": "decimal", "precision": precision, "scale": scale}
+            return kind, _decimal(field.name, scale)
     raise TypeError(f"cannot write column {field.name} of type {field.dataType.simpleString()} as Avro")
 
 
+def avro_schema(record: StructType, name: str) -> dict:
+    """The Avro schema of what `to_framed_avro` writes, for entering in the registry."""
+    fields = [{"name": field.name, "type": ["null", _encoding(field)[0]], "default": None} for field in record]
+    return {"type": "record", "name": name, "fields": fields}
+
+
 def to_framed_avro(record: StructType, schema_id: int) -> Column:
     """Byte 0, `schema_id` in four bytes, then the columns of `record`, each a union of null and its type.
 
     Timestamps are written as epoch milliseconds.
     """
-    unions = (f"coalesce(X'02' || {_value(field)}, X'00')" for field in record)
+    unions = (f"coalesce(X'02' || {_encoding(field)[1]}, X'00')" for field in record)
     return F.expr(f"concat(X'00{schema_id.to_bytes(4, 'big').hex()}', {', '.join(unions)})")

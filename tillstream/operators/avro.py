@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.functions.avro_read import avro_decoder, can_read
-from tillstream.functions.avro_write import to_framed_avro
+from tillstream.functions.avro_write import avro_schema, to_framed_avro
 from tillstream.operators.defaults import DEFAULT_CURRENCY
 from tillstream.schemas import TRANSACTIONS
 from tillstream.sources.registry import WriterSchema, writer_schemas
@@ -68,6 +68,10 @@ class AvroValue:
     schema_id: int
     schemas: Mapping[int, WriterSchema] = field(hash=False)
 
+    def definition(self) -> dict:
+        """The Avro schema that must be registered under `schema_id`."""
+        return avro_schema(StructType.fromDDL(self.columns), "Value")
+
     def encode(self) -> Column:
         return to_framed_avro(StructType.fromDDL(self.columns), self.schema_id)
 

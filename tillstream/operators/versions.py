@@ -32,7 +32,7 @@ class LastWins:
 
     def resolve(self, versions: DataFrame) -> DataFrame:
         winners = latest(versions, self.keys, self.order)
-        return winners.where(f"NOT {DELETED}") if DELETED in versions.columns else winners
+        return winners.where(f"NOT {DELETED}").drop(DELETED) if DELETED in versions.columns else winners
 
     def fold(self, versions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """Drop versions that lose to another with the same `within`. Deletes stay, to stop late old versions."""
@@ -51,7 +51,7 @@ class HighestSinceDelete:
         position = _struct(self.order)
         deletes = versions.where(DELETED).groupBy(*self.keys).agg(F.expr(f"max({position}) AS _deleted_at"))
         survivors = join_null_safe(versions.where(f"NOT {DELETED}"), deletes, self.keys, "left")
-        survivors = survivors.where(f"_deleted_at IS NULL OR {position} > _deleted_at").drop("_deleted_at")
+        survivors = survivors.where(f"_deleted_at IS NULL OR {position} > _deleted_at").drop("_deleted_at", DELETED)
         return latest(survivors, self.keys, [self.rank, *self.order])
 
     def fold(self, versions: DataFrame, within: Sequence[str] = ()) -> DataFrame:

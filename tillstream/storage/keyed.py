@@ -46,7 +46,7 @@ class KeyedTable(Table):
 
     def current(self, partitions: Collection[int | None] | None = None, matching: DataFrame | None = None) -> DataFrame:
         """One row per key that is not deleted. `partitions` must hold the deciding versions of the wanted keys."""
-        return self.layout.rule.resolve(self.versions(partitions, matching)).drop(REVISION, DELETED)
+        return self.layout.rule.resolve(self.versions(partitions, matching)).drop(REVISION)
 
     def compact(self, partitions: Collection[int | None] | None = None) -> None:
         """Rewrite partitions, each on its own, without their outdated versions. `current` is unaffected."""
