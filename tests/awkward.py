@@ -19,10 +19,12 @@ from tillstream.schemas import CUSTOMERS, INPUT_TABLES, MERCHANTS, SOURCE_TABLES
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 SECOND, MINUTE, DAY = 10**6, 60 * 10**6, 86_400 * 10**6
 
-_NAMES = ["An", "an", "", None, 'The "Inn"', "two\nlines", "Café", "Café", "\U0001f35c \\ bar"]
-_GROUPS = ["Food", "Food", "FOOD", "Fashion", "", None, "Ｆood", "\U0001f35c"]
+_NAMES = ["An", "an", "", None, 'The "Inn"', "two\nlines", "Cafe\u0301", "Caf\u00e9", "\U0001f35c \\ bar"]
+_GROUPS = ["Food", "Food", "FOOD", "Fashion", "", None, "\uff26ood", "\U0001f35c"]
 _AMOUNTS = ["100.00"] * 8 + ["0.01", "250.50", "1.28", "900.00", "0.00", "-5.00", None]
-_STATUSES = ["SUCCESS"] * 7 + ["PENDING"] * 5 + ["FAILED", "FAILED", "REFUNDED", "REFUNDED", "success", "SUCCESS ", None]
+_STATUSES = ["SUCCESS"] * 7 + ["PENDING"] * 5 + [
+    "FAILED", "FAILED", "REFUNDED", "REFUNDED", "success", "SUCCESS ", None
+]
 _STEPS = [0, 0, 1, 999, 1000, SECOND, 5 * SECOND, 5 * SECOND, 55 * SECOND, MINUTE, MINUTE]
 _PAUSES = [10 * MINUTE, 15 * MINUTE, 30 * MINUTE, 31 * MINUTE]
 _ARROW_TYPES = {
@@ -40,13 +42,17 @@ def at(text: str) -> int:
     return (datetime.fromisoformat(text).replace(tzinfo=UTC) - EPOCH) // timedelta(microseconds=1)
 
 
-_ANCHORS = [at(text) for text in ("2023-11-25", "2023-12-28", "2024-02-01", "2024-02-16", "2024-02-23", "2024-03-10 05:30")]
+_ANCHORS = [
+    at(text) for text in ("2023-11-25", "2023-12-28", "2024-02-01", "2024-02-16", "2024-02-23", "2024-03-10 05:30")
+]
 
 
 def _schema(name: str) -> pa.Schema:
     for source in SOURCE_TABLES:
         if name == source.log:
-            image = pa.struct((column, _ARROW_TYPES[kind.replace("TIMESTAMP", "BIGINT")]) for column, kind in source.types.items())
+            image = pa.struct(
+                (column, _ARROW_TYPES[kind.replace("TIMESTAMP", "BIGINT")]) for column, kind in source.types.items()
+            )
             columns = column_types(source.log_columns.replace(source.image, "IMAGE"))
             return pa.schema((column, _ARROW_TYPES.get(kind, image)) for column, kind in columns.items())
     return pa.schema((column, _ARROW_TYPES[kind]) for column, kind in column_types(INPUT_TABLES[name]).items())
@@ -72,7 +78,14 @@ def payment(transaction_id: str, time: str, amount: str = "10.00", status: str =
 def change(seq: int, before: dict | None, after: dict | None, committed: str = "2024-02-24") -> dict:
     op = "c" if before is None else "d" if after is None else "u"
     times = {"committed_at": at(committed), "published_at": at(committed)}
-    return {"seq": seq, "transaction_id": (after or before)["transaction_id"], "op": op, "before": before, "after": after, **times}
+    return {
+        "seq": seq,
+        "transaction_id": (after or before)["transaction_id"],
+        "op": op,
+        "before": before,
+        "after": after,
+        **times,
+    }
 
 
 def _times(rng: random.Random, count: int) -> list[int]:
@@ -118,7 +131,9 @@ def _customer(rng: random.Random, key: int, time: int) -> dict:
 
 
 def _merchant(rng: random.Random, key: int, time: int) -> dict:
-    return {"merchant_id": key, "merchant_name": rng.choice(_NAMES), "category": rng.choice(_GROUPS), "created_at": time}
+    return {
+        "merchant_id": key, "merchant_name": rng.choice(_NAMES), "category": rng.choice(_GROUPS), "created_at": time
+    }
 
 
 def _log(rng: random.Random, key_name: str, new_key, new_row, count: int) -> list[dict]:
@@ -146,7 +161,9 @@ def _log(rng: random.Random, key_name: str, new_key, new_row, count: int) -> lis
 
 
 def _json(fields: dict) -> str:
-    members = (f'"{name}":{value if isinstance(value, Decimal) else json.dumps(value)}' for name, value in fields.items())
+    members = (
+        f'"{name}":{value if isinstance(value, Decimal) else json.dumps(value)}' for name, value in fields.items()
+    )
     return f"{{{','.join(members)}}}"
 
 
@@ -157,17 +174,34 @@ def _topic(rng: random.Random, new_message, count: int) -> list[dict]:
         key, fields = new_message(rng, rng.choice(_ANCHORS[1:4]) + rng.randint(-2, 2) * MINUTE)
         value, name = _json(fields), rng.choice(list(fields))
         if rng.random() < 0.25:
-            value = rng.choice([None, None, None, "", value[:-3], "[1]", _json({**fields, name: [1]}), _json({**fields, name: None})])
+            value = rng.choice(
+                [None, None, None, "", value[:-3], "[1]", _json({**fields, name: [1]}), _json({**fields, name: None})]
+            )
         if rng.random() < 0.06:
             key = rng.choice([None, "", key[:-2]])
         received = time - rng.choice([0, 0, 0, DAY])
-        rows.append({"msg_partition": number % 3, "msg_offset": number // 3, "msg_key": key, "msg_value": value, "received_at": received})
+        rows.append(
+            {
+                "msg_partition": number % 3,
+                "msg_offset": number // 3,
+                "msg_key": key,
+                "msg_value": value,
+                "received_at": received,
+            }
+        )
     return rows
 
 
 def _payment_message(rng: random.Random, time: int) -> tuple[str, dict]:
-    fields = {"customer_id": rng.randint(1, 5), "merchant_id": _maybe(rng, _hot_or_any(rng, 2)), "customer_name": rng.choice(_NAMES)}
-    return f"pay{_hot_or_any(rng, 60)}", {**fields, "amount": Decimal(rng.choice(_AMOUNTS[:-1])), "transaction_time": time // 1000}
+    fields = {
+        "customer_id": rng.randint(1, 5),
+        "merchant_id": _maybe(rng, _hot_or_any(rng, 2)),
+        "customer_name": rng.choice(_NAMES),
+    }
+    return (
+        f"pay{_hot_or_any(rng, 60)}",
+        {**fields, "amount": Decimal(rng.choice(_AMOUNTS[:-1])), "transaction_time": time // 1000},
+    )
 
 
 def _revenue_message(rng: random.Random, time: int) -> tuple[str, dict]:
@@ -185,7 +219,7 @@ def _letter(rng: random.Random, time: int) -> dict:
         "topic": rng.choice(["processed.enriched_transactions", "processed.merchant_revenue_1min", "other"]),
         "msg_partition": rng.randint(0, 3),
         "msg_offset": _hot_or_any(rng, 40),
-        "error": rng.choice(["Code 27 at 1234\nline 2", "Code 6 at 1\r\n", "\nx", "", "code ٣"]),
+        "error": rng.choice(["Code 27 at 1234\nline 2", "Code 6 at 1\r\n", "\nx", "", "code \u0663"]),
         "raw_message": rng.choice(["", "\U0001f35c", "{}"]),
     }
 
@@ -203,5 +237,7 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         "enriched_messages": _topic(rng, _payment_message, 300),
         "revenue_messages": _topic(rng, _revenue_message, 300),
         "dead_letters": [_letter(rng, time) for time in _times(rng, 120)] * 2,
-        "fraud_labels": [{"transaction_id": f"t{n}", "is_fraud": rng.choice([0, 0, 1, None])} for n in range(0, 700, 11)],
+        "fraud_labels": [
+            {"transaction_id": f"t{n}", "is_fraud": rng.choice([0, 0, 1, None])} for n in range(0, 700, 11)
+        ],
     }

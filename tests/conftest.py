@@ -18,6 +18,12 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         # Small enough for the hot keys of the test tables to be cut into chunks.
         MIN_CHUNK_ROWS_SETTING: "20",
+        # Without Hadoop's native library each local file costs a subprocess or several, so write fewer of them.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
     }
     # The tests run hundreds of short jobs, which finish before the JVM's slower compiler would pay off.
     os.environ.setdefault("_JAVA_OPTIONS", "-Xmx4g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")

@@ -27,14 +27,23 @@ def messages(days):
             key = json.dumps({"window_start": str(start), "merchant_id": merchant})
             value = json.dumps({"window_end": received // 1000, "total_revenue": revenue, "transaction_count": count})
             rows += [
-                {"msg_partition": merchant, "msg_offset": 2 * day + retry, "msg_key": key, "msg_value": value, "received_at": received}
+                {
+                    "msg_partition": merchant,
+                    "msg_offset": 2 * day + retry,
+                    "msg_key": key,
+                    "msg_value": value,
+                    "received_at": received,
+                }
                 for retry in range(1 + (day == 20))
             ]
     return {"revenue_messages": rows}
 
 
 def findings(result):
-    return {(merchant, (start - MONDAY).days, kind) for merchant, start, kind in tuples(result.select("merchant_id", "day_start", "kind"))}
+    return {
+        (merchant, (start - MONDAY).days, kind)
+        for merchant, start, kind in tuples(result.select("merchant_id", "day_start", "kind"))
+    }
 
 
 def test_breaks_in_rhythm_are_flagged_but_the_rhythm_itself_is_not(spark, tmp_path):

@@ -57,13 +57,17 @@ def test_decoding_equals_a_value_by_value_decoder(spark, tmp_path, messages, reg
         {"schema_id": 90 + n, "subject": "transactions-value", "schema_version": 9, "schema_json": text}
         for n, text in enumerate(["{", '"long"', '{"type": "record"}', "null"])
     ]
-    messages = messages + [{**messages[0], "msg_offset": -n, "msg_value": slow_avro.frame(90 + n, b"\0")} for n in range(4)]
+    messages = messages + [
+        {**messages[0], "msg_offset": -n, "msg_value": slow_avro.frame(90 + n, b"\0")} for n in range(4)
+    ]
     expected = Counter()
     for message in messages:
         outcome, entry, record = slow_decode(message["msg_value"], registry)
         before, after = record.get("before") or {}, record.get("after") or {}
         position = (message["msg_partition"], message["msg_offset"])
-        envelope = (entry.get("schema_id"), record.get("op"), record.get("seq"), (after or before).get("transaction_id"))
+        envelope = (
+            entry.get("schema_id"), record.get("op"), record.get("seq"), (after or before).get("transaction_id")
+        )
         images = (image.get(name) for name in ("status", "amount") for image in (before, after))
         expected[*position, outcome, *envelope, *images] += 1
     assert {row[2] for row in expected} == {"ok", "tombstone", "bad_frame", "unknown_schema", "bad_body"}
@@ -78,7 +82,9 @@ def test_ingest_keeps_the_highest_seq_across_restarts(spark, tmp_path, large_dir
     for message in messages:
         outcome, entry, record = slow_decode(message["msg_value"], registry)
         if outcome == "ok":
-            rank = (record["seq"], message["msg_offset"], message["msg_partition"], entry["schema_version"], record["after"])
+            rank = (
+                record["seq"], message["msg_offset"], message["msg_partition"], entry["schema_version"], record["after"]
+            )
             key = (record["after"] or record["before"])["transaction_id"]
             winners[key] = max(winners.get(key, ()), rank)
         elif outcome != "tombstone":
@@ -86,7 +92,10 @@ def test_ingest_keeps_the_highest_seq_across_restarts(spark, tmp_path, large_dir
     expected = {}
     for key, (seq, _, _, version, image) in winners.items():
         if image:
-            times = {n: image[n] and datetime(1970, 1, 1) + timedelta(microseconds=image[n]) for n in ("transaction_time", "updated_at")}
+            times = {
+                n: image[n] and datetime(1970, 1, 1) + timedelta(microseconds=image[n])
+                for n in ("transaction_time", "updated_at")
+            }
             expected[key] = {"currency": "VND", "memo": None, **image, **times, "seq": seq, "schema_version": version}
 
     random.Random(4).shuffle(messages)
@@ -116,14 +125,21 @@ def test_fields_added_by_a_newer_writer_are_skipped(spark):
         return slow_avro.frame(1, before + b"".join(map(slow_avro.write, [*tags, 1, "k", 1, 5, 0, 42])))
 
     values = [body(1, 0), body(0, 2, "a", "b", -1, 2, "c", 0), body(2, 0), body(0, 2**60, "a", 0)]
-    decoded = decode_framed(spark.createDataFrame(zip(values), "msg_value BINARY"), {1: WriterSchema(1, writer)}, "id BIGINT")
+    decoded = decode_framed(
+        spark.createDataFrame(zip(values), "msg_value BINARY"), {1: WriterSchema(1, writer)}, "id BIGINT"
+    )
     found = {row["msg_value"]: row["record"] for row in records(decoded)}
     assert [found[value] for value in values] == [{"id": 42}, {"id": 42}, None, None]
 
 
 def test_encoding_is_byte_exact_at_every_size_boundary(spark):
-    numbers = [sign * 2**bits + nudge for bits in range(63) for sign in (1, -1) for nudge in (-1, 0)] + [2**63 - 1, -(2**63)]
-    rows = [(n, Decimal(n).scaleb(-2) if abs(n) < 10**15 else None, "é" * n if 0 <= n < 10**4 else None) for n in numbers]
+    numbers = [sign * 2**bits + nudge for bits in range(63) for sign in (1, -1) for nudge in (-1, 0)] + [
+        2**63 - 1, -(2**63)
+    ]
+    rows = [
+        (n, Decimal(n).scaleb(-2) if abs(n) < 10**15 else None, "\u00e9" * n if 0 <= n < 10**4 else None)
+        for n in numbers
+    ]
     columns = "number BIGINT, amount DECIMAL(15,2), text STRING"
     table = spark.createDataFrame(rows + [(None, None, None)], columns)
     for *values, message in tuples(table.withColumn("message", to_framed_avro(StructType.fromDDL(columns), 2**32 - 2))):

@@ -14,7 +14,9 @@ def parse(line):
 
 def test_options_are_typed_by_the_jobs_parameters():
     options = parse("expire_dead_letters --data-dir in --now 2024-05-01 --lifetime 3600")
-    assert (options.now, options.lifetime, options.work_dir) == (datetime(2024, 5, 1, tzinfo=UTC), timedelta(hours=1), None)
+    assert (options.now, options.lifetime, options.work_dir) == (
+        datetime(2024, 5, 1, tzinfo=UTC), timedelta(hours=1), None
+    )
     assert parse("settle_pending --data-dir in --share 1/3").share == Fraction(1, 3)
     assert parse("merchant_revenue_stream --data-dir in --end-of-input").end_of_input
     assert parse("load_payment_files --data-dir in --loads a b").loads == ["a", "b"]

@@ -42,12 +42,15 @@ def test_each_batch_sees_the_database_as_it_is_then(spark, tmp_path, url, execut
     assert run(change(1, None, payment("a", "2024-01-05"))) == Counter([("a", None, "Old name")])
     execute("INSERT INTO customers VALUES (1, 'An', NULL, 'Hue', NULL)")
     execute("""UPDATE merchants SET "merchant_name" = 'New name'""")
-    assert run(change(2, None, payment("b", "2024-01-06"))) == Counter([("a", None, "Old name"), ("b", "An", "New name")])
+    assert run(change(2, None, payment("b", "2024-01-06"))) == Counter(
+        [("a", None, "Old name"), ("b", "An", "New name")]
+    )
 
 
 def test_few_ids_are_fetched_by_key_and_many_by_range(spark, url, execute, monkeypatch):
     monkeypatch.setattr("tillstream.sources.database.IDS_PER_STATEMENT", 2)
-    execute(f"""INSERT INTO merchants VALUES {", ".join(f"({n}, 'Shop', NULL, '2024-01-05 09:30:00')" for n in range(20))}""")
+    for number in range(20):
+        execute(f"INSERT INTO merchants VALUES ({number}, 'Shop', NULL, '2024-01-05 09:30:00')")
     wanted = spark.sql("SELECT explode(array(3L, 3L, 5L, 8L, NULL)) AS merchant_id")
 
     def ids(rows):
@@ -56,5 +59,7 @@ def test_few_ids_are_fetched_by_key_and_many_by_range(spark, url, execute, monke
     assert ids(Database(spark, url).lookup(MERCHANTS, wanted)) == [3, 5, 8]
     assert ids(Database(spark, url, max_lookup_ids=2).lookup(MERCHANTS, wanted)) == [3, 4, 5, 6, 7, 8]
     assert ids(Database(spark, url).lookup(MERCHANTS, wanted.limit(0))) == []
-    assert tuples(Database(spark, url).read_dimension(MERCHANTS)) == Counter((n, "Shop", None, datetime(2024, 1, 5, 9, 30)) for n in range(20))
+    assert tuples(Database(spark, url).read_dimension(MERCHANTS)) == Counter(
+        (n, "Shop", None, datetime(2024, 1, 5, 9, 30)) for n in range(20)
+    )
     assert Database(spark, url).read_dimension(CUSTOMERS).isEmpty()

@@ -21,8 +21,10 @@ def area_under_curve(scores, is_positive):
 
 def test_fraud_scores_rank_later_fraud_first(spark, large_dir):
     scored = plain(predictions.fraud_scoring(spark, large_dir))
-    later = "FROM source_transactions LEFT JOIN fraud_labels USING (transaction_id) WHERE transaction_time >= '2024-01-01'"
-    assert_same(scored.drop_columns("score"), run_sql(large_dir, f"SELECT transaction_id, is_fraud {later}"))
+    later = """
+        SELECT transaction_id, is_fraud FROM source_transactions LEFT JOIN fraud_labels USING (transaction_id)
+        WHERE transaction_time >= '2024-01-01'"""
+    assert_same(scored.drop_columns("score"), run_sql(large_dir, later))
     scores = scored.to_pandas()
     assert scores.score.between(0, 1).all()
     labelled = scores.dropna()
@@ -88,7 +90,9 @@ def test_forecast_beats_repeating_the_previous_fortnight(spark, large_dir):
                sum(if(day = forecast_date - 14, amount, 0))::DECIMAL(25,2) AS baseline
         FROM dates JOIN paid USING (merchant_id) GROUP BY ALL"""
     assert_same(result.drop_columns("forecast"), run_sql(large_dir, observed))
-    actual, baseline, forecast = (np.array(result[name].to_pylist(), float) for name in ("actual", "baseline", "forecast"))
+    actual, baseline, forecast = (
+        np.array(result[name].to_pylist(), float) for name in ("actual", "baseline", "forecast")
+    )
     assert (forecast >= 0).all()
     assert ((forecast - actual) ** 2).sum() <= 0.7 * ((baseline - actual) ** 2).sum()
     assert math.isclose(forecast.sum(), actual.sum(), abs_tol=0.15 * actual.sum())
@@ -98,5 +102,7 @@ def test_forecast_continues_a_weekly_pattern_and_ignores_the_future(spark):
     start = date(2024, 2, 9)
     days = [start + timedelta(days=n) for n in range(-200, 5)]
     daily = [(1, day, 10**6 if day >= start else 300 if day.weekday() == 4 else 100) for day in days]
-    forecast = forecast_revenue(spark.createDataFrame(daily, "merchant_id INT, payment_date DATE, revenue INT"), start, 3)
+    forecast = forecast_revenue(
+        spark.createDataFrame(daily, "merchant_id INT, payment_date DATE, revenue INT"), start, 3
+    )
     assert [value for _, _, value in sorted(tuples(forecast))] == pytest.approx([300, 100, 100], rel=0.02)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tillstream.operators.joins import join_aggregate
 from tillstream.plans import audits, processing, reports, risk
 
 
@@ -44,4 +45,19 @@ def test_json_is_parsed_once_per_key_and_value_and_inside_the_jvm(spark, sample_
 
 
 def test_trailing_totals_pair_no_rows(spark, awkward_dir, plan):
-    assert not re.search("SortMergeJoin|NestedLoop|Cartesian|RangeFrame", plan(risk.unusual_amounts(spark, awkward_dir)))
+    assert not re.search(
+        "SortMergeJoin|NestedLoop|Cartesian|RangeFrame", plan(risk.unusual_amounts(spark, awkward_dir))
+    )
+
+
+def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "30")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
+    rows = session.range(0, 60_000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
+    joined = join_aggregate(rows, rows.groupBy("key").count(), ["key"])
+    assert joined.toArrow().num_rows == 60_000
+    assert "SortMergeJoin(skew=true)" in plan(joined)

@@ -43,6 +43,14 @@ def test_a_minute_closes_five_seconds_after_its_end_and_is_written_once(spark, t
         run(paid(7, "09:01:10", "40"))
 
 
+def test_a_change_that_missed_its_batch_counts_once(spark, tmp_path, deliver):
+    overtaken = {**paid(1, "09:00:10", "1"), "published_at": awkward.at("2024-02-24 00:00:01")}
+    merchant_revenue_stream(spark, deliver(paid(2, "09:00:11", "2")), tmp_path / "work")
+    merchant_revenue_stream(spark, deliver(overtaken), tmp_path / "work")
+    result = merchant_revenue_stream(spark, deliver(overtaken), tmp_path / "work", end_of_input=True)
+    assert minutes(result) == {"09:00": 3}
+
+
 def test_the_watermark_drops_only_what_is_late_for_a_closed_minute(spark, tmp_path, deliver):
     def run(*changes):
         return minutes(watermarked_merchant_revenue(spark, deliver(*changes), tmp_path / "work"))
@@ -76,14 +84,19 @@ def test_a_running_job_picks_up_new_changes_and_new_merchants(spark, tmp_path, d
         wait_until_applied(2)
     finally:
         query.stop()
-    assert tuples(job.enriched.current().select("transaction_id", "merchant_name")) == Counter([("p1", None), ("p2", "New")])
+    assert tuples(job.enriched.current().select("transaction_id", "merchant_name")) == Counter(
+        [("p1", None), ("p2", "New")]
+    )
     assert minutes(job.revenue.output.read()) == {"09:00": 1}
 
 
 def test_a_late_outcome_turns_a_later_hour_into_a_spike(spark, tmp_path, deliver):
     def outcomes(first_seq, committed, statuses):
         pending = payment("p", committed, status="PENDING")
-        return [change(seq, pending, {**pending, "status": status}, committed) for seq, status in enumerate(statuses, first_seq)]
+        return [
+            change(seq, pending, {**pending, "status": status}, committed)
+            for seq, status in enumerate(statuses, first_seq)
+        ]
 
     def spikes(*changes):
         return stream_failure_spikes(spark, deliver(*changes), tmp_path / "work").where("is_spike").count()

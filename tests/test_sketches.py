@@ -14,10 +14,13 @@ from tillstream.plans.reports import approx_amount_quantiles, approx_distinct_pa
 def test_distinct_payers(spark, large_dir):
     statement = f"""
         SELECT merchant_id, period, count(*), count(DISTINCT customer_id)
-        FROM (SELECT *, unnest([strftime(transaction_time, '%Y-%m-%d'), strftime(transaction_time, '%Y-%m'), 'all']) AS period
+        FROM (SELECT *, unnest([strftime(transaction_time, '%Y-%m-%d'), strftime(transaction_time, '%Y-%m'), 'all'])
+            AS period
               FROM {VALID_PAYMENTS} WHERE customer_id + merchant_id IS NOT NULL AND transaction_time IS NOT NULL)
         GROUP BY ALL"""
-    exact, estimated = sorted(tuples(run_sql(large_dir, statement))), sorted(tuples(approx_distinct_payers(spark, large_dir)))
+    exact, estimated = (
+        sorted(tuples(run_sql(large_dir, statement))), sorted(tuples(approx_distinct_payers(spark, large_dir)))
+    )
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     errors = [(abs(guess[3] - truth[3]), truth[3]) for guess, truth in zip(estimated, exact)]
     assert all(error <= max(2, 0.15 * payers) for error, payers in errors)
@@ -25,7 +28,8 @@ def test_distinct_payers(spark, large_dir):
 
 
 def test_amount_quantiles(spark, large_dir):
-    statement = f"SELECT merchant_id, currency, list(amount ORDER BY amount) AS amounts FROM {VALID_PAYMENTS} GROUP BY ALL"
+    statement = f"""
+        SELECT merchant_id, currency, list(amount ORDER BY amount) AS amounts FROM {VALID_PAYMENTS} GROUP BY ALL"""
     groups = {(row["merchant_id"], row["currency"]): row["amounts"] for row in records(run_sql(large_dir, statement))}
     for merchant, currency, count, lowest, *estimates, highest in tuples(approx_amount_quantiles(spark, large_dir)):
         amounts = groups.pop((merchant, currency))
@@ -42,7 +46,9 @@ def test_heavy_merchants_among_more_than_the_sketch_tracks_and_across_a_restart(
     counts = Counter({1: 13_000, 2: 400, 3: 199} | dict.fromkeys(range(100, 26_501), 1))
     merchants = list(counts.elements())
     random.Random(6).shuffle(merchants)
-    changes = [awkward.change(n, None, awkward.payment("p", "2024-02-24", merchant_id=m)) for n, m in enumerate(merchants)]
+    changes = [
+        awkward.change(n, None, awkward.payment("p", "2024-02-24", merchant_id=m)) for n, m in enumerate(merchants)
+    ]
     for part in (changes[:25_000], changes[25_000:]):
         data_dir = awkward.write_tables(tmp_path / "data", {"transaction_changes": part})
         heavy = approx_heavy_merchants(spark, data_dir, tmp_path / "work")

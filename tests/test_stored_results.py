@@ -31,7 +31,9 @@ def test_capture_takes_its_snapshot_once_and_then_only_new_changes(spark, tmp_pa
 def test_merge_rewrites_only_affected_months_and_only_once(spark, tmp_path):
     still, moved, gone = payment("still", "2023-10-05"), payment("moved", "2023-11-05"), payment("gone", "2023-12-05")
     changes = [change(1, moved, payment("moved", "2024-01-05")), change(2, gone, None)]
-    data_dir = awkward.write_tables(tmp_path / "data", {"source_transactions": [still, moved, gone], "transaction_changes": changes})
+    data_dir = awkward.write_tables(
+        tmp_path / "data", {"source_transactions": [still, moved, gone], "transaction_changes": changes}
+    )
     for _ in range(2):
         merged = replicas.merge_transaction_changes(spark, data_dir, tmp_path / "work")
     assert tuples(merged.select("transaction_id", "transaction_time", "last_seq")) == Counter(
@@ -63,7 +65,10 @@ def test_repairing_twice_leaves_the_complete_revenue(spark, awkward_dir, tmp_pat
         SELECT window_start, merchant_id, sum(sign * amount)::DECIMAL(25,2) AS total_revenue,
                sum(sign)::BIGINT AS transaction_count
         FROM {TIMED_IMAGES} GROUP BY ALL HAVING sum(sign) > 0"""
-    assert_same(Workspace(spark, tmp_path).keyed_table("repaired_revenue", RUNNING_TOTALS).current(), run_sql(awkward_dir, complete))
+    assert_same(
+        Workspace(spark, tmp_path).keyed_table("repaired_revenue", RUNNING_TOTALS).current(),
+        run_sql(awkward_dir, complete),
+    )
 
 
 def test_refresh_writes_only_changed_payments(spark, awkward_dir, tmp_path):
@@ -85,7 +90,9 @@ def test_a_second_replay_adds_nothing(spark, awkward_dir, tmp_path):
 
 def test_defaults_fill_absent_columns_but_not_nulls(spark, tmp_path):
     spark.sql("SELECT 'short' AS transaction_id, 5 AS amount").write.parquet(f"{tmp_path}/short")
-    spark.sql("SELECT 'full' AS transaction_id, string(NULL) AS currency, timestamp(NULL) AS updated_at").write.parquet(f"{tmp_path}/full")
+    spark.sql("SELECT 'full' AS transaction_id, string(NULL) AS currency, timestamp(NULL) AS updated_at").write.parquet(
+        f"{tmp_path}/full"
+    )
     loaded = ingestion.load_payment_files(spark, str(tmp_path), ["short", "full"])
     now = datetime(2024, 3, 1)
     assert tuples(loaded.select("transaction_id", "amount", "currency", "updated_at", "ingested_at")) == Counter(
@@ -97,12 +104,16 @@ def test_settlement_changes_exactly_its_share_and_nothing_else(spark, awkward_di
     candidates = records(replicas.settle_pending(spark, awkward_dir, tmp_path))
     source = records(run_sql(awkward_dir, "SELECT * FROM source_transactions"))
     chosen = {row["transaction_id"] for row in candidates if row["settled"]}
-    assert Counter(row["transaction_id"] for row in candidates) == Counter(row["transaction_id"] for row in source if row["status"] == "PENDING")
+    assert Counter(row["transaction_id"] for row in candidates) == Counter(
+        row["transaction_id"] for row in source if row["status"] == "PENDING"
+    )
     assert len(chosen) == len(candidates) * 15 // 65
 
     settled = {"status": "SUCCESS", "updated_at": datetime(2024, 3, 1)}
     expected = Counter(tuple((row | settled if row["transaction_id"] in chosen else row).values()) for row in source)
-    assert tuples(Workspace(spark, tmp_path).table("settled_payments", replicas.SETTLED_PAYMENTS).read().drop("settled")) == expected
+    assert tuples(
+        Workspace(spark, tmp_path).table("settled_payments", replicas.SETTLED_PAYMENTS).read().drop("settled")
+    ) == expected
 
 
 def test_random_choice_is_exact_even_and_independent_of_row_order(spark, monkeypatch):

@@ -17,12 +17,14 @@ LITERALS = {
         "-0": 0,
         "-9223372036854775808": -(2**63),
         "null": None,
-        **dict.fromkeys(["9223372036854775808", "7.0", "7e0", '"7"', "true", "07", "+7", "[7]", '{"q":1,"q":2}'], MALFORMED),
+        **dict.fromkeys(
+            ["9223372036854775808", "7.0", "7e0", '"7"', "true", "07", "+7", "[7]", '{"q":1,"q":2}'], MALFORMED
+        ),
     },
     TEXT: {
         '""': "",
         '"null"': "null",
-        r'"a\"b\\\né🍜\u0000"': 'a"b\\\né\U0001f35c\x00',
+        r'"a\"b\\\n\u00e9\ud83c\udf5c\u0000"': 'a"b\\\n\u00e9\U0001f35c\x00',
         f'"{"long " * 40_000}"': "long " * 40_000,
         **dict.fromkeys(["7", "false", "{}", "'a'", '"tab\t"', r'"\x"', r'"\x,"b":1'], MALFORMED),
     },
@@ -37,7 +39,9 @@ LITERALS = {
         "9999999999999.99": Decimal("9999999999999.99"),
         "9.99999999999999e12": Decimal("9999999999999.99"),
         "1." + "0" * 50: Decimal(1),
-        **dict.fromkeys(["0.001", "1e-3", "1e13", "10000000000000", "1." + "0" * 50 + "1", "1.0000000000000000001e2"], MALFORMED),
+        **dict.fromkeys(
+            ["0.001", "1e-3", "1e13", "10000000000000", "1." + "0" * 50 + "1", "1.0000000000000000001e2"], MALFORMED
+        ),
         **dict.fromkeys(["1e999", "1e-999999999", "NaN", "Infinity", '"12"', "true", "1.", ".5"], MALFORMED),
     },
     epoch_millis(): {
@@ -48,7 +52,9 @@ LITERALS = {
     CLOCK_TEXT: {
         '"2024-03-10 02:30:00"': datetime(2024, 3, 10, 2, 30),
         '"0001-01-01 00:00:00"': datetime(1, 1, 1),
-        **dict.fromkeys(['"2023-02-29 00:00:00"', '"2024-01-05 24:00:00"', '"2024-01-05 09:30:60"', "20240105"], MALFORMED),
+        **dict.fromkeys(
+            ['"2023-02-29 00:00:00"', '"2024-01-05 24:00:00"', '"2024-01-05 09:30:60"', "20240105"], MALFORMED
+        ),
         **dict.fromkeys(['"2024-1-5 9:30:00"', '"2024-01-05T09:30:00"', r'"2024-01-05 09:30:00\n"'], MALFORMED),
     },
 }
@@ -66,9 +72,18 @@ def test_only_values_of_the_declared_type_pass(spark, kind):
 
 
 def test_text_must_be_exactly_one_object(spark):
-    good = [' {\n"a" : 1}\t', '{"a":"x","a":1}', r'{"a":1}', '{"a":1,"A":2,"z":{"a":3,"a":[4]},"_guard":5}']
+    good = [' {\n"a" : 1}\t', '{"a":"x","a":1}', r'{"\u0061":1}', '{"a":1,"A":2,"z":{"a":3,"a":[4]},"is_end":5}']
     bad = [None, "", "null", "1", '[{"a":1}]', '{"a":1} x', '{"a":1}{"a":1}', '{"a":1},{"a":1}', '{"a":1,}', "{a:1}"]
-    bad += ['{"a":1', '{"a":1}]}', '{"a":1}],"items":[{},{"a":1}', '﻿{"a":1}', '{"a":1}//', '{"A":1}', '{"a":1,"a":null}']
+    bad += [
+        '{"a":1',
+        '{"a":1}]}',
+        '{"a":1},{"is_end":true}]}',
+        '{"a":1}],"items":[{},{"a":1}',
+        '\ufeff{"a":1}',
+        '{"a":1}//',
+        '{"A":1}',
+        '{"a":1,"a":null}',
+    ]
     expected = dict.fromkeys(good, 1) | dict.fromkeys(bad, MALFORMED)
     assert parse(spark, expected, Field("a", INTEGER, required=True)) == expected
 

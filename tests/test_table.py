@@ -82,18 +82,27 @@ def test_purge_deletes_only_what_the_same_object_wrote(spark, tmp_path):
 
 def test_many_small_upserts_are_gathered(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tillstream.storage.table.FOLDERS_PER_GENERATION", 2)
-    layout = KeyedLayout("id BIGINT, value INT, revision BIGINT, is_deleted BOOLEAN", rule=LastWins(("id",), ("revision",)))
+    layout = KeyedLayout(
+        "id BIGINT, value INT, revision BIGINT, is_deleted BOOLEAN", rule=LastWins(("id",), ("revision",))
+    )
     table = KeyedTable(spark, tmp_path, layout)
     for value in range(5):
-        table.upsert(spark.sql(f"SELECT {value % 2} AS id, {value} AS value, {value == 3} AS is_deleted"), Batch("w", value))
+        table.upsert(
+            spark.sql(f"SELECT {value % 2} AS id, {value} AS value, {value == 3} AS is_deleted"), Batch("w", value)
+        )
     assert len(table.read().inputFiles()) == 2 and table.has(Batch("w", 4))
     assert tuples(table.current()) == Counter([(0, 4)])
 
 
-@pytest.mark.parametrize("rule", [LastWins(("id",), ("seq",)), HighestSinceDelete(("id",), ("seq",), rank="time")], ids=repr)
+@pytest.mark.parametrize(
+    "rule", [LastWins(("id",), ("seq",)), HighestSinceDelete(("id",), ("seq",), rank="time")], ids=repr
+)
 def test_compaction_never_changes_what_later_versions_add_up_to(spark, tmp_path, rule):
     rng = random.Random(8)
-    made = [(rng.choice([0, rng.randint(0, 60)]), seq, rng.choice([None, 1, 2, 3, 40]), rng.random() < 0.2) for seq in range(600)]
+    made = [
+        (rng.choice([0, rng.randint(0, 60)]), seq, rng.choice([None, 1, 2, 3, 40]), rng.random() < 0.2)
+        for seq in range(600)
+    ]
     versions = spark.createDataFrame(made * 2, "id BIGINT, seq BIGINT, day INT, is_deleted BOOLEAN")
     versions = versions.selectExpr("id", "seq", "timestamp_seconds(day * 86400) AS time", "is_deleted")
     table = KeyedTable(spark, tmp_path, KeyedLayout(versions.schema.toDDL(), by_month("time"), rule=rule))

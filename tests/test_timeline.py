@@ -21,7 +21,12 @@ def skewed_rows(count):
     """A hot key, a hot null key and many small ones; values are so sparse that whole chunks have none."""
     rng = random.Random(3)
     return [
-        (rng.choice(["hot", None, f"k{rng.randint(0, 40)}"]), rng.randint(-3, 3), f'"é{n}', rng.choice([None] * 15 + [n % 50 - 20]))
+        (
+            rng.choice(["hot", None, f"k{rng.randint(0, 40)}"]),
+            rng.randint(-3, 3),
+            f'"\u00e9{n}',
+            rng.choice([None] * 15 + [n % 50 - 20]),
+        )
         for n in range(count)
     ]
 
@@ -32,14 +37,20 @@ def brute_force(rows, is_keyed):
         peers = sorted((t, n, v) for k, t, n, v in rows if v is not None and (k == key or not is_keyed))
         before = [v for t, n, v in peers if (t, n) < (time, name)]
         after = [v for t, n, v in peers if (t, n) > (time, name)]
-        expected[name] = (sum(before), sum(after), max(before, default=None), ([None] + before)[-1], (after + [None])[0])
+        expected[name] = (
+            sum(before), sum(after), max(before, default=None), ([None] + before)[-1], (after + [None])[0]
+        )
     return expected
 
 
-@pytest.mark.parametrize(("keys", "count", "is_cut"), [(["key"], 900, True), ([], 900, True), (["key"], 18, False), ([], 0, False)])
+@pytest.mark.parametrize(
+    ("keys", "count", "is_cut"), [(["key"], 900, True), ([], 900, True), (["key"], 18, False), ([], 0, False)]
+)
 def test_running_values_equal_brute_force(spark, keys, count, is_cut):
     rows = skewed_rows(count)
-    timeline = Timeline.of(spark.createDataFrame(rows, "key STRING, time INT, name STRING, value INT"), keys, ["time", "name"])
+    timeline = Timeline.of(
+        spark.createDataFrame(rows, "key STRING, time INT, name STRING, value INT"), keys, ["time", "name"]
+    )
     assert bool(timeline.cut_keys) == is_cut
     found = {row["name"]: tuple(row[name] for name in MEASURES) for row in records(timeline.scan(**MEASURES).rows)}
     assert found == brute_force(rows, bool(keys))
@@ -54,11 +65,18 @@ def test_no_chunk_holds_much_of_a_hot_key_even_if_its_times_are_equal(spark):
 @pytest.mark.parametrize("include_now", [True, False])
 def test_trailing_sums_include_the_start_of_the_span(spark, include_now):
     rng, start = random.Random(5), datetime(2024, 3, 10, tzinfo=UTC)
-    rows = [(n, rng.choice([1, 1, None]), start + timedelta(hours=rng.randint(0, 72)), rng.randint(1, 9)) for n in range(300)]
+    rows = [
+        (n, rng.choice([1, 1, None]), start + timedelta(hours=rng.randint(0, 72)), rng.randint(1, 9))
+        for n in range(300)
+    ]
     table = spark.createDataFrame(rows, "id INT, key INT, time TIMESTAMP, value INT")
     found = trailing_sums(table, ["key"], "time", timedelta(days=1), {"recent": "value"}, include_now)
     assert {row["id"]: row["recent"] for row in records(found)} == {
-        n: sum(v for _, k, t, v in rows if k == key and time - timedelta(days=1) <= t and (t <= time if include_now else t < time))
+        n: sum(
+            v
+            for _, k, t, v in rows
+            if k == key and time - timedelta(days=1) <= t and (t <= time if include_now else t < time)
+        )
         for n, key, time, _ in rows
     }
 

@@ -11,10 +11,24 @@ def test_periods_are_utc_whatever_the_session_zone(spark):
     times = ["2024-01-31 23:59:59.999999", "2024-03-09 12:00:00", "1969-12-31 23:59:59.999999"]
     rows = spark.createDataFrame([(at(text),) for text in times] + [(None,)], "micros BIGINT")
     time = F.timestamp_micros("micros")
-    found = rows.select(event_time("micros"), shifted(cut_to(time, HOUR), DAY), utc_date(time), month_start(time), month_key(time))
+    found = rows.select(
+        event_time("micros"), shifted(cut_to(time, HOUR), DAY), utc_date(time), month_start(time), month_key(time)
+    )
     assert set(tuples(found)) == {
-        (datetime(2024, 1, 31, 23, 59, 59, 999000), datetime(2024, 2, 1, 23), date(2024, 1, 31), date(2024, 1, 1), 202401),
+        (
+            datetime(2024, 1, 31, 23, 59, 59, 999000),
+            datetime(2024, 2, 1, 23),
+            date(2024, 1, 31),
+            date(2024, 1, 1),
+            202401,
+        ),
         (datetime(2024, 3, 9, 12), datetime(2024, 3, 10, 12), date(2024, 3, 9), date(2024, 3, 1), 202403),
-        (datetime(1969, 12, 31, 23, 59, 59, 999000), datetime(1970, 1, 1, 23), date(1969, 12, 31), date(1969, 12, 1), 196912),
+        (
+            datetime(1969, 12, 31, 23, 59, 59, 999000),
+            datetime(1970, 1, 1, 23),
+            date(1969, 12, 31),
+            date(1969, 12, 1),
+            196912,
+        ),
         (None, None, None, None, None),
     }

@@ -77,7 +77,9 @@ def test_avro_upserts_reach_the_serving_table_by_the_registered_schema(spark, sa
     wait_for(start_serving(topic.stream(), feed, table, letters, workspace.progress("served")))
     expected = run_sql(sample_dir, f"SELECT * FROM {enriched(VALID_PAYMENTS)}")
     assert_same(table.current().select(expected.column_names), expected)
-    assert records(letters.read().select("error", "raw_message")) == [{"error": "value: bad_body", "raw_message": "00000000050203"}]
+    assert records(letters.read().select("error", "raw_message")) == [
+        {"error": "value: bad_body", "raw_message": "00000000050203"}
+    ]
 
 
 def test_avro_revenue_messages_decode_to_what_was_sent(spark, awkward_dir, tmp_path):
@@ -100,7 +102,10 @@ def test_a_repeated_batch_is_published_once_and_later_batches_get_higher_offsets
 
 def test_kafka_records_map_to_messages_and_back(spark):
     received = datetime(2024, 1, 5, tzinfo=UTC)
-    rows = [(b"a", b"old", 0, 1, received), (b"a", None, 0, 2, received), (b"b", "é".encode(), 1, 1, received)]
-    messages = from_records(spark.createDataFrame(rows, "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"), "STRING")
-    assert (1, 1, "b", "é", datetime(2024, 1, 5)) in tuples(messages)
-    assert tuples(to_records(messages, "msg_offset")) == Counter([(b"a", None), (b"b", "é".encode())])
+    rows = [(b"a", b"old", 0, 1, received), (b"a", None, 0, 2, received), (b"b", "\u00e9".encode(), 1, 1, received)]
+    messages = from_records(
+        spark.createDataFrame(rows, "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"),
+        "STRING",
+    )
+    assert (1, 1, "b", "\u00e9", datetime(2024, 1, 5)) in tuples(messages)
+    assert tuples(to_records(messages, "msg_offset")) == Counter([(b"a", None), (b"b", "\u00e9".encode())])

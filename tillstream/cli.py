@@ -83,7 +83,9 @@ def build_parser() -> argparse.ArgumentParser:
                 presence = {"required": True}
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **style, **presence)
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing its top")
-        command.add_argument("--every", metavar="INTERVAL", help="keep streams running, with a batch every '10 seconds'")
+        command.add_argument(
+            "--every", metavar="INTERVAL", help="keep streams running, with a batch every '10 seconds'"
+        )
     return parser
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from tillstream.storage.folders import cached
 FOLDS = 5
 # A party counts as average until about this many positive cases, seen or expected, say otherwise.
 PRIOR_CASES = 2
-HASHED_SLOTS = 1024
+HASHED_SLOTS = 4096
 
 
 @dataclass(frozen=True)
@@ -66,17 +66,16 @@ class Classifier:
         return cases.where("id IS NOT NULL").groupBy("party", "id").agg(F.expr(f"array({', '.join(lifts)}) AS lifts"))
 
     def _with_records(self, rows: DataFrame, path: str) -> DataFrame:
-        records = rows.sparkSession.read.schema("party STRING, id BIGINT, lifts ARRAY<DOUBLE>").parquet(f"{path}/records")
+        records = rows.sparkSession.read.schema(
+            "party STRING, id BIGINT, lifts ARRAY<DOUBLE>"
+        ).parquet(f"{path}/records")
         for party in self.parties:
             joined = rows.join(records.where(f"party = '{party}'").selectExpr(f"id AS {party}", "lifts"), party, "left")
             rows = joined.selectExpr(*rows.columns, f"coalesce(lifts[int(fold)], 0) AS {party}_record")
         return rows
 
     def _estimator(self) -> Pipeline:
-        return Pipeline(
-            stages=[
-                FeatureHasher(inputCols=list(self.categories), outputCol="hashed", numFeatures=HASHED_SLOTS),
-                VectorAssembler(inputCols=["hashed", *self._numeric_inputs()], outputCol="features"),
-                LogisticRegression(probabilityCol="chances", regParam=0.01, maxIter=50, tol=1e-4),
-            ]
-        )
+        inputs = [*self.categories, *self._numeric_inputs()]
+        hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_SLOTS)
+        regression = LogisticRegression(probabilityCol="chances", regParam=0.01, maxIter=50, tol=1e-4)
+        return Pipeline(stages=[hasher, regression])

@@ -18,7 +18,9 @@ MIN_HISTORY_DAYS = 14
 def _weekday_factors(history: DataFrame) -> list[float]:
     """How each weekday, Monday first, compares with the average day; all 1 without two weeks of history."""
     market = history.groupBy("payment_date").agg(F.expr("double(sum(revenue)) AS revenue"))
-    weekdays = market.groupBy(F.weekday("payment_date")).agg(F.sum("revenue"), F.min("payment_date"), F.max("payment_date"))
+    weekdays = market.groupBy(F.weekday("payment_date")).agg(
+        F.sum("revenue"), F.min("payment_date"), F.max("payment_date")
+    )
     found = weekdays.collect()
     if not found:
         return [1.0] * 7
@@ -37,7 +39,9 @@ def forecast_revenue(daily: DataFrame, start: date, days: int) -> DataFrame:
     decay = f"double({0.5 ** (1 / HALF_LIFE_DAYS)})"
     age = f"(datediff(DATE '{start}', payment_date) - 1)"
     weight_of_all_days = f"(1 - pow({decay}, greatest(max({age}) + 1, {MIN_HISTORY_DAYS}))) / (1 - {decay})"
-    levels = history.groupBy("merchant_id").agg(F.expr(f"sum(revenue * pow({decay}, {age})) / ({weight_of_all_days}) AS level"))
+    levels = history.groupBy("merchant_id").agg(
+        F.expr(f"sum(revenue * pow({decay}, {age})) / ({weight_of_all_days}) AS level")
+    )
 
     factors = F.lit(_weekday_factors(history))
     dates = F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1)))

@@ -3,7 +3,6 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstream.functions.times import HOUR, period_number
 from tillstream.models.classifier import Classifier
@@ -33,14 +32,20 @@ def failure_features(payments: DataFrame, merchants: DataFrame) -> DataFrame:
     )
 
 
-def fraud_features(payments: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
-    """The inputs of `FRAUD_MODEL` for each dated payment, among them the customer's payments just before it."""
+def with_bursts(payments: DataFrame) -> DataFrame:
+    """The dated payments, each with the number of payments that its customer made `just_before` it."""
     dated = payments.where("transaction_time IS NOT NULL").select(*_KNOWN_AT_ONCE)
-    counted = trailing_sums(dated, ["customer_id"], "transaction_time", BURST_SPAN, {"just_before": "1"}, include_now=False)
-    described = failure_features(counted, merchants).join(customers.select("customer_id", "created_at"), "customer_id", "left")
+    counts = {"just_before": "nvl2(customer_id, 1, 0)"}
+    return trailing_sums(dated, ["customer_id"], "transaction_time", BURST_SPAN, counts, include_now=False)
+
+
+def fraud_features(payments: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The inputs of `FRAUD_MODEL`, for any of the payments that `with_bursts` gave."""
+    sign_ups = customers.select("customer_id", "created_at")
+    described = failure_features(payments, merchants).join(sign_ups, "customer_id", "left")
     return described.withColumn("hour", period_number("transaction_time", HOUR)).selectExpr(
         "*",
         "string(pmod(hour, 24)) AS hour_of_day",
-        "string(if(customer_id IS NULL, 0, least(just_before, 4))) AS burst_size",
+        "string(least(just_before, 4)) AS burst_size",
         "log1p(greatest((unix_seconds(transaction_time) - unix_seconds(created_at)) / 86400, 0)) AS log_account_days",
     )

@@ -34,7 +34,8 @@ def customer_traits(payments: DataFrame) -> DataFrame:
 def train_segments(traits: DataFrame, segments: int, path: str) -> None:
     """Fit the scaling and the centres on at least one customer, and save both in the new folder `path`."""
     assembler = VectorAssembler(inputCols=TRAITS, outputCol="traits")
-    scaling = Pipeline(stages=[assembler, StandardScaler(inputCol="traits", outputCol="features", withMean=True)]).fit(traits)
+    scaler = StandardScaler(inputCol="traits", outputCol="features", withMean=True)
+    scaling = Pipeline(stages=[assembler, scaler]).fit(traits)
     with cached(scaling.transform(traits).select("features")) as points:
         acceptable_cost = ACCEPTABLE_UNEXPLAINED * len(TRAITS) * points.count()
         fits = []

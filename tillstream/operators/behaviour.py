@@ -1,6 +1,7 @@
 """Patterns in how customers pay: sessions, bursts, repeated charges and unusual amounts."""
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from tillstream.functions.payments import TOTAL, total
 from tillstream.functions.times import event_time, micros
 from tillstream.operators.enrich import valid_transactions
 from tillstream.operators.temporal import trailing_sums
-from tillstream.operators.timeline import Timeline, last_before
+from tillstream.operators.timeline import Timeline, last_before, max_before
 
 _POSITIVE_AMOUNT = "if(amount > 0, amount, NULL)"
 
@@ -22,27 +23,51 @@ def payment_attempts(changes: DataFrame) -> DataFrame:
     )
 
 
-def sessionize(attempts: DataFrame, gap: timedelta) -> DataFrame:
-    """One row per run of a customer's attempts that follow each other within `gap`."""
-    is_first = f"previous_time IS NULL OR unix_micros(event_time) - unix_micros(previous_time) > {micros(gap)}"
-    own_start = f"if({is_first}, event_time, NULL)"
-    timeline = Timeline.of(attempts, ["customer_id"], ["event_time", "seq"]).distinct()
-    timeline = timeline.scan(previous_time=last_before("event_time")).scan(running_start=last_before(own_start))
-    return timeline.rows.groupBy("customer_id", F.expr(f"coalesce({own_start}, running_start) AS session_start")).agg(
-        F.max("event_time").alias("session_end"),
-        F.count("*").alias("attempt_count"),
-        F.count_distinct("merchant_id").alias("merchant_count"),
-        total(_POSITIVE_AMOUNT).alias("total_amount"),
+def merchant_visits(attempts: DataFrame, sessions: DataFrame, seen: DataFrame, gap: timedelta) -> DataFrame:
+    """Merge new `attempts`, without replays, and earlier `sessions` wherever at most `gap` lies between them.
+
+    `seen` holds one attempt per merchant of each earlier session. The result has one row per merged session and
+    merchant, with the `event_time` and `seq` of such an attempt, and `is_new` unless one was among `seen`.
+    """
+    parts = (
+        attempts.selectExpr("customer_id", "merchant_id", "event_time", "seq", "event_time", "1L", _POSITIVE_AMOUNT),
+        seen.selectExpr("customer_id", "merchant_id", "event_time", "seq", "event_time", "0L", "NULL"),
+        sessions.selectExpr(
+            "customer_id", "NULL", "session_start", "NULL", "session_end", "attempt_count", "total_amount"
+        ),
+    )
+    names = ("customer_id", "merchant_id", "event_time", "seq", "end_time", "attempts", "amount")
+    stretches = reduce(DataFrame.union, (part.toDF(*names) for part in parts))
+
+    own_start = f"if(unix_micros(event_time) - unix_micros(reached) <= {micros(gap)}, NULL, event_time)"
+    timeline = Timeline.of(stretches, ["customer_id"], ["event_time", "seq"])
+    timeline = timeline.scan(reached=max_before("end_time")).scan(running_start=max_before(own_start))
+    session_start = F.expr(f"coalesce({own_start}, running_start) AS session_start")
+    return timeline.rows.groupBy("customer_id", session_start, "merchant_id").agg(
+        F.min("event_time").alias("event_time"),
+        F.min_by("seq", "event_time").alias("seq"),
+        F.max("end_time").alias("end_time"),
+        F.expr("min(attempts) > 0 AS is_new"),
+        F.sum("attempts").alias("attempt_count"),
+        total("amount").alias("total_amount"),
+    )
+
+
+def sum_sessions(visits: DataFrame) -> DataFrame:
+    """One row per session of `merchant_visits`."""
+    return visits.groupBy("customer_id", "session_start").agg(
+        F.max("end_time").alias("session_end"),
+        F.sum("attempt_count").alias("attempt_count"),
+        F.count("merchant_id").alias("merchant_count"),
+        total("total_amount").alias("total_amount"),
     )
 
 
 def velocity_alerts(attempts: DataFrame, span: timedelta, threshold: int) -> DataFrame:
     """The attempts that end a `span` with at least `threshold` of the customer's attempts. Input has no replays."""
     sums = {"attempt_count": "1L", "span_amount": _POSITIVE_AMOUNT}
-    counted = trailing_sums(attempts.drop("merchant_id"), ["customer_id"], "event_time", span, sums, include_now=True)
-    return counted.where(f"attempt_count >= {threshold}").selectExpr(
-        "seq", "transaction_id", "customer_id", "event_time", "attempt_count", f"CAST(span_amount AS {TOTAL})"
-    )
+    counted = trailing_sums(attempts, ["customer_id"], "event_time", span, sums, include_now=True)
+    return counted.where(f"attempt_count >= {threshold}").withColumn("span_amount", F.col("span_amount").cast(TOTAL))
 
 
 def repeated_charges(payments: DataFrame, within: timedelta) -> DataFrame:

@@ -40,7 +40,11 @@ def image_columns(source: SourceTable, image: str = "after") -> list[str]:
 
 def compact_changes(changes: DataFrame, source: SourceTable) -> DataFrame:
     """The table that a log adds up to: the last image of each key that isn't deleted, with its `seq`."""
-    return last_change(changes, source.key).where("after IS NOT NULL").selectExpr(source.key, *image_columns(source), "seq")
+    return (
+        last_change(changes, source.key)
+        .where("after IS NOT NULL")
+        .selectExpr(source.key, *image_columns(source), "seq")
+    )
 
 
 def snapshot_events(rows: DataFrame, source: SourceTable, taken_at: datetime) -> DataFrame:

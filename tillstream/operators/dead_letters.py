@@ -42,7 +42,9 @@ def retry_dead_letters(letters: DataFrame, topics: Mapping[Feed, DataFrame]) ->
     retried = []
     for feed, messages in topics.items():
         named = messages.withColumn("topic", F.lit(feed.topic)).join(failed, list(POSITION), "left_semi")
-        retried.append(decode_messages(named, feed).selectExpr(*POSITION, "fault IS NULL AS parses", "msg_key", "msg_value"))
+        retried.append(
+            decode_messages(named, feed).selectExpr(*POSITION, "fault IS NULL AS parses", "msg_key", "msg_value")
+        )
     return failed.join(reduce(DataFrame.unionByName, retried), list(POSITION), "left").selectExpr(
         *failed.columns,
         "CASE WHEN parses THEN 'recovered' WHEN NOT parses THEN 'still_bad' ELSE 'gone' END AS outcome",

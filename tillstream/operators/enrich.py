@@ -36,7 +36,9 @@ def enrich_merchant(rows: DataFrame, merchants: DataFrame) -> DataFrame:
 
 def project_enriched(rows: DataFrame, *extra: str) -> DataFrame:
     """The twelve columns that consumers know, with the time cut to milliseconds, and then `extra`."""
-    return rows.withColumn("transaction_time", cut_to("transaction_time", MILLISECOND)).selectExpr(*ENRICHED_COLUMNS, *extra)
+    return rows.withColumn("transaction_time", cut_to("transaction_time", MILLISECOND)).selectExpr(
+        *ENRICHED_COLUMNS, *extra
+    )
 
 
 def enrich_payments(payments: DataFrame, customers: DataFrame, merchants: DataFrame, *extra: str) -> DataFrame:
@@ -56,7 +58,11 @@ def preview(payments: DataFrame, customers: DataFrame, merchants: DataFrame, cou
     Fetching them first ends the scan at the first file that has enough, where a limit inside a larger plan
     would open every file. Their ids then reach the scans of both dimensions as filters.
     """
-    valid = valid_transactions(payments).drop("updated_at").withColumn("transaction_time", F.unix_micros("transaction_time"))
+    valid = (
+        valid_transactions(payments)
+        .drop("updated_at")
+        .withColumn("transaction_time", F.unix_micros("transaction_time"))
+    )
     few = valid.take(count)
     shown = payments.sparkSession.createDataFrame(few, valid.schema).coalesce(1)
     return enrich_payments(

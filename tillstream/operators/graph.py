@@ -7,9 +7,10 @@ bottleneck. Intermediate results are checkpointed in the shared folder.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.joins import join_aggregate
 from tillstream.storage.folders import cut_lineage
 
-MEMBER = ["member_type", "member_id"]
+STEPS_PER_CHECKPOINT = 5
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -31,18 +32,24 @@ def _both_ways(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at its smallest neighbour, if that is smaller than the node."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest")).withColumnRenamed("node", "root")
-    return links.join(smallest, "root", "left").selectExpr("node", "coalesce(smallest, root) AS root").distinct()
+    joined = join_aggregate(links, smallest, ["root"], "left")
+    return joined.selectExpr("node", "coalesce(smallest, root) AS root").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
-    return links.join(smallest, "node").selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()
+    joined = join_aggregate(links, smallest, ["node"])
+    return joined.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()
 
 
 def _is_flat(links: DataFrame) -> bool:
     """Whether every node that points at a root has no other link."""
-    degrees = _both_ways(links).groupBy("centre").agg(F.count("*").alias("degree"), F.min("neighbour").alias("smallest"))
+    degrees = (
+        _both_ways(links)
+        .groupBy("centre")
+        .agg(F.count("*").alias("degree"), F.min("neighbour").alias("smallest"))
+    )
     return degrees.where("smallest < centre AND degree > 1").isEmpty()
 
 
@@ -57,7 +64,8 @@ def find_rings(links: DataFrame) -> DataFrame:
     links = cut_lineage(links)
     # A merchant is represented by its smallest customer, which leaves a network of customers only.
     hubs = links.groupBy("merchant_id").agg(F.min("customer_id").alias("node"), F.sum("weight").alias("payments"))
-    roots = connected_components(links.join(hubs, "merchant_id").selectExpr("customer_id AS a", "node AS b"))
+    pairs = join_aggregate(links, hubs, ["merchant_id"]).selectExpr("customer_id AS a", "node AS b")
+    roots = connected_components(pairs)
 
     merchants = hubs.selectExpr("'merchant' AS member_type", "merchant_id AS member_id", "node", "payments")
     customers = links.select("customer_id").distinct().selectExpr("'customer'", "customer_id", "customer_id", "0L")
@@ -67,31 +75,48 @@ def find_rings(links: DataFrame) -> DataFrame:
         F.expr("count_if(member_type = 'merchant') AS ring_merchants"),
         F.sum("payments").alias("ring_payments"),
     )
-    return members.join(rings, "ring_id").select(*MEMBER, *rings.columns)
+    return join_aggregate(members, rings, ["ring_id"]).select("member_type", "member_id", *rings.columns)
 
 
 def spread_risk(links: DataFrame, flagged: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Personalised PageRank over weighted links, restarting at the `flagged` customers, who must all be linked."""
-    flagged = cut_lineage(flagged.selectExpr("true AS is_customer", "customer_id AS id").distinct())
-    base = f"if(is_flagged, 1D / {max(flagged.count(), 1)}, 0D)"
-    member = ["is_customer", "id"]
+    """Personalised PageRank over weighted links, restarting at the `flagged` customers, who must all be linked.
 
-    arcs = links.selectExpr(
-        "stack(2, true, customer_id, merchant_id, false, merchant_id, customer_id) AS (is_customer, id, partner)", "weight"
+    Scores only ever cross between customers and merchants. So each step sends one side's scores of two
+    successive iterations, `now` and `next`, across at once, and joins the links once instead of twice.
+    """
+    if iterations < 1:
+        raise ValueError("at least one iteration is needed")
+    flagged = cut_lineage(flagged.select("customer_id").distinct())
+    bases = flagged.withColumn("customer_base", F.lit(1 / max(flagged.count(), 1)))
+    links = cut_lineage(links)
+    customers = links.groupBy("customer_id").agg(F.sum("weight").alias("customer_weight"))
+    customers = customers.join(bases, "customer_id", "left").fillna({"customer_base": 0})
+    merchants = links.groupBy("merchant_id").agg(F.sum("weight").alias("merchant_weight"))
+    # Each link carries what both of its ends need, so that a step is one join and one sum.
+    links = join_aggregate(join_aggregate(links, customers, ["customer_id"]), merchants, ["merchant_id"])
+    links = cut_lineage(links.withColumn("merchant_base", F.lit(0.0)))
+
+    scores = {"customer": customers.selectExpr("*", "customer_base AS now", f"{1 - damping}D * customer_base AS next")}
+    sender, receiver = "merchant", "customer"
+    for steps_left in reversed(range(iterations)):
+        sender, receiver = receiver, sender
+        scores[receiver] = _send_scores(links, scores[sender], sender, receiver, damping)
+        # Counting from the end also catches the last step but one, whose scores are used twice.
+        if steps_left % STEPS_PER_CHECKPOINT == 1:
+            scores[receiver] = cut_lineage(scores[receiver])
+
+    def members(side: str, risk: str) -> DataFrame:
+        identity = (f"'{side}' AS member_type", f"{side}_id AS member_id", f"{side}_base > 0 AS is_flagged")
+        return scores[side].selectExpr(*identity, f"{risk} AS risk")
+
+    return members(receiver, "now").union(members(sender, "next"))
+
+
+def _send_scores(links: DataFrame, scores: DataFrame, sender: str, receiver: str, damping: float) -> DataFrame:
+    rates = scores.selectExpr(f"{sender}_id", *(f"{name} / {sender}_weight AS {name}" for name in ("now", "next")))
+    received = (
+        F.expr(f"{1 - damping}D * {receiver}_base + {damping}D * sum(weight * {name}) AS {name}")
+        for name in ("now", "next")
     )
-    members = arcs.groupBy(*member).agg(F.sum("weight").alias("total_weight"))
-    members = members.join(flagged.withColumn("is_flagged", F.lit(True)), member, "left").fillna({"is_flagged": False})
-    members = cut_lineage(members)
-    # Each arc carries what its far end needs, so that a step is one join and one sum.
-    partners = members.selectExpr("NOT is_customer AS is_customer", "id AS partner", "total_weight", "is_flagged")
-    arcs = cut_lineage(arcs.join(partners, ["is_customer", "partner"]))
-
-    scores = members.selectExpr("*", f"{base} AS risk")
-    for step in range(1, iterations + 1):
-        sent = arcs.join(scores.selectExpr(*member, "risk / total_weight AS rate"), member).selectExpr(
-            "NOT is_customer AS is_customer", "partner AS id", "total_weight", "is_flagged", "weight * rate AS amount"
-        )
-        scores = sent.groupBy(*members.columns).agg(F.expr(f"{1 - damping}D * {base} + {damping}D * sum(amount) AS risk"))
-        if step % 5 == 0 and step < iterations:
-            scores = cut_lineage(scores)
-    return scores.selectExpr("if(is_customer, 'customer', 'merchant') AS member_type", "id AS member_id", "is_flagged", "risk")
+    sent = join_aggregate(links, rates, [f"{sender}_id"])
+    return sent.groupBy(f"{receiver}_id", f"{receiver}_weight", f"{receiver}_base").agg(*received)

@@ -1,4 +1,4 @@
-"""Joins on keys in which null is a value like any other."""
+"""Joins on keys that may be null or hot."""
 
 from collections.abc import Sequence
 
@@ -14,3 +14,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
     return joined.drop(*twins.values())
+
+
+def join_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows`, in which a key may be hot, to an `aggregate` that has one row per non-null key.
+
+    A plain join would run in the same stage as the aggregation, where adaptive execution can't split a hot key.
+    Null-safe keys hash differently, which gives the small side a shuffle of its own and so allows the split.
+    """
+    return join_null_safe(rows, aggregate, keys, how)

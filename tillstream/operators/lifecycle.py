@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import micros, shifted
-from tillstream.operators.joins import join_null_safe
+from tillstream.operators.joins import join_aggregate
 from tillstream.operators.timeline import Timeline, first_after, last_before, max_before
 from tillstream.storage.folders import cut_lineage
 
@@ -22,7 +22,11 @@ def pending_spells(history: DataFrame, patience: timedelta) -> DataFrame:
     turns = timeline.where(f"({is_pending}) != coalesce(was_pending, false)")
     starts = turns.scan(ending=first_after("struct(committed_at, status)")).rows.where(is_pending)
     return starts.withColumn("deadline", shifted("committed_at", patience)).selectExpr(
-        "seq AS start_seq", "transaction_id", "deadline", "ending.committed_at AS ended_at", "ending.status AS end_status"
+        "seq AS start_seq",
+        "transaction_id",
+        "deadline",
+        "ending.committed_at AS ended_at",
+        "ending.status AS end_status",
     )
 
 
@@ -33,16 +37,23 @@ def settlement_waits(changes: DataFrame) -> DataFrame:
         .groupBy("transaction_id")
         .agg(F.min("seq").alias("start_seq"), F.min_by("committed_at", "seq").alias("started_at"))
     )
-    successes = join_null_safe(changes.where("after.status = 'SUCCESS'"), starts, ["transaction_id"])
-    finish = "struct(after.payment_method, after.merchant_id, unix_millis(committed_at) - unix_millis(started_at) AS wait_ms)"
-    finishes = successes.where("seq > start_seq").groupBy("transaction_id").agg(F.expr(f"min_by({finish}, seq) AS finish"))
+    successes = join_aggregate(changes.where("after.status = 'SUCCESS'"), starts, ["transaction_id"])
+    wait = "unix_millis(committed_at) - unix_millis(started_at)"
+    finish = f"struct(after.payment_method, after.merchant_id, {wait} AS wait_ms)"
+    finishes = (
+        successes.where("seq > start_seq")
+        .groupBy("transaction_id")
+        .agg(F.expr(f"min_by({finish}, seq) AS finish"))
+    )
     return finishes.select("finish.*")
 
 
 def settlements_and_refunds(changes: DataFrame) -> DataFrame:
     """The changes by which a payment becomes successful or refunded."""
     turns = changes.where("after.status IN ('SUCCESS', 'REFUNDED') AND NOT before.status <=> after.status")
-    return turns.selectExpr("transaction_id", "seq", "committed_at", "after.amount", "after.status = 'REFUNDED' AS is_refund")
+    return turns.selectExpr(
+        "transaction_id", "seq", "committed_at", "after.amount", "after.status = 'REFUNDED' AS is_refund"
+    )
 
 
 def match_refunds(events: DataFrame, within: timedelta) -> DataFrame:
@@ -83,7 +94,7 @@ def _search_by_time(refunds: DataFrame, settlements: DataFrame, within: timedelt
     """
     widths = f"explode(sequence(0, {micros(within).bit_length()})) AS width"
     settled = (
-        settlements.join(refunds.select("transaction_id").distinct(), "transaction_id", "left_semi")
+        join_aggregate(settlements, refunds.select("transaction_id").distinct(), ["transaction_id"], "left_semi")
         .distinct()
         .selectExpr("*", widths)
         .selectExpr(
@@ -106,6 +117,8 @@ def _search_by_time(refunds: DataFrame, settlements: DataFrame, within: timedelt
         .where("first_tile <= last_tile")
         .selectExpr("transaction_id", "seq", "width", "explode(array(first_tile, last_tile)) AS tile")
     )
-    tiles = Timeline.of(settled.unionByName(probes, allowMissingColumns=True), ["transaction_id", "width", "tile"], ["seq"])
+    tiles = Timeline.of(
+        settled.unionByName(probes, allowMissingColumns=True), ["transaction_id", "width", "tile"], ["seq"]
+    )
     answers = tiles.scan(found=last_before("settlement")).rows.where("settlement IS NULL")
     return answers.groupBy("seq").agg(F.max("found").alias("found"))

@@ -42,7 +42,9 @@ class PlainKey:
 
     def decode(self, messages: DataFrame) -> DataFrame:
         is_missing = "msg_key IS NULL" if self.may_be_empty else "msg_key IS NULL OR length(msg_key) = 0"
-        return messages.selectExpr("*", f"string(msg_key) AS {self.name}", f"if({is_missing}, 'missing', NULL) AS key_error")
+        return messages.selectExpr(
+            "*", f"string(msg_key) AS {self.name}", f"if({is_missing}, 'missing', NULL) AS key_error"
+        )
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ class JsonKey:
         return write_object(self.fields)
 
     def decode(self, messages: DataFrame) -> DataFrame:
-        return parse_object(messages, "string(msg_key)", self.fields, "key_error")
+        return parse_object(messages, "msg_key", self.fields, "key_error")
 
 
 @dataclass(frozen=True)
@@ -168,7 +170,9 @@ def values_only(decoded: DataFrame) -> DataFrame:
 def latest_transactions(messages: DataFrame, *fields: str) -> DataFrame:
     """The id, time and further `fields` of the payments that the enriched topic serves."""
     versions = well_formed(decode_messages(messages, PAYMENT_FEED))
-    return LATEST_PAYMENT.resolve(versions.select("transaction_id", "transaction_time", *fields, *MESSAGE_ORDER, DELETED))
+    return LATEST_PAYMENT.resolve(
+        versions.select("transaction_id", "transaction_time", *fields, *MESSAGE_ORDER, DELETED)
+    )
 
 
 def latest_revenue(messages: DataFrame, *fields: str) -> DataFrame:

@@ -15,8 +15,9 @@ def exact_percentiles(histogram: DataFrame, keys: Sequence[str], value: str, per
     all distinct values of a group in the memory of one task; running counts have no such limit.
     """
     ranked = Timeline.of(histogram, keys, [value]).scan(below=sum_before("frequency"), above=sum_after("frequency"))
+    counted = ranked.rows.selectExpr("*", "below + frequency AS position", "below + frequency + above AS size")
     reached = (
-        F.expr(f"min(if((below + frequency) * 100 >= (below + frequency + above) * {percent}, {value}, NULL)) AS {name}")
+        F.expr(f"min(if(position * 100 >= size * {percent}, {value}, NULL)) AS {name}")
         for name, percent in percents.items()
     )
-    return ranked.rows.groupBy(*keys).agg(F.sum("frequency").alias("value_count"), *reached)
+    return counted.groupBy(*keys).agg(F.sum("frequency").alias("value_count"), *reached)

@@ -47,7 +47,9 @@ def revenue_rows(totals: DataFrame, merchants: DataFrame, size: timedelta = MINU
 
 def merchant_revenue(payments: DataFrame, merchants: DataFrame, size: timedelta = MINUTE) -> DataFrame:
     """Tumbling-window revenue of a table of payments."""
-    moves = valid_transactions(payments, "transaction_time").withColumn("window_start", cut_to("transaction_time", size))
+    moves = valid_transactions(payments, "transaction_time").withColumn(
+        "window_start", cut_to("transaction_time", size)
+    )
     moves = moves.selectExpr(*WINDOW_KEY, "amount AS total_revenue", "1L AS transaction_count")
     return revenue_rows(sum_windows(moves), merchants, size)
 
@@ -55,7 +57,9 @@ def merchant_revenue(payments: DataFrame, merchants: DataFrame, size: timedelta
 def daily_revenue(payments: DataFrame) -> DataFrame:
     """Each known merchant's `revenue` per UTC `payment_date` on which it has any."""
     valid = valid_transactions(payments, "merchant_id", "transaction_time")
-    return valid.groupBy("merchant_id", utc_date("transaction_time").alias("payment_date")).agg(total("amount").alias("revenue"))
+    return valid.groupBy("merchant_id", utc_date("transaction_time").alias("payment_date")).agg(
+        total("amount").alias("revenue")
+    )
 
 
 def contribution(image: str) -> Column:
@@ -65,13 +69,14 @@ def contribution(image: str) -> Column:
     return F.when(is_valid(image) & F.isnotnull(time), share)
 
 
-def revenue_changes(changes: DataFrame) -> DataFrame:
+def revenue_changes(changes: DataFrame, *extra: Column) -> DataFrame:
     """Changes narrowed to their contributions, and the `latest_time` of their images, valid or not."""
     return changes.select(
         "seq",
         contribution("before").alias("before"),
         contribution("after").alias("after"),
         F.greatest("before.transaction_time", "after.transaction_time").alias("latest_time"),
+        *extra,
     )
 
 

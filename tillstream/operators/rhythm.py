@@ -30,11 +30,13 @@ def find_anomalies(days: DataFrame, today: int) -> DataFrame:
     scored = _with_expectations(_with_quiet_days(days, today)).selectExpr(
         "*",
         """CASE WHEN payment_count > expected_payments AND expected_payments > 0
-                THEN sqrt(2 * (payment_count * ln(payment_count / expected_payments) - payment_count + expected_payments))
+                THEN sqrt(2 * (payment_count * ln(payment_count / expected_payments)
+                    - payment_count + expected_payments))
                 ELSE 0 END AS rush""",
         f"""CASE WHEN past_payments >= {RECORD_MIN_PAYMENTS} AND best_revenue > 0 AND revenue > best_revenue
                  THEN {ALERT_SCORE} * log({RECORD_FACTOR}, double(revenue) / best_revenue) ELSE 0 END AS record""",
-        "sum(if(day > last_active, expected_payments, 0)) OVER (PARTITION BY merchant_id, last_active ORDER BY day) AS missed",
+        """sum(if(day > last_active, expected_payments, 0))
+           OVER (PARTITION BY merchant_id, last_active ORDER BY day) AS missed""",
     )
     is_new_silence = f"sqrt(2 * missed) >= {ALERT_SCORE} AND 2 * (missed - expected_payments) < {ALERT_SCORE**2}"
     return scored.where(f"if(day > last_active, {is_new_silence}, greatest(rush, record) >= {ALERT_SCORE})").selectExpr(
@@ -54,9 +56,9 @@ def _with_quiet_days(days: DataFrame, today: int) -> DataFrame:
     """Add a row of zeros for each complete day without revenue, for as long as any history would remain."""
     active = days.selectExpr("merchant_id", "unix_seconds(day_start) DIV 86400 AS day", "revenue", "payment_count")
     active = active.selectExpr("*", f"least(lead(day) OVER ({_BY_DAY}), day + {HISTORY_DAYS + 1}, {today}) AS next_day")
-    return active.withColumnRenamed("day", "last_active").selectExpr(
-        "*", "explode(sequence(last_active, greatest(last_active, next_day - 1))) AS day"
-    ).selectExpr(
+    runs = active.withColumnRenamed("day", "last_active")
+    filled = runs.selectExpr("*", "explode(sequence(last_active, greatest(last_active, next_day - 1))) AS day")
+    return filled.selectExpr(
         "merchant_id",
         "day",
         "last_active",

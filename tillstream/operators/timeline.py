@@ -13,8 +13,6 @@ from typing import Literal, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.joins import join_null_safe
-
 # Keys with fewer rows than this are never cut.
 MIN_CHUNK_ROWS_SETTING = "spark.tillstream.minChunkRows"
 DEFAULT_MIN_CHUNK_ROWS = 20_000
@@ -93,7 +91,8 @@ class Timeline:
         types = dict(rows.dtypes)
         places = (f"unix_micros({name}) AS {name}" if types[name] == "timestamp" else name for name in order)
         key_hash = f"xxhash64({', '.join(keys) or 0})"
-        placed = rows.selectExpr("*", f"{key_hash} AS _key", f"struct({key_hash} AS _key, {', '.join(places)}) AS _place")
+        placed = rows.selectExpr("*", f"{key_hash} AS _key")
+        placed = placed.selectExpr("*", f"struct(_key, {', '.join(places)}) AS _place")
         cuts = _choose_cuts(placed, has_keys=bool(keys))
         if not cuts:
             return cls(rows, tuple(keys), tuple(order))
@@ -116,26 +115,27 @@ class Timeline:
         rows, partition = self._rows, self.keys
         if self.cut_keys:
             partition = ("_key", *self.keys, "_chunk")
-            rows = join_null_safe(rows, F.broadcast(self._carried(measures)), partition, "left")
+            # Inside a struct, null keys match each other.
+            rows = rows.withColumn("_group", F.struct("_key", *self.keys))
+            rows = rows.join(F.broadcast(self._carried(rows, measures)), ["_group", "_chunk"], "left")
         columns = []
         for name, measure in measures.items():
             carried = [f"_carried_{name}"] if self.cut_keys else []
             columns.append(f"{measure.combining(measure.over(partition, self.order), *carried)} AS {name}")
         return replace(self, _rows=rows.selectExpr(*self._rows.columns, *columns))
 
-    def _carried(self, measures: dict[str, Running]) -> DataFrame:
-        """For each chunk of a key that was cut, the measures over the key's other chunks."""
-        key = ("_key", *self.keys)
+    def _carried(self, rows: DataFrame, measures: dict[str, Running]) -> DataFrame:
+        """For each chunk of a key that was cut, the measures over its other chunks: at most 2 * MAX_CUTS rows."""
         summary = (
-            self._rows.where(f"_key IN ({', '.join(map(str, sorted(self.cut_keys)))})")
-            .groupBy(*key, "_chunk")
+            rows.where(f"_key IN ({', '.join(map(str, sorted(self.cut_keys)))})")
+            .groupBy("_group", "_chunk")
             .agg(*(F.expr(f"{measure.of_chunk(self.order)} AS {name}") for name, measure in measures.items()))
         )
         carried = (
-            f"{replace(measure, value=name).over(key, ['_chunk'])} AS _carried_{name}"
+            f"{replace(measure, value=name).over(['_group'], ['_chunk'])} AS _carried_{name}"
             for name, measure in measures.items()
         )
-        return summary.selectExpr(*key, "_chunk", *carried)
+        return summary.selectExpr("_group", "_chunk", *carried)
 
 
 def _choose_cuts(placed: DataFrame, has_keys: bool) -> list[tuple[int, str]]:

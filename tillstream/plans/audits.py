@@ -39,7 +39,10 @@ COUNTED_TABLES = (
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows at each stage. No column is read."""
-    counts = (read_table(spark, data_dir, name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name in COUNTED_TABLES)
+    counts = (
+        read_table(spark, data_dir, name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
+        for name in COUNTED_TABLES
+    )
     return reduce(DataFrame.union, counts)
 
 
@@ -48,7 +51,11 @@ def audit_constraints(spark: SparkSession, data_dir: str, copied_at: datetime =
 
     def staged(source: SourceTable, *columns: str) -> DataFrame:
         inserts = committed_since(read_table(spark, data_dir, source.log), copied_at).where("op = 'c'")
-        return read_table(spark, data_dir, source.copy).select(*columns).union(inserts.select("after.*").select(*columns))
+        return (
+            read_table(spark, data_dir, source.copy)
+            .select(*columns)
+            .union(inserts.select("after.*").select(*columns))
+        )
 
     return check_constraints(
         staged(TRANSACTIONS, "transaction_id", "customer_id", "merchant_id"),
@@ -64,10 +71,14 @@ def reconcile_source_with_log(
     compared = [name for name in TRANSACTIONS.types if name != TRANSACTIONS.key]
     changes = read_table(spark, data_dir, "transaction_changes").where(F.col("committed_at") < copied_at)
     logged = last_change(changes, "transaction_id").selectExpr(
-        "transaction_id", "seq AS last_seq", f"nvl2(after, struct({', '.join(image_columns(TRANSACTIONS))}), NULL) AS logged"
+        "transaction_id",
+        "seq AS last_seq",
+        f"nvl2(after, struct({', '.join(image_columns(TRANSACTIONS))}), NULL) AS logged",
     )
     copied = read_table(spark, data_dir, "source_transactions").select(
-        "transaction_id", F.struct(*compared).alias("copied"), (F.col("transaction_time") >= log_start).alias("is_recent")
+        "transaction_id",
+        F.struct(*compared).alias("copied"),
+        (F.col("transaction_time") >= log_start).alias("is_recent"),
     )
     finding = """
         CASE WHEN last_seq IS NULL THEN if(is_recent, 'missing_in_log', NULL)
@@ -81,7 +92,10 @@ def reconcile_source_with_log(
         .selectExpr("*", finding)
         .where("finding IS NOT NULL")
         .selectExpr(
-            "transaction_id", "finding", "last_seq", f"if(finding = 'different', concat_ws(',', {differing}), NULL) AS differing_columns"
+            "transaction_id",
+            "finding",
+            "last_seq",
+            f"if(finding = 'different', concat_ws(',', {differing}), NULL) AS differing_columns",
         )
     )
 
@@ -89,7 +103,11 @@ def reconcile_source_with_log(
 def broken_change_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes whose before-image isn't the payment's previous after-image, with what must have been lost."""
     changes = read_table(spark, data_dir, "transaction_changes").select("seq", "transaction_id", "before", "after")
-    chained = Timeline.of(changes, ["transaction_id"], ["seq"]).distinct().scan(previous=last_before("struct(seq, after)"))
+    chained = (
+        Timeline.of(changes, ["transaction_id"], ["seq"])
+        .distinct()
+        .scan(previous=last_before("struct(seq, after)"))
+    )
     return chained.rows.where("NOT before <=> previous.after").selectExpr(
         "seq",
         "transaction_id",

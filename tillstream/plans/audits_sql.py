@@ -30,7 +30,8 @@ WITH c AS (
 m AS (SELECT merchant_id FROM merchants UNION ALL SELECT after.merchant_id FROM merchant_changes WHERE {_WAITING}),
 t AS (
     SELECT transaction_id, customer_id, merchant_id FROM source_transactions
-    UNION ALL SELECT after.transaction_id, after.customer_id, after.merchant_id FROM transaction_changes WHERE {_WAITING}),
+    UNION ALL SELECT after.transaction_id, after.customer_id, after.merchant_id FROM transaction_changes
+    WHERE {_WAITING}),
 findings(rule_name, bad_value, row_count) AS (
     SELECT 'customer_pk', customer_id::VARCHAR, count(*) FROM c GROUP BY customer_id HAVING count(*) > 1
     UNION ALL SELECT 'merchant_pk', merchant_id::VARCHAR, count(*) FROM m GROUP BY merchant_id HAVING count(*) > 1

@@ -20,7 +20,8 @@ def total(amount: str, condition: str = "true") -> str:
 
 
 def last_changes(log: str, key: str, condition: str = "true") -> str:
-    return f"(SELECT * FROM {log} WHERE {condition} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY seq DESC) = 1)"
+    return f"""(
+    SELECT * FROM {log} WHERE {condition} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY seq DESC) = 1)"""
 
 
 AFTER_COLUMNS = """
@@ -72,7 +73,8 @@ _JSON_KINDS = {
     "integer": ("'BIGINT', 'UBIGINT'", "try_cast({0} AS BIGINT)"),
     "money": (
         "'BIGINT', 'UBIGINT', 'DOUBLE'",
-        "CASE WHEN try_cast({0} AS DECIMAL(15,2)) = try_cast({0} AS DECIMAL(38,20)) THEN try_cast({0} AS DECIMAL(15,2)) END",
+        "CASE WHEN try_cast({0} AS DECIMAL(15,2)) = try_cast({0} AS DECIMAL(38,20)) "
+        "THEN try_cast({0} AS DECIMAL(15,2)) END",
     ),
     "millis": (
         "'BIGINT', 'UBIGINT'",
@@ -147,7 +149,8 @@ SERVED_PAYMENTS = f"""(
         SELECT 1 FROM good t
         WHERE t.msg_key = m.msg_key AND t.msg_value IS NULL
           AND (t.msg_offset, t.msg_partition) >= (m.msg_offset, m.msg_partition))
-    QUALIFY row_number() OVER (PARTITION BY msg_key ORDER BY transaction_time DESC, msg_offset DESC, msg_partition DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY msg_key
+        ORDER BY transaction_time DESC, msg_offset DESC, msg_partition DESC) = 1)"""
 
 NEWEST_FIRST = "ingested_at DESC, msg_offset DESC, msg_partition DESC"
 SERVED_WINDOWS = f"""(

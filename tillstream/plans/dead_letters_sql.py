@@ -17,7 +17,8 @@ SELECT * EXCLUDE (msg_key, msg_value), coalesce(msg_value, '') AS raw_message FR
 """
 
 EXPIRE_DEAD_LETTERS_SQL = f"""
-SELECT *, strftime(ingested_at, '%Y%m')::INT AS month_key FROM dead_letters WHERE ingested_at + INTERVAL 720 HOUR > {NOW}
+SELECT *, strftime(ingested_at, '%Y%m')::INT AS month_key FROM dead_letters
+WHERE ingested_at + INTERVAL 720 HOUR > {NOW}
 """
 
 REPLAY_DEAD_LETTERS_SQL = f"""

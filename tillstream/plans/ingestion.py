@@ -16,7 +16,7 @@ from tillstream.operators.timeline import Timeline, sum_before
 from tillstream.plans.dates import COPY_TIME, NOW
 from tillstream.schemas import SOURCE_TABLES, TRANSACTIONS
 from tillstream.sources.files import read_table, stream_table
-from tillstream.storage.layout import Layout, by_month
+from tillstream.storage.layout import Layout
 from tillstream.storage.table import INITIAL_LOAD
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming import ingest
@@ -38,19 +38,27 @@ def capture_snapshot_then_changes(
     workspace = Workspace(spark, work_dir)
     events = []
     for source in SOURCE_TABLES:
-        feed = workspace.table(f"{source.name}_feed", Layout(source.log_columns, by_month("committed_at"), ("seq",)))
+        feed = workspace.table(f"{source.name}_feed", Layout(source.log_columns))
         log = read_table(spark, data_dir, source.log)
         if feed.has(INITIAL_LOAD):
             written = feed.read().select("seq").dropna()
             feed.append(once(committed_since(log, copied_at)).join(written, "seq", "left_anti"))
         else:
-            feed.append(snapshot_then_changes(read_table(spark, data_dir, source.copy), log, source, copied_at), INITIAL_LOAD)
+            feed.append(
+                snapshot_then_changes(read_table(spark, data_dir, source.copy), log, source, copied_at), INITIAL_LOAD
+            )
         events.append(
             feed.read().selectExpr(
-                f"'{source.name}' AS table_name", f"string({source.key}) AS row_key", "op", "seq", "after IS NULL AS is_delete"
+                f"'{source.name}' AS table_name",
+                f"string({source.key}) AS row_key",
+                "op",
+                "seq",
+                "after IS NULL AS is_delete",
             )
         )
-    numbered = Timeline.of(reduce(DataFrame.union, events), ["table_name", "row_key"], ["seq"]).scan(earlier=sum_before("1"))
+    numbered = Timeline.of(reduce(DataFrame.union, events), ["table_name", "row_key"], ["seq"]).scan(
+        earlier=sum_before("1")
+    )
     return numbered.rows.selectExpr("table_name", "row_key", "earlier + 1 AS event_number", "op", "seq", "is_delete")
 
 
@@ -58,7 +66,9 @@ def archive_raw_changes(spark: SparkSession, data_dir: str, work_dir: str | None
     """Archive every delivery of the payment change stream by day, and return what each day's folder holds."""
     workspace = Workspace(spark, work_dir)
     path = workspace.table_path("raw_changes")
-    wait_for(ingest.start_archive(stream_table(spark, data_dir, "transaction_changes"), path, workspace.progress("archive")))
+    wait_for(
+        ingest.start_archive(stream_table(spark, data_dir, "transaction_changes"), path, workspace.progress("archive"))
+    )
     return (
         spark.read.schema(ingest.ARCHIVE_COLUMNS)
         .parquet(path)
@@ -89,7 +99,11 @@ def upsert_transactions_final(spark: SparkSession, data_dir: str, work_dir: str
     """Keep a replica of all payments in which the greatest `updated_at` since the last delete wins."""
     workspace = Workspace(spark, work_dir)
     replica = workspace.keyed_table("payment_replica", ingest.REPLICA)
-    wait_for(ingest.start_replica(stream_table(spark, data_dir, "transaction_changes"), replica, workspace.progress("replica")))
+    wait_for(
+        ingest.start_replica(
+            stream_table(spark, data_dir, "transaction_changes"), replica, workspace.progress("replica")
+        )
+    )
     return replica.current()
 
 
@@ -106,7 +120,9 @@ def ingest_avro_changes(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def decode_avro_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per Avro change message: its main fields, or the reason why it has none."""
-    decoded = decode_changes(read_table(spark, data_dir, "avro_changes"), read_table(spark, data_dir, "message_schemas"))
+    decoded = decode_changes(
+        read_table(spark, data_dir, "avro_changes"), read_table(spark, data_dir, "message_schemas")
+    )
     return decoded.selectExpr(
         "msg_partition",
         "msg_offset",

@@ -13,7 +13,8 @@ WITH events(table_name, row_key, op, seq, is_delete) AS (
           FROM merchant_changes WHERE committed_at >= {COPY_TIME}
     UNION SELECT 'transactions', transaction_id, op, seq, after IS NULL
           FROM transaction_changes WHERE committed_at >= {COPY_TIME})
-SELECT table_name, row_key, row_number() OVER (PARTITION BY table_name, row_key ORDER BY seq NULLS FIRST) AS event_number,
+SELECT table_name, row_key, row_number()
+    OVER (PARTITION BY table_name, row_key ORDER BY seq NULLS FIRST) AS event_number,
        op, seq, is_delete
 FROM events
 """
@@ -33,13 +34,15 @@ UPSERT_TRANSACTIONS_FINAL_SQL = f"""
 SELECT transaction_id, {AFTER_COLUMNS}, seq
 FROM transaction_changes c
 WHERE NOT EXISTS (
-    SELECT 1 FROM transaction_changes d WHERE d.transaction_id = c.transaction_id AND d.after IS NULL AND d.seq >= c.seq)
+    SELECT 1 FROM transaction_changes d
+    WHERE d.transaction_id = c.transaction_id AND d.after IS NULL AND d.seq >= c.seq)
 QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY after.updated_at DESC NULLS LAST, seq DESC) = 1
 """
 
 UNWRAP_SIGNED_ROWS_SQL = f"""
 SELECT seq, sign, row_kind, transaction_id, image.customer_id, image.merchant_id, image.amount, image.currency,
-       image.status, image.payment_method, date_trunc('millisecond', make_timestamp(image.transaction_time)) AS event_time
+       image.status, image.payment_method,
+       date_trunc('millisecond', make_timestamp(image.transaction_time)) AS event_time
 FROM (
     SELECT seq, transaction_id, -1 AS sign, if(after IS NULL, 'delete', 'update_before') AS row_kind, before AS image
     FROM {CHANGES}
@@ -49,6 +52,7 @@ WHERE image IS NOT NULL
 
 VALIDATE_TRANSACTIONS_SQL = """
 SELECT transaction_id, status, amount,
-       if(status = 'SUCCESS', if(amount > 0, 'valid', 'bad_amount'), if(amount > 0, 'bad_status', 'bad_both')) AS verdict
+       if(status = 'SUCCESS', if(amount > 0, 'valid', 'bad_amount'), if(amount > 0, 'bad_status', 'bad_both'))
+           AS verdict
 FROM source_transactions
 """

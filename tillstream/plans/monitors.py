@@ -8,7 +8,6 @@ from tillstream.sources.files import file_lookup, stream_table
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming import anomalies, customers, payments, traffic
 from tillstream.streaming.runner import wait_for
-from tillstream.streaming.serving import SERVED_REVENUE
 
 
 def stream_sliding_revenue(
@@ -22,7 +21,9 @@ def stream_sliding_revenue(
     workspace = Workspace(spark, work_dir)
     windows = workspace.keyed_table("sliding_revenue", traffic.SLIDING_REVENUE)
     changes, lookup = stream_table(spark, data_dir, "transaction_changes"), file_lookup(spark, data_dir)
-    wait_for(traffic.start_sliding_revenue(changes, lookup, windows, workspace.progress("sliding_revenue"), size, slide))
+    wait_for(
+        traffic.start_sliding_revenue(changes, lookup, windows, workspace.progress("sliding_revenue"), size, slide)
+    )
     return windows.current()
 
 
@@ -41,7 +42,9 @@ def approx_heavy_merchants(spark: SparkSession, data_dir: str, work_dir: str | N
     leaders = workspace.keyed_table("monthly_leaders", traffic.MONTHLY_LEADERS)
     changes = stream_table(spark, data_dir, "transaction_changes")
     wait_for(traffic.start_merchant_leaders(changes, leaders, workspace.progress("monthly_leaders")))
-    estimates = leaders.current().selectExpr("month_start", "inline(leaders) AS (merchant_id, estimated_count)", "month_total")
+    estimates = leaders.current().selectExpr(
+        "month_start", "inline(leaders) AS (merchant_id, estimated_count)", "month_total"
+    )
     return estimates.where("estimated_count >= 0.0075 * month_total")
 
 
@@ -50,10 +53,10 @@ def stream_customer_sessions(
 ) -> DataFrame:
     """Each customer's payment attempts grouped into sessions that end after a pause of more than `gap`."""
     workspace = Workspace(spark, work_dir)
-    history = workspace.table("session_attempts", customers.ATTEMPTS)
+    visits = workspace.table("session_visits", customers.VISITS)
     sessions = workspace.keyed_table("sessions", customers.SESSIONS)
     changes = stream_table(spark, data_dir, "transaction_changes")
-    wait_for(customers.start_sessions(changes, history, sessions, workspace.progress("sessions"), gap))
+    wait_for(customers.start_sessions(changes, visits, sessions, workspace.progress("sessions"), gap))
     return sessions.current()
 
 
@@ -102,7 +105,7 @@ def revenue_anomalies(spark: SparkSession, data_dir: str, work_dir: str | None =
     """The days on which a merchant's served revenue surged or fell silent, against its own last four weeks."""
     workspace = Workspace(spark, work_dir)
     watch = anomalies.AnomalyWatch(
-        minutes=workspace.keyed_table("watched_minutes", SERVED_REVENUE),
+        minutes=workspace.keyed_table("watched_minutes", anomalies.MINUTES),
         days=workspace.keyed_table("merchant_days", anomalies.MERCHANT_DAYS),
         anomalies=workspace.keyed_table("revenue_anomalies", anomalies.ANOMALIES),
     )

@@ -22,8 +22,12 @@ ALLOWANCES_SECONDS = (0, 5, 30, 60, 300, 3_600, 86_400)
 def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many settlements, and how much money, each lateness allowance would drop from the minute windows."""
     timed = with_clock(revenue_changes(read_table(spark, data_dir, "transaction_changes")))
-    settlements = timed.where("after IS NOT NULL AND before IS NULL").select("after.window_start", "after.amount", "clock")
-    flagged = settlements.withColumns({f"late_{s}": is_closed("clock", timedelta(seconds=s)) for s in ALLOWANCES_SECONDS})
+    settlements = timed.where("after IS NOT NULL AND before IS NULL").select(
+        "after.window_start", "after.amount", "clock"
+    )
+    flagged = settlements.withColumns(
+        {f"late_{s}": is_closed("clock", timedelta(seconds=s)) for s in ALLOWANCES_SECONDS}
+    )
     outcomes = (
         F.struct(
             F.lit(seconds).alias("delay_seconds"),

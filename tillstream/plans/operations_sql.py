@@ -41,8 +41,10 @@ WITH starts AS (
     SELECT * FROM {CHANGES} WHERE after.status = 'PENDING' QUALIFY seq = min(seq) OVER (PARTITION BY transaction_id)),
 waits AS (
     SELECT f.after.payment_method, f.after.merchant_id,
-           epoch_ms(date_trunc('millisecond', f.committed_at)) - epoch_ms(date_trunc('millisecond', s.committed_at)) AS wait_ms
-    FROM starts s JOIN {CHANGES} f ON f.transaction_id = s.transaction_id AND f.seq > s.seq AND f.after.status = 'SUCCESS'
+           epoch_ms(date_trunc('millisecond', f.committed_at))
+               - epoch_ms(date_trunc('millisecond', s.committed_at)) AS wait_ms
+    FROM starts s JOIN {CHANGES} f ON f.transaction_id = s.transaction_id AND f.seq > s.seq
+        AND f.after.status = 'SUCCESS'
     QUALIFY f.seq = min(f.seq) OVER (PARTITION BY f.transaction_id))
 SELECT payment_method, category AS merchant_category, count(*) AS settled_count, {_percentile("wait_ms", 50)} AS p50_ms,
        {_percentile("wait_ms", 95)} AS p95_ms, max(wait_ms) AS max_ms

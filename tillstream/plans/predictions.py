@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.models.forecast import forecast_revenue
-from tillstream.models.risk import FAILURE_MODEL, FRAUD_MODEL, failure_features, fraud_features
+from tillstream.models.risk import FAILURE_MODEL, FRAUD_MODEL, failure_features, fraud_features, with_bursts
 from tillstream.models.segments import assign_segments, customer_traits, train_segments
 from tillstream.operators.enrich import valid_transactions
 from tillstream.operators.revenue import daily_revenue
@@ -23,11 +23,14 @@ def fraud_scoring(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, training_end: datetime = TRAINING_END
 ) -> DataFrame:
     """A fraud score for each payment from `training_end` on, learned from the labelled payments before it."""
-    features = fraud_features(read_table(spark, data_dir, "source_transactions"), *read_dimensions(spark, data_dir))
-    features = cut_lineage(features.join(read_table(spark, data_dir, "fraud_labels"), "transaction_id", "left"))
     is_past = F.col("transaction_time") < training_end
+    payments = with_bursts(read_table(spark, data_dir, "source_transactions"))
+    labelled = payments.join(read_table(spark, data_dir, "fraud_labels"), "transaction_id", "left")
+    # Past payments without a verdict may or may not be honest, so nothing is learned from them.
+    needed = labelled.where(~is_past | F.expr("is_fraud IN (0, 1)"))
+    features = cut_lineage(fraud_features(needed, *read_dimensions(spark, data_dir)))
     path = Workspace(spark, work_dir).new_model_path("fraud")
-    FRAUD_MODEL.train(features.where(is_past).where("is_fraud IN (0, 1)").withColumnRenamed("is_fraud", "label"), path)
+    FRAUD_MODEL.train(features.where(is_past).withColumnRenamed("is_fraud", "label"), path)
     return FRAUD_MODEL.score(features.where(~is_past), path, "score").select("transaction_id", "is_fraud", "score")
 
 
@@ -43,7 +46,9 @@ def payment_failure_prediction(
     is_past = F.col("transaction_time") < training_end
     path = Workspace(spark, work_dir).new_model_path("failure")
     FAILURE_MODEL.train(features.where(is_past).drop("transaction_id").selectExpr("*", "int(failed) AS label"), path)
-    return FAILURE_MODEL.score(features.where(~is_past), path, "probability").select("transaction_id", "failed", "probability")
+    return FAILURE_MODEL.score(features.where(~is_past), path, "probability").select(
+        "transaction_id", "failed", "probability"
+    )
 
 
 def customer_segments(spark: SparkSession, data_dir: str, work_dir: str | None = None, segments: int = 5) -> DataFrame:
@@ -62,7 +67,9 @@ def revenue_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_
     daily = cut_lineage(daily_revenue(payments.withColumn("amount", F.least("amount", F.lit(FORECAST_AMOUNT_CEILING)))))
     recent = daily.where(F.col("payment_date") >= F.date_sub(F.lit(start), days))
     actual = recent.selectExpr("merchant_id", "payment_date AS forecast_date", "revenue AS actual")
-    baseline = recent.selectExpr("merchant_id", f"date_add(payment_date, {days}) AS forecast_date", "revenue AS baseline")
+    baseline = recent.selectExpr(
+        "merchant_id", f"date_add(payment_date, {days}) AS forecast_date", "revenue AS baseline"
+    )
     key = ["merchant_id", "forecast_date"]
     compared = forecast_revenue(daily, start, days).join(actual, key, "left").join(baseline, key, "left")
     return compared.fillna(0, ["actual", "baseline"]).select(*key, "actual", "baseline", "forecast")

@@ -39,10 +39,12 @@ SELECT p.seq, p.transaction_id, p.after.amount, c.after.full_name AS customer_na
        m.after.merchant_name, m.after.category AS merchant_category
 FROM {CHANGES} p
 LEFT JOIN LATERAL (
-    SELECT v.after FROM customer_changes v WHERE v.customer_id = p.after.customer_id AND v.committed_at <= p.committed_at
+    SELECT v.after FROM customer_changes v
+    WHERE v.customer_id = p.after.customer_id AND v.committed_at <= p.committed_at
     ORDER BY v.committed_at DESC, v.seq DESC LIMIT 1) c ON true
 LEFT JOIN LATERAL (
-    SELECT v.after FROM merchant_changes v WHERE v.merchant_id = p.after.merchant_id AND v.committed_at <= p.committed_at
+    SELECT v.after FROM merchant_changes v
+    WHERE v.merchant_id = p.after.merchant_id AND v.committed_at <= p.committed_at
     ORDER BY v.committed_at DESC, v.seq DESC LIMIT 1) m ON true
 WHERE {valid("p.after")}
 """

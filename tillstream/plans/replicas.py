@@ -28,10 +28,16 @@ SETTLED_SHARE = Fraction(15, 65)
 
 
 def _merged_copy(
-    workspace: Workspace, data_dir: str, source: SourceTable, copied_at: datetime, partitioning: Partitioning | None = None
+    workspace: Workspace,
+    data_dir: str,
+    source: SourceTable,
+    copied_at: datetime,
+    partitioning: Partitioning | None = None,
 ) -> DataFrame:
     spark = workspace.spark
-    table = workspace.table(f"merged_{source.name}", Layout(f"{source.columns}, last_seq BIGINT", partitioning, (source.key,)))
+    table = workspace.table(
+        f"merged_{source.name}", Layout(f"{source.columns}, last_seq BIGINT", partitioning, (source.key,))
+    )
     table.append(read_table(spark, data_dir, source.copy).selectExpr("*", "bigint(NULL) AS last_seq"), INITIAL_LOAD)
     merge_changes(table, committed_since(read_table(spark, data_dir, source.log), copied_at), source)
     return table.read()
@@ -83,13 +89,17 @@ def transactions_as_of(spark: SparkSession, data_dir: str, instant: datetime = B
         .groupBy("transaction_id")
         .agg(F.max_by("after", "seq").alias("after"), F.max("seq").alias("seq"), F.count("*").alias("version_count"))
     )
-    return states.where("after IS NOT NULL").selectExpr("transaction_id", *image_columns(TRANSACTIONS), "seq", "version_count")
+    return states.where("after IS NOT NULL").selectExpr(
+        "transaction_id", *image_columns(TRANSACTIONS), "seq", "version_count"
+    )
 
 
 def customer_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store one row per version of each customer's name, email and city, with the period in which it held."""
     table = Workspace(spark, work_dir).table("customer_history", CUSTOMER_HISTORY)
-    table.replace(validity_periods(read_table(spark, data_dir, "customer_changes"), "customer_id", ["full_name", "email", "city"]))
+    table.replace(
+        validity_periods(read_table(spark, data_dir, "customer_changes"), "customer_id", ["full_name", "email", "city"])
+    )
     return table.read()
 
 
@@ -105,6 +115,8 @@ def enrich_as_of_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
         ("merchant", MERCHANTS, "after.merchant_name, after.category AS merchant_category"),
     )
     for name, source, details in lookups:
-        versions = read_table(spark, data_dir, source.log).selectExpr("*", f"struct({details}, seq AS {name}_seq) AS version")
+        versions = read_table(spark, data_dir, source.log).selectExpr(
+            "*", f"struct({details}, seq AS {name}_seq) AS version"
+        )
         payments = as_of_join(payments, versions, source.key, "transaction_time", name, extend_first=True)
     return payments.select("transaction_id", "transaction_time", "customer.*", "merchant.*")

@@ -14,7 +14,9 @@ from tillstream.storage.layout import Layout, by_month
 from tillstream.storage.workspace import Workspace
 
 PAYER_SKETCHES = Layout(
-    "merchant_id BIGINT, day_start TIMESTAMP, payment_count BIGINT, payers BINARY", by_month("day_start"), ("merchant_id",)
+    "merchant_id BIGINT, day_start TIMESTAMP, payment_count BIGINT, payers BINARY",
+    by_month("day_start"),
+    ("merchant_id",),
 )
 # A sketch has 2**13 registers: at most about 4 KB, with a standard error near 1.1%.
 SKETCH_BITS = 13
@@ -92,7 +94,9 @@ def merchant_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         "month_to_date": Window.partitionBy("merchant_id", F.trunc("payment_date", "month")).orderBy(day),
     }
     daily = daily_revenue(read_table(spark, data_dir, "source_transactions"))
-    return daily.withColumns({name: F.zeroifnull(F.sum("revenue").over(frame)).cast(TOTAL) for name, frame in frames.items()})
+    return daily.withColumns(
+        {name: F.zeroifnull(F.sum("revenue").over(frame)).cast(TOTAL) for name, frame in frames.items()}
+    )
 
 
 def merchant_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +137,9 @@ def customer_spend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     per_category = enrich_merchant(per_merchant, merchants).groupBy("customer_id", "merchant_category").agg(*sums)
     merit = "nvl2(merchant_category, struct(-total_spent, merchant_category), NULL)"
-    profiles = per_category.groupBy("customer_id").agg(*sums, F.expr(f"min_by(merchant_category, {merit}) AS top_category"))
+    profiles = per_category.groupBy("customer_id").agg(
+        *sums, F.expr(f"min_by(merchant_category, {merit}) AS top_category")
+    )
     everyone = customers.select("customer_id").join(profiles, "customer_id", "left")
     return everyone.fillna(0, ["payment_count", "total_spent", "merchant_count"])
 
@@ -153,7 +159,12 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("active_customers"), total("amount").alias("revenue"))
     )
     return activity.join(sizes, "cohort_month").selectExpr(
-        "cohort_month", "months_since", "cohort_size", "active_customers", "revenue", "active_customers / cohort_size AS retention"
+        "cohort_month",
+        "months_since",
+        "cohort_size",
+        "active_customers",
+        "revenue",
+        "active_customers / cohort_size AS retention",
     )
 
 
@@ -171,7 +182,10 @@ def approx_distinct_payers(spark: SparkSession, data_dir: str, work_dir: str | N
         .withColumn("day", utc_date("day_start").cast("string"))
         .selectExpr("*", "explode(array(day, left(day, length(day) - 3), 'all')) AS period")
         .groupBy("merchant_id", "period")
-        .agg(F.sum("payment_count").alias("payment_count"), F.hll_sketch_estimate(F.hll_union_agg("payers")).alias("payers"))
+        .agg(
+            F.sum("payment_count").alias("payment_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("payers")).alias("payers"),
+        )
     )
 
 
@@ -185,7 +199,9 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("amount").alias("min_amount"),
             F.max("amount").alias("max_amount"),
             # The sketch works in doubles, which hold whole hundredths exactly.
-            F.expr(f"percentile_approx(bigint(amount * 100), array(0.5, 0.95, 0.99), {QUANTILE_ACCURACY}) AS hundredths"),
+            F.expr(
+                f"percentile_approx(bigint(amount * 100), array(0.5, 0.95, 0.99), {QUANTILE_ACCURACY}) AS hundredths"
+            ),
         )
     )
     quantiles = (f"CAST(hundredths[{i}] * 0.01 AS {AMOUNT}) AS {name}" for i, name in enumerate(("p50", "p95", "p99")))

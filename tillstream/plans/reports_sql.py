@@ -43,7 +43,8 @@ SELECT merchant_id, date_trunc('month', transaction_time)::DATE AS month_start,
        count(*) FILTER (status = 'REFUNDED') AS refunded_count,
        count(*) - success_count - failed_count - pending_count - refunded_count AS invalid_count,
        {total("amount", "status = 'SUCCESS' AND amount > 0")} AS revenue,
-       {total("amount", "status = 'REFUNDED' AND amount > 0")} AS refunded_amount, success_count / count(*) AS success_rate
+       {total("amount", "status = 'REFUNDED' AND amount > 0")} AS refunded_amount,
+       success_count / count(*) AS success_rate
 FROM source_transactions GROUP BY 1, 2, 3
 """
 

@@ -9,8 +9,16 @@ from pyspark.sql import functions as F
 from tillstream.functions.payments import total
 from tillstream.operators.changes import committed_since, last_change
 from tillstream.operators.enrich import ENRICHED_COLUMNS, enrich_payments, preview, valid_transactions
+from tillstream.operators.joins import join_aggregate
 from tillstream.operators.messages import MESSAGE_ORDER, PAYMENT_FEED, REVENUE_FEED, decode_messages, values_only
-from tillstream.operators.revenue import WINDOW_KEY, is_closed, merchant_revenue, revenue_changes, signed_moves, with_clock
+from tillstream.operators.revenue import (
+    WINDOW_KEY,
+    is_closed,
+    merchant_revenue,
+    revenue_changes,
+    signed_moves,
+    with_clock,
+)
 from tillstream.operators.versions import LastWins
 from tillstream.plans.dates import COPY_TIME
 from tillstream.schemas import CUSTOMERS, ENRICHED_PAYMENT, MERCHANTS
@@ -41,10 +49,10 @@ LAST_REPAIR = Layout(
     "on_time_revenue DECIMAL(25,2), repaired_count BIGINT, repaired_revenue DECIMAL(25,2)"
 )
 
-# For each dimension: its flag in a refresh, and the served columns with the source columns they come from.
+# For each dimension: its name in a refresh, and the served columns with the source columns they come from.
 _SERVED_DETAILS = {
-    CUSTOMERS: ("customer_changed", {"customer_name": "full_name", "customer_city": "city"}),
-    MERCHANTS: ("merchant_changed", {"merchant_name": "merchant_name", "merchant_category": "category"}),
+    CUSTOMERS: ("customer", {"customer_name": "full_name", "customer_city": "city"}),
+    MERCHANTS: ("merchant", {"merchant_name": "merchant_name", "merchant_category": "category"}),
 }
 
 
@@ -83,7 +91,9 @@ def backfill_enriched_transactions(spark: SparkSession, data_dir: str, work_dir:
 def backfill_merchant_revenue(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rebuild all months of the revenue minutes from the source tables, so that nothing is lost to lateness."""
     table = Workspace(spark, work_dir).table("backfilled_revenue", REVENUE_MINUTES)
-    table.replace(merchant_revenue(read_table(spark, data_dir, "source_transactions"), read_table(spark, data_dir, "merchants")))
+    table.replace(
+        merchant_revenue(read_table(spark, data_dir, "source_transactions"), read_table(spark, data_dir, "merchants"))
+    )
     return table.read().drop("month_key")
 
 
@@ -98,11 +108,15 @@ def compact_serving_months(spark: SparkSession, data_dir: str, work_dir: str | N
     A payment whose time moved keeps a version in its old month; the report counts those as stranded.
     """
     table = Workspace(spark, work_dir).keyed_table("appended_payments", APPENDED_PAYMENTS)
-    table.append(values_only(decode_messages(read_table(spark, data_dir, "enriched_messages"), PAYMENT_FEED)), INITIAL_LOAD)
+    table.append(
+        values_only(decode_messages(read_table(spark, data_dir, "enriched_messages"), PAYMENT_FEED)), INITIAL_LOAD
+    )
     before = table.read().groupBy("month_key").agg(F.count("*").alias("rows_before"))
     table.compact()
     # A payment now has at most one row per month, which bounds this window.
-    kept = table.read().selectExpr("month_key", "amount", "max(month_key) OVER (PARTITION BY transaction_id) AS last_month")
+    kept = table.read().selectExpr(
+        "month_key", "amount", "max(month_key) OVER (PARTITION BY transaction_id) AS last_month"
+    )
     after = kept.groupBy("month_key").agg(
         F.count("*").alias("rows_after"),
         total("amount").alias("amount_after"),
@@ -119,13 +133,17 @@ def refresh_served_names(
     table = workspace.keyed_table("refreshed_payments", REFRESHED_PAYMENTS)
     table.upsert(_enriched_source(spark, data_dir), INITIAL_LOAD)
 
-    payments = table.current()
-    for source, (flag, details) in _SERVED_DETAILS.items():
+    payments = table.versions()
+    for source, (name, _) in _SERVED_DETAILS.items():
         news = last_change(committed_since(read_table(spark, data_dir, source.log), copied_at), source.key)
-        is_same = " AND ".join(f"{served} <=> after.{column}" for served, column in details.items())
-        payments = payments.join(news, source.key, "left").withColumn(flag, F.expr(f"seq IS NOT NULL AND NOT ({is_same})"))
-        renewed = {served: F.expr(f"if({flag}, after.{column}, {served})") for served, column in details.items()}
-        payments = payments.withColumns(renewed).drop("seq", "after")
+        news = news.select(source.key, F.struct("after").alias(name))
+        payments = join_aggregate(payments, news, [source.key], "left")
+    # All versions of a payment have the same ids, so only payments with news need their versions resolved.
+    payments = table.layout.rule.resolve(payments.where("customer IS NOT NULL OR merchant IS NOT NULL"))
+    for name, details in _SERVED_DETAILS.values():
+        renewed = {served: f"nvl2({name}, {name}.after.{column}, {served})" for served, column in details.items()}
+        renewed[f"{name}_changed"] = " OR ".join(f"NOT {served} <=> {new}" for served, new in renewed.items())
+        payments = payments.withColumns({column: F.expr(value) for column, value in renewed.items()})
 
     refreshed = workspace.table("last_refresh", LAST_REFRESH)
     refreshed.replace(payments.where("customer_changed OR merchant_changed"))
@@ -159,7 +177,8 @@ def repair_late_windows(spark: SparkSession, data_dir: str, work_dir: str | None
         )
     )
     workspace = Workspace(spark, work_dir)
-    table, repairs = workspace.keyed_table("repaired_revenue", RUNNING_TOTALS), workspace.table("last_repair", LAST_REPAIR)
+    table = workspace.keyed_table("repaired_revenue", RUNNING_TOTALS)
+    repairs = workspace.table("last_repair", LAST_REPAIR)
     with cached(netted) as minutes:
         table.upsert(_totals_of(minutes, "on_time").where("NOT is_deleted"), INITIAL_LOAD)
         repairs.replace(minutes.where("late_images > 0"))
@@ -169,5 +188,8 @@ def repair_late_windows(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def _totals_of(minutes: DataFrame, kind: str) -> DataFrame:
     return minutes.selectExpr(
-        *WINDOW_KEY, f"{kind}_revenue AS total_revenue", f"{kind}_count AS transaction_count", f"{kind}_count <= 0 AS is_deleted"
+        *WINDOW_KEY,
+        f"{kind}_revenue AS total_revenue",
+        f"{kind}_count AS transaction_count",
+        f"{kind}_count <= 0 AS is_deleted",
     )

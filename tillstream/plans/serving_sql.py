@@ -40,7 +40,8 @@ judged AS (
            row_number() OVER (PARTITION BY month_key, msg_key
                               ORDER BY transaction_time DESC, msg_offset DESC, msg_partition DESC) = 1 AS kept
     FROM stored)
-SELECT month_key, count(*) AS rows_before, count(*) FILTER (kept) AS rows_after, {total("amount", "kept")} AS amount_after,
+SELECT month_key, count(*) AS rows_before, count(*) FILTER (kept) AS rows_after,
+       {total("amount", "kept")} AS amount_after,
        count(*) FILTER (kept AND has_later) AS stranded_rows
 FROM judged GROUP BY ALL
 """

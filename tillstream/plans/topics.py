@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from tillstream.functions.payments import is_valid
 from tillstream.operators.changes import once
 from tillstream.operators.enrich import enrich_payments, enriched_upserts, valid_transactions
-from tillstream.operators.messages import PAYMENT_FEED, REVENUE_FEED, avro_payment_feed, compact_messages, encode_messages
+from tillstream.operators.messages import (
+    PAYMENT_FEED,
+    REVENUE_FEED,
+    avro_payment_feed,
+    compact_messages,
+    encode_messages,
+)
 from tillstream.operators.revenue import merchant_revenue
 from tillstream.plans.dates import NOW
 from tillstream.schemas import topic_columns
@@ -47,7 +53,9 @@ def encode_avro_upserts(
 
 def encode_revenue_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish each merchant minute with a composite JSON key, and return the messages with fields parsed back."""
-    minutes = merchant_revenue(read_table(spark, data_dir, "source_transactions"), read_table(spark, data_dir, "merchants"))
+    minutes = merchant_revenue(
+        read_table(spark, data_dir, "source_transactions"), read_table(spark, data_dir, "merchants")
+    )
     topic = Workspace(spark, work_dir).topic("revenue_minutes")
     topic.publish(encode_messages(minutes, REVENUE_FEED))
     parsed = REVENUE_FEED.value.decode(topic.read())

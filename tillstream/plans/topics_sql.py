@@ -4,7 +4,8 @@ from tillstream.plans.common_sql import NOW
 
 COMPACT_UPSERT_TOPIC_SQL = """
 SELECT * FROM enriched_messages WHERE msg_key IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY msg_key ORDER BY msg_offset DESC, msg_partition DESC) = 1 AND msg_value IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY msg_key ORDER BY msg_offset DESC, msg_partition DESC) = 1
+    AND msg_value IS NOT NULL
 """
 
 EXPIRE_REVENUE_TOPIC_SQL = f"""

@@ -17,6 +17,10 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch compiles more than the default 100 classes, and would compile them all again in the next one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The application is ours alone, so its streams can share one class loader and its compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

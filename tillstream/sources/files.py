@@ -36,8 +36,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, whole_backlog: b
     if not whole_backlog:
         reader = reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
     entry = f"{name}.parquet"
-    # The file source takes a folder or a pattern, so a single file is named by a pattern with one choice.
-    return reader.parquet(f"{data_dir}/{{{entry}}}" if Folder(spark, data_dir).is_file(entry) else f"{data_dir}/{entry}")
+    if Folder(spark, data_dir).is_file(entry):
+        # The file source takes a folder or a pattern, so a single file is named by a pattern with one choice.
+        entry = f"{{{entry}}}"
+    return reader.parquet(f"{data_dir}/{entry}")
 
 
 def file_lookup(spark: SparkSession, data_dir: str) -> Lookup:

@@ -14,7 +14,8 @@ from tillstream.operators.versions import DELETED
 from tillstream.storage.layout import KeyedLayout
 from tillstream.storage.table import Batch, Table
 
-# A layout that has this column gets it filled with a number that grows with every upsert.
+# A layout that has this column gets it filled with a number that grows with every upsert. Within an upsert,
+# deletes come first.
 REVISION = "revision"
 
 
@@ -23,26 +24,24 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping | None = None) -> None:
         """Store new versions. A row deletes its key if it has a true `is_deleted` column."""
-        stamps = {REVISION: F.lit(self.version() + 1)}
-        if DELETED not in rows.columns:
-            stamps[DELETED] = F.lit(False)
-        self.append(rows.withColumns(stamps), batch, notes)
+        marked = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+        self.append(marked.withColumn(REVISION, F.expr(f"{2 * self.version()}L + int(NOT {DELETED})")), batch, notes)
 
     def restate(
         self, rows: DataFrame, outdated: DataFrame, batch: Batch | None = None, notes: Mapping | None = None
     ) -> None:
-        """Upsert `rows`, and delete those of the current rows in `outdated` whose keys are not among them."""
-        keys = self.layout.rule.keys
-        withdrawn = join_null_safe(outdated.select(*rows.columns), rows.select(*keys), keys, "left_anti")
-        versions = rows.withColumn(DELETED, F.lit(False)).unionByName(withdrawn.withColumn(DELETED, F.lit(True)))
-        self.upsert(versions, batch, notes)
+        """In one commit, delete the current rows in `outdated` and upsert `rows`, which may bring some back."""
+        withdrawn = outdated.selectExpr(*rows.columns, f"true AS {DELETED}")
+        self.upsert(withdrawn.union(rows.selectExpr("*", "false")), batch, notes)
 
     def versions(
         self, partitions: Collection[int | None] | None = None, matching: DataFrame | None = None
     ) -> DataFrame:
         """Stored versions, narrowed to the rows of `matching`, whose columns must be part of the key."""
         stored = self.read(partitions).drop(*self.layout.partition_columns)
-        return stored if matching is None else join_null_safe(stored, matching.distinct(), matching.columns, "left_semi")
+        if matching is None:
+            return stored
+        return join_null_safe(stored, matching.distinct(), matching.columns, "left_semi")
 
     def current(self, partitions: Collection[int | None] | None = None, matching: DataFrame | None = None) -> DataFrame:
         """One row per key that is not deleted. `partitions` must hold the deciding versions of the wanted keys."""

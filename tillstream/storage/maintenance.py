@@ -28,7 +28,9 @@ def merge_changes(table: Table, changes: DataFrame, source: SourceTable) -> None
     """
     key = source.key
     stored = table.read().withColumn("stored_in", table.layout.partition_of_row())
-    decided = last_change(changes, key).join(stored.selectExpr(key, "last_seq", "stored_in", "true AS is_stored"), key, "left")
+    decided = last_change(changes, key).join(
+        stored.selectExpr(key, "last_seq", "stored_in", "true AS is_stored"), key, "left"
+    )
     with cached(decided.where("if(is_stored, last_seq IS NULL OR seq > last_seq, after IS NOT NULL)")) as due:
         new_rows = due.where("after IS NOT NULL").selectExpr(key, *image_columns(source), "seq AS last_seq")
         touched = due.where("is_stored").select("stored_in").union(new_rows.select(table.layout.partition_of_row()))

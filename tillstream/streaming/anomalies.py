@@ -8,17 +8,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.payments import total
 from tillstream.functions.times import DAY, cut_to, period_number, shifted
-from tillstream.operators.messages import REVENUE_FEED, decode_messages, values_only
+from tillstream.operators.joins import join_aggregate
+from tillstream.operators.messages import LATEST_WINDOW, REVENUE_FEED, decode_messages, values_only
+from tillstream.operators.revenue import WINDOW_KEY, WINDOW_TOTALS
 from tillstream.operators.rhythm import LOOKBACK_DAYS, find_anomalies
 from tillstream.operators.versions import LastWins
 from tillstream.storage.folders import cached
 from tillstream.storage.keyed import KeyedTable
-from tillstream.storage.layout import KeyedLayout, by_month
+from tillstream.storage.layout import KeyedLayout, by_month, by_week
 from tillstream.storage.table import Batch
 from tillstream.streaming.runner import for_each_batch
+from tillstream.streaming.serving import RECEIPT
 
 _MERCHANT_DAY = ("merchant_id", "day_start")
 
+MINUTES = KeyedLayout(f"{WINDOW_TOTALS}, {RECEIPT}", by_week("window_start"), sort_by=WINDOW_KEY, rule=LATEST_WINDOW)
 MERCHANT_DAYS = KeyedLayout(
     "merchant_id BIGINT, day_start TIMESTAMP, revenue DECIMAL(25,2), payment_count BIGINT, revision BIGINT",
     by_month("day_start"),
@@ -27,7 +31,8 @@ MERCHANT_DAYS = KeyedLayout(
 )
 ANOMALIES = KeyedLayout(
     "merchant_id BIGINT, day_start TIMESTAMP, kind STRING, revenue DECIMAL(25,2), payment_count BIGINT, "
-    "expected_revenue DOUBLE, expected_payments DOUBLE, quiet_days INT, score DOUBLE, revision BIGINT, is_deleted BOOLEAN",
+    "expected_revenue DOUBLE, expected_payments DOUBLE, quiet_days INT, score DOUBLE, "
+    "revision BIGINT, is_deleted BOOLEAN",
     by_month("day_start"),
     sort_by=_MERCHANT_DAY,
     rule=LastWins(_MERCHANT_DAY, ("revision",)),
@@ -56,9 +61,9 @@ class AnomalyWatch:
             self._judge(windows, batch)
 
     def _roll_up(self, touched: DataFrame, batch: Batch) -> None:
-        months = self.minutes.partitions_spanning(touched, "day_start", "day_start")
-        versions = self.minutes.versions(months).withColumn("day_start", cut_to("window_start", DAY))
-        served = self.minutes.layout.rule.resolve(versions.join(touched, list(_MERCHANT_DAY), "left_semi"))
+        weeks = self.minutes.partitions_spanning(touched, "day_start", "day_start")
+        versions = self.minutes.versions(weeks).withColumn("day_start", cut_to("window_start", DAY))
+        served = LATEST_WINDOW.resolve(join_aggregate(versions, touched, _MERCHANT_DAY, "left_semi"))
         totals = (total("total_revenue").alias("revenue"), F.try_sum("transaction_count").alias("payment_count"))
         self.days.upsert(served.groupBy(*_MERCHANT_DAY).agg(*totals), batch)
 
@@ -76,4 +81,6 @@ class AnomalyWatch:
         months = self.days.partitions_spanning(windows, shifted(since, -LOOKBACK_DAYS * DAY))
         is_affected = F.col("day_start") >= since
         found = find_anomalies(self.days.current(months, merchants), today).where(is_affected)
-        self.anomalies.restate(found, self.anomalies.current(months, merchants).where(is_affected), batch, {"today": today})
+        self.anomalies.restate(
+            found, self.anomalies.current(months, merchants).where(is_affected), batch, {"today": today}
+        )

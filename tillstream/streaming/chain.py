@@ -17,13 +17,14 @@ from tillstream.operators.changes import last_change
 from tillstream.operators.enrich import enriched_upserts
 from tillstream.operators.messages import PAYMENT_FEED, REVENUE_FEED, Feed, JsonValue, PlainKey, encode_messages
 from tillstream.operators.revenue import WINDOW_KEY, contribution, describe_windows, signed_moves, sum_windows
-from tillstream.operators.versions import DELETED, LastWins
+from tillstream.operators.versions import DELETED, LastWins, latest
 from tillstream.schemas import CUSTOMERS, MERCHANTS, REVENUE_MINUTE
 from tillstream.sources.files import Lookup
 from tillstream.storage.folders import cached
-from tillstream.storage.layout import KeyedLayout
+from tillstream.storage.layout import KeyedLayout, by_week
 from tillstream.storage.table import Batch
 from tillstream.storage.workspace import Workspace
+from tillstream.streaming.lifespans import for_each_with_lifespans
 from tillstream.streaming.revenue import RUNNING_TOTALS
 from tillstream.streaming.runner import for_each_batch, runs_continuously, wait_for
 from tillstream.streaming.serving import DEAD_LETTERS, RECEIPT, SERVED_PAYMENTS, SERVED_REVENUE, start_serving
@@ -50,7 +51,9 @@ CHAIN_REVENUE = replace(
 )
 # What each payment currently adds to revenue; `after` is null if it adds nothing.
 LEDGER = KeyedLayout(
-    "transaction_id STRING, seq BIGINT, after STRUCT<window_start TIMESTAMP, merchant_id BIGINT, amount DECIMAL(15,2)>",
+    "transaction_id STRING, seq BIGINT, committed_at TIMESTAMP, "
+    "after STRUCT<window_start TIMESTAMP, merchant_id BIGINT, amount DECIMAL(15,2)>",
+    by_week("committed_at"),
     sort_by=("transaction_id",),
     rule=LastWins(("transaction_id",), ("seq",)),
 )
@@ -77,10 +80,10 @@ class ServingChain:
 
     def start_publishers(self, changes: DataFrame) -> list[StreamingQuery]:
         images = changes.select("transaction_id", "seq", "after")
-        contributions = images.withColumn("after", contribution("after"))
+        contributions = changes.select("transaction_id", "seq", "committed_at", contribution("after").alias("after"))
         return [
             for_each_batch(images, self._publish_payments, self.workspace.progress("payment_publisher")),
-            for_each_batch(contributions, self._publish_revenue, self.workspace.progress("revenue_publisher")),
+            for_each_with_lifespans(contributions, self._publish_revenue, self.workspace.progress("revenue_publisher")),
         ]
 
     def start_consumers(self) -> list[StreamingQuery]:
@@ -107,11 +110,12 @@ class ServingChain:
         upserts = upserts.withColumn(DELETED, upserts[DELETED] | upserts.transaction_time.isNull())
         self.payment_topic.publish(encode_messages(upserts, CHAIN_PAYMENT_FEED, "seq"), batch, offset="seq")
 
-    def _publish_revenue(self, contributions: DataFrame, batch: Batch) -> None:
+    def _publish_revenue(self, contributions: DataFrame, lifespans: DataFrame, batch: Batch) -> None:
         """Move totals by the difference from the ledger, which, unlike a before-image, is right after lost changes."""
-        booked = self.ledger.current(matching=contributions.select("transaction_id"))
+        weeks = self.ledger.partitions_spanning(lifespans, "first_commit", "last_commit")
+        booked = self.ledger.current(weeks, matching=lifespans.select("transaction_id"))
         news = (
-            last_change(contributions, "transaction_id")
+            latest(contributions, ["transaction_id"], ["seq"])
             .join(booked.selectExpr("transaction_id", "seq AS booked_seq", "after AS before"), "transaction_id", "left")
             .where("booked_seq IS NULL OR seq > booked_seq")
         )

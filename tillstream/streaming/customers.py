@@ -1,9 +1,9 @@
 """Streams that follow each customer's payment attempts.
 
-No attempt is too late to count, and one customer may make a large share of all attempts, so the history is
-not kept as per-key state. It is a table stored by week. Each batch reads back only the stretch of time that
-its attempts can affect, and restates the results there. Results are written before the history, so a batch
-repeated after a crash sees the same history as the first time.
+No attempt is too late to count, and one customer may make a large share of all attempts, so the past is not
+kept as per-key state. It is in tables stored by week. Each batch reads back only the stretch of time that its
+attempts can affect, and restates the results there. Results are written first, so a batch repeated after a
+crash either skips them or computes them from the same past.
 """
 
 from datetime import timedelta
@@ -12,21 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.times import shifted
-from tillstream.operators.behaviour import payment_attempts, sessionize, velocity_alerts
+from tillstream.functions.times import period_number, shifted
+from tillstream.operators.behaviour import merchant_visits, payment_attempts, sum_sessions, velocity_alerts
+from tillstream.operators.changes import once
+from tillstream.operators.joins import join_aggregate
 from tillstream.operators.versions import LastWins
 from tillstream.storage.folders import cached
 from tillstream.storage.keyed import KeyedTable
 from tillstream.storage.layout import KeyedLayout, Layout, by_month, by_week
 from tillstream.storage.table import Batch, Table
-from tillstream.streaming.runner import for_each_batch
+from tillstream.streaming.runner import for_each_batch, for_each_result
 
-ATTEMPTS = Layout(
-    "seq BIGINT, transaction_id STRING, customer_id BIGINT, merchant_id BIGINT, amount DECIMAL(15,2), "
-    "event_time TIMESTAMP",
-    by_week("event_time"),
-    sort_by=("customer_id", "event_time"),
-)
 SESSIONS = KeyedLayout(
     "customer_id BIGINT, session_start TIMESTAMP, session_end TIMESTAMP, attempt_count BIGINT, merchant_count BIGINT, "
     "total_amount DECIMAL(25,2), revision BIGINT, is_deleted BOOLEAN",
@@ -34,6 +30,17 @@ SESSIONS = KeyedLayout(
     sort_by=("customer_id", "session_start"),
     rule=LastWins(("customer_id", "session_start"), ("revision",)),
 )
+# One attempt for each session and merchant, which is enough to tell whether a merchant is new to a session.
+VISITS = Layout(
+    "customer_id BIGINT, merchant_id BIGINT, event_time TIMESTAMP, seq BIGINT",
+    by_week("event_time"),
+    sort_by=("customer_id",),
+)
+ATTEMPTS = Layout(
+    "seq BIGINT, transaction_id STRING, customer_id BIGINT, amount DECIMAL(15,2), event_time TIMESTAMP",
+    by_week("event_time"),
+    sort_by=("customer_id", "event_time"),
+)
 VELOCITY_ALERTS = KeyedLayout(
     "seq BIGINT, transaction_id STRING, customer_id BIGINT, event_time TIMESTAMP, attempt_count BIGINT, "
     "span_amount DECIMAL(25,2), revision BIGINT",
@@ -43,49 +50,62 @@ VELOCITY_ALERTS = KeyedLayout(
 )
 
 
-def _reach(attempts: DataFrame, margin: timedelta) -> DataFrame:
-    """Per customer, the time from `margin` before the first attempt until `margin` after the last."""
-    return attempts.groupBy("customer_id").agg(
-        shifted(F.min("event_time"), -margin).alias("since"), shifted(F.max("event_time"), margin).alias("until")
-    )
+def start_sessions(
+    changes: DataFrame, visits: Table, sessions: KeyedTable, progress: str, gap: timedelta
+) -> StreamingQuery:
+    """Keep a table of shopping sessions. A late attempt can lengthen a session or join two.
 
+    New attempts are added to the stored totals, so a session that never ends doesn't get dearer to extend.
+    """
 
-def _with_history(attempts: DataFrame, history: Table, reach: DataFrame) -> DataFrame:
-    stored = history.read(history.partitions_spanning(reach, "since", "until"))
-    nearby = stored.join(reach, "customer_id").where("event_time BETWEEN since AND until")
-    return attempts.union(nearby.select(*attempts.columns))
+    def apply(attempts: DataFrame, batch: Batch) -> None:
+        reach = _extent(attempts, "event_time", "event_time", gap)
+        # Sessions only grow, so the weeks from `since` onwards hold the newest version of any that reaches it.
+        known = sessions.current(sessions.partitions_spanning(reach, "since"), matching=reach.select("customer_id"))
+        touched = _overlapping(known, "session_start", "session_end", reach)
+        extent = _extent(touched, "session_start", "session_end")
+        stored_visits = visits.read(visits.partitions_spanning(extent, "since", "until"))
+        seen = _overlapping(stored_visits, "event_time", "event_time", extent)
+        with cached(merchant_visits(attempts, touched, seen, gap)) as merged:
+            sessions.restate(sum_sessions(merged), touched, batch)
+            visits.append(merged.where("is_new AND merchant_id IS NOT NULL"), batch)
 
+    return for_each_result(once(payment_attempts(changes).drop("transaction_id")), apply, progress, "append")
 
-def start_sessions(changes: DataFrame, history: Table, sessions: KeyedTable, progress: str, gap: timedelta) -> StreamingQuery:
-    """Keep a table of shopping sessions. A late attempt can lengthen a session or join two."""
 
-    def apply(attempts: DataFrame, batch: Batch) -> None:
-        with cached(attempts):
-            reach = _reach(attempts, gap)
-            # Sessions only grow, so the weeks from `since` onwards hold the newest version of any that reaches it.
-            known = sessions.current(sessions.partitions_spanning(reach, "since"), matching=reach.select("customer_id"))
-            with cached(known.join(reach, "customer_id").where("session_end >= since AND session_start <= until")) as touched:
-                spans = reach.union(touched.select("customer_id", "session_start", "session_end"))
-                whole = spans.groupBy("customer_id").agg(F.min("since").alias("since"), F.max("until").alias("until"))
-                with cached(_with_history(attempts, history, whole)) as context:
-                    sessions.restate(sessionize(context, gap), touched, batch)
-            history.append(attempts, batch)
+def _extent(rows: DataFrame, start: str, end: str, margin: timedelta = timedelta(0)) -> DataFrame:
+    """Per customer, the time `since` the first start and `until` the last end, widened by `margin`."""
+    since, until = shifted(F.min(start), -margin), shifted(F.max(end), margin)
+    return rows.groupBy("customer_id").agg(since.alias("since"), until.alias("until"))
 
-    return for_each_batch(payment_attempts(changes), apply, progress)
+
+def _overlapping(rows: DataFrame, start: str, end: str, extent: DataFrame) -> DataFrame:
+    joined = join_aggregate(rows, extent, ["customer_id"])
+    return joined.where(f"{end} >= since AND {start} <= until").drop("since", "until")
 
 
 def start_velocity_alerts(
     changes: DataFrame, history: Table, alerts: KeyedTable, progress: str, span: timedelta, threshold: int
 ) -> StreamingQuery:
-    """Keep a table of velocity alerts. A late attempt can raise or enlarge the alert of one that follows it."""
+    """Keep a table of velocity alerts. A late attempt can raise or enlarge the alert of one that follows it.
+
+    Time is divided into slots of one `span`. An attempt affects the customer's alerts in its own slot and the
+    next, and counting for those also takes the slot before.
+    """
+    slot = period_number("event_time", span)
 
     def apply(attempts: DataFrame, batch: Batch) -> None:
         with cached(attempts):
-            reach = _reach(attempts, span)
-            with cached(_with_history(attempts, history, reach).distinct()) as context:
-                # Attempts before the first new one are there only to be counted; their own spans are incomplete.
-                raised = velocity_alerts(context, span, threshold).join(reach, "customer_id")
-                alerts.upsert(raised.where(F.col("event_time") >= shifted("since", span)), batch)
+            slots = (
+                attempts.withColumn("step", F.explode(F.lit([-1, 0, 1])))
+                .groupBy("customer_id", (slot + F.col("step")).alias("slot"))
+                .agg(F.expr("max(step) >= 0 AS is_affected"))
+            )
+            first, last = shifted("event_time", -2 * span), shifted("event_time", 2 * span)
+            stored = history.read(history.partitions_spanning(attempts, first, last)).withColumn("slot", slot)
+            nearby = join_aggregate(stored, slots, ["customer_id", "slot"]).select(*attempts.columns, "is_affected")
+            with cached(attempts.selectExpr("*", "true AS is_affected").union(nearby).distinct()) as context:
+                alerts.upsert(velocity_alerts(context, span, threshold).where("is_affected"), batch)
             history.append(attempts, batch)
 
-    return for_each_batch(payment_attempts(changes), apply, progress)
+    return for_each_batch(payment_attempts(changes).drop("merchant_id"), apply, progress)

@@ -7,7 +7,6 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.operators.revenue import revenue_changes
 from tillstream.sources.files import Lookup, file_lookup, stream_table
 from tillstream.storage.folders import cached
 from tillstream.storage.keyed import KeyedTable
@@ -57,6 +56,7 @@ class FanOut:
         narrowed = changes.selectExpr(
             "transaction_id",
             "seq",
+            "published_at",
             "struct(before.merchant_id, before.amount, before.status, before.transaction_time) AS before",
             "after",
         )
@@ -65,4 +65,4 @@ class FanOut:
     def _apply(self, changes: DataFrame, batch: Batch) -> None:
         with cached(changes):
             upsert_enriched(self.enriched, self.lookup, changes, batch)
-            self.revenue.apply(revenue_changes(changes), batch)
+            self.revenue.apply(self.revenue.narrow(changes), batch)

@@ -53,12 +53,9 @@ def start_replay_filter(changes: DataFrame, path: str, progress: str) -> Streami
 
 
 def start_replica(changes: DataFrame, replica: KeyedTable, progress: str) -> StreamingQuery:
-    """Upsert every change into a table of the `REPLICA` layout."""
-
-    def apply(rows: DataFrame, batch: Batch) -> None:
-        replica.upsert(once(rows, "transaction_id", *image_columns(TRANSACTIONS), "after IS NULL AS is_deleted"), batch)
-
-    return for_each_batch(changes.select("seq", "transaction_id", "after"), apply, progress)
+    """Upsert every change into a table of the `REPLICA` layout, whose merge rule makes replays harmless."""
+    versions = changes.selectExpr("transaction_id", *image_columns(TRANSACTIONS), "seq", "after IS NULL AS is_deleted")
+    return for_each_batch(versions, replica.upsert, progress)
 
 
 def start_avro_ingest(

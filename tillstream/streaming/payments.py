@@ -12,21 +12,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.times import shifted
+from tillstream.operators.joins import join_aggregate
 from tillstream.operators.lifecycle import match_refunds, pending_spells, settlements_and_refunds, status_history
 from tillstream.operators.versions import LastWins
 from tillstream.storage.folders import cached
 from tillstream.storage.keyed import KeyedTable
 from tillstream.storage.layout import KeyedLayout, Layout, by_month, by_week
 from tillstream.storage.table import Batch, Table
+from tillstream.streaming.lifespans import for_each_with_lifespans
 from tillstream.streaming.runner import for_each_batch
 
+_PAYMENT = ("transaction_id",)
+
 STATUS_HISTORY = Layout(
-    "transaction_id STRING, seq BIGINT, committed_at TIMESTAMP, status STRING", sort_by=("transaction_id",)
+    "transaction_id STRING, seq BIGINT, committed_at TIMESTAMP, status STRING",
+    by_week("committed_at"),
+    sort_by=("transaction_id",),
 )
-WAITING_PAYMENTS = Layout("transaction_id STRING, deadline TIMESTAMP")
+_SPELL = "start_seq BIGINT, transaction_id STRING, deadline TIMESTAMP, ended_at TIMESTAMP, end_status STRING"
+WAITING_PAYMENTS = Layout(_SPELL)
 TIMEOUT_ALERTS = KeyedLayout(
-    "start_seq BIGINT, transaction_id STRING, deadline TIMESTAMP, ended_at TIMESTAMP, end_status STRING, "
-    "revision BIGINT, is_deleted BOOLEAN",
+    f"{_SPELL}, revision BIGINT, is_deleted BOOLEAN",
     by_month("deadline"),
     sort_by=("transaction_id",),
     rule=LastWins(("transaction_id", "start_seq"), ("revision",)),
@@ -55,23 +61,25 @@ def start_timeout_alerts(
     even if nothing more is heard of them. An alert is withdrawn if a late change shows it was unfounded.
     """
 
-    def apply(statuses: DataFrame, batch: Batch) -> None:
-        with cached(statuses):
-            newest = F.max(F.unix_micros("committed_at"))
-            now = statuses.agg(F.greatest(newest, F.lit(waiting.notes().get("now")))).first()[0]
-            is_due = F.unix_micros("deadline") < F.lit(now)
-            touched = statuses.select("transaction_id").union(waiting.read().where(is_due).select("transaction_id"))
-            touched = touched.distinct()
-            context = statuses.union(history.read().join(touched, "transaction_id", "left_semi"))
-            with cached(context), cached(pending_spells(context, patience)) as spells:
-                overdue = spells.where(F.coalesce(F.expr("ended_at > deadline"), is_due))
-                alerts.restate(overdue, alerts.current(matching=touched), batch)
-                still_waiting = spells.where("ended_at IS NULL").where(~is_due).select("transaction_id", "deadline")
-                others = waiting.read().join(touched, "transaction_id", "left_anti")
-                waiting.replace(others.union(still_waiting), batch=batch, notes={"now": now})
-            history.append(statuses, batch)
-
-    return for_each_batch(status_history(changes), apply, progress)
+    def apply(statuses: DataFrame, lifespans: DataFrame, batch: Batch) -> None:
+        newest = F.unix_micros(F.max("last_commit"))
+        now = lifespans.agg(F.greatest(newest, F.lit(waiting.notes().get("now")))).first()[0]
+        is_overdue = F.unix_micros("deadline") < F.coalesce(F.unix_micros("ended_at"), F.lit(now))
+
+        touched = lifespans.select("transaction_id")
+        stored = history.read(history.partitions_spanning(lifespans, "first_commit", "last_commit"))
+        earlier = join_aggregate(stored, touched, _PAYMENT, "left_semi").select(*statuses.columns)
+        untouched = join_aggregate(waiting.read(), touched, _PAYMENT, "left_anti")
+        months = alerts.partitions_spanning(lifespans, "first_commit", shifted("last_commit", patience))
+        with (
+            cached(statuses.union(earlier)) as context,
+            cached(pending_spells(context, patience).union(untouched)) as spells,
+        ):
+            alerts.restate(spells.where(is_overdue), alerts.current(months, matching=touched), batch)
+            waiting.replace(spells.where("ended_at IS NULL").where(~is_overdue), batch=batch, notes={"now": now})
+        history.append(statuses, batch)
+
+    return for_each_with_lifespans(status_history(changes), apply, progress)
 
 
 def start_refund_matching(
@@ -81,11 +89,12 @@ def start_refund_matching(
 
     def apply(events: DataFrame, batch: Batch) -> None:
         with cached(events):
-            weeks = history.partitions_spanning(events, shifted("committed_at", -within), shifted("committed_at", within))
-            earlier = history.read(weeks).join(events.select("transaction_id").distinct(), "transaction_id", "left_semi")
+            first, last = shifted("committed_at", -within), shifted("committed_at", within)
+            stored = history.read(history.partitions_spanning(events, first, last))
+            earlier = join_aggregate(stored, events.select(*_PAYMENT).distinct(), _PAYMENT, "left_semi")
             context = events.union(earlier.select(*events.columns))
-            refunded = context.where("is_refund").select("transaction_id").distinct()
-            with cached(context.join(refunded, "transaction_id", "left_semi")) as relevant:
+            refunded = context.where("is_refund").select(*_PAYMENT).distinct()
+            with cached(join_aggregate(context, refunded, _PAYMENT, "left_semi")) as relevant:
                 matches.upsert(match_refunds(relevant, within), batch)
             history.append(events, batch)
 

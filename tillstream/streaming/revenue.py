@@ -45,14 +45,17 @@ RUNNING_TOTALS = KeyedLayout(
 )
 
 _END_OF_INPUT = Batch("end-of-input")
+_MARKS = ("seq", "published", "latest_time")
 
 
 @dataclass(frozen=True)
 class MinuteRevenue:
     """Appends each minute to `output` once, when the clock has passed its end by `lateness`.
 
-    Batches must follow the log's order, so that a seq at or below the last one applied is a replay; inside a
-    batch any order will do. All that is carried over are that seq, the clock and the minutes still open.
+    The result is the same for any batches that follow the log's order; inside a batch any order will do. All
+    that is carried over are the clock, the open minutes, and the highest seq and publication time so far. A
+    delivery beyond either mark is new, and any other is a replay. So a change that was overtaken on its way and
+    missed its batch still counts, judged by the clock at its arrival.
     """
 
     output: Table
@@ -61,24 +64,29 @@ class MinuteRevenue:
     lateness: timedelta = ALLOWED_LATENESS
 
     def start(self, changes: DataFrame, progress: str) -> StreamingQuery:
-        return for_each_batch(revenue_changes(changes), self.apply, progress)
+        return for_each_batch(self.narrow(changes), self.apply, progress)
+
+    @staticmethod
+    def narrow(changes: DataFrame) -> DataFrame:
+        return revenue_changes(changes, F.unix_micros("published_at").alias("published"))
 
     def apply(self, narrowed: DataFrame, batch: Batch) -> None:
-        """Take in a batch of `revenue_changes`."""
+        """Take in a batch of changes as `narrow` gives them."""
         saved = self.open_windows.notes()
-        with cached(narrowed.where(f"seq > {saved['seq']}") if saved else narrowed) as fresh:
-            seq, clock = fresh.agg(F.max("seq"), F.greatest(F.max("latest_time"), F.lit(saved.get("clock")))).first()
-            if seq is None:
+        is_new = f"seq > {saved['seq']} OR published > {saved['published']}" if saved else "true"
+        with cached(narrowed.where(is_new)) as fresh:
+            marks = fresh.agg(*(F.greatest(F.max(name), F.lit(saved.get(name))).alias(name) for name in _MARKS)).first()
+            if marks.seq is None or marks.asDict() == saved:
                 return
             if self.output.has(_END_OF_INPUT):
                 raise RuntimeError(f"new changes arrived after the input of {self.output.path} was declared complete")
-            moves = signed_moves(with_clock(fresh, saved.get("clock")), "clock")
+            moves = signed_moves(with_clock(fresh.drop("published"), saved.get("latest_time")), "clock")
             on_time = moves.where(~is_closed("clock", self.lateness)).drop("clock")
             with cached(sum_windows(on_time.unionByName(self.open_windows.read()))) as totals:
-                closed = is_closed(clock, self.lateness)
+                closed = is_closed(marks.latest_time, self.lateness)
                 # The state moves last, so a batch repeated after a crash starts from the same state.
                 self._emit(totals.where(closed), batch)
-                self.open_windows.replace(totals.where(~closed), batch=batch, notes={"seq": seq, "clock": clock})
+                self.open_windows.replace(totals.where(~closed), batch=batch, notes=marks.asDict())
 
     def finish(self) -> None:
         """Declare the input complete and append the minutes that are still open."""
@@ -101,7 +109,11 @@ def start_watermarked_revenue(
     changes: DataFrame, lookup: Lookup, output: Table, progress: str, lateness: timedelta = ALLOWED_LATENESS
 ) -> StreamingQuery:
     """Append each minute when the watermark passes its end. State is kept only for open minutes."""
-    windowed = with_lateness(changes, lateness).withColumn("window", F.window("event_time", "1 minute")).drop("event_time")
+    windowed = (
+        with_lateness(changes, lateness)
+        .withColumn("window", F.window("event_time", "1 minute"))
+        .drop("event_time")
+    )
     totals = (
         windowed.dropDuplicates(["seq", "sign", "window"])
         .groupBy("window", "merchant_id")

@@ -54,11 +54,15 @@ def start(spark: SparkSession, writer: DataStreamWriter, progress: str) -> Strea
     if is_single_machine(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A query copies the session's settings as it starts, so the defaults need not outlast this call.
-    with _starting, _settings(spark, {name: value for name, value in defaults.items() if not spark.conf.get(name, None)}):
-        return writer.option("checkpointLocation", progress).start()
+    with _starting:
+        unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+        with _settings(spark, unset):
+            return writer.option("checkpointLocation", progress).start()
 
 
-def for_each_batch(stream: DataFrame, apply: BatchHandler, progress: str, output_mode: str = "append") -> StreamingQuery:
+def for_each_batch(
+    stream: DataFrame, apply: BatchHandler, progress: str, output_mode: str = "append"
+) -> StreamingQuery:
     """Call `apply` with each micro-batch and a name for it that stays the same when a crash repeats the batch."""
     context = stream.sparkSession.sparkContext
 
@@ -68,7 +72,9 @@ def for_each_batch(stream: DataFrame, apply: BatchHandler, progress: str, output
     return start(stream.sparkSession, stream.writeStream.outputMode(output_mode).foreachBatch(handle), progress)
 
 
-def for_each_result(stream: DataFrame, apply: BatchHandler, progress: str, output_mode: str = "update") -> StreamingQuery:
+def for_each_result(
+    stream: DataFrame, apply: BatchHandler, progress: str, output_mode: str = "update"
+) -> StreamingQuery:
     """`for_each_batch` for a stream with stateful operators.
 
     Their state is saved only if the batch is computed, so it is, even when `apply` skips a repeated batch.

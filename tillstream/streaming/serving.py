@@ -23,7 +23,9 @@ SERVED_PAYMENTS = KeyedLayout(
     sort_by=("transaction_id",),
     rule=LATEST_PAYMENT,
 )
-SERVED_REVENUE = KeyedLayout(f"{REVENUE_MINUTE}, {RECEIPT}", by_month("window_start"), sort_by=WINDOW_KEY, rule=LATEST_WINDOW)
+SERVED_REVENUE = KeyedLayout(
+    f"{REVENUE_MINUTE}, {RECEIPT}", by_month("window_start"), sort_by=WINDOW_KEY, rule=LATEST_WINDOW
+)
 DEAD_LETTERS = Layout(
     "ingested_at TIMESTAMP, source_table STRING, topic STRING, msg_partition BIGINT, msg_offset BIGINT, "
     "fault STRING, error STRING, raw_message STRING",
@@ -48,5 +50,7 @@ def start_serving(messages: DataFrame, feed: Feed, table: KeyedTable, letters: T
 
 def start_dead_letter_routing(topics: Mapping[Feed, DataFrame], letters: Table, progress: str) -> StreamingQuery:
     """Collect the malformed messages of several topics in one table."""
-    failed = merge_dead_letters(dead_letters(decode_messages(messages, feed), feed) for feed, messages in topics.items())
+    failed = merge_dead_letters(
+        dead_letters(decode_messages(messages, feed), feed) for feed, messages in topics.items()
+    )
     return for_each_batch(failed, letters.append, progress)

@@ -66,13 +66,19 @@ def start_sliding_revenue(
         steps = enrich_merchant(steps, lookup(MERCHANTS, settlements)).groupBy("step", "merchant_category").agg(*sums)
         window = F.window("step", f"{micros(size)} microseconds", f"{micros(slide)} microseconds")
         added = steps.withColumn("window", window).selectExpr(
-            "window.start AS window_start", "window.end AS window_end", "merchant_category", "settlement_count", "revenue"
+            "window.start AS window_start",
+            "window.end AS window_end",
+            "merchant_category",
+            "settlement_count",
+            "revenue",
         )
         months = windows.partitions_spanning(settlements, shifted("committed_at", -size), "committed_at")
         standing = windows.current(months, matching=added.select(*_CATEGORY_WINDOW))
         windows.upsert(added.unionByName(standing).groupBy(*_CATEGORY_WINDOW, "window_end").agg(*sums), batch)
 
-    first_deliveries = once(settled, "committed_at", "after.merchant_id", "1L AS settlement_count", "after.amount AS revenue")
+    first_deliveries = once(
+        settled, "committed_at", "after.merchant_id", "1L AS settlement_count", "after.amount AS revenue"
+    )
     return for_each_result(first_deliveries, apply, progress, output_mode="append")
 
 
@@ -86,7 +92,9 @@ def start_failure_watch(changes: DataFrame, hours: KeyedTable, progress: str) ->
     )
 
     def apply(changed: DataFrame, batch: Batch) -> None:
-        stored = hours.current(hours.partitions_spanning(changed, shifted("hour_start", -DAY), shifted("hour_start", DAY)))
+        stored = hours.current(
+            hours.partitions_spanning(changed, shifted("hour_start", -DAY), shifted("hour_start", DAY))
+        )
         unchanged = join_null_safe(stored, changed.select(*_METHOD_HOUR), _METHOD_HOUR, "left_anti")
         counts = changed.selectExpr("*", "true AS is_changed").union(unchanged.selectExpr(*changed.columns, "false"))
         hours.upsert(_flag_affected_hours(counts), batch)
