@@ -6,53 +6,52 @@ from tests.comparing import assert_same, tuples
 from tillstream.plans.monitors import revenue_anomalies
 
 MONDAY = datetime(2024, 1, 1)
-# The payments of each made-up merchant on day n of seven weeks.
+OPENING_HOURS = (9, 13, 17)
+# The payments of each made-up merchant in an opening hour on day n of seven weeks.
 PAYMENTS = {
-    1: lambda day: 200 if day % 7 == 5 else 20,
-    2: lambda day: 0 if day % 7 == 6 else 40,
-    3: lambda day: 90 if day == 30 else 20,
-    4: lambda day: 0 if day >= 40 else 20,
-    5: lambda day: 0 if day >= 35 else 3,
-    6: lambda day: 20,
+    1: lambda day, hour: 200 if (day % 7, hour) == (5, 13) else 20,
+    2: lambda day, hour: 0 if day % 7 == 6 else 8,
+    3: lambda day, hour: 60 if (day, hour) == (30, 17) else 20,
+    4: lambda day, hour: 0 if (day, hour) >= (40, 13) else 20,
+    5: lambda day, hour: 0 if day >= 35 else 2,
+    6: lambda day, hour: 20,
 }
 
 
 def messages(days):
+    """One served minute per merchant and busy hour. Those of day 20 are sent twice."""
     rows = []
-    for day in days:
-        start = MONDAY + timedelta(days=day, hours=9)
-        for merchant, count in ((merchant, rule(day)) for merchant, rule in PAYMENTS.items() if rule(day)):
-            revenue = 10**6 if (merchant, day) == (6, 33) else 10 * count
-            received = awkward.at(str(start)) + awkward.MINUTE
-            key = json.dumps({"window_start": str(start), "merchant_id": merchant})
-            value = json.dumps({"window_end": received // 1000, "total_revenue": revenue, "transaction_count": count})
-            rows += [
-                {
-                    "msg_partition": merchant,
-                    "msg_offset": 2 * day + retry,
-                    "msg_key": key,
-                    "msg_value": value,
-                    "received_at": received,
-                }
-                for retry in range(1 + (day == 20))
-            ]
+    for day, hour, merchant in (
+        (day, hour, merchant) for day in days for hour in OPENING_HOURS for merchant in PAYMENTS
+    ):
+        start, count = MONDAY + timedelta(days=day, hours=hour), PAYMENTS[merchant](day, hour)
+        revenue = 10**6 if (merchant, day, hour) == (6, 33, 9) else 10 * count
+        end = awkward.at(str(start)) + awkward.MINUTE
+        message = {
+            "msg_partition": merchant,
+            "msg_key": json.dumps({"window_start": str(start), "merchant_id": merchant}),
+            "msg_value": json.dumps({"window_end": end // 1000, "total_revenue": revenue, "transaction_count": count}),
+            "received_at": end,
+        }
+        if count:
+            rows += [{**message, "msg_offset": end + retry} for retry in range(1 + (day == 20))]
     return {"revenue_messages": rows}
 
 
 def findings(result):
-    return {
-        (merchant, (start - MONDAY).days, kind)
-        for merchant, start, kind in tuples(result.select("merchant_id", "day_start", "kind"))
-    }
+    flagged = tuples(result.select("merchant_id", "hour_start", "kind"))
+    return {(merchant, (start - MONDAY).days, start.hour, kind) for merchant, start, kind in flagged}
 
 
 def test_breaks_in_rhythm_are_flagged_but_the_rhythm_itself_is_not(spark, tmp_path):
     at_once = revenue_anomalies(spark, awkward.write_tables(tmp_path / "whole", messages(range(49))))
-    assert findings(at_once) == {(3, 30, "surge"), (6, 33, "surge"), (4, 40, "silence"), (5, 37, "silence")}
+    # A silence takes eight missed payments: one opening hour for merchant 4, four for merchant 5.
+    surges, silences = {(3, 30, 17, "surge"), (6, 33, 9, "surge")}, {(4, 40, 13, "silence"), (5, 36, 9, "silence")}
+    assert findings(at_once) == surges | silences
 
     def deliver(days):
         return revenue_anomalies(spark, awkward.write_tables(tmp_path / "parts", messages(days)), tmp_path / "work")
 
-    assert (1, 25, "silence") in findings(deliver(day for day in range(38) if day != 25))
+    assert (1, 25, 9, "silence") in findings(deliver(day for day in range(38) if day != 25))
     deliver(range(38, 49))
     assert_same(deliver([25]), at_once)

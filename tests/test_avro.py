@@ -11,10 +11,12 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tests import awkward, slow_avro
-from tests.comparing import records, tuples
+from tests.comparing import assert_same, records, run_sql, tuples
 from tillstream.functions.avro_write import to_framed_avro
 from tillstream.operators.avro import decode_framed
 from tillstream.plans.ingestion import decode_avro_messages, ingest_avro_changes
+from tillstream.plans.processing import avro_changes_to_serving_tables
+from tillstream.plans.processing_sql import MERCHANT_REVENUE_PER_MINUTE_SQL
 from tillstream.sources.registry import WriterSchema
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.ingest import AVRO_DEAD_LETTERS
@@ -106,6 +108,18 @@ def test_ingest_keeps_the_highest_seq_across_restarts(spark, tmp_path, large_dir
     assert tuples(filed.select("msg_partition", "msg_offset", "reason", "msg_value")) == letters
 
 
+def test_the_avro_chain_serves_the_revenue_of_the_ingested_payments(spark, tmp_path, sample_dir):
+    for name in ("customers", "merchants", "message_schemas"):
+        awkward.write_tables(tmp_path, {name: pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist()})
+    ingest_avro_changes(spark, sample_dir).write.parquet(f"{tmp_path}/source_transactions.parquet")
+    messages = pq.read_table(f"{sample_dir}/avro_changes.parquet").to_pylist()
+    for part in (messages[1::2], messages[::2]):
+        served = avro_changes_to_serving_tables(spark, awkward.write_tables(tmp_path, {"avro_changes": part}), tmp_path)
+    expected = run_sql(tmp_path, MERCHANT_REVENUE_PER_MINUTE_SQL)
+    assert expected.num_rows > 0
+    assert_same(served, expected)
+
+
 def test_fields_added_by_a_newer_writer_are_skipped(spark):
     kinds = {
         "flag": "boolean",

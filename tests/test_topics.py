@@ -13,7 +13,7 @@ from tillstream.plans.common_sql import AFTER_COLUMNS, CHANGES, SOURCE_MINUTES,
 from tillstream.plans.processing import merchant_revenue_per_minute
 from tillstream.sources.files import read_table
 from tillstream.sources.kafka import from_records, to_records
-from tillstream.sources.registry import WriterSchema, writer_schemas
+from tillstream.sources.registry import writer_schemas
 from tillstream.storage.table import Batch
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.runner import wait_for
@@ -83,7 +83,7 @@ def test_avro_upserts_reach_the_serving_table_by_the_registered_schema(spark, sa
 
 
 def test_avro_revenue_messages_decode_to_what_was_sent(spark, awkward_dir, tmp_path):
-    feed = avro_revenue_feed(6, {6: WriterSchema(1, avro_revenue_feed(6).value.definition())})
+    feed = avro_revenue_feed(6)
     minutes = merchant_revenue_per_minute(spark, awkward_dir)
     topic = Workspace(spark, tmp_path).topic("revenue", "BINARY")
     topic.publish(encode_messages(minutes, feed))

@@ -32,7 +32,7 @@ def _encoding(field: StructField) -> tuple[str | dict, str]:
             return {"type": "long", "logicalType": "timestamp-millis"}, _long(f"unix_millis({field.name})")
         case DecimalType(precision=precision, scale=scale) if precision <= 18:
             kind = {"type": "bytes", "logicalType": "decimal", "precision": precision, "scale": scale}
-            return kind, _decimal(field.name, scale)
+            return kind, _decimal(f"try_cast({field.name} AS DECIMAL({precision},{scale}))", scale)
     raise TypeError(f"cannot write column {field.name} of type {field.dataType.simpleString()} as Avro")
 
 
@@ -45,7 +45,7 @@ def avro_schema(record: StructType, name: str) -> dict:
 def to_framed_avro(record: StructType, schema_id: int) -> Column:
     """Byte 0, `schema_id` in four bytes, then the columns of `record`, each a union of null and its type.
 
-    Timestamps are written as epoch milliseconds.
+    Timestamps are written as epoch milliseconds, and a decimal that is too large for its field as null.
     """
     unions = (f"coalesce(X'02' || {_encoding(field)[1]}, X'00')" for field in record)
     return F.expr(f"concat(X'00{schema_id.to_bytes(4, 'big').hex()}', {', '.join(unions)})")

@@ -25,6 +25,7 @@ _STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    "maxStringLen": str(2**31 - 1),
 }
 _SPELLING = "substring_index({value}, ':', 1)"
 

@@ -14,6 +14,9 @@ from tillstream.schemas import TRANSACTIONS
 from tillstream.sources.registry import WriterSchema, writer_schemas
 
 CHANGE_SUBJECT = "transactions-value"
+# The ids under which the values of the two output topics are registered, unless a job is told otherwise.
+ENRICHED_SCHEMA_ID = 5
+REVENUE_SCHEMA_ID = 6
 
 _IMAGE = f"{TRANSACTIONS.image.removesuffix('>')}, memo STRING>"
 _ENVELOPE = f"before {_IMAGE}, after {_IMAGE}, op STRING, seq BIGINT"
@@ -61,7 +64,7 @@ def decode_changes(messages: DataFrame, registry: DataFrame) -> DataFrame:
 class AvroValue:
     """The value format of a feed whose rows travel as framed Avro.
 
-    `columns` is the record as DDL, written under `schema_id`. `schemas` are the writers that can be read.
+    `columns` is the record as DDL, written under `schema_id`. `schemas` are other writers to accept.
     """
 
     columns: str
@@ -76,5 +79,6 @@ class AvroValue:
         return to_framed_avro(StructType.fromDDL(self.columns), self.schema_id)
 
     def decode(self, messages: DataFrame) -> DataFrame:
-        decoded = decode_framed(messages, self.schemas, self.columns)
+        schemas = {self.schema_id: WriterSchema(1, self.definition()), **self.schemas}
+        decoded = decode_framed(messages, schemas, self.columns)
         return decoded.selectExpr(*messages.columns, "record.*", "nullif(outcome, 'ok') AS value_error")

@@ -123,7 +123,7 @@ LATEST_WINDOW = LastWins(WINDOW_KEY, ("ingested_at", *MESSAGE_ORDER))
 
 
 def avro_payment_feed(schema_id: int, schemas: Mapping[int, WriterSchema] | None = None) -> Feed:
-    """The payment feed with framed Avro values, written under `schema_id` and read with any of `schemas`."""
+    """The payment feed with framed Avro values, written under `schema_id` and also read with any of `schemas`."""
     return replace(PAYMENT_FEED, value=AvroValue(without(ENRICHED_PAYMENT, "transaction_id"), schema_id, schemas or {}))
 
 

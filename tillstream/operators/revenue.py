@@ -27,15 +27,14 @@ def sum_windows(moves: DataFrame) -> DataFrame:
 
 
 def describe_windows(totals: DataFrame, merchants: DataFrame, size: timedelta = MINUTE) -> DataFrame:
-    """Totals in the columns of the revenue output, with the window's end and the merchant's details."""
+    """Totals with the window's end and the merchant's details, in the column order of the revenue output."""
     return enrich_merchant(totals, merchants).select(
         "window_start",
         shifted("window_start", size).alias("window_end"),
         "merchant_id",
         "merchant_name",
         "merchant_category",
-        "total_revenue",
-        "transaction_count",
+        *(name for name in totals.columns if name not in WINDOW_KEY),
     )
 
 

@@ -1,86 +1,154 @@
-"""Each merchant's usual weekly rhythm, and the days that break it.
+"""Each merchant's usual rhythm over the day and the week, and the hours that break it.
 
-The input has one row per merchant and day, so the calendar bounds every window, however busy the merchant.
+The payments expected in an hour are the merchant's level over the last four weeks, times the weekday's factor,
+times the hour's share of such a day. Windows run over one row per merchant and day, so the calendar bounds them
+however busy the merchant is.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstream.functions.payments import total
+from tillstream.functions.times import DAY, HOUR, cut_to, period_number
 
 HISTORY_DAYS = 28
 MIN_HISTORY_DAYS = 14
-# A weekday's factor stays near 1 until about this many payments speak for another value.
-WEEKDAY_PRIOR_PAYMENTS = 10
-# Counts are taken as Poisson. A score is about that many standard deviations; 4 is a 1 in 15,000 chance.
+# An hour's verdict depends on nothing older: a silence is followed for one history, and each day needs another.
+LOOKBACK_DAYS = 2 * HISTORY_DAYS
+# Factors and shares stay near their broader average until about this many payments speak for another value.
+PRIOR_PAYMENTS = 10
+# Counts are taken as Poisson, and a score is about that many standard deviations.
 ALERT_SCORE = 4
-# Revenue surges without a rush of payments if it beats the best day of a fair history by this factor.
+# A rush must also be large: for a big merchant, chance alone would explain too little of its daily swings.
+RUSH_MIN_PAYMENTS = 5
+RUSH_MIN_FACTOR = 2
+# Revenue also surges without a rush of payments if it is this many times that of the best hour in the history.
 RECORD_FACTOR = 10
-RECORD_MIN_PAYMENTS = 10
-# A day's verdict depends on nothing older: a silence is followed for one history, and each day needs another.
-LOOKBACK_DAYS = 2 * HISTORY_DAYS
+# Records and silences are judged only for merchants with this many payments in their history.
+REGULAR_PAYMENTS = 10
 
 _BY_DAY = "PARTITION BY merchant_id ORDER BY day"
-_HISTORY = f"RANGE BETWEEN {HISTORY_DAYS} PRECEDING AND 1 PRECEDING"
+_FRAME = f"RANGE BETWEEN {HISTORY_DAYS} PRECEDING AND 1 PRECEDING"
+_HISTORY = f"OVER ({_BY_DAY} {_FRAME})"
+_SAME_WEEKDAYS = f"OVER (PARTITION BY merchant_id, pmod(day, 7) ORDER BY day {_FRAME})"
+
+
+def merchant_days(minutes: DataFrame) -> DataFrame:
+    """Served minutes as one row per merchant and day, with the `revenue` and `payments` of its active `hours`."""
+    day, hour = cut_to("window_start", DAY), F.pmod(period_number("window_start", HOUR), F.lit(24))
+    entry = "if(payments > 0, struct(hour, struct(revenue, payments)), NULL)"
+    return (
+        minutes.groupBy("merchant_id", day.alias("day_start"), hour.cast("int").alias("hour"))
+        .agg(total("total_revenue").alias("revenue"), F.expr("sum(double(transaction_count)) AS payments"))
+        .groupBy("merchant_id", "day_start")
+        .agg(F.expr(f"map_from_entries(collect_list({entry})) AS hours"))
+    )
 
 
-def find_anomalies(days: DataFrame, today: int) -> DataFrame:
-    """Surges and silences in daily `revenue` and `payment_count`. Days before the epoch day `today` are complete.
+def find_anomalies(days: DataFrame, now: int) -> DataFrame:
+    """The surges and silences in `merchant_days`. Hours before the epoch hour `now` are complete.
 
-    A surge shows as soon as a day's running total is out of line. A silence is reported once, on the complete
-    day by which the payments missed since the last one are too many for chance.
+    A surge shows as soon as an hour's running total is out of line. A silence is reported once, in the complete
+    hour by which the payments missed since the last one are too many for chance.
     """
-    scored = _with_expectations(_with_quiet_days(days, today)).selectExpr(
+    scored = _expected_hours(_with_history(_with_quiet_days(days, now // 24)), now).selectExpr(
         "*",
-        """CASE WHEN payment_count > expected_payments AND expected_payments > 0
-                THEN sqrt(2 * (payment_count * ln(payment_count / expected_payments)
-                    - payment_count + expected_payments))
-                ELSE 0 END AS rush""",
-        f"""CASE WHEN past_payments >= {RECORD_MIN_PAYMENTS} AND best_revenue > 0 AND revenue > best_revenue
-                 THEN {ALERT_SCORE} * log({RECORD_FACTOR}, double(revenue) / best_revenue) ELSE 0 END AS record""",
-        """sum(if(day > last_active, expected_payments, 0))
-           OVER (PARTITION BY merchant_id, last_active ORDER BY day) AS missed""",
+        f"""CASE WHEN payments >= {RUSH_MIN_PAYMENTS} AND payments >= {RUSH_MIN_FACTOR} * expected
+                 THEN sqrt(2 * abs(payments * ln(payments / expected) - payments + expected)) END AS rush""",
+        f"""CASE WHEN is_regular AND best_hour > 0 AND revenue > best_hour
+                 THEN {ALERT_SCORE} * log({RECORD_FACTOR}, double(revenue) / best_hour) END AS record""",
+        "sum(if(payments > 0, 0, expected)) OVER (PARTITION BY merchant_id, last_active ORDER BY hour) AS missed",
     )
-    is_new_silence = f"sqrt(2 * missed) >= {ALERT_SCORE} AND 2 * (missed - expected_payments) < {ALERT_SCORE**2}"
-    return scored.where(f"if(day > last_active, {is_new_silence}, greatest(rush, record) >= {ALERT_SCORE})").selectExpr(
+    scored = scored.selectExpr("*", "if(payments > 0, greatest(rush, record), sqrt(2 * missed)) AS score")
+    is_news = f"payments > 0 OR 2 * (missed - expected) < {ALERT_SCORE**2}"
+    return scored.where(f"score >= {ALERT_SCORE} AND ({is_news})").selectExpr(
         "merchant_id",
-        "timestamp_seconds(day * 86400) AS day_start",
-        "if(day > last_active, 'silence', 'surge') AS kind",
+        "timestamp_seconds(hour * 3600) AS hour_start",
+        "if(payments > 0, 'surge', 'silence') AS kind",
         "revenue",
-        "payment_count",
-        "expected_payments * try_divide(double(past_revenue), past_payments) AS expected_revenue",
-        "expected_payments",
-        "int(day - last_active) AS quiet_days",
-        "if(day > last_active, sqrt(2 * missed), greatest(rush, record)) AS score",
+        "try_cast(payments AS BIGINT) AS payment_count",
+        "expected * mean_amount AS expected_revenue",
+        "expected AS expected_payments",
+        "int(hour - last_active) AS quiet_hours",
+        "score",
     )
 
 
-def _with_quiet_days(days: DataFrame, today: int) -> DataFrame:
-    """Add a row of zeros for each complete day without revenue, for as long as any history would remain."""
-    active = days.selectExpr("merchant_id", "unix_seconds(day_start) DIV 86400 AS day", "revenue", "payment_count")
-    active = active.selectExpr("*", f"least(lead(day) OVER ({_BY_DAY}), day + {HISTORY_DAYS + 1}, {today}) AS next_day")
-    runs = active.withColumnRenamed("day", "last_active")
-    filled = runs.selectExpr("*", "explode(sequence(last_active, greatest(last_active, next_day - 1))) AS day")
-    return filled.selectExpr(
-        "merchant_id",
-        "day",
-        "last_active",
-        "if(day = last_active, revenue, 0) AS revenue",
-        "if(day = last_active, payment_count, 0) AS payment_count",
+def _with_quiet_days(days: DataFrame, last_day: int) -> DataFrame:
+    """Sum each active day up as `today`, and add the quiet days after it, while any history remains."""
+    summary = f"""struct(
+        hours,
+        transform(sequence(0, 23), hour -> coalesce(hours[hour].payments, 0)) AS counts,
+        {_added("map_values(hours).payments")} AS payments,
+        {_added("map_values(hours).revenue")} AS revenue,
+        array_max(map_values(hours).revenue) AS best_hour,
+        day * 24 + array_max(map_keys(hours)) AS last_hour)"""
+    last_quiet = f"least(lead(day) OVER ({_BY_DAY}) - 1, day + {HISTORY_DAYS}, {last_day})"
+    return (
+        days.where("size(hours) > 0")
+        .selectExpr("*", "unix_seconds(day_start) DIV 86400 AS day")
+        .selectExpr("*", f"{summary} AS today", f"greatest({last_quiet} - day, 0) AS quiet_days")
+        .selectExpr("*", "explode(sequence(0, quiet_days)) AS later")
+        .selectExpr("merchant_id", "day + later AS day", "if(later = 0, today, NULL) AS today")
     )
 
 
-def _with_expectations(days: DataFrame) -> DataFrame:
-    """Keep the days with enough history, and add `expected_payments`: the recent level times the weekday's factor."""
+def _added(values: str) -> str:
+    return f"aggregate({values}, 0D, (so_far, value) -> so_far + value)"
+
+
+def _by_hour(days: str) -> str:
+    """The payments of a list of days per hour of the day. A one-off rush counts as little more than the runner-up."""
+    return f"""transform(sequence(0, 23), hour -> aggregate(
+        {days},
+        struct(0D AS total, 0D AS top, 0D AS next),
+        (seen, day) -> struct(seen.total + day[hour] AS total, greatest(seen.top, day[hour]) AS top,
+                              greatest(seen.next, least(seen.top, day[hour])) AS next),
+        seen -> seen.total - greatest(seen.top - seen.next - 1, 0)))"""
+
+
+def _with_history(days: DataFrame) -> DataFrame:
+    """The days that can be judged, with what their history says: the `expected_total` and its hourly `shares`."""
     history = days.selectExpr(
+        "merchant_id",
+        "day",
+        "today.hours",
+        f"day - min(nvl2(today, day, NULL)) {_HISTORY} AS known_days",
+        f"sum(today.payments) {_HISTORY} >= {REGULAR_PAYMENTS} AS is_regular",
+        f"sum(today.revenue) {_HISTORY} / sum(today.payments) {_HISTORY} AS mean_amount",
+        f"max(today.best_hour) {_HISTORY} AS best_hour",
+        f"max(today.last_hour) {_HISTORY} AS active_before",
+        f"collect_list(today.counts) {_HISTORY} AS past",
+        f"collect_list(today.counts) {_SAME_WEEKDAYS} AS alike",
+    )
+    may_rush = f"array_max(map_values(hours).payments) >= {RUSH_MIN_PAYMENTS}"
+    profiles = (
+        history.where(f"known_days >= {MIN_HISTORY_DAYS} AND (is_regular OR {may_rush})")
+        .withColumns({name: F.expr(_by_hour(name)) for name in ("past", "alike")})
+        .withColumns({f"{name}_total": F.expr(_added(name)) for name in ("past", "alike")})
+    )
+    level, prior = "past_total / known_days", PRIOR_PAYMENTS
+    any_day_share = f"(on_any + {prior} / 24) / (past_total + {prior})"
+    return profiles.selectExpr(
         "*",
-        f"day - min(if(day = last_active, day, NULL)) OVER ({_BY_DAY} {_HISTORY}) AS known_days",
-        f"sum(payment_count) OVER ({_BY_DAY} {_HISTORY}) AS past_payments",
-        f"sum(revenue) OVER ({_BY_DAY} {_HISTORY}) AS past_revenue",
-        f"max(revenue) OVER ({_BY_DAY} {_HISTORY}) AS best_revenue",
-        f"sum(payment_count) OVER (PARTITION BY merchant_id, pmod(day, 7) ORDER BY day {_HISTORY}) AS weekday_payments",
+        f"{level} * (alike_total + {prior}) / ({level} * (known_days DIV 7) + {prior}) AS expected_total",
+        f"""zip_with(past, alike, (on_any, on_alike) ->
+                (on_alike + {prior} * {any_day_share}) / (alike_total + {prior})) AS shares""",
     )
-    level = "past_payments / known_days"
-    factor = (
-        f"(coalesce(weekday_payments, 0) + {WEEKDAY_PRIOR_PAYMENTS}) "
-        f"/ ({level} * (known_days DIV 7) + {WEEKDAY_PRIOR_PAYMENTS})"
+
+
+def _expected_hours(days: DataFrame, now: int) -> DataFrame:
+    """One row per active hour, and for regular merchants per complete quiet hour, with the payments `expected`."""
+    hours = days.selectExpr("*", "posexplode(shares) AS (of_day, share)")
+    active_today = "day * 24 + array_max(filter(map_keys(hours), active -> active <= of_day))"
+    return hours.where(f"hours[of_day] IS NOT NULL OR is_regular AND day * 24 + of_day < {now}").selectExpr(
+        "merchant_id",
+        "is_regular",
+        "best_hour",
+        "mean_amount",
+        "day * 24 + of_day AS hour",
+        "coalesce(hours[of_day].revenue, 0) AS revenue",
+        "coalesce(hours[of_day].payments, 0) AS payments",
+        "expected_total * share AS expected",
+        f"coalesce({active_today}, active_before) AS last_active",
     )
-    known = history.where(f"known_days >= {MIN_HISTORY_DAYS} AND past_payments > 0")
-    return known.selectExpr("*", f"{level} * {factor} AS expected_payments")

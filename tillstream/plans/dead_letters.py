@@ -13,9 +13,8 @@ from tillstream.schemas import INPUT_TABLES
 from tillstream.sources.files import read_table, stream_table
 from tillstream.storage.layout import Layout, by_month
 from tillstream.storage.maintenance import expire
-from tillstream.storage.table import INITIAL_LOAD
 from tillstream.storage.workspace import Workspace
-from tillstream.streaming.runner import wait_for
+from tillstream.streaming.runner import catch_up, wait_for
 from tillstream.streaming.serving import DEAD_LETTERS, start_dead_letter_routing
 
 _POSITION = "topic STRING, msg_partition BIGINT, msg_offset BIGINT"
@@ -44,9 +43,10 @@ def expire_dead_letters(
     now: datetime = NOW,
     lifetime: timedelta = LETTER_LIFETIME,
 ) -> DataFrame:
-    """Remove the letters that have reached their `lifetime` from a stored monthly copy, and return the rest."""
-    stored = Workspace(spark, work_dir).table("retained_dead_letters", STORED_LETTERS)
-    stored.append(read_table(spark, data_dir, "dead_letters"), INITIAL_LOAD)
+    """Store new letters by month, remove those that have reached their `lifetime`, and return the rest."""
+    workspace = Workspace(spark, work_dir)
+    stored = workspace.table("retained_dead_letters", STORED_LETTERS)
+    catch_up(stream_table(spark, data_dir, "dead_letters"), stored, workspace.progress("retained_dead_letters"))
     expire(stored, F.col("ingested_at") <= now - lifetime)
     return stored.read()
 

@@ -28,7 +28,7 @@ from tillstream.storage.layout import KeyedLayout, Layout, by_month
 from tillstream.storage.table import INITIAL_LOAD
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.revenue import REVENUE_MINUTES, RUNNING_TOTALS
-from tillstream.streaming.runner import wait_for
+from tillstream.streaming.runner import catch_up, wait_for
 from tillstream.streaming.serving import DEAD_LETTERS, RECEIPT, SERVED_PAYMENTS, SERVED_REVENUE, start_serving
 
 ENRICHED_PAYMENTS = Layout(ENRICHED_PAYMENT, by_month("transaction_time"), sort_by=("transaction_id",))
@@ -107,10 +107,10 @@ def compact_serving_months(spark: SparkSession, data_dir: str, work_dir: str | N
 
     A payment whose time moved keeps a version in its old month; the report counts those as stranded.
     """
-    table = Workspace(spark, work_dir).keyed_table("appended_payments", APPENDED_PAYMENTS)
-    table.append(
-        values_only(decode_messages(read_table(spark, data_dir, "enriched_messages"), PAYMENT_FEED)), INITIAL_LOAD
-    )
+    workspace = Workspace(spark, work_dir)
+    table = workspace.keyed_table("appended_payments", APPENDED_PAYMENTS)
+    versions = values_only(decode_messages(stream_table(spark, data_dir, "enriched_messages"), PAYMENT_FEED))
+    catch_up(versions, table, workspace.progress("appended_payments"))
     before = table.read().groupBy("month_key").agg(F.count("*").alias("rows_before"))
     table.compact()
     # A payment now has at most one row per month, which bounds this window.

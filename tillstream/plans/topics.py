@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.payments import is_valid
+from tillstream.operators.avro import ENRICHED_SCHEMA_ID
 from tillstream.operators.changes import once
 from tillstream.operators.enrich import enrich_payments, enriched_upserts, valid_transactions
 from tillstream.operators.messages import (
@@ -19,16 +20,15 @@ from tillstream.operators.messages import (
 from tillstream.operators.revenue import merchant_revenue
 from tillstream.plans.dates import NOW
 from tillstream.schemas import topic_columns
-from tillstream.sources.files import read_dimensions, read_table
+from tillstream.sources.files import read_dimensions, read_table, stream_table
 from tillstream.storage.layout import Layout, by_week
 from tillstream.storage.maintenance import expire
-from tillstream.storage.table import INITIAL_LOAD
 from tillstream.storage.workspace import Workspace
+from tillstream.streaming.runner import catch_up
 
 STORED_TOPIC = Layout(topic_columns("STRING"), sort_by=("msg_partition", "msg_offset"))
 RETAINED_TOPIC = replace(STORED_TOPIC, partitioning=by_week("received_at"))
 TOPIC_RETENTION = timedelta(days=7)
-ENRICHED_SCHEMA_ID = 5
 
 
 def encode_enriched_upserts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -77,9 +77,10 @@ def expire_revenue_topic(
     retention: timedelta = TOPIC_RETENTION,
 ) -> DataFrame:
     """Remove messages older than `retention` from a stored copy of the revenue topic; report on each partition."""
+    workspace = Workspace(spark, work_dir)
+    stored = workspace.table("retained_revenue_topic", RETAINED_TOPIC)
     messages = read_table(spark, data_dir, "revenue_messages")
-    stored = Workspace(spark, work_dir).table("retained_revenue_messages", RETAINED_TOPIC)
-    stored.append(messages, INITIAL_LOAD)
+    catch_up(stream_table(spark, data_dir, "revenue_messages"), stored, workspace.progress("retained_revenue_topic"))
     expire(stored, F.col("received_at") < now - retention)
 
     size = "coalesce(octet_length(msg_key), 0L) + coalesce(octet_length(msg_value), 0L) AS size"

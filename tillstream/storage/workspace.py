@@ -23,6 +23,10 @@ class Workspace:
         self.spark = spark
         self.path = str(path) if path else f"{shared_folder(spark)}/tillstream/{_unique_name()}"
 
+    def inside(self, name: str) -> "Workspace":
+        """A workspace in a subfolder, for a job with many parts."""
+        return Workspace(self.spark, f"{self.path}/{name}")
+
     def table_path(self, name: str) -> str:
         return f"{self.path}/tables/{name}"
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.payments import total
-from tillstream.functions.times import DAY, cut_to, period_number, shifted
+from tillstream.functions.times import DAY, HOUR, cut_to, micros, period_number, shifted
 from tillstream.operators.joins import join_aggregate
 from tillstream.operators.messages import LATEST_WINDOW, REVENUE_FEED, decode_messages, values_only
 from tillstream.operators.revenue import WINDOW_KEY, WINDOW_TOTALS
-from tillstream.operators.rhythm import LOOKBACK_DAYS, find_anomalies
+from tillstream.operators.rhythm import LOOKBACK_DAYS, find_anomalies, merchant_days
 from tillstream.operators.versions import LastWins
 from tillstream.storage.folders import cached
 from tillstream.storage.keyed import KeyedTable
@@ -24,18 +23,19 @@ _MERCHANT_DAY = ("merchant_id", "day_start")
 
 MINUTES = KeyedLayout(f"{WINDOW_TOTALS}, {RECEIPT}", by_week("window_start"), sort_by=WINDOW_KEY, rule=LATEST_WINDOW)
 MERCHANT_DAYS = KeyedLayout(
-    "merchant_id BIGINT, day_start TIMESTAMP, revenue DECIMAL(25,2), payment_count BIGINT, revision BIGINT",
+    "merchant_id BIGINT, day_start TIMESTAMP, hours MAP<INT, STRUCT<revenue DECIMAL(25,2), payments DOUBLE>>, "
+    "revision BIGINT",
     by_month("day_start"),
     sort_by=_MERCHANT_DAY,
     rule=LastWins(_MERCHANT_DAY, ("revision",)),
 )
 ANOMALIES = KeyedLayout(
-    "merchant_id BIGINT, day_start TIMESTAMP, kind STRING, revenue DECIMAL(25,2), payment_count BIGINT, "
-    "expected_revenue DOUBLE, expected_payments DOUBLE, quiet_days INT, score DOUBLE, "
+    "merchant_id BIGINT, hour_start TIMESTAMP, kind STRING, revenue DECIMAL(25,2), payment_count BIGINT, "
+    "expected_revenue DOUBLE, expected_payments DOUBLE, quiet_hours INT, score DOUBLE, "
     "revision BIGINT, is_deleted BOOLEAN",
-    by_month("day_start"),
-    sort_by=_MERCHANT_DAY,
-    rule=LastWins(_MERCHANT_DAY, ("revision",)),
+    by_month("hour_start"),
+    sort_by=("merchant_id", "hour_start"),
+    rule=LastWins(("merchant_id", "hour_start"), ("revision",)),
 )
 
 
@@ -43,7 +43,7 @@ ANOMALIES = KeyedLayout(
 class AnomalyWatch:
     """Rolls served `minutes` up into `days` and judges those. Late or corrected minutes revise the `anomalies`.
 
-    The current day is that of the latest receipt, so a sender with a fast clock can't declare everyone silent.
+    The current hour is that of the latest receipt, so a sender with a fast clock can't declare everyone silent.
     """
 
     minutes: KeyedTable
@@ -64,23 +64,21 @@ class AnomalyWatch:
         weeks = self.minutes.partitions_spanning(touched, "day_start", "day_start")
         versions = self.minutes.versions(weeks).withColumn("day_start", cut_to("window_start", DAY))
         served = LATEST_WINDOW.resolve(join_aggregate(versions, touched, _MERCHANT_DAY, "left_semi"))
-        totals = (total("total_revenue").alias("revenue"), F.try_sum("transaction_count").alias("payment_count"))
-        self.days.upsert(served.groupBy(*_MERCHANT_DAY).agg(*totals), batch)
+        self.days.upsert(merchant_days(served), batch)
 
     def _judge(self, windows: DataFrame, batch: Batch) -> None:
-        before = self.anomalies.notes().get("today")
-        first_day, today = windows.agg(
-            F.least(F.min(period_number("day_start", DAY)), F.lit(before)),
-            F.greatest(F.max(period_number("ingested_at", DAY)), F.lit(before)),
+        before = self.anomalies.notes().get("hour")
+        first_hour, now = windows.agg(
+            F.least(F.min(period_number("day_start", HOUR)), F.lit(before)),
+            F.greatest(F.max(period_number("ingested_at", HOUR)), F.lit(before)),
         ).first()
-        if today is None:
+        if now is None:
             return
-        # Within a day only the batch's merchants can change; a new day can find any merchant silent.
-        merchants = windows.select("merchant_id") if today == before else None
-        since = F.timestamp_seconds(F.lit(int(first_day * DAY.total_seconds())))
+        # Within an hour only the batch's merchants can change; a new hour can find any merchant silent.
+        merchants = windows.select("merchant_id") if now == before else None
+        since = F.timestamp_micros(F.lit(first_hour * micros(HOUR)))
         months = self.days.partitions_spanning(windows, shifted(since, -LOOKBACK_DAYS * DAY))
-        is_affected = F.col("day_start") >= since
-        found = find_anomalies(self.days.current(months, merchants), today).where(is_affected)
-        self.anomalies.restate(
-            found, self.anomalies.current(months, merchants).where(is_affected), batch, {"today": today}
-        )
+        is_affected = F.col("hour_start") >= since
+        found = find_anomalies(self.days.current(months, merchants), now).where(is_affected)
+        outdated = self.anomalies.current(matching=merchants).where(is_affected)
+        self.anomalies.restate(found, outdated, batch, {"hour": now})

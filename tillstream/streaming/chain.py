@@ -1,32 +1,34 @@
-"""The whole path from payment changes to the serving tables, as four queries that meet only in two topics.
+"""The whole path from payment changes to the serving tables, as three queries that meet only in two topics.
 
-    changes --> payment publisher --> payment topic --> consumer --> payment table
-            \\-> revenue publisher --> revenue topic --> consumer --> revenue table
+    changes --> publisher --+--> payment topic --> consumer --> payment table
+                            +--> revenue topic --> consumer --> revenue table
 
 Each query has its own checkpoint, so each can stop and resume without the others.
 """
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.payments import AMOUNT, TOTAL
 from tillstream.functions.strict_json import JsonType, epoch_millis, money
-from tillstream.operators.changes import last_change
 from tillstream.operators.enrich import enriched_upserts
 from tillstream.operators.messages import PAYMENT_FEED, REVENUE_FEED, Feed, JsonValue, PlainKey, encode_messages
 from tillstream.operators.revenue import WINDOW_KEY, contribution, describe_windows, signed_moves, sum_windows
 from tillstream.operators.versions import DELETED, LastWins, latest
 from tillstream.schemas import CUSTOMERS, MERCHANTS, REVENUE_MINUTE
 from tillstream.sources.files import Lookup
+from tillstream.sources.kafka import KafkaTopic
 from tillstream.storage.folders import cached
+from tillstream.storage.keyed import KeyedTable
 from tillstream.storage.layout import KeyedLayout, by_week
 from tillstream.storage.table import Batch
+from tillstream.storage.topic import Topic
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.lifespans import for_each_with_lifespans
 from tillstream.streaming.revenue import RUNNING_TOTALS
-from tillstream.streaming.runner import for_each_batch, runs_continuously, wait_for
 from tillstream.streaming.serving import DEAD_LETTERS, RECEIPT, SERVED_PAYMENTS, SERVED_REVENUE, start_serving
 
 
@@ -35,14 +37,15 @@ def _widened(feed: Feed, **types: JsonType) -> Feed:
     return replace(feed, value=JsonValue(fields))
 
 
-# The chain reads only its own messages, so it lifts the limits that guard against foreign senders: whatever
-# the source table can hold gets through, and totals keep their full precision.
+# The chain reads only its own messages, so these feeds lift the limits that guard against foreign senders:
+# whatever the source table can hold gets through, and totals keep their full precision.
 _ANY_TIME = epoch_millis(-(2**63 // 1000), 2**63 // 1000)
-CHAIN_PAYMENT_FEED = replace(
+LOSSLESS_PAYMENT_FEED = replace(
     _widened(PAYMENT_FEED, transaction_time=_ANY_TIME), key=PlainKey("transaction_id", may_be_empty=True)
 )
-CHAIN_REVENUE_FEED = _widened(REVENUE_FEED, window_end=_ANY_TIME, total_revenue=money(TOTAL))
+LOSSLESS_REVENUE_FEED = _widened(REVENUE_FEED, window_end=_ANY_TIME, total_revenue=money(TOTAL))
 
+# The publisher sends only news, so the last message of a key always decides.
 CHAIN_PAYMENTS = replace(SERVED_PAYMENTS, rule=LastWins(("transaction_id",), ("msg_offset",)))
 CHAIN_REVENUE = replace(
     SERVED_REVENUE,
@@ -59,74 +62,69 @@ LEDGER = KeyedLayout(
 )
 
 
+@dataclass(frozen=True)
+class Channel:
+    """A topic and the format of its messages."""
+
+    topic: Topic | KafkaTopic
+    feed: Feed
+
+    def send(self, rows: DataFrame, batch: Batch) -> None:
+        self.topic.publish(encode_messages(rows, self.feed), batch)
+
+
 class ServingChain:
-    """Ends with each payment's last state in `payments` and exactly those payments' totals in `revenue`."""
+    """Ends with the last state of each valid, dated payment in `payments`, and exactly their totals in `revenue`."""
 
-    def __init__(self, workspace: Workspace, lookup: Lookup):
+    def __init__(self, workspace: Workspace, lookup: Lookup, payment_channel: Channel, revenue_channel: Channel):
         self.workspace, self.lookup = workspace, lookup
-        self.payment_topic = workspace.topic("enriched_transactions")
-        self.revenue_topic = workspace.topic("merchant_revenue")
+        self.payment_channel, self.revenue_channel = payment_channel, revenue_channel
         self.ledger = workspace.keyed_table("ledger", LEDGER)
         self.totals = workspace.keyed_table("totals", RUNNING_TOTALS)
         self.payments = workspace.keyed_table("enriched_transactions", CHAIN_PAYMENTS)
         self.revenue = workspace.keyed_table("merchant_revenue", CHAIN_REVENUE)
 
-    def run(self, changes: DataFrame) -> None:
-        """Run all stages: side by side if streams run continuously, otherwise consumers after publishers."""
-        publishers = self.start_publishers(changes)
-        if not runs_continuously(self.workspace.spark):
-            wait_for(*publishers)
-        wait_for(*publishers, *self.start_consumers())
-
-    def start_publishers(self, changes: DataFrame) -> list[StreamingQuery]:
-        images = changes.select("transaction_id", "seq", "after")
-        contributions = changes.select("transaction_id", "seq", "committed_at", contribution("after").alias("after"))
-        return [
-            for_each_batch(images, self._publish_payments, self.workspace.progress("payment_publisher")),
-            for_each_with_lifespans(contributions, self._publish_revenue, self.workspace.progress("revenue_publisher")),
-        ]
+    def start_publisher(self, changes: DataFrame) -> StreamingQuery:
+        narrowed = changes.select("transaction_id", "seq", "committed_at", "after")
+        return for_each_with_lifespans(narrowed, self._publish, self.workspace.progress("publisher"))
 
     def start_consumers(self) -> list[StreamingQuery]:
-        consumers = {
-            "payment": (self.payment_topic, CHAIN_PAYMENT_FEED, self.payments),
-            "revenue": (self.revenue_topic, CHAIN_REVENUE_FEED, self.revenue),
-        }
         return [
-            start_serving(
-                topic.stream(),
-                feed,
-                table,
-                self.workspace.table(f"{name}_dead_letters", DEAD_LETTERS),
-                self.workspace.progress(f"{name}_consumer"),
-            )
-            for name, (topic, feed, table) in consumers.items()
+            self._start_consumer("payment", self.payment_channel, self.payments),
+            self._start_consumer("revenue", self.revenue_channel, self.revenue),
         ]
 
-    def _publish_payments(self, changes: DataFrame, batch: Batch) -> None:
-        ids = changes.select("after.customer_id", "after.merchant_id")
-        upserts = enriched_upserts(
-            last_change(changes, "transaction_id"), self.lookup(CUSTOMERS, ids), self.lookup(MERCHANTS, ids)
-        )
-        upserts = upserts.withColumn(DELETED, upserts[DELETED] | upserts.transaction_time.isNull())
-        self.payment_topic.publish(encode_messages(upserts, CHAIN_PAYMENT_FEED, "seq"), batch, offset="seq")
+    def _start_consumer(self, name: str, channel: Channel, table: KeyedTable) -> StreamingQuery:
+        letters = self.workspace.table(f"{name}_dead_letters", DEAD_LETTERS)
+        progress = self.workspace.progress(f"{name}_consumer")
+        return start_serving(channel.topic.stream(), channel.feed, table, letters, progress)
 
-    def _publish_revenue(self, contributions: DataFrame, lifespans: DataFrame, batch: Batch) -> None:
-        """Move totals by the difference from the ledger, which, unlike a before-image, is right after lost changes."""
+    def _publish(self, changes: DataFrame, lifespans: DataFrame, batch: Batch) -> None:
+        """Send what is new against the ledger, which, unlike a before-image, is right after lost changes."""
         weeks = self.ledger.partitions_spanning(lifespans, "first_commit", "last_commit")
         booked = self.ledger.current(weeks, matching=lifespans.select("transaction_id"))
         news = (
-            latest(contributions, ["transaction_id"], ["seq"])
+            latest(changes, ["transaction_id"], ["seq"])
+            .withColumns({"payment": F.col("after"), "after": contribution("after")})
             .join(booked.selectExpr("transaction_id", "seq AS booked_seq", "after AS before"), "transaction_id", "left")
             .where("booked_seq IS NULL OR seq > booked_seq")
         )
+        # Each write depends only on tables written after it, so a repeated batch resumes where it broke off.
         with cached(news):
-            moves = signed_moves(news)
-            months = self.totals.partitions_spanning(moves, "window_start", "window_start")
-            standing = self.totals.current(months, matching=moves.select(*WINDOW_KEY))
-            with cached(sum_windows(moves.unionByName(standing))) as totals:
-                emptied = f"transaction_count = 0 AS {DELETED}"
-                windows = describe_windows(totals, self.lookup(MERCHANTS, totals)).selectExpr("*", emptied)
-                # Each write depends only on tables written after it, so a repeated batch resumes where it broke off.
-                self.revenue_topic.publish(encode_messages(windows, CHAIN_REVENUE_FEED), batch)
-                self.totals.upsert(totals.selectExpr("*", emptied), batch)
+            self._publish_payments(news.where("before IS NOT NULL OR after IS NOT NULL"), batch)
+            self._publish_revenue(signed_moves(news), batch)
             self.ledger.upsert(news, batch)
+
+    def _publish_payments(self, news: DataFrame, batch: Batch) -> None:
+        images = news.selectExpr("transaction_id", "seq", "nvl2(after, payment, NULL) AS after")
+        ids = images.select("after.customer_id", "after.merchant_id")
+        upserts = enriched_upserts(images, self.lookup(CUSTOMERS, ids), self.lookup(MERCHANTS, ids))
+        self.payment_channel.send(upserts, batch)
+
+    def _publish_revenue(self, moves: DataFrame, batch: Batch) -> None:
+        months = self.totals.partitions_spanning(moves, "window_start", "window_start")
+        standing = self.totals.current(months, matching=moves.select(*WINDOW_KEY))
+        totals = sum_windows(moves.unionByName(standing)).selectExpr("*", f"transaction_count = 0 AS {DELETED}")
+        with cached(totals):
+            self.revenue_channel.send(describe_windows(totals, self.lookup(MERCHANTS, totals)), batch)
+            self.totals.upsert(totals, batch)

@@ -1,5 +1,6 @@
 """The main streaming job: one read of the change stream feeds the enriched payments and the revenue minutes."""
 
+import os
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from typing import Self
@@ -7,13 +8,14 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.session import build_session
 from tillstream.sources.files import Lookup, file_lookup, stream_table
 from tillstream.storage.folders import cached
 from tillstream.storage.keyed import KeyedTable
 from tillstream.storage.table import Batch, Table
 from tillstream.streaming.enrichment import ENRICHED_UPSERTS, upsert_enriched
 from tillstream.streaming.revenue import OPEN_WINDOWS, REVENUE_MINUTES, MinuteRevenue
-from tillstream.streaming.runner import for_each_batch
+from tillstream.streaming.runner import TRIGGER_SETTING, for_each_batch, wait_for
 
 
 @dataclass(frozen=True)
@@ -66,3 +68,13 @@ class FanOut:
         with cached(changes):
             upsert_enriched(self.enriched, self.lookup, changes, batch)
             self.revenue.apply(self.revenue.narrow(changes), batch)
+
+
+def main() -> None:
+    """Run the job as a service that is set up by environment variables, with a batch every ten seconds."""
+    settings = FanOutSettings.from_environment(os.environ)
+    wait_for(FanOut(build_session("tillstream fan-out", settings={TRIGGER_SETTING: "10 seconds"}), settings).start())
+
+
+if __name__ == "__main__":
+    main()

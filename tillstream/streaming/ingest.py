@@ -12,13 +12,14 @@ from tillstream.operators.changes import image_columns, once
 from tillstream.operators.messages import MESSAGE_ORDER
 from tillstream.operators.versions import HighestSinceDelete, LastWins
 from tillstream.schemas import TRANSACTIONS, topic_columns
-from tillstream.storage.folders import cached
+from tillstream.storage.folders import Folder, cached
 from tillstream.storage.keyed import KeyedTable
 from tillstream.storage.layout import KeyedLayout, Layout, by_month
 from tillstream.storage.table import Batch, Table
 from tillstream.streaming.runner import for_each_batch, start
 
 ARCHIVE_COLUMNS = f"{TRANSACTIONS.log_columns}, year INT, month INT, day INT"
+DECODED_CHANGES = f"transaction_id STRING, seq BIGINT, committed_at TIMESTAMP, after {TRANSACTIONS.image}"
 
 REPLICA = KeyedLayout(
     f"{TRANSACTIONS.columns}, seq BIGINT, is_deleted BOOLEAN",
@@ -68,8 +69,7 @@ def start_avro_ingest(
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         with cached(decode_changes(rows, registry()).drop("before")) as decoded:
-            failed = decoded.where("outcome NOT IN ('ok', 'tombstone')")
-            letters.append(failed.withColumnRenamed("outcome", "reason"), batch)
+            letters.append(_undecodable(decoded), batch)
             versions = decoded.where("transaction_id IS NOT NULL").selectExpr(
                 "transaction_id",
                 *image_columns(TRANSACTIONS),
@@ -82,3 +82,25 @@ def start_avro_ingest(
             replica.upsert(versions, batch)
 
     return for_each_batch(messages, apply, progress)
+
+
+def start_avro_decoding(
+    messages: DataFrame, registry: Callable[[], DataFrame], path: str, letters: Table, progress: str
+) -> StreamingQuery:
+    """Decode the topic into a folder of `DECODED_CHANGES` for other queries to stream, each at least once.
+
+    Messages carry no commit time, so the time of receipt stands in for it.
+    """
+
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        with cached(decode_changes(rows, registry()).drop("before")) as decoded:
+            letters.append(_undecodable(decoded), batch)
+            changes = decoded.selectExpr("transaction_id", "seq", "received_at AS committed_at", "after")
+            changes.where("transaction_id IS NOT NULL").write.parquet(path, mode="append")
+
+    Folder(messages.sparkSession, path).create()
+    return for_each_batch(messages, apply, progress)
+
+
+def _undecodable(decoded: DataFrame) -> DataFrame:
+    return decoded.where("outcome NOT IN ('ok', 'tombstone')").withColumnRenamed("outcome", "reason")

@@ -1,7 +1,7 @@
 """Starting streaming queries and waiting for them."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.session import is_single_machine
 from tillstream.storage.folders import cached
-from tillstream.storage.table import Batch
+from tillstream.storage.table import Batch, Table
 
 # An interval such as "10 seconds" keeps queries running. Unset, they work off what is there and stop.
 TRIGGER_SETTING = "spark.tillstream.triggerInterval"
@@ -42,10 +42,6 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
-def runs_continuously(spark: SparkSession) -> bool:
-    return bool(spark.conf.get(TRIGGER_SETTING, None))
-
-
 def start(spark: SparkSession, writer: DataStreamWriter, progress: str) -> StreamingQuery:
     """Start a query that saves its progress in the folder `progress` and resumes from there."""
     interval = spark.conf.get(TRIGGER_SETTING, None)
@@ -98,3 +94,24 @@ def wait_for(*queries: StreamingQuery) -> None:
     finally:
         for query in running:
             query.stop()
+
+
+def run_stages(spark: SparkSession, *stages: Callable[[], Iterable[StreamingQuery]]) -> None:
+    """Run stages that feed each other: side by side if streams keep running, otherwise each after the one before."""
+    running = []
+    try:
+        for start_stage in stages:
+            running += start_stage()
+            if not spark.conf.get(TRIGGER_SETTING, None):
+                wait_for(*running)
+        wait_for(*running)
+    finally:
+        for query in running:
+            query.stop()
+
+
+def catch_up(stream: DataFrame, table: Table, progress: str) -> None:
+    """Append to `table` the rows that have arrived since the last call, and return."""
+    if stream.sparkSession.conf.get(TRIGGER_SETTING, None):
+        raise ValueError(f"this job runs once per start; schedule it instead of setting {TRIGGER_SETTING}")
+    wait_for(for_each_batch(stream, table.append, progress))
