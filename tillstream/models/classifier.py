@@ -18,6 +18,8 @@ FOLDS = 5
 PRIOR_CASES = 2
 HASHED_SLOTS = 4096
 
+_RECORDS = "party STRING, id BIGINT, lifts ARRAY<DOUBLE>"
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -66,9 +68,7 @@ class Classifier:
         return cases.where("id IS NOT NULL").groupBy("party", "id").agg(F.expr(f"array({', '.join(lifts)}) AS lifts"))
 
     def _with_records(self, rows: DataFrame, path: str) -> DataFrame:
-        records = rows.sparkSession.read.schema(
-            "party STRING, id BIGINT, lifts ARRAY<DOUBLE>"
-        ).parquet(f"{path}/records")
+        records = rows.sparkSession.read.schema(_RECORDS).parquet(f"{path}/records")
         for party in self.parties:
             joined = rows.join(records.where(f"party = '{party}'").selectExpr(f"id AS {party}", "lifts"), party, "left")
             rows = joined.selectExpr(*rows.columns, f"coalesce(lifts[int(fold)], 0) AS {party}_record")

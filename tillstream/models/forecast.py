@@ -5,6 +5,7 @@ aggregations, however many merchants there are.
 """
 
 from datetime import date, timedelta
+from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,20 +18,15 @@ MIN_HISTORY_DAYS = 14
 
 def _weekday_factors(history: DataFrame) -> list[float]:
     """How each weekday, Monday first, compares with the average day; all 1 without two weeks of history."""
-    market = history.groupBy("payment_date").agg(F.expr("double(sum(revenue)) AS revenue"))
-    weekdays = market.groupBy(F.weekday("payment_date")).agg(
-        F.sum("revenue"), F.min("payment_date"), F.max("payment_date")
-    )
-    found = weekdays.collect()
-    if not found:
-        return [1.0] * 7
-    first, last = min(row[2] for row in found), max(row[3] for row in found)
-    days = (last - first).days + 1
-    if days < MIN_HISTORY_DAYS:
+    # One number per calendar day.
+    market = dict(history.groupBy("payment_date").agg(F.expr("double(sum(revenue))")).collect())
+    span = (max(market) - min(market)).days + 1 if market else 0
+    if span < MIN_HISTORY_DAYS:
         return [1.0] * 7
-    totals = {row[0]: row[1] for row in found}
-    means = [totals.get(weekday, 0) / len(range((weekday - first.weekday()) % 7, days, 7)) for weekday in range(7)]
-    return [7 * mean / sum(means) for mean in means]
+    first = min(market)
+    days = [first + timedelta(days=offset) for offset in range(span)]
+    means = [fmean(market.get(day, 0) for day in days if day.weekday() == weekday) for weekday in range(7)]
+    return [mean / fmean(means) for mean in means]
 
 
 def forecast_revenue(daily: DataFrame, start: date, days: int) -> DataFrame:

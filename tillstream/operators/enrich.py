@@ -4,8 +4,10 @@ Both dimensions grow with the business, so there is no broadcast hint. Spark bro
 size is under the session's threshold; beyond that it shuffles, and adaptive execution splits hot ids.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillstream.functions.payments import is_valid
 from tillstream.functions.times import MILLISECOND, cut_to
@@ -36,9 +38,8 @@ def enrich_merchant(rows: DataFrame, merchants: DataFrame) -> DataFrame:
 
 def project_enriched(rows: DataFrame, *extra: str) -> DataFrame:
     """The twelve columns that consumers know, with the time cut to milliseconds, and then `extra`."""
-    return rows.withColumn("transaction_time", cut_to("transaction_time", MILLISECOND)).selectExpr(
-        *ENRICHED_COLUMNS, *extra
-    )
+    timed = rows.withColumn("transaction_time", cut_to("transaction_time", MILLISECOND))
+    return timed.selectExpr(*ENRICHED_COLUMNS, *extra)
 
 
 def enrich_payments(payments: DataFrame, customers: DataFrame, merchants: DataFrame, *extra: str) -> DataFrame:
@@ -58,13 +59,12 @@ def preview(payments: DataFrame, customers: DataFrame, merchants: DataFrame, cou
     Fetching them first ends the scan at the first file that has enough, where a limit inside a larger plan
     would open every file. Their ids then reach the scans of both dimensions as filters.
     """
-    valid = (
-        valid_transactions(payments)
-        .drop("updated_at")
-        .withColumn("transaction_time", F.unix_micros("transaction_time"))
-    )
+    valid = valid_transactions(payments).drop("updated_at")
+    # As a number, the time doesn't pass through the local time zone on its way here and back.
+    valid = valid.withColumn("transaction_time", F.unix_micros("transaction_time"))
     few = valid.take(count)
-    shown = payments.sparkSession.createDataFrame(few, valid.schema).coalesce(1)
+    table = pa.Table.from_pylist([row.asDict() for row in few], to_arrow_schema(valid.schema))
+    shown = payments.sparkSession.createDataFrame(table)
     return enrich_payments(
         shown.withColumn("transaction_time", F.timestamp_micros("transaction_time")),
         customers.where(F.col("customer_id").isin([row.customer_id for row in few])),

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most keys that are sent to every executor: about 200 MB of payment ids.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like `left.join(right, keys, how)`, except that a null key matches a null key."""
@@ -23,3 +26,15 @@ def join_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], h
     Null-safe keys hash differently, which gives the small side a shuffle of its own and so allows the split.
     """
     return join_null_safe(rows, aggregate, keys, how)
+
+
+def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `rows` that equal some row of `keys` in its columns.
+
+    This is how a small batch looks into a large table. The keys are counted: while they are few they are
+    broadcast, and the table is only scanned. Beyond that both sides are shuffled.
+    """
+    wanted = keys.distinct()
+    if wanted.count() <= MAX_BROADCAST_KEYS:
+        wanted = F.broadcast(wanted)
+    return join_null_safe(rows, wanted, keys.columns, "left_semi")

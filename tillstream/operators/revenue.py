@@ -46,10 +46,11 @@ def revenue_rows(totals: DataFrame, merchants: DataFrame, size: timedelta = MINU
 
 def merchant_revenue(payments: DataFrame, merchants: DataFrame, size: timedelta = MINUTE) -> DataFrame:
     """Tumbling-window revenue of a table of payments."""
-    moves = valid_transactions(payments, "transaction_time").withColumn(
-        "window_start", cut_to("transaction_time", size)
+    moves = (
+        valid_transactions(payments, "transaction_time")
+        .withColumn("window_start", cut_to("transaction_time", size))
+        .selectExpr(*WINDOW_KEY, "amount AS total_revenue", "1L AS transaction_count")
     )
-    moves = moves.selectExpr(*WINDOW_KEY, "amount AS total_revenue", "1L AS transaction_count")
     return revenue_rows(sum_windows(moves), merchants, size)
 
 

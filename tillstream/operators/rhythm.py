@@ -139,7 +139,8 @@ def _with_history(days: DataFrame) -> DataFrame:
 
 def _expected_hours(days: DataFrame, now: int) -> DataFrame:
     """One row per active hour, and for regular merchants per complete quiet hour, with the payments `expected`."""
-    hours = days.selectExpr("*", "posexplode(shares) AS (of_day, share)")
+    # Exploding `shares` itself would make Spark add a filter on it, and repeat all of its sums inside that filter.
+    hours = days.selectExpr("*", "explode(sequence(0, 23)) AS of_day")
     active_today = "day * 24 + array_max(filter(map_keys(hours), active -> active <= of_day))"
     return hours.where(f"hours[of_day] IS NOT NULL OR is_regular AND day * 24 + of_day < {now}").selectExpr(
         "merchant_id",
@@ -149,6 +150,6 @@ def _expected_hours(days: DataFrame, now: int) -> DataFrame:
         "day * 24 + of_day AS hour",
         "coalesce(hours[of_day].revenue, 0) AS revenue",
         "coalesce(hours[of_day].payments, 0) AS payments",
-        "expected_total * share AS expected",
+        "expected_total * shares[of_day] AS expected",
         f"coalesce({active_today}, active_before) AS last_active",
     )

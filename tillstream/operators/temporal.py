@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import micros
 from tillstream.operators.timeline import Timeline, first_after, last_before, sum_before
 
-_BEFORE_ALL_TIME = -(2**63) + 1
-
 
 def as_of_join(
     rows: DataFrame, versions: DataFrame, key: str, time: str, name: str, extend_first: bool = False
@@ -21,15 +19,19 @@ def as_of_join(
     committed together, the highest seq counts. A row earlier than all of them gets null, or the first
     version with `extend_first`.
     """
-    entries = versions.selectExpr(key, "unix_micros(committed_at) AS _time", "seq AS _tie", "version AS _version")
-    if extend_first:
-        firsts = entries.groupBy(key).agg(F.expr("min_by(_version, struct(_time, _tie)) AS _version"))
-        entries = entries.unionByName(firsts.selectExpr("*", f"{_BEFORE_ALL_TIME} AS _time", "0L AS _tie"))
+    entries = versions.selectExpr(
+        key, "unix_micros(committed_at) AS _time", "0 AS _side", "seq AS _tie", "version AS _version"
+    )
     # The hash of a row's first column lets a crowd of rows with one key and time be cut into chunks as well.
     probes = rows.selectExpr("*", f"unix_micros({time}) AS _time", "1 AS _side", f"xxhash64({rows.columns[0]}) AS _tie")
-    merged = probes.unionByName(entries.selectExpr("*", "0 AS _side"), allowMissingColumns=True)
-    found = Timeline.of(merged, [key], ["_time", "_side", "_tie"]).scan(**{name: last_before("_version")})
-    return found.rows.where("_side = 1").selectExpr(*rows.columns, name)
+    merged = probes.unionByName(entries.distinct(), allowMissingColumns=True)
+    if extend_first:
+        firsts = entries.groupBy(key, "_side").agg(F.expr("min_by(_version, struct(_time, _tie)) AS _version"))
+        # Their missing time sorts before all others.
+        merged = merged.unionByName(firsts, allowMissingColumns=True)
+    as_delivered = probes.unionByName(entries, allowMissingColumns=True)
+    timeline = Timeline.of(merged, [key], ["_time", "_side", "_tie"], like=as_delivered)
+    return timeline.scan(**{name: last_before("_version")}).rows.where("_side = 1").selectExpr(*rows.columns, name)
 
 
 def validity_periods(changes: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:

@@ -82,21 +82,16 @@ class Timeline:
     cut_keys: frozenset[int] = frozenset()
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Count and sample `rows`, which must be the same each time they are computed, to place the cuts.
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Self:
+        """Place the cuts by counting and sampling `rows`, or rows `like` them that are cheaper to compute.
 
-        Null is a key like any other and sorts first. Order columns are integers, strings or timestamps.
-        Without keys, all rows form one sequence.
+        `rows` must be the same each time they are computed. Null is a key like any other and sorts first. Order
+        columns are integers, strings or timestamps. Without keys, all rows form one sequence.
         """
-        types = dict(rows.dtypes)
-        places = (f"unix_micros({name}) AS {name}" if types[name] == "timestamp" else name for name in order)
-        key_hash = f"xxhash64({', '.join(keys) or 0})"
-        placed = rows.selectExpr("*", f"{key_hash} AS _key")
-        placed = placed.selectExpr("*", f"struct(_key, {', '.join(places)}) AS _place")
-        cuts = _choose_cuts(placed, has_keys=bool(keys))
+        cuts = _choose_cuts(_with_places(rows if like is None else like, keys, order), has_keys=bool(keys))
         if not cuts:
             return cls(rows, tuple(keys), tuple(order))
-        chunked = _number_chunks(placed, [place for _, place in cuts])
+        chunked = _number_chunks(_with_places(rows, keys, order), [place for _, place in cuts])
         return cls(chunked, tuple(keys), tuple(order), frozenset(key for key, _ in cuts))
 
     @property
@@ -138,6 +133,14 @@ class Timeline:
         return summary.selectExpr("_group", "_chunk", *carried)
 
 
+def _with_places(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `_key`, the hash of the keys, and `_place`, which orders all rows and keeps those of a key together."""
+    types = dict(rows.dtypes)
+    places = (f"unix_micros({name}) AS {name}" if types[name] == "timestamp" else name for name in order)
+    hashed = rows.selectExpr("*", f"xxhash64({', '.join(keys) or 0}) AS _key")
+    return hashed.selectExpr("*", f"struct(_key, {', '.join(places)}) AS _place")
+
+
 def _choose_cuts(placed: DataFrame, has_keys: bool) -> list[tuple[int, str]]:
     """Ascending cut points, as (key hash, place in JSON), that split every large key into even chunks."""
     spark = placed.sparkSession

@@ -44,9 +44,8 @@ def capture_snapshot_then_changes(
             written = feed.read().select("seq").dropna()
             feed.append(once(committed_since(log, copied_at)).join(written, "seq", "left_anti"))
         else:
-            feed.append(
-                snapshot_then_changes(read_table(spark, data_dir, source.copy), log, source, copied_at), INITIAL_LOAD
-            )
+            copy = read_table(spark, data_dir, source.copy)
+            feed.append(snapshot_then_changes(copy, log, source, copied_at), INITIAL_LOAD)
         events.append(
             feed.read().selectExpr(
                 f"'{source.name}' AS table_name",
@@ -56,19 +55,17 @@ def capture_snapshot_then_changes(
                 "after IS NULL AS is_delete",
             )
         )
-    numbered = Timeline.of(reduce(DataFrame.union, events), ["table_name", "row_key"], ["seq"]).scan(
-        earlier=sum_before("1")
-    )
-    return numbered.rows.selectExpr("table_name", "row_key", "earlier + 1 AS event_number", "op", "seq", "is_delete")
+    timeline = Timeline.of(reduce(DataFrame.union, events), ["table_name", "row_key"], ["seq"])
+    numbered = timeline.scan(earlier=sum_before("1")).rows
+    return numbered.selectExpr("table_name", "row_key", "earlier + 1 AS event_number", "op", "seq", "is_delete")
 
 
 def archive_raw_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Archive every delivery of the payment change stream by day, and return what each day's folder holds."""
     workspace = Workspace(spark, work_dir)
     path = workspace.table_path("raw_changes")
-    wait_for(
-        ingest.start_archive(stream_table(spark, data_dir, "transaction_changes"), path, workspace.progress("archive"))
-    )
+    changes = stream_table(spark, data_dir, "transaction_changes")
+    wait_for(ingest.start_archive(changes, path, workspace.progress("archive")))
     return (
         spark.read.schema(ingest.ARCHIVE_COLUMNS)
         .parquet(path)
@@ -99,11 +96,8 @@ def upsert_transactions_final(spark: SparkSession, data_dir: str, work_dir: str
     """Keep a replica of all payments in which the greatest `updated_at` since the last delete wins."""
     workspace = Workspace(spark, work_dir)
     replica = workspace.keyed_table("payment_replica", ingest.REPLICA)
-    wait_for(
-        ingest.start_replica(
-            stream_table(spark, data_dir, "transaction_changes"), replica, workspace.progress("replica")
-        )
-    )
+    changes = stream_table(spark, data_dir, "transaction_changes")
+    wait_for(ingest.start_replica(changes, replica, workspace.progress("replica")))
     return replica.current()
 
 

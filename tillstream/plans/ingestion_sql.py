@@ -13,9 +13,8 @@ WITH events(table_name, row_key, op, seq, is_delete) AS (
           FROM merchant_changes WHERE committed_at >= {COPY_TIME}
     UNION SELECT 'transactions', transaction_id, op, seq, after IS NULL
           FROM transaction_changes WHERE committed_at >= {COPY_TIME})
-SELECT table_name, row_key, row_number()
-    OVER (PARTITION BY table_name, row_key ORDER BY seq NULLS FIRST) AS event_number,
-       op, seq, is_delete
+SELECT table_name, row_key,
+       row_number() OVER (PARTITION BY table_name, row_key ORDER BY seq NULLS FIRST) AS event_number, op, seq, is_delete
 FROM events
 """
 

@@ -45,6 +45,7 @@ def approx_heavy_merchants(spark: SparkSession, data_dir: str, work_dir: str | N
     estimates = leaders.current().selectExpr(
         "month_start", "inline(leaders) AS (merchant_id, estimated_count)", "month_total"
     )
+    # Halfway between the two shares, which leaves room for the sketch's error on either side.
     return estimates.where("estimated_count >= 0.0075 * month_total")
 
 

@@ -9,8 +9,8 @@ _ATTEMPTS = f"""(
 
 STREAM_SLIDING_REVENUE_SQL = f"""
 WITH settlements AS (
-    SELECT date_trunc('minute', committed_at)
-        - to_minutes(unnest(range(5))) AS window_start, after.merchant_id, after.amount
+    SELECT date_trunc('minute', committed_at) - to_minutes(unnest(range(5))) AS window_start,
+           after.merchant_id, after.amount
     FROM {CHANGES} WHERE {valid("after")} AND NOT {valid("before")} AND op <> 'r')
 SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, category AS merchant_category,
        count(*) AS settlement_count, {total("amount")} AS revenue
@@ -36,9 +36,8 @@ FROM compared
 
 STREAM_CUSTOMER_SESSIONS_SQL = f"""
 WITH marked AS (
-    SELECT *, event_time > lag(event_time)
-        OVER (PARTITION BY customer_id ORDER BY event_time) + INTERVAL 30 MINUTE AS is_new
-    FROM {_ATTEMPTS}),
+    SELECT *, event_time > lag(event_time) OVER visits + INTERVAL 30 MINUTE AS is_new
+    FROM {_ATTEMPTS} WINDOW visits AS (PARTITION BY customer_id ORDER BY event_time)),
 numbered AS (SELECT *, sum(if(is_new, 1, 0)) OVER (PARTITION BY customer_id ORDER BY event_time) AS session FROM marked)
 SELECT customer_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS attempt_count,
        count(DISTINCT merchant_id) AS merchant_count, {total("amount", "amount > 0")} AS total_amount
@@ -49,16 +48,16 @@ STREAM_VELOCITY_ALERTS_SQL = f"""
 SELECT a.seq, a.transaction_id, a.customer_id, a.event_time, count(*) AS attempt_count,
        {total("b.amount", "b.amount > 0")} AS span_amount
 FROM {_ATTEMPTS} a
-JOIN {_ATTEMPTS} b ON b.customer_id = a.customer_id AND b.event_time BETWEEN a.event_time - INTERVAL 10 MINUTE
-    AND a.event_time
+JOIN {_ATTEMPTS} b ON b.customer_id = a.customer_id
+ AND b.event_time BETWEEN a.event_time - INTERVAL 10 MINUTE AND a.event_time
 GROUP BY ALL HAVING count(*) >= 4
 """
 
 STREAM_PENDING_TIMEOUTS_SQL = f"""
 WITH changes AS (SELECT *, coalesce(after.status = 'PENDING', false) AS pending FROM {CHANGES}),
 starts AS (
-    SELECT * FROM changes QUALIFY pending AND NOT lag(pending, 1, false)
-        OVER (PARTITION BY transaction_id ORDER BY seq)),
+    SELECT * FROM changes
+    QUALIFY pending AND NOT lag(pending, 1, false) OVER (PARTITION BY transaction_id ORDER BY seq)),
 spells AS (
     SELECT s.seq AS start_seq, s.transaction_id, s.committed_at + INTERVAL 15 MINUTE AS deadline,
            e.committed_at AS ended_at, e.after.status AS end_status

@@ -23,16 +23,14 @@ def unusual_amounts(
 
 
 def _confirmed_fraud(spark: SparkSession, data_dir: str, payments: DataFrame) -> DataFrame:
-    return payments.join(
-        read_table(spark, data_dir, "fraud_labels").where("is_fraud = 1"), "transaction_id", "left_semi"
-    )
+    fraud = read_table(spark, data_dir, "fraud_labels").where("is_fraud = 1")
+    return payments.join(fraud, "transaction_id", "left_semi")
 
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and merchants grouped into rings that any chain of fraudulent payments connects."""
-    return find_rings(
-        payment_links(_confirmed_fraud(spark, data_dir, read_table(spark, data_dir, "source_transactions")))
-    )
+    payments = read_table(spark, data_dir, "source_transactions")
+    return find_rings(payment_links(_confirmed_fraud(spark, data_dir, payments)))
 
 
 def fraud_risk_spread(spark: SparkSession, data_dir: str, iterations: int = 10, damping: float = 0.85) -> DataFrame:

@@ -25,8 +25,8 @@ WITH RECURSIVE fraud AS (
 neighbours AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM fraud a JOIN fraud b USING (merchant_id)),
 reachable(a, b) AS (SELECT * FROM neighbours UNION SELECT r.a, n.b FROM reachable r JOIN neighbours n ON n.a = r.b),
 placed AS (
-    SELECT * FROM fraud JOIN (SELECT a AS customer_id, min(b) AS ring_id FROM reachable
-    GROUP BY a) USING (customer_id)),
+    SELECT * FROM fraud
+    JOIN (SELECT a AS customer_id, min(b) AS ring_id FROM reachable GROUP BY a) USING (customer_id)),
 rings AS (
     SELECT ring_id, count(DISTINCT customer_id) AS ring_customers, count(DISTINCT merchant_id) AS ring_merchants,
            count(*) AS ring_payments

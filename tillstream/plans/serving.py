@@ -133,7 +133,7 @@ def refresh_served_names(
     table = workspace.keyed_table("refreshed_payments", REFRESHED_PAYMENTS)
     table.upsert(_enriched_source(spark, data_dir), INITIAL_LOAD)
 
-    payments = table.versions()
+    payments = table.read()
     for source, (name, _) in _SERVED_DETAILS.items():
         news = last_change(committed_since(read_table(spark, data_dir, source.log), copied_at), source.key)
         news = news.select(source.key, F.struct("after").alias(name))

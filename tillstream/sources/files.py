@@ -4,11 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.operators.joins import matching_rows
 from tillstream.schemas import INPUT_TABLES, SourceTable
 from tillstream.storage.folders import Folder
 
 BATCH_BYTES_SETTING = "spark.tillstream.maxBytesPerBatch"
 DEFAULT_BATCH_BYTES = 256 * 2**30
+# A larger dimension is narrowed to a batch's ids first, so that no batch has to shuffle all of it.
+SMALL_DIMENSION_BYTES = 128 * 2**20
 
 # Gives the current rows of a dimension: at least those whose key occurs in the DataFrame.
 Lookup = Callable[[SourceTable, DataFrame], DataFrame]
@@ -44,4 +47,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, whole_backlog: b
 
 def file_lookup(spark: SparkSession, data_dir: str) -> Lookup:
     """Look dimensions up in their files, listed anew on each call so that a stream sees replacements."""
-    return lambda source, _wanted: read_table(spark, data_dir, source.copy)
+
+    def lookup(source: SourceTable, wanted: DataFrame) -> DataFrame:
+        dimension = read_table(spark, data_dir, source.copy)
+        if Folder(spark, data_dir).size(f"{source.copy}.parquet") <= SMALL_DIMENSION_BYTES:
+            return dimension
+        return matching_rows(dimension, wanted.select(source.key))
+
+    return lookup

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.operators.versions import latest
 from tillstream.storage.table import Batch
 
 
@@ -25,8 +26,7 @@ def to_records(messages: DataFrame, offset: str | None = None) -> DataFrame:
     Sending only the last leaves consumers of the upsert topic in the right state.
     """
     if offset:
-        messages = messages.selectExpr("msg_key", f"struct({offset}, msg_value) AS sent")
-        messages = messages.groupBy("msg_key").agg({"sent": "max"}).selectExpr("msg_key", "`max(sent)`.msg_value")
+        messages = latest(messages, ["msg_key"], [offset])
     return messages.selectExpr("binary(msg_key) AS key", "binary(msg_value) AS value")
 
 

@@ -29,6 +29,10 @@ class Folder:
     def is_file(self, name: str) -> bool:
         return self._files.isFile(self._at(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a subfolder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def create(self) -> None:
         self._files.mkdirs(self._at(""))
 

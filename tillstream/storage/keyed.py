@@ -9,7 +9,6 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.joins import join_null_safe
 from tillstream.operators.versions import DELETED
 from tillstream.storage.layout import KeyedLayout
 from tillstream.storage.table import Batch, Table
@@ -34,18 +33,13 @@ class KeyedTable(Table):
         withdrawn = outdated.selectExpr(*rows.columns, f"true AS {DELETED}")
         self.upsert(withdrawn.union(rows.selectExpr("*", "false")), batch, notes)
 
-    def versions(
-        self, partitions: Collection[int | None] | None = None, matching: DataFrame | None = None
-    ) -> DataFrame:
-        """Stored versions, narrowed to the rows of `matching`, whose columns must be part of the key."""
-        stored = self.read(partitions).drop(*self.layout.partition_columns)
-        if matching is None:
-            return stored
-        return join_null_safe(stored, matching.distinct(), matching.columns, "left_semi")
-
     def current(self, partitions: Collection[int | None] | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """One row per key that is not deleted. `partitions` must hold the deciding versions of the wanted keys."""
-        return self.layout.rule.resolve(self.versions(partitions, matching)).drop(REVISION)
+        """One row per key that is not deleted.
+
+        `partitions` must hold the deciding versions of the wanted keys, and `matching` may have only key columns.
+        """
+        versions = self.read(partitions, matching).drop(*self.layout.partition_columns)
+        return self.layout.rule.resolve(versions).drop(REVISION)
 
     def compact(self, partitions: Collection[int | None] | None = None) -> None:
         """Rewrite partitions, each on its own, without their outdated versions. `current` is unaffected."""

@@ -20,6 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillstream.operators.joins import matching_rows
 from tillstream.storage.folders import Folder
 from tillstream.storage.layout import Layout
 
@@ -100,9 +101,13 @@ class Table:
         spans = spans.dropna().distinct().collect()
         return {p for p in stored if any(first <= p and (end is None or p <= last) for first, last in spans)}
 
-    def read(self, partitions: Collection[int | None] | None = None) -> DataFrame:
-        """The rows stored now, with the partition column last. Later writes don't affect the result."""
-        return self._load(self._head().parts_in(partitions))
+    def read(self, partitions: Collection[int | None] | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The rows stored now, with the partition column last. Later writes don't affect the result.
+
+        `partitions` limits which folders are read, and `matching` keeps the rows that agree with one of its own.
+        """
+        parts = self._head().parts_in(partitions)
+        return matching_rows(self._load(parts), matching) if parts and matching is not None else self._load(parts)
 
     def append(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping | None = None) -> None:
         """Add `rows`, unless `batch` was written before."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.times import DAY, HOUR, cut_to, micros, period_number, shifted
-from tillstream.operators.joins import join_aggregate
+from tillstream.operators.joins import matching_rows
 from tillstream.operators.messages import LATEST_WINDOW, REVENUE_FEED, decode_messages, values_only
 from tillstream.operators.revenue import WINDOW_KEY, WINDOW_TOTALS
 from tillstream.operators.rhythm import LOOKBACK_DAYS, find_anomalies, merchant_days
@@ -57,13 +57,13 @@ class AnomalyWatch:
     def _apply(self, windows: DataFrame, batch: Batch) -> None:
         with cached(windows):
             self.minutes.upsert(windows, batch)
-            self._roll_up(windows.select(*_MERCHANT_DAY).distinct(), batch)
+            self._roll_up(windows.select(*_MERCHANT_DAY), batch)
             self._judge(windows, batch)
 
     def _roll_up(self, touched: DataFrame, batch: Batch) -> None:
         weeks = self.minutes.partitions_spanning(touched, "day_start", "day_start")
-        versions = self.minutes.versions(weeks).withColumn("day_start", cut_to("window_start", DAY))
-        served = LATEST_WINDOW.resolve(join_aggregate(versions, touched, _MERCHANT_DAY, "left_semi"))
+        versions = self.minutes.read(weeks).withColumn("day_start", cut_to("window_start", DAY))
+        served = LATEST_WINDOW.resolve(matching_rows(versions, touched))
         self.days.upsert(merchant_days(served), batch)
 
     def _judge(self, windows: DataFrame, batch: Batch) -> None:

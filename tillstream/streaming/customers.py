@@ -64,7 +64,7 @@ def start_sessions(
         known = sessions.current(sessions.partitions_spanning(reach, "since"), matching=reach.select("customer_id"))
         touched = _overlapping(known, "session_start", "session_end", reach)
         extent = _extent(touched, "session_start", "session_end")
-        stored_visits = visits.read(visits.partitions_spanning(extent, "since", "until"))
+        stored_visits = visits.read(visits.partitions_spanning(extent, "since", "until"), extent.select("customer_id"))
         seen = _overlapping(stored_visits, "event_time", "event_time", extent)
         with cached(merchant_visits(attempts, touched, seen, gap)) as merged:
             sessions.restate(sum_sessions(merged), touched, batch)
@@ -102,7 +102,8 @@ def start_velocity_alerts(
                 .agg(F.expr("max(step) >= 0 AS is_affected"))
             )
             first, last = shifted("event_time", -2 * span), shifted("event_time", 2 * span)
-            stored = history.read(history.partitions_spanning(attempts, first, last)).withColumn("slot", slot)
+            weeks = history.partitions_spanning(attempts, first, last)
+            stored = history.read(weeks, matching=attempts.select("customer_id")).withColumn("slot", slot)
             nearby = join_aggregate(stored, slots, ["customer_id", "slot"]).select(*attempts.columns, "is_affected")
             with cached(attempts.selectExpr("*", "true AS is_affected").union(nearby).distinct()) as context:
                 alerts.upsert(velocity_alerts(context, span, threshold).where("is_affected"), batch)

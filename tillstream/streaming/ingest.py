@@ -40,11 +40,13 @@ AVRO_DEAD_LETTERS = Layout(f"{topic_columns('BINARY')}, reason STRING", by_month
 def start_archive(changes: DataFrame, path: str, progress: str) -> StreamingQuery:
     """Store every delivery unchanged in year=/month=/day= folders, by the UTC date of its publication.
 
-    Files arrive roughly in publication order, so each task meets few days and the rows need no shuffle.
+    Replays belong to days long past. Rebalancing gathers them, where each task would otherwise add a tiny file
+    to each of those days, and spreads the current day over as many tasks as it needs.
     """
     date = utc_date("published_at")
-    dated = changes.withColumns({"year": F.year(date), "month": F.month(date), "day": F.day(date)})
-    writer = dated.writeStream.format("parquet").partitionBy("year", "month", "day").option("path", path)
+    folders = {"year": F.year(date), "month": F.month(date), "day": F.day(date)}
+    dated = changes.withColumns(folders).hint("rebalance", *folders)
+    writer = dated.writeStream.format("parquet").partitionBy(*folders).option("path", path)
     return start(changes.sparkSession, writer, progress)
 
 

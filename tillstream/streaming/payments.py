@@ -22,8 +22,6 @@ from tillstream.storage.table import Batch, Table
 from tillstream.streaming.lifespans import for_each_with_lifespans
 from tillstream.streaming.runner import for_each_batch
 
-_PAYMENT = ("transaction_id",)
-
 STATUS_HISTORY = Layout(
     "transaction_id STRING, seq BIGINT, committed_at TIMESTAMP, status STRING",
     by_week("committed_at"),
@@ -67,13 +65,13 @@ def start_timeout_alerts(
         is_overdue = F.unix_micros("deadline") < F.coalesce(F.unix_micros("ended_at"), F.lit(now))
 
         touched = lifespans.select("transaction_id")
-        stored = history.read(history.partitions_spanning(lifespans, "first_commit", "last_commit"))
-        earlier = join_aggregate(stored, touched, _PAYMENT, "left_semi").select(*statuses.columns)
-        untouched = join_aggregate(waiting.read(), touched, _PAYMENT, "left_anti")
+        weeks = history.partitions_spanning(lifespans, "first_commit", "last_commit")
+        earlier = history.read(weeks, matching=touched).select(*statuses.columns)
+        untouched = waiting.read().join(touched, "transaction_id", "left_anti")
         months = alerts.partitions_spanning(lifespans, "first_commit", shifted("last_commit", patience))
         with (
             cached(statuses.union(earlier)) as context,
-            cached(pending_spells(context, patience).union(untouched)) as spells,
+            cached(pending_spells(context, patience).unionByName(untouched)) as spells,
         ):
             alerts.restate(spells.where(is_overdue), alerts.current(months, matching=touched), batch)
             waiting.replace(spells.where("ended_at IS NULL").where(~is_overdue), batch=batch, notes={"now": now})
@@ -90,11 +88,10 @@ def start_refund_matching(
     def apply(events: DataFrame, batch: Batch) -> None:
         with cached(events):
             first, last = shifted("committed_at", -within), shifted("committed_at", within)
-            stored = history.read(history.partitions_spanning(events, first, last))
-            earlier = join_aggregate(stored, events.select(*_PAYMENT).distinct(), _PAYMENT, "left_semi")
+            earlier = history.read(history.partitions_spanning(events, first, last), events.select("transaction_id"))
             context = events.union(earlier.select(*events.columns))
-            refunded = context.where("is_refund").select(*_PAYMENT).distinct()
-            with cached(join_aggregate(context, refunded, _PAYMENT, "left_semi")) as relevant:
+            refunded = context.where("is_refund").select("transaction_id").distinct()
+            with cached(join_aggregate(context, refunded, refunded.columns, "left_semi")) as relevant:
                 matches.upsert(match_refunds(relevant, within), batch)
             history.append(events, batch)
 
