@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.comparing import assert_same, tuples
+from tillstream import scratch
 from tillstream.operators.versions import HighestSinceDelete, LastWins
-from tillstream.storage import folders
 from tillstream.storage.keyed import KeyedTable
 from tillstream.storage.layout import KeyedLayout, Layout, by_month
 from tillstream.storage.table import Batch, Table
@@ -114,9 +114,9 @@ def test_compaction_never_changes_what_later_versions_add_up_to(spark, tmp_path,
 
 
 def test_a_cluster_gets_no_machine_local_scratch_folder(spark, monkeypatch):
-    assert folders.shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
-    monkeypatch.setattr(folders, "SHARED_FOLDER_SETTING", "spark.never.set")
-    monkeypatch.setattr(folders, "is_single_machine", lambda _: False)
+    assert scratch.shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
+    monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.never.set")
+    monkeypatch.setattr(scratch, "is_single_machine", lambda _: False)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(ValueError, match="all executors share"):
-        folders.shared_folder(spark)
+        scratch.shared_folder(spark)

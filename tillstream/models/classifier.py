@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import WEEK, period_number
-from tillstream.storage.folders import cached
+from tillstream.scratch import cached
 
 FOLDS = 5
 # A party counts as average until about this many positive cases, seen or expected, say otherwise.

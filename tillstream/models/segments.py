@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import DAY, period_number
 from tillstream.operators.enrich import valid_transactions
-from tillstream.storage.folders import cached, cut_lineage
+from tillstream.scratch import cached, cut_lineage
 
 TRAITS = ["frequency", "spend", "recency"]
 # k-means can settle on a poor split, so it starts again until it leaves no more than this share of variance.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import join_aggregate
-from tillstream.storage.folders import cut_lineage
+from tillstream.scratch import cut_lineage
 
 STEPS_PER_CHECKPOINT = 5
 

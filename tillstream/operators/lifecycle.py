@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import micros, shifted
 from tillstream.operators.joins import join_aggregate
 from tillstream.operators.timeline import Timeline, first_after, last_before, max_before
-from tillstream.storage.folders import cut_lineage
+from tillstream.scratch import cut_lineage
 
 
 def status_history(changes: DataFrame) -> DataFrame:

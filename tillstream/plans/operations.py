@@ -13,8 +13,8 @@ from tillstream.operators.lifecycle import settlement_waits
 from tillstream.operators.percentiles import exact_percentiles
 from tillstream.operators.revenue import is_closed, revenue_changes, with_clock
 from tillstream.operators.versions import latest
+from tillstream.scratch import cut_lineage
 from tillstream.sources.files import read_table
-from tillstream.storage.folders import cut_lineage
 
 ALLOWANCES_SECONDS = (0, 5, 30, 60, 300, 3_600, 86_400)
 

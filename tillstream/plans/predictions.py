@@ -11,8 +11,8 @@ from tillstream.models.segments import assign_segments, customer_traits, train_s
 from tillstream.operators.enrich import valid_transactions
 from tillstream.operators.revenue import daily_revenue
 from tillstream.plans.dates import FORECAST_START, TRAINING_END
+from tillstream.scratch import cut_lineage
 from tillstream.sources.files import read_dimensions, read_table
-from tillstream.storage.folders import cut_lineage
 from tillstream.storage.workspace import Workspace
 
 # Larger amounts count as this much, so that a single outlier can't swamp a merchant's level.

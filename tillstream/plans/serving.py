@@ -22,8 +22,8 @@ from tillstream.operators.revenue import (
 from tillstream.operators.versions import LastWins
 from tillstream.plans.dates import COPY_TIME
 from tillstream.schemas import CUSTOMERS, ENRICHED_PAYMENT, MERCHANTS
+from tillstream.scratch import cached
 from tillstream.sources.files import read_dimensions, read_table, stream_table
-from tillstream.storage.folders import cached
 from tillstream.storage.layout import KeyedLayout, Layout, by_month
 from tillstream.storage.table import INITIAL_LOAD
 from tillstream.storage.workspace import Workspace

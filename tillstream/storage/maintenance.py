@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 
 from tillstream.operators.changes import image_columns, last_change
 from tillstream.schemas import SourceTable
-from tillstream.storage.folders import cached
+from tillstream.scratch import cached
 from tillstream.storage.table import Table
 
 

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from tillstream.storage.folders import shared_folder
+from tillstream.scratch import shared_folder
 from tillstream.storage.keyed import KeyedTable
 from tillstream.storage.layout import KeyedLayout, Layout
 from tillstream.storage.table import Table

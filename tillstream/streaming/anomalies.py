@@ -12,7 +12,7 @@ from tillstream.operators.messages import LATEST_WINDOW, REVENUE_FEED, decode_me
 from tillstream.operators.revenue import WINDOW_KEY, WINDOW_TOTALS
 from tillstream.operators.rhythm import LOOKBACK_DAYS, find_anomalies, merchant_days
 from tillstream.operators.versions import LastWins
-from tillstream.storage.folders import cached
+from tillstream.scratch import cached
 from tillstream.storage.keyed import KeyedTable
 from tillstream.storage.layout import KeyedLayout, by_month, by_week
 from tillstream.storage.table import Batch

@@ -19,9 +19,9 @@ from tillstream.operators.messages import PAYMENT_FEED, REVENUE_FEED, Feed, Json
 from tillstream.operators.revenue import WINDOW_KEY, contribution, describe_windows, signed_moves, sum_windows
 from tillstream.operators.versions import DELETED, LastWins, latest
 from tillstream.schemas import CUSTOMERS, MERCHANTS, REVENUE_MINUTE
+from tillstream.scratch import cached
 from tillstream.sources.files import Lookup
 from tillstream.sources.kafka import KafkaTopic
-from tillstream.storage.folders import cached
 from tillstream.storage.keyed import KeyedTable
 from tillstream.storage.layout import KeyedLayout, by_week
 from tillstream.storage.table import Batch

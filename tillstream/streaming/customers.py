@@ -17,7 +17,7 @@ from tillstream.operators.behaviour import merchant_visits, payment_attempts, su
 from tillstream.operators.changes import once
 from tillstream.operators.joins import join_aggregate
 from tillstream.operators.versions import LastWins
-from tillstream.storage.folders import cached
+from tillstream.scratch import cached
 from tillstream.storage.keyed import KeyedTable
 from tillstream.storage.layout import KeyedLayout, Layout, by_month, by_week
 from tillstream.storage.table import Batch, Table
@@ -62,11 +62,11 @@ def start_sessions(
         reach = _extent(attempts, "event_time", "event_time", gap)
         # Sessions only grow, so the weeks from `since` onwards hold the newest version of any that reaches it.
         known = sessions.current(sessions.partitions_spanning(reach, "since"), matching=reach.select("customer_id"))
-        touched = _overlapping(known, "session_start", "session_end", reach)
-        extent = _extent(touched, "session_start", "session_end")
-        stored_visits = visits.read(visits.partitions_spanning(extent, "since", "until"), extent.select("customer_id"))
-        seen = _overlapping(stored_visits, "event_time", "event_time", extent)
-        with cached(merchant_visits(attempts, touched, seen, gap)) as merged:
+        with (
+            cached(_overlapping(known, "session_start", "session_end", reach)) as touched,
+            cached(_visits_during(touched, visits)) as seen,
+            cached(merchant_visits(attempts, touched, seen, gap)) as merged,
+        ):
             sessions.restate(sum_sessions(merged), touched, batch)
             visits.append(merged.where("is_new AND merchant_id IS NOT NULL"), batch)
 
@@ -84,6 +84,12 @@ def _overlapping(rows: DataFrame, start: str, end: str, extent: DataFrame) -> Da
     return joined.where(f"{end} >= since AND {start} <= until").drop("since", "until")
 
 
+def _visits_during(sessions: DataFrame, visits: Table) -> DataFrame:
+    weeks = visits.partitions_spanning(sessions, "session_start", "session_end")
+    stored = visits.read(weeks, matching=sessions.select("customer_id"))
+    return _overlapping(stored, "event_time", "event_time", _extent(sessions, "session_start", "session_end"))
+
+
 def start_velocity_alerts(
     changes: DataFrame, history: Table, alerts: KeyedTable, progress: str, span: timedelta, threshold: int
 ) -> StreamingQuery:

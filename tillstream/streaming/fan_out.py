@@ -8,9 +8,9 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.scratch import cached
 from tillstream.session import build_session
 from tillstream.sources.files import Lookup, file_lookup, stream_table
-from tillstream.storage.folders import cached
 from tillstream.storage.keyed import KeyedTable
 from tillstream.storage.table import Batch, Table
 from tillstream.streaming.enrichment import ENRICHED_UPSERTS, upsert_enriched

@@ -12,7 +12,8 @@ from tillstream.operators.changes import image_columns, once
 from tillstream.operators.messages import MESSAGE_ORDER
 from tillstream.operators.versions import HighestSinceDelete, LastWins
 from tillstream.schemas import TRANSACTIONS, topic_columns
-from tillstream.storage.folders import Folder, cached
+from tillstream.scratch import cached
+from tillstream.storage.folders import Folder
 from tillstream.storage.keyed import KeyedTable
 from tillstream.storage.layout import KeyedLayout, Layout, by_month
 from tillstream.storage.table import Batch, Table

@@ -15,7 +15,7 @@ from tillstream.functions.times import shifted
 from tillstream.operators.joins import join_aggregate
 from tillstream.operators.lifecycle import match_refunds, pending_spells, settlements_and_refunds, status_history
 from tillstream.operators.versions import LastWins
-from tillstream.storage.folders import cached
+from tillstream.scratch import cached
 from tillstream.storage.keyed import KeyedTable
 from tillstream.storage.layout import KeyedLayout, Layout, by_month, by_week
 from tillstream.storage.table import Batch, Table

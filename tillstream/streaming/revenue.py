@@ -28,8 +28,8 @@ from tillstream.operators.revenue import (
 )
 from tillstream.operators.versions import LastWins
 from tillstream.schemas import MERCHANTS, REVENUE_MINUTE
+from tillstream.scratch import cached
 from tillstream.sources.files import Lookup
-from tillstream.storage.folders import cached
 from tillstream.storage.keyed import KeyedTable
 from tillstream.storage.layout import KeyedLayout, Layout, by_month
 from tillstream.storage.table import Batch, Table

@@ -7,8 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillstream.scratch import cached
 from tillstream.session import is_single_machine
-from tillstream.storage.folders import cached
 from tillstream.storage.table import Batch, Table
 
 # An interval such as "10 seconds" keeps queries running. Unset, they work off what is there and stop.

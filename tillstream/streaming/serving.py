@@ -9,7 +9,7 @@ from tillstream.operators.dead_letters import dead_letters, merge_dead_letters
 from tillstream.operators.messages import LATEST_PAYMENT, LATEST_WINDOW, Feed, decode_messages, values_only, well_formed
 from tillstream.operators.revenue import WINDOW_KEY
 from tillstream.schemas import ENRICHED_PAYMENT, REVENUE_MINUTE
-from tillstream.storage.folders import cached
+from tillstream.scratch import cached
 from tillstream.storage.keyed import KeyedTable
 from tillstream.storage.layout import KeyedLayout, Layout, by_month
 from tillstream.storage.table import Batch, Table
