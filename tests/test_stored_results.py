@@ -89,15 +89,20 @@ def test_a_second_replay_adds_nothing(spark, awkward_dir, tmp_path):
 
 
 def test_defaults_fill_absent_columns_but_not_nulls(spark, tmp_path):
-    spark.sql("SELECT 'short' AS transaction_id, 5 AS amount").write.parquet(f"{tmp_path}/short")
-    spark.sql("SELECT 'full' AS transaction_id, string(NULL) AS currency, timestamp(NULL) AS updated_at").write.parquet(
-        f"{tmp_path}/full"
-    )
-    loaded = ingestion.load_payment_files(spark, str(tmp_path), ["short", "full"])
+    loads = {
+        "short": "5 AS amount",
+        "nulls": "string(NULL) AS currency, timestamp(NULL) AS updated_at",
+        "zoneless": "TIMESTAMP_NTZ '2024-03-10 02:30:00' AS updated_at",
+    }
+    for name, columns in loads.items():
+        spark.sql(f"SELECT '{name}' AS transaction_id, {columns}").write.parquet(f"{tmp_path}/{name}")
+    loaded = ingestion.load_payment_files(spark, str(tmp_path), list(loads))
     now = datetime(2024, 3, 1)
-    assert tuples(loaded.select("transaction_id", "amount", "currency", "updated_at", "ingested_at")) == Counter(
-        [("short", 5, "VND", now, now), ("full", None, None, None, now)]
-    )
+    assert sorted(tuples(loaded.select("transaction_id", "amount", "currency", "updated_at", "ingested_at"))) == [
+        ("nulls", None, None, None, now),
+        ("short", 5, "VND", now, now),
+        ("zoneless", None, "VND", datetime(2024, 3, 10, 2, 30), now),
+    ]
 
 
 def test_settlement_changes_exactly_its_share_and_nothing_else(spark, awkward_dir, tmp_path):

@@ -8,7 +8,9 @@ from pyspark.errors import StreamingQueryException
 from tests import awkward
 from tests.comparing import assert_same, run_sql
 from tests.statements import JOBS, STATEMENTS
+from tillstream.operators.changes import REPLAY_LANES_SETTING
 from tillstream.plans.dead_letters_sql import MALFORMED_MESSAGES_SQL
+from tillstream.sources.files import BATCH_BYTES_SETTING
 from tillstream.storage.table import Table
 
 IN_ANY_ORDER = [
@@ -94,3 +96,15 @@ def results(spark, tmp_path_factory, crashing_folders, side_by_side):
 def test_result_survives_splits_and_crashes(results, awkward_dir, name):
     statement = MALFORMED_MESSAGES_SQL if name == "route_dead_letters" else STATEMENTS[name]
     assert_same(results[name,].result(), run_sql(awkward_dir, statement))
+
+
+def test_a_backlog_is_read_in_bounded_batches_and_replays_may_be_spread(spark, tmp_path, awkward_dir):
+    session = spark.newSession()
+    for part in deliveries(in_log_order=False):
+        data_dir = awkward.write_tables(tmp_path / "data", part)
+    backlog = sum(file.stat().st_size for file in tmp_path.glob("data/transaction_changes.parquet/*"))
+    session.conf.set(BATCH_BYTES_SETTING, backlog - 1)
+    session.conf.set(REPLAY_LANES_SETTING, 4)
+    feed = JOBS["stream_drop_replays"](session, data_dir, tmp_path / "work")
+    assert_same(feed, run_sql(awkward_dir, STATEMENTS["stream_drop_replays"]))
+    assert len(list(tmp_path.glob("work/progress/*/commits/[0-9]"))) == 2

@@ -4,6 +4,7 @@ Most merchants have too few payments to show a weekly pattern of their own, so i
 aggregations, however many merchants there are.
 """
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 from statistics import fmean
 
@@ -16,10 +17,8 @@ HALF_LIFE_DAYS = 56
 MIN_HISTORY_DAYS = 14
 
 
-def _weekday_factors(history: DataFrame) -> list[float]:
+def _weekday_factors(market: Mapping[date, float]) -> list[float]:
     """How each weekday, Monday first, compares with the average day; all 1 without two weeks of history."""
-    # One number per calendar day.
-    market = dict(history.groupBy("payment_date").agg(F.expr("double(sum(revenue))")).collect())
     span = (max(market) - min(market)).days + 1 if market else 0
     if span < MIN_HISTORY_DAYS:
         return [1.0] * 7
@@ -29,17 +28,23 @@ def _weekday_factors(history: DataFrame) -> list[float]:
     return [mean / fmean(means) for mean in means]
 
 
-def forecast_revenue(daily: DataFrame, start: date, days: int) -> DataFrame:
-    """A `forecast` per merchant for `days` dates from `start`, learned from the positive `revenue` before it."""
-    history = daily.where(F.col("payment_date") < start)
+def _levels(history: DataFrame, start: date, days_on_record: int) -> DataFrame:
+    """Each merchant's weighted mean revenue per day of trading, counting the days without any."""
     decay = f"double({0.5 ** (1 / HALF_LIFE_DAYS)})"
     age = f"(datediff(DATE '{start}', payment_date) - 1)"
-    weight_of_all_days = f"(1 - pow({decay}, greatest(max({age}) + 1, {MIN_HISTORY_DAYS}))) / (1 - {decay})"
-    levels = history.groupBy("merchant_id").agg(
-        F.expr(f"sum(revenue * pow({decay}, {age})) / ({weight_of_all_days}) AS level")
-    )
+    # Trading began about one typical gap before the first payment; ignoring that overrates small merchants.
+    trading_days = f"least(greatest((max({age}) + 1) * (1 + 1 / count(*)), {MIN_HISTORY_DAYS}), {days_on_record})"
+    total_weight = f"(1 - pow({decay}, {trading_days})) / (1 - {decay})"
+    return history.groupBy("merchant_id").agg(F.expr(f"sum(revenue * pow({decay}, {age})) / ({total_weight}) AS level"))
 
-    factors = F.lit(_weekday_factors(history))
+
+def forecast_revenue(daily: DataFrame, start: date, days: int) -> DataFrame:
+    """A `forecast` per merchant for `days` dates from `start`, learned from the positive `revenue` before it."""
+    history = daily.where(F.col("payment_date") < start)
+    # One number per calendar day.
+    market = dict(history.groupBy("payment_date").agg(F.expr("double(sum(revenue))")).collect())
+    levels = _levels(history, start, days_on_record=(start - min(market, default=start)).days)
+    factors = F.lit(_weekday_factors(market))
     dates = F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1)))
     return levels.withColumn("forecast_date", F.explode(dates)).select(
         "merchant_id", "forecast_date", (F.col("level") * F.get(factors, F.weekday("forecast_date"))).alias("forecast")

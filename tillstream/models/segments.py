@@ -11,7 +11,8 @@ from tillstream.operators.enrich import valid_transactions
 from tillstream.scratch import cached, cut_lineage
 
 TRAITS = ["frequency", "spend", "recency"]
-# k-means can settle on a poor split, so it starts again until it leaves no more than this share of variance.
+# k-means can settle on a poor split, so it starts again until it uses every segment and leaves no more than
+# this share of the variance.
 ACCEPTABLE_UNEXPLAINED = 0.45
 MAX_STARTS = 5
 
@@ -38,12 +39,14 @@ def train_segments(traits: DataFrame, segments: int, path: str) -> None:
     scaling = Pipeline(stages=[assembler, scaler]).fit(traits)
     with cached(scaling.transform(traits).select("features")) as points:
         acceptable_cost = ACCEPTABLE_UNEXPLAINED * len(TRAITS) * points.count()
-        fits = []
+        fits = {}
         for seed in range(MAX_STARTS):
-            fits.append(KMeans(k=segments, seed=seed, maxIter=30, tol=0.01, predictionCol="segment").fit(points))
-            if fits[-1].summary.trainingCost <= acceptable_cost:
+            fit = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01, predictionCol="segment").fit(points)
+            unused = segments - sum(size > 0 for size in fit.summary.clusterSizes)
+            fits[unused, fit.summary.trainingCost] = fit
+            if min(fits) <= (0, acceptable_cost):
                 break
-    PipelineModel([*scaling.stages, min(fits, key=lambda fit: fit.summary.trainingCost)]).save(path)
+    PipelineModel([*scaling.stages, fits[min(fits)]]).save(path)
 
 
 def assign_segments(traits: DataFrame, path: str) -> DataFrame:

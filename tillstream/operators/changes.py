@@ -9,6 +9,9 @@ from tillstream.functions.times import event_time
 from tillstream.operators.versions import latest
 from tillstream.schemas import SourceTable
 
+# Above 1, a stream spreads the copies of a change over this many tasks first, at the price of twice the state.
+REPLAY_LANES_SETTING = "spark.tillstream.replayLanes"
+
 
 def once(changes: DataFrame, *columns: str) -> DataFrame:
     """`seq` and the given SQL expressions for each change, however often it was delivered.
@@ -17,7 +20,13 @@ def once(changes: DataFrame, *columns: str) -> DataFrame:
     remembers them for good, because a replay may come at any time.
     """
     narrow = changes.selectExpr("seq", *columns) if columns else changes
-    return narrow.dropDuplicates(["seq"]) if changes.isStreaming else narrow.distinct()
+    if not changes.isStreaming:
+        return narrow.distinct()
+    lanes = int(changes.sparkSession.conf.get(REPLAY_LANES_SETTING, "1"))
+    if lanes > 1:
+        spread = narrow.withColumn("_lane", F.spark_partition_id() % lanes)
+        narrow = spread.dropDuplicates(["seq", "_lane"]).drop("_lane")
+    return narrow.dropDuplicates(["seq"])
 
 
 def committed_since(changes: DataFrame, instant: datetime) -> DataFrame:

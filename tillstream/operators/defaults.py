@@ -21,8 +21,7 @@ def with_defaults(load: DataFrame, now: datetime) -> DataFrame:
         raise ValueError(f"a load of payments needs the column {TRANSACTIONS.key}")
     defaults = {"currency": DEFAULT_CURRENCY, "transaction_time": now, "updated_at": now}
     absent = {name: F.lit(defaults.get(name)) for name in TRANSACTIONS.types if name not in load.columns}
-    typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in TRANSACTIONS.types.items())
-    return load.withColumns({**absent, "ingested_at": F.lit(now)}).selectExpr(*typed, "ingested_at")
+    return TRANSACTIONS.conform(load.withColumns(absent)).withColumn("ingested_at", F.lit(now))
 
 
 def combine_loads(loads: Iterable[DataFrame], now: datetime) -> DataFrame:

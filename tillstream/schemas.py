@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 
 def column_types(columns: str) -> dict[str, str]:
     """The type of each column of a flat DDL string, in order."""
@@ -41,6 +43,12 @@ class SourceTable:
             "committed_at TIMESTAMP, published_at TIMESTAMP"
         )
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """`rows` from elsewhere in this table's columns and types. Times without a zone are taken as UTC."""
+        zoneless = {name.lower() for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+        values = {name: f"string({name}) || 'Z'" if name in zoneless else name for name in self.types}
+        return rows.selectExpr(*(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in self.types.items()))
+
 
 CUSTOMERS = SourceTable(
     name="customers",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.times import shifted
-from tillstream.operators.joins import join_aggregate
+from tillstream.operators.joins import matching_rows
 from tillstream.operators.lifecycle import match_refunds, pending_spells, settlements_and_refunds, status_history
 from tillstream.operators.versions import LastWins
 from tillstream.scratch import cached
@@ -90,8 +90,7 @@ def start_refund_matching(
             first, last = shifted("committed_at", -within), shifted("committed_at", within)
             earlier = history.read(history.partitions_spanning(events, first, last), events.select("transaction_id"))
             context = events.union(earlier.select(*events.columns))
-            refunded = context.where("is_refund").select("transaction_id").distinct()
-            with cached(join_aggregate(context, refunded, refunded.columns, "left_semi")) as relevant:
+            with cached(matching_rows(context, context.where("is_refund").select("transaction_id"))) as relevant:
                 matches.upsert(match_refunds(relevant, within), batch)
             history.append(events, batch)
 
