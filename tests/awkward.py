@@ -27,6 +27,7 @@ _STATUSES = ["SUCCESS"] * 7 + ["PENDING"] * 5 + [
 ]
 _STEPS = [0, 0, 1, 999, 1000, SECOND, 5 * SECOND, 5 * SECOND, 55 * SECOND, MINUTE, MINUTE]
 _PAUSES = [10 * MINUTE, 15 * MINUTE, 30 * MINUTE, 31 * MINUTE]
+_STREAMED = ("transaction_changes", "customer_changes", "merchant_changes", "enriched_messages", "revenue_messages")
 _ARROW_TYPES = {
     "INT": pa.int32(),
     "BIGINT": pa.int64(),
@@ -241,3 +242,16 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
             {"transaction_id": f"t{n}", "is_fraud": rng.choice([0, 0, 1, None])} for n in range(0, 700, 11)
         ],
     }
+
+
+def deliveries(in_log_order: bool) -> list[dict[str, list[dict]]]:
+    """The tables in three parts, with replays in a later part than their first delivery."""
+    whole = tables()
+    parts = [{name: rows for name, rows in whole.items() if name not in _STREAMED}, {}, {}]
+    for name in _STREAMED:
+        rows = whole[name] if in_log_order else random.Random(1).sample(whole[name], len(whole[name]))
+        first, second = len(rows) * 9 // 20, len(rows) * 4 // 5
+        parts[0][name], parts[1][name], parts[2][name] = rows[:first], rows[first:second], rows[second:]
+        if in_log_order:
+            parts[2][name] = (parts[2][name] + rows[second - 40 : second])[::-1]
+    return parts

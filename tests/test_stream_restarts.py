@@ -1,7 +1,5 @@
 """Streams end with the same result however their input is split, and wherever they crash."""
 
-import random
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -32,23 +30,9 @@ IN_ANY_ORDER = [
     "upsert_transactions_final",
 ]
 IN_LOG_ORDER = ["fan_out_enriched_and_revenue", "merchant_revenue_stream"]
-STREAMED = ("transaction_changes", "customer_changes", "merchant_changes", "enriched_messages", "revenue_messages")
 CRASH = "crash staged by the test"
 
 
-def deliveries(in_log_order: bool) -> list[dict[str, list[dict]]]:
-    """The awkward tables in three parts, with replays in a later part than their first delivery."""
-    tables = awkward.tables()
-    parts = [{name: rows for name, rows in tables.items() if name not in STREAMED}, {}, {}]
-    for name in STREAMED:
-        rows = tables[name] if in_log_order else random.Random(1).sample(tables[name], len(tables[name]))
-        first, second = len(rows) * 9 // 20, len(rows) * 4 // 5
-        parts[0][name], parts[1][name], parts[2][name] = rows[:first], rows[first:second], rows[second:]
-        if in_log_order:
-            parts[2][name] = (parts[2][name] + rows[second - 40 : second])[::-1]
-    return parts
-
-
 @pytest.fixture(scope="module")
 def crashing_folders():
     """While a folder is in this set, its job crashes after every commit to one of its tables."""
@@ -71,7 +55,7 @@ def results(spark, tmp_path_factory, crashing_folders, side_by_side):
 
     def run_in_parts(name):
         job, data_dir, work_dir = JOBS[name], f"{root}/{name}/data", f"{root}/{name}/work"
-        first, second, third = deliveries(name in IN_LOG_ORDER)
+        first, second, third = awkward.deliveries(name in IN_LOG_ORDER)
         job(spark, awkward.write_tables(data_dir, first), work_dir)
 
         awkward.write_tables(data_dir, second)
@@ -100,7 +84,7 @@ def test_result_survives_splits_and_crashes(results, awkward_dir, name):
 
 def test_a_backlog_is_read_in_bounded_batches_and_replays_may_be_spread(spark, tmp_path, awkward_dir):
     session = spark.newSession()
-    for part in deliveries(in_log_order=False):
+    for part in awkward.deliveries(in_log_order=False):
         data_dir = awkward.write_tables(tmp_path / "data", part)
     backlog = sum(file.stat().st_size for file in tmp_path.glob("data/transaction_changes.parquet/*"))
     session.conf.set(BATCH_BYTES_SETTING, backlog - 1)

@@ -81,7 +81,7 @@ def test_purge_deletes_only_what_the_same_object_wrote(spark, tmp_path):
 
 
 def test_many_small_upserts_are_gathered(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillstream.storage.table.FOLDERS_PER_GENERATION", 2)
+    monkeypatch.setattr("tillstream.storage.table.FOLDERS_PER_CLASS", 4)
     layout = KeyedLayout(
         "id BIGINT, value INT, revision BIGINT, is_deleted BOOLEAN", rule=LastWins(("id",), ("revision",))
     )
@@ -94,6 +94,17 @@ def test_many_small_upserts_are_gathered(spark, tmp_path, monkeypatch):
     assert tuples(table.current()) == Counter([(0, 4)])
 
 
+def test_large_folders_are_never_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillstream.storage.table.FOLDERS_PER_CLASS", 2)
+    monkeypatch.setattr("tillstream.storage.table.SIZE_CLASSES", (10_000,))
+    table = Table(spark, tmp_path, Layout("id BIGINT"))
+    for count in (20_000, 1, 20_000, 1):
+        table.append(spark.range(count).coalesce(1))
+    assert table.read().count() == 40_002
+    commits = sorted(Path(file).parent.name[:8] for file in table.read().inputFiles())
+    assert commits == ["commit=1", "commit=3", "commit=5"]
+
+
 @pytest.mark.parametrize(
     "rule", [LastWins(("id",), ("seq",)), HighestSinceDelete(("id",), ("seq",), rank="time")], ids=repr
 )

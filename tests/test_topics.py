@@ -100,6 +100,21 @@ def test_a_repeated_batch_is_published_once_and_later_batches_get_higher_offsets
     assert first["msg_partition"] == second["msg_partition"] and first["msg_offset"] < second["msg_offset"]
 
 
+def test_a_batch_that_crashed_while_publishing_keeps_its_offsets(spark, tmp_path):
+    topic = Workspace(spark, tmp_path).topic("notes")
+
+    def publish(number, value):
+        topic.publish(spark.range(1).selectExpr("'k' AS msg_key", f"{value} AS msg_value"), Batch("writer", number))
+
+    publish(0, "'first'")
+    # As if the job had died after moving its files into place but before marking the segment complete.
+    (marker,) = tmp_path.glob("topics/notes/*/_SUCCESS")
+    marker.unlink()
+    publish(0, "'first'")
+    publish(1, "'second'")
+    assert tuples(topic.read().select("msg_offset", "msg_value")) == {(1, "first"): 2, (2, "second"): 1}
+
+
 def test_kafka_records_map_to_messages_and_back(spark):
     received = datetime(2024, 1, 5, tzinfo=UTC)
     rows = [(b"a", b"old", 0, 1, received), (b"a", None, 0, 2, received), (b"b", "\u00e9".encode(), 1, 1, received)]

@@ -10,9 +10,13 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = self._java_class("org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _java_class(self, name: str):
+        return getattr(self._jvm, name)
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
@@ -31,9 +35,13 @@ class Folder:
 
     def names(self, name: str = "") -> list[str]:
         """The visible entries of a subfolder in alphabetical order; none if it doesn't exist."""
-        if not self.exists(name):
+        statuses = self._files.listStatus(self._at(name)) if self.exists(name) else []
+        if not len(statuses):
             return []
-        entries = (status.getPath().getName() for status in self._files.listStatus(self._at(name)))
+        # One string, "{path,path}", since fetching entries from the JVM one by one takes several calls for each.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        entries = (piece[:-1] for piece in listing.split(f"{paths[0].getParent().toString()}/")[1:])
         return sorted(entry for entry in entries if not entry.startswith((".", "_")))
 
     def read_text(self, name: str) -> str:

@@ -11,7 +11,8 @@ the table. A crash before that file appears leaves the table as it was. A table
 import json
 import time
 import uuid
-from collections import Counter
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
@@ -24,8 +25,10 @@ from tillstream.operators.joins import matching_rows
 from tillstream.storage.folders import Folder
 from tillstream.storage.layout import Layout
 
-# A partition's folders are rewritten as one when this many of the same generation have piled up.
-FOLDERS_PER_GENERATION = 16
+# A partition's folders are rewritten as one when this many of one size class have piled up.
+FOLDERS_PER_CLASS = 16
+# The upper bounds of the classes in bytes. Larger folders are left alone, so no append stalls on a huge rewrite.
+SIZE_CLASSES = (16 * 2**20, 256 * 2**20, 4 * 2**30)
 # How long replaced folders stay for readers that started before the replacement.
 READER_GRACE = timedelta(hours=6)
 
@@ -43,7 +46,7 @@ INITIAL_LOAD = Batch("initial-load")
 class _Part(NamedTuple):
     folder: str
     partition: int | None
-    generation: int
+    size: int
 
 
 @dataclass(frozen=True)
@@ -158,12 +161,12 @@ class Table:
         reader = self.spark.read.schema(columns).option("basePath", f"{self.path}/data")
         return reader.parquet(*(f"{self.path}/{part.folder}" for part in parts)).drop("commit")
 
-    def _parts_under(self, folder: str, generation: int = 0) -> list[_Part]:
+    def _parts_under(self, folder: str) -> list[_Part]:
         if not self.layout.partitioning:
-            return [_Part(folder, None, generation)]
-        values = {name: name.partition("=")[2] for name in self._root.names(folder)}
+            return [_Part(folder, None, self._root.size(folder))]
+        values = {f"{folder}/{name}": name.partition("=")[2] for name in self._root.names(folder)}
         return [
-            _Part(f"{folder}/{name}", None if value == "__HIVE_DEFAULT_PARTITION__" else int(value), generation)
+            _Part(name, None if value == "__HIVE_DEFAULT_PARTITION__" else int(value), self._root.size(name))
             for name, value in values.items()
         ]
 
@@ -185,11 +188,10 @@ class Table:
         replaced: Collection[_Part] = (),
         batch: Batch | None = None,
         notes: Mapping | None = None,
-        generation: int = 0,
     ) -> _Commit:
         folder = f"data/commit={head.version + 1}-{uuid.uuid4().hex}"
         self._write(rows, folder)
-        added = self._parts_under(folder, generation)
+        added = self._parts_under(folder)
         commit = _Commit(
             version=head.version + 1,
             parts=[part for part in head.parts if part not in replaced] + added,
@@ -205,10 +207,12 @@ class Table:
         return commit
 
     def _gather_small_folders(self, head: _Commit) -> None:
-        """Keep a stream's many small appends readable, rewriting each row only a logarithmic number of times."""
-        peers = Counter((part.partition, part.generation) for part in head.parts)
-        crowded = [part for part in head.parts if peers[part.partition, part.generation] >= FOLDERS_PER_GENERATION]
+        """Keep a stream's many small appends quick to read."""
+        peers = defaultdict(list)
+        for part in head.parts:
+            if part.size < SIZE_CLASSES[-1]:
+                peers[part.partition, bisect(SIZE_CLASSES, part.size)].append(part)
+        crowded = [part for parts in peers.values() if len(parts) >= FOLDERS_PER_CLASS for part in parts]
         if crowded:
-            youngest = min(part.generation for part in crowded)
-            chosen = [part for part in crowded if part.generation == youngest]
-            self._commit(head, self._fold(self._load(chosen)), chosen, generation=youngest + 1)
+            rows = self._fold(self._load(crowded))
+            self._commit(head, rows if self.layout.partitioning else rows.hint("rebalance"), crowded)

@@ -10,7 +10,7 @@ from tillstream.storage.table import Batch
 
 
 class Topic:
-    """An append-only log of messages. All messages of a key go to the same one of `partitions`.
+    """An append-only log with one publisher at a time. A key's messages all go to one of the `partitions`.
 
     Delivery is at least once: a crash in the middle of a commit can repeat messages, with the same offsets.
     """
@@ -22,18 +22,18 @@ class Topic:
         self._root.create()
 
     def publish(self, messages: DataFrame, batch: Batch | None = None, offset: str | None = None) -> None:
-        """Append the `msg_key` and `msg_value` of `messages`, unless `batch` was published before.
+        """Append the `msg_key` and `msg_value` of `messages`, unless `batch` was the last one published.
 
         Offsets order the messages of one key. They come from the column `offset`. Without one, a key may
         occur only once in `messages`, and the number of the segment serves as the offset.
         """
-        segment = f"{batch.writer}-{batch.number:012d}" if batch else uuid.uuid4().hex
+        number, segment = self._segment_for(batch)
         if self._root.exists(f"{segment}/_SUCCESS"):
             return
         (
             messages.selectExpr(
                 f"pmod(xxhash64(msg_key), {self.partitions}) AS msg_partition",
-                f"bigint({offset or len(self._root.names())}) AS msg_offset",
+                f"bigint({offset or number}) AS msg_offset",
                 f"CAST(msg_key AS {self.payload})",
                 f"CAST(msg_value AS {self.payload})",
                 "current_timestamp() AS received_at",
@@ -43,6 +43,13 @@ class Topic:
             .write.parquet(f"{self._root.path}/{segment}", mode="append")
         )
 
+    def _segment_for(self, batch: Batch | None) -> tuple[int, str]:
+        """The next segment's number and name, or the last one's if it was begun for the same batch."""
+        label = f"{batch.writer}-{batch.number}" if batch else uuid.uuid4().hex
+        last_number, _, last_label = max(self._root.names(), default="0").partition("-")
+        number = int(last_number) + (label != last_label)
+        return number, f"{number:012d}-{label}"
+
     def read(self) -> DataFrame:
         return self.spark.read.schema(self._columns).parquet(self._root.path, recursiveFileLookup=True)
 
