@@ -11,6 +11,7 @@ from tests.statements import STATEMENTS
 from tillstream.operators import settlement
 from tillstream.plans import dead_letters, ingestion, replicas, serving
 from tillstream.plans.common_sql import TIMED_IMAGES, VALID_PAYMENTS, enriched
+from tillstream.sources.files import BATCH_BYTES_SETTING
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.revenue import RUNNING_TOTALS
 
@@ -52,6 +53,18 @@ def test_expiry_removes_files_and_leaves_young_months_alone(spark, awkward_dir,
     assert [months_written(table, commit) for commit in (1, 2, 3)] == [{"202402", "202403"}, {"202401"}, set()]
 
 
+def test_compaction_counts_every_appended_row_and_then_finds_nothing_more(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillstream.storage.table.FOLDERS_PER_CLASS", 2)
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, 1)
+    for part in awkward.deliveries(in_log_order=False):
+        data_dir = awkward.write_tables(tmp_path / "data", part)
+    first = serving.compact_serving_months(session, data_dir, tmp_path / "work")
+    assert_same(first, run_sql(awkward_dir, STATEMENTS["compact_serving_months"]))
+    second = serving.compact_serving_months(session, data_dir, tmp_path / "work")
+    assert_same(second, first.withColumn("rows_before", first.rows_after))
+
+
 def test_a_second_backfill_replaces_the_first(spark, awkward_dir, tmp_path):
     for _ in range(2):
         payments = serving.backfill_enriched_transactions(spark, awkward_dir, tmp_path)

@@ -108,9 +108,10 @@ def compact_serving_months(spark: SparkSession, data_dir: str, work_dir: str | N
     A payment whose time moved keeps a version in its old month; the report counts those as stranded.
     """
     workspace = Workspace(spark, work_dir)
-    table = workspace.keyed_table("appended_payments", APPENDED_PAYMENTS)
     versions = values_only(decode_messages(stream_table(spark, data_dir, "enriched_messages"), PAYMENT_FEED))
-    catch_up(versions, table, workspace.progress("appended_payments"))
+    # Filled as a plain table, since a keyed one would drop outdated versions already as it gathers small files.
+    catch_up(versions, workspace.table("appended_payments", APPENDED_PAYMENTS), workspace.progress("appended_payments"))
+    table = workspace.keyed_table("appended_payments", APPENDED_PAYMENTS)
     before = table.read().groupBy("month_key").agg(F.count("*").alias("rows_before"))
     table.compact()
     # A payment now has at most one row per month, which bounds this window.
