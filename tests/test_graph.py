@@ -17,3 +17,8 @@ def test_components_of_long_chains_a_hub_and_random_links(spark):
         groups.update(dict.fromkeys(merged, merged))
     expected = {(node, min(group)): 1 for node, group in groups.items() if node != min(group)}
     assert tuples(connected_components(spark.createDataFrame(pairs, "a BIGINT, b BIGINT"))) == expected
+
+
+def test_a_chain_that_takes_many_iterations(spark):
+    roots = connected_components(spark.range(20_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert tuples(roots.groupBy("root").count()) == {(0, 20_000): 1}

@@ -6,7 +6,15 @@ import pytest
 from tests.comparing import records
 from tillstream.operators.percentiles import exact_percentiles
 from tillstream.operators.temporal import trailing_sums
-from tillstream.operators.timeline import Timeline, first_after, last_before, max_before, sum_after, sum_before
+from tillstream.operators.timeline import (
+    MIN_CHUNK_ROWS_SETTING,
+    Timeline,
+    first_after,
+    last_before,
+    max_before,
+    sum_after,
+    sum_before,
+)
 
 MEASURES = {
     "sum_before": sum_before("value"),
@@ -62,6 +70,15 @@ def test_no_chunk_holds_much_of_a_hot_key_even_if_its_times_are_equal(spark):
     assert chunks.selectExpr("max(count)").first()[0] < 10_000
 
 
+def test_a_cluster_sized_number_of_cuts_is_planned_and_exact(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2_048)
+    session.conf.set(MIN_CHUNK_ROWS_SETTING, 2)
+    timeline = Timeline.of(session.range(20_000, numPartitions=2), [], ["id"]).distinct()
+    assert timeline._rows.select("_chunk").distinct().count() > 8_000
+    assert timeline.scan(earlier=sum_before("1")).rows.where("earlier = id").count() == 20_000
+
+
 @pytest.mark.parametrize("include_now", [True, False])
 def test_trailing_sums_include_the_start_of_the_span(spark, include_now):
     rng, start = random.Random(5), datetime(2024, 3, 10, tzinfo=UTC)

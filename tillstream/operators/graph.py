@@ -1,7 +1,7 @@
 """The network of customers and merchants that payments connect.
 
 Neighbourhoods are only ever aggregated, never collected, so a merchant with a third of all links is no
-bottleneck. Intermediate results are checkpointed in the shared folder.
+bottleneck. Intermediate results are written to the shared folder.
 """
 
 from pyspark.sql import DataFrame

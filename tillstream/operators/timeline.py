@@ -6,7 +6,7 @@ it needs from the other chunks out of a summary with one row per chunk. The cuts
 results are exact wherever they fall. Without a hot key, the plan is a plain window.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, Self
 
@@ -91,7 +91,7 @@ class Timeline:
         cuts = _choose_cuts(_with_places(rows if like is None else like, keys, order), has_keys=bool(keys))
         if not cuts:
             return cls(rows, tuple(keys), tuple(order))
-        chunked = _number_chunks(_with_places(rows, keys, order), [place for _, place in cuts])
+        chunked = _number_chunks(_with_places(rows, keys, order), cuts)
         return cls(chunked, tuple(keys), tuple(order), frozenset(key for key, _ in cuts))
 
     @property
@@ -122,7 +122,7 @@ class Timeline:
     def _carried(self, rows: DataFrame, measures: dict[str, Running]) -> DataFrame:
         """For each chunk of a key that was cut, the measures over its other chunks: at most 2 * MAX_CUTS rows."""
         summary = (
-            rows.where(f"_key IN ({', '.join(map(str, sorted(self.cut_keys)))})")
+            rows.where(_has_key_in(self.cut_keys))
             .groupBy("_group", "_chunk")
             .agg(*(F.expr(f"{measure.of_chunk(self.order)} AS {name}") for name, measure in measures.items()))
         )
@@ -164,12 +164,18 @@ def _choose_cuts(placed: DataFrame, has_keys: bool) -> list[tuple[int, str]]:
     )
 
 
-def _number_chunks(placed: DataFrame, cuts: Sequence[str]) -> DataFrame:
-    """Add `_chunk`, the number of cuts at or before each row, by a binary search unrolled into projections."""
+def _has_key_in(hashes: Iterable[int]) -> Column:
+    return F.expr(f"_key IN ({', '.join(map(str, sorted(hashes)))})")
+
+
+def _number_chunks(placed: DataFrame, cuts: Sequence[tuple[int, str]]) -> DataFrame:
+    """Add `_chunk`: for a key that is cut, the number of cuts at or before the row, found by binary search."""
     place_type = placed.schema["_place"].dataType.simpleString()
-    places = F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{place_type}>")
-    rows = placed.withColumn("_chunk", F.lit(0))
-    for step in (2**bit for bit in reversed(range(len(cuts).bit_length()))):
-        is_past = F.get(places, F.expr(f"_chunk + {step - 1}")) <= F.col("_place")
-        rows = rows.withColumn("_chunk", F.when(is_past, F.expr(f"_chunk + {step}")).otherwise(F.col("_chunk")))
-    return rows.drop("_place")
+    places = F.from_json(F.lit(f"[{','.join(place for _, place in cuts)}]"), f"array<{place_type}>")
+    steps = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(places, passed + step - 1) <= F.col("_place"), passed + step).otherwise(passed)
+
+    chunk = F.when(_has_key_in({key for key, _ in cuts}), F.aggregate(steps, F.lit(0), advance))
+    return placed.withColumn("_chunk", F.coalesce(chunk, F.lit(0))).drop("_place")

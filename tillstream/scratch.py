@@ -1,6 +1,7 @@
 """Keeping intermediate results in ways that survive the loss of any executor."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -23,11 +24,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    """Compute `rows` once into the shared folder, where they outlive any executor.
+
+    A written table has a true size. `checkpoint()` would carry over the planner's estimate, which every
+    self-join squares, so that in an iterative job the number of its digits grows exponentially.
+    """
+    path = f"{shared_folder(rows.sparkSession)}/tillstream/step-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
