@@ -69,11 +69,11 @@ def match_refunds(events: DataFrame, within: timedelta) -> DataFrame:
     )
     refunds = timeline.rows.where("is_refund").withColumn("earliest", shifted("committed_at", -within))
     in_time = "previous.committed_at BETWEEN earliest AND committed_at"
-    refunds = cut_lineage(refunds.selectExpr("*", f"if({in_time}, previous, NULL) AS settlement"))
+    refunds = refunds.selectExpr("*", f"if({in_time}, previous, NULL) AS settlement")
 
     doubtful = refunds.where("settlement IS NULL AND newest >= earliest")
     if not doubtful.isEmpty():
-        found = _search_by_time(doubtful, events.where("NOT is_refund"), within)
+        found = _search_by_time(cut_lineage(doubtful), events.where("NOT is_refund"), within)
         refunds = refunds.join(found, "seq", "left").withColumn("settlement", F.coalesce("settlement", "found"))
     return refunds.selectExpr(
         "seq AS refund_seq",

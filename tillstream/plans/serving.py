@@ -182,7 +182,7 @@ def repair_late_windows(spark: SparkSession, data_dir: str, work_dir: str | None
     repairs = workspace.table("last_repair", LAST_REPAIR)
     with cached(netted) as minutes:
         table.upsert(_totals_of(minutes, "on_time").where("NOT is_deleted"), INITIAL_LOAD)
-        repairs.replace(minutes.where("late_images > 0"))
+        repairs.replace(minutes.where("late_images > 0").hint("rebalance"))
     table.upsert(_totals_of(repairs.read(), "repaired"))
     return repairs.read()
 

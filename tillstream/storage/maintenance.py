@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 
 from tillstream.operators.changes import image_columns, last_change
 from tillstream.schemas import SourceTable
-from tillstream.scratch import cached
+from tillstream.scratch import cut_lineage
 from tillstream.storage.table import Table
 
 
@@ -31,10 +31,10 @@ def merge_changes(table: Table, changes: DataFrame, source: SourceTable) -> None
     decided = last_change(changes, key).join(
         stored.selectExpr(key, "last_seq", "stored_in", "true AS is_stored"), key, "left"
     )
-    with cached(decided.where("if(is_stored, last_seq IS NULL OR seq > last_seq, after IS NOT NULL)")) as due:
-        new_rows = due.where("after IS NOT NULL").selectExpr(key, *image_columns(source), "seq AS last_seq")
-        touched = due.where("is_stored").select("stored_in").union(new_rows.select(table.layout.partition_of_row()))
-        affected = {row[0] for row in touched.distinct().collect()}
-        if affected:
-            untouched = table.read(affected).join(due.select(key), key, "left_anti").select(*new_rows.columns)
-            table.replace(untouched.unionByName(new_rows), affected)
+    due = cut_lineage(decided.where("if(is_stored, last_seq IS NULL OR seq > last_seq, after IS NOT NULL)"))
+    new_rows = due.where("after IS NOT NULL").selectExpr(key, *image_columns(source), "seq AS last_seq")
+    touched = due.where("is_stored").select("stored_in").union(new_rows.select(table.layout.partition_of_row()))
+    affected = {row[0] for row in touched.distinct().collect()}
+    if affected:
+        untouched = table.read(affected).join(due.select(key), key, "left_anti").select(*new_rows.columns)
+        table.replace(untouched.unionByName(new_rows), affected)
