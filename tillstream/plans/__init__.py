@@ -1,6 +1,6 @@
 """Ready-made jobs. Each is a function of a session and the folder of input tables that returns its result.
 
 Jobs that store something take a `work_dir`. Given the same one again, they resume from what is there; without
-one they start afresh in the cluster's shared folder. Beside each module, `<module>_sql` states the same
-results in plain DuckDB SQL, which the tests compare them with.
+one they start afresh in the cluster's shared folder. Beside each module, `<module>_sql` states in plain
+DuckDB SQL those results that SQL can state, and the tests compare the two.
 """
