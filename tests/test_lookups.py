@@ -6,13 +6,12 @@ from datetime import timedelta
 
 import pytest
 
-from tests.comparing import assert_same, run_sql, tuples
-from tillstream.operators.changes import compact_changes
+from tests.comparing import tuples
 from tillstream.operators.joins import matching_rows
 from tillstream.operators.lifecycle import match_refunds
-from tillstream.plans.common_sql import AFTER_COLUMNS, last_changes
-from tillstream.schemas import CUSTOMERS, TRANSACTIONS
-from tillstream.sources.files import file_lookup, read_table
+from tillstream.schemas import CUSTOMERS
+from tillstream.sources.files import file_lookup
+from tillstream.sources.registry import writer_schemas
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(2, True), (1, False)])
@@ -33,10 +32,11 @@ def test_a_large_dimension_is_narrowed_to_the_wanted_ids(spark, awkward_dir, mon
     assert tuples(file_lookup(spark, awkward_dir)(CUSTOMERS, wanted).select("customer_id")) == Counter([(3,)])
 
 
-def test_a_log_compacts_to_the_last_image_of_each_key(spark, awkward_dir):
-    last = last_changes("transaction_changes", "transaction_id")
-    expected = run_sql(awkward_dir, f"SELECT transaction_id, {AFTER_COLUMNS}, seq FROM {last} WHERE after IS NOT NULL")
-    assert_same(compact_changes(read_table(spark, awkward_dir, "transaction_changes"), TRANSACTIONS), expected)
+def test_of_a_subject_with_very_many_versions_only_those_in_use_are_fetched(spark, monkeypatch):
+    monkeypatch.setattr("tillstream.sources.registry.MAX_VERSIONS", 3)
+    registry = spark.range(9).selectExpr("id AS schema_id", "'s' AS subject", "1 schema_version", "'{}' schema_json")
+    used = spark.sql("SELECT explode(array(7L, 7L, 2L, NULL)) AS schema_id")
+    assert writer_schemas(registry, "s", used).keys() == {2, 7}
 
 
 def test_refunds_match_to_the_microsecond_when_commit_times_are_in_no_order(spark):

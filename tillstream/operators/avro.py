@@ -1,7 +1,8 @@
 """Messages in the schema registry's wire format: byte 0, a four-byte schema id, then one Avro record."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,18 +11,25 @@ from pyspark.sql.types import StructType
 from tillstream.functions.avro_read import avro_decoder, can_read
 from tillstream.functions.avro_write import avro_schema, to_framed_avro
 from tillstream.operators.defaults import DEFAULT_CURRENCY
-from tillstream.schemas import TRANSACTIONS
+from tillstream.schemas import TRANSACTIONS, column_types
 from tillstream.sources.registry import WriterSchema, writer_schemas
 
-CHANGE_SUBJECT = "transactions-value"
+CHANGE_SUBJECT, ENRICHED_SUBJECT, REVENUE_SUBJECT = "transactions-value", "enriched-value", "revenue-value"
 # The ids under which the values of the two output topics are registered, unless a job is told otherwise.
 ENRICHED_SCHEMA_ID = 5
 REVENUE_SCHEMA_ID = 6
 
+_LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
 _IMAGE = f"{TRANSACTIONS.image.removesuffix('>')}, memo STRING>"
 _ENVELOPE = f"before {_IMAGE}, after {_IMAGE}, op STRING, seq BIGINT"
 
 
+def frame_schema_id() -> Column:
+    """The `schema_id` that the frame of `msg_value` names; null without a frame."""
+    is_framed = "length(msg_value) >= 5 AND substring(msg_value, 1, 1) = X'00'"
+    return F.expr(f"if({is_framed}, bigint(conv(hex(substring(msg_value, 2, 4)), 16, 10)), NULL) AS schema_id")
+
+
 def decode_framed(
     messages: DataFrame, schemas: Mapping[int, WriterSchema], columns: str, defaults: Mapping[str, object] | None = None
 ) -> DataFrame:
@@ -34,10 +42,7 @@ def decode_framed(
     readable = {id_: schema for id_, schema in schemas.items() if can_read(schema.definition, record)}
     decode = avro_decoder({id_: schema.definition for id_, schema in readable.items()}, record, defaults or {})
     versions = ", ".join(f"{id_}L, {schema.version}" for id_, schema in readable.items())
-    is_framed = "length(msg_value) >= 5 AND substring(msg_value, 1, 1) = X'00'"
-    framed = messages.selectExpr(
-        "*", f"if({is_framed}, bigint(conv(hex(substring(msg_value, 2, 4)), 16, 10)), NULL) AS schema_id"
-    )
+    framed = messages.select("*", frame_schema_id())
     # The one-row generator keeps later filters from running the decoder a second time.
     decoded = F.explode(F.array(decode(F.col("schema_id"), F.expr("substring(msg_value, 6)"))))
     return framed.withColumn("record", decoded).selectExpr(
@@ -54,7 +59,7 @@ def decode_changes(messages: DataFrame, registry: DataFrame) -> DataFrame:
 
     `transaction_id` comes from the images. Where a writer's schema has no currency, the table's default applies.
     """
-    schemas = writer_schemas(registry, CHANGE_SUBJECT)
+    schemas = writer_schemas(registry, CHANGE_SUBJECT, messages.select(frame_schema_id()))
     decoded = decode_framed(messages, schemas, _ENVELOPE, {"currency": DEFAULT_CURRENCY})
     key = "coalesce(record.after.transaction_id, record.before.transaction_id) AS transaction_id"
     return decoded.selectExpr("*", "record.*", key).drop("record")
@@ -64,21 +69,49 @@ def decode_changes(messages: DataFrame, registry: DataFrame) -> DataFrame:
 class AvroValue:
     """The value format of a feed whose rows travel as framed Avro.
 
-    `columns` is the record as DDL, written under `schema_id`. `schemas` are other writers to accept.
+    `columns` is the record as DDL, written under `schema_id`. `schemas` are the writers to accept; without any, only
+    that one is. A reader that does not trust its writers names the `required` columns: a record in which one of
+    them is null, or is a time outside the years 1970 to 9999, is a 'bad_field'.
     """
 
+    subject: str
     columns: str
     schema_id: int
-    schemas: Mapping[int, WriterSchema] = field(hash=False)
+    schemas: Mapping[int, WriterSchema] | None = field(default=None, hash=False)
+    required: tuple[str, ...] = ()
 
     def definition(self) -> dict:
         """The Avro schema that must be registered under `schema_id`."""
         return avro_schema(StructType.fromDDL(self.columns), "Value")
 
+    def for_reading(self, registry: DataFrame, messages: DataFrame) -> Self:
+        """This format, accepting whichever registered schemas `messages` were written with."""
+        return replace(self, schemas=writer_schemas(registry, self.subject, messages.select(frame_schema_id())))
+
+    def for_writing(self, registry: DataFrame) -> Self:
+        """This format with the fields, in their order, that are registered under `schema_id`. Fails without them."""
+        schemas, types = writer_schemas(registry, self.subject), column_types(self.columns)
+        if self.schema_id not in schemas:
+            raise ValueError(f"the registry has no schema {self.schema_id} for subject {self.subject}")
+        wanted = [(entry["name"], entry["type"]) for entry in schemas[self.schema_id].definition["fields"]]
+        writable = [(entry["name"], entry["type"]) for entry in self.definition()["fields"]]
+        if foreign := [name for name, kind in wanted if (name, kind) not in writable]:
+            raise ValueError(f"schema {self.schema_id} has fields that can't be written: {', '.join(foreign)}")
+        return replace(self, columns=", ".join(f"{name} {types[name]}" for name, _ in wanted))
+
     def encode(self) -> Column:
         return to_framed_avro(StructType.fromDDL(self.columns), self.schema_id)
 
     def decode(self, messages: DataFrame) -> DataFrame:
-        schemas = {self.schema_id: WriterSchema(1, self.definition()), **self.schemas}
-        decoded = decode_framed(messages, schemas, self.columns)
-        return decoded.selectExpr(*messages.columns, "record.*", "nullif(outcome, 'ok') AS value_error")
+        schemas = {self.schema_id: WriterSchema(1, self.definition())} if self.schemas is None else self.schemas
+        types = column_types(self.columns)
+        # Required times are read as numbers, since one that is out of range may not even fit a timestamp.
+        times = [name for name in self.required if types[name] == "TIMESTAMP"]
+        columns = ", ".join(f"{name} {'BIGINT' if name in times else kind}" for name, kind in types.items())
+        decoded = decode_framed(messages, schemas, columns).select(*messages.columns, "record.*", "outcome")
+        for name in times:
+            in_range = F.col(name).between(0, _LAST_MILLISECOND_OF_9999)
+            decoded = decoded.withColumn(name, F.timestamp_millis(F.when(in_range, F.col(name))))
+        is_incomplete = " OR ".join(f"{name} IS NULL" for name in self.required) or "false"
+        error = f"CASE WHEN outcome != 'ok' THEN outcome WHEN {is_incomplete} THEN 'bad_field' END"
+        return decoded.withColumn("value_error", F.expr(error)).drop("outcome")

@@ -21,7 +21,7 @@ from tillstream.functions.strict_json import (
     write_object,
 )
 from tillstream.functions.times import SECOND, cut_to
-from tillstream.operators.avro import AvroValue
+from tillstream.operators.avro import ENRICHED_SUBJECT, REVENUE_SUBJECT, AvroValue
 from tillstream.operators.revenue import WINDOW_KEY
 from tillstream.operators.versions import DELETED, HighestSinceDelete, LastWins, latest
 from tillstream.schemas import ENRICHED_PAYMENT, REVENUE_MINUTE, without
@@ -42,9 +42,8 @@ class PlainKey:
 
     def decode(self, messages: DataFrame) -> DataFrame:
         is_missing = "msg_key IS NULL" if self.may_be_empty else "msg_key IS NULL OR length(msg_key) = 0"
-        return messages.selectExpr(
-            "*", f"string(msg_key) AS {self.name}", f"if({is_missing}, 'missing', NULL) AS key_error"
-        )
+        error = f"CASE WHEN {is_missing} THEN 'missing' WHEN NOT is_valid_utf8(string(msg_key)) THEN 'not UTF-8' END"
+        return messages.selectExpr("*", f"string(msg_key) AS {self.name}", f"{error} AS key_error")
 
 
 @dataclass(frozen=True)
@@ -122,14 +121,23 @@ LATEST_PAYMENT = HighestSinceDelete(("transaction_id",), MESSAGE_ORDER, rank="tr
 LATEST_WINDOW = LastWins(WINDOW_KEY, ("ingested_at", *MESSAGE_ORDER))
 
 
-def avro_payment_feed(schema_id: int, schemas: Mapping[int, WriterSchema] | None = None) -> Feed:
-    """The payment feed with framed Avro values, written under `schema_id` and also read with any of `schemas`."""
-    return replace(PAYMENT_FEED, value=AvroValue(without(ENRICHED_PAYMENT, "transaction_id"), schema_id, schemas or {}))
+def avro_payment_feed(
+    schema_id: int, schemas: Mapping[int, WriterSchema] | None = None, required: tuple[str, ...] = ()
+) -> Feed:
+    """The payment feed with framed Avro values, written under `schema_id` and read with any of `schemas`."""
+    columns = without(ENRICHED_PAYMENT, "transaction_id")
+    return replace(PAYMENT_FEED, value=AvroValue(ENRICHED_SUBJECT, columns, schema_id, schemas, required))
 
 
 def avro_revenue_feed(schema_id: int, schemas: Mapping[int, WriterSchema] | None = None) -> Feed:
     """The revenue feed with its JSON key and framed Avro values."""
-    return replace(REVENUE_FEED, value=AvroValue(without(REVENUE_MINUTE, *WINDOW_KEY), schema_id, schemas or {}))
+    columns = without(REVENUE_MINUTE, *WINDOW_KEY)
+    return replace(REVENUE_FEED, value=AvroValue(REVENUE_SUBJECT, columns, schema_id, schemas))
+
+
+def as_registered(feed: Feed, registry: DataFrame) -> Feed:
+    """An Avro feed that writes what `registry` has under its schema id. Fails if that is missing."""
+    return replace(feed, value=feed.value.for_writing(registry))
 
 
 def encode_messages(rows: DataFrame, feed: Feed, *extra: str) -> DataFrame:

@@ -89,13 +89,17 @@ def topic_columns(payload: str) -> str:
     return f"msg_partition BIGINT, msg_offset BIGINT, msg_key {payload}, msg_value {payload}, received_at TIMESTAMP"
 
 
+_REGISTRY = "schema_id BIGINT, subject STRING, schema_version INT, schema_json STRING"
+
 INPUT_TABLES = {
     **{source.copy: source.columns for source in SOURCE_TABLES},
     **{source.log: source.log_columns for source in SOURCE_TABLES},
     "enriched_messages": topic_columns("STRING"),
     "revenue_messages": topic_columns("STRING"),
     "avro_changes": topic_columns("BINARY"),
-    "message_schemas": "schema_id BIGINT, subject STRING, schema_version INT, schema_json STRING",
+    "avro_enriched_messages": topic_columns("BINARY"),
+    "message_schemas": _REGISTRY,
+    "output_schemas": _REGISTRY,
     "dead_letters": (
         "ingested_at TIMESTAMP, source_table STRING, topic STRING, msg_partition BIGINT, msg_offset BIGINT, "
         "error STRING, raw_message STRING"

@@ -15,11 +15,17 @@ class WriterSchema(NamedTuple):
     definition: dict
 
 
-def writer_schemas(registry: DataFrame, subject: str) -> dict[int, WriterSchema]:
-    """The schemas of `subject` by id. Entries that are not JSON are left out, like ids never registered."""
-    entries = registry.where(F.col("subject") == subject).take(MAX_VERSIONS + 1)
+def writer_schemas(registry: DataFrame, subject: str, used: DataFrame | None = None) -> dict[int, WriterSchema]:
+    """The schemas of `subject` by id. Entries that are not JSON are left out, like ids never registered.
+
+    Of a subject with very many versions, only those are fetched whose `schema_id` occurs in `used`.
+    """
+    versions = registry.where(F.col("subject") == subject)
+    entries = versions.take(MAX_VERSIONS + 1)
+    if len(entries) > MAX_VERSIONS and used is not None:
+        entries = versions.join(used.distinct(), "schema_id", "left_semi").take(MAX_VERSIONS + 1)
     if len(entries) > MAX_VERSIONS:
-        raise ValueError(f"subject {subject} has more than {MAX_VERSIONS} schema versions")
+        raise ValueError(f"subject {subject} has more than {MAX_VERSIONS} schema versions in use")
     schemas = {}
     for entry in entries:
         try:

@@ -1,6 +1,7 @@
 """Consumers that load topics into serving tables and file what they can't parse."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -34,18 +35,27 @@ DEAD_LETTERS = Layout(
 )
 
 
-def start_serving(messages: DataFrame, feed: Feed, table: KeyedTable, letters: Table, progress: str) -> StreamingQuery:
+def start_serving(
+    messages: DataFrame,
+    feed: Feed,
+    table: KeyedTable,
+    letters: Table,
+    progress: str,
+    registry: Callable[[], DataFrame] | None = None,
+) -> StreamingQuery:
     """Insert each well-formed message into `table` and each other one into `letters`.
 
-    Tombstones are ignored if the table has no notion of deletes.
+    Tombstones are ignored if the table has no notion of deletes. An Avro feed's `registry` is read for each batch,
+    so a new writer schema needs no restart.
     """
 
-    def apply(decoded: DataFrame, batch: Batch) -> None:
-        with cached(decoded):
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        readable = replace(feed, value=feed.value.for_reading(registry(), rows)) if registry else feed
+        with cached(decode_messages(rows, readable)) as decoded:
             letters.append(dead_letters(decoded, feed), batch)
             table.upsert(well_formed(decoded) if table.layout.has_deletes else values_only(decoded), batch)
 
-    return for_each_batch(decode_messages(messages, feed), apply, progress)
+    return for_each_batch(messages, apply, progress)
 
 
 def start_dead_letter_routing(topics: Mapping[Feed, DataFrame], letters: Table, progress: str) -> StreamingQuery:
