@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most keys that are sent to every executor: about 200 MB of payment ids.
-MAX_BROADCAST_KEYS = 2_000_000
+# The most keys, and bytes of them, that are sent to every executor.
+MAX_BROADCAST_KEYS, MAX_BROADCAST_BYTES = 500_000, 32 * 2**20
+# The most keys that are written into a filter.
+MAX_FILTER_KEYS = 200
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,10 +33,13 @@ def join_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], h
 def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The `rows` that equal some row of `keys` in its columns.
 
-    This is how a small batch looks into a large table. The keys are counted: while they are few they are
-    broadcast, and the table is only scanned. Beyond that both sides are shuffled.
+    This is how a small batch looks into a large table. While the keys are few and small they are fetched once and
+    broadcast, and the table is only scanned; a handful of ids also reaches the scan as a filter. Beyond that both
+    sides are shuffled.
     """
-    wanted = keys.distinct()
-    if wanted.count() <= MAX_BROADCAST_KEYS:
-        wanted = F.broadcast(wanted)
-    return join_null_safe(rows, wanted, keys.columns, "left_semi")
+    few = keys.distinct().limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if len(few) > MAX_BROADCAST_KEYS or few.nbytes > MAX_BROADCAST_BYTES:
+        return join_null_safe(rows, keys.distinct(), keys.columns, "left_semi")
+    if len(few) <= MAX_FILTER_KEYS and keys.dtypes[0][1] in ("string", "bigint") and not few[0].null_count:
+        rows = rows.where(F.col(keys.columns[0]).isin(few[0].unique().to_pylist()))
+    return join_null_safe(rows, F.broadcast(keys.sparkSession.createDataFrame(few)), keys.columns, "left_semi")

@@ -11,25 +11,32 @@ from tillstream.operators.timeline import Timeline, first_after, last_before, su
 
 
 def as_of_join(
-    rows: DataFrame, versions: DataFrame, key: str, time: str, name: str, extend_first: bool = False
+    rows: DataFrame,
+    versions: DataFrame,
+    key: str,
+    time: str,
+    name: str,
+    extend_first: bool = False,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each row, as column `name`, the `version` of its key that was in force at its `time`.
 
     `versions` has the columns `key`, `committed_at`, `seq` and `version`, which is never null. Of versions
     committed together, the highest seq counts. A row earlier than all of them gets null, or the first
-    version with `extend_first`.
+    version with `extend_first`. If `rows` are costly, hot keys can be looked for in rows `like` them, which
+    have the same first column, keys and times.
     """
     entries = versions.selectExpr(
         key, "unix_micros(committed_at) AS _time", "0 AS _side", "seq AS _tie", "version AS _version"
     )
     # The hash of a row's first column lets a crowd of rows with one key and time be cut into chunks as well.
-    probes = rows.selectExpr("*", f"unix_micros({time}) AS _time", "1 AS _side", f"xxhash64({rows.columns[0]}) AS _tie")
-    merged = probes.unionByName(entries.distinct(), allowMissingColumns=True)
+    placed = ("*", f"unix_micros({time}) AS _time", "1 AS _side", f"xxhash64({rows.columns[0]}) AS _tie")
+    merged = rows.selectExpr(*placed).unionByName(entries.distinct(), allowMissingColumns=True)
     if extend_first:
         firsts = entries.groupBy(key, "_side").agg(F.expr("min_by(_version, struct(_time, _tie)) AS _version"))
         # Their missing time sorts before all others.
         merged = merged.unionByName(firsts, allowMissingColumns=True)
-    as_delivered = probes.unionByName(entries, allowMissingColumns=True)
+    as_delivered = (rows if like is None else like).selectExpr(*placed).unionByName(entries, allowMissingColumns=True)
     timeline = Timeline.of(merged, [key], ["_time", "_side", "_tie"], like=as_delivered)
     return timeline.scan(**{name: last_before("_version")}).rows.where("_side = 1").selectExpr(*rows.columns, name)
 
