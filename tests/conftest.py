@@ -32,15 +32,21 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """Enough rows to judge the accuracy of sketches and models."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

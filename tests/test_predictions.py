@@ -58,6 +58,23 @@ def test_fraud_scores_ignore_statuses_later_payments_and_later_labels(spark, awk
     assert altered == pytest.approx({key: original[key] for key in altered}, abs=1e-9)
 
 
+def test_failure_chances_ignore_update_times_later_payments_and_their_own_outcomes(spark, awkward_dir, tmp_path):
+    tables, swapped = awkward.tables(), {"FAILED": "SUCCESS", "SUCCESS": "FAILED"}
+    kept = [row for row in tables["source_transactions"] if (row["transaction_time"] or 0) <= awkward.at("2024-02-16")]
+    for row in kept:
+        row["updated_at"] = None
+        if (row["transaction_time"] or 0) >= awkward.at("2024-01-01"):
+            row["status"] = swapped.get(row["status"], row["status"])
+
+    def chances(data_dir):
+        return dict(tuples(predictions.payment_failure_prediction(spark, data_dir).drop("failed")).keys())
+
+    original = chances(awkward_dir)
+    altered = chances(awkward.write_tables(tmp_path, {**tables, "source_transactions": kept}))
+    assert 0 < len(altered) < len(original)
+    assert altered == pytest.approx({key: original[key] for key in altered}, abs=1e-9)
+
+
 def test_segments_are_compact_and_can_be_assigned_from_the_saved_model(spark, large_dir, tmp_path):
     result = predictions.customer_segments(spark, large_dir, tmp_path)
     traits = f"""

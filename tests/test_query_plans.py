@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tillstream.operators.enrich import enrich_customer, enrich_merchant
 from tillstream.operators.joins import join_aggregate
 from tillstream.plans import audits, processing, reports, risk
 
@@ -50,14 +51,29 @@ def test_trailing_totals_pair_no_rows(spark, awkward_dir, plan):
     )
 
 
-def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, plan):
+@pytest.fixture
+def session(spark):
+    """Without automatic broadcasts, and with thresholds at which small tables count as skewed."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "30")
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
+    return session
+
+
+def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(session, plan):
     rows = session.range(0, 60_000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
     joined = join_aggregate(rows, rows.groupBy("key").count(), ["key"])
     assert joined.toArrow().num_rows == 60_000
     assert "SortMergeJoin(skew=true)" in plan(joined)
+
+
+def test_enrichment_splits_a_hot_merchant_and_missing_customer_ids(session, plan):
+    ids = ("if(id % 3 = 0, NULL, id) AS customer_id", "if(id % 3 = 1, 0, id) AS merchant_id", "xxhash64(id) AS value")
+    names = ("id AS customer_id", "id AS merchant_id", "'' full_name", "'' city", "'' merchant_name", "'' category")
+    payments, dimension = (session.range(0, 60_000, numPartitions=4).selectExpr(*columns) for columns in (ids, names))
+    enriched = enrich_merchant(enrich_customer(payments, dimension), dimension)
+    assert enriched.toArrow().num_rows == 60_000
+    assert len(re.findall(r"\(\d+\) SortMergeJoin\(skew=true\)", plan(enriched))) == 2
