@@ -1,9 +1,9 @@
 import json
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from tests import awkward
 from tests.comparing import assert_same, tuples
-from tillstream.plans.monitors import revenue_anomalies
+from tillstream.plans.monitors import anomaly_watch_levels, revenue_anomalies
 
 MONDAY = datetime(2024, 1, 1)
 OPENING_HOURS = (9, 13, 17)
@@ -55,3 +55,14 @@ def test_breaks_in_rhythm_are_flagged_but_the_rhythm_itself_is_not(spark, tmp_pa
     assert (1, 25, 9, "silence") in findings(deliver(day for day in range(38) if day != 25))
     deliver(range(38, 49))
     assert_same(deliver([25]), at_once)
+
+
+def test_merchants_with_too_little_history_are_visible(spark, tmp_path):
+    def levels(day):
+        now = MONDAY.replace(tzinfo=UTC) + timedelta(days=day)
+        result = anomaly_watch_levels(spark, data_dir, now, min_payments=100)
+        return dict(tuples(result.select("merchant_id", "watched_for")).keys())
+
+    data_dir = awkward.write_tables(tmp_path, messages(range(14)))
+    assert levels(13) == dict.fromkeys(PAYMENTS, "nothing")
+    assert levels(14) == dict.fromkeys(PAYMENTS, "everything") | {5: "rushes"}

@@ -2,18 +2,25 @@
 
 import time
 from collections import Counter
+from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
 from tests.awkward import change, payment
-from tests.comparing import tuples
+from tests.comparing import assert_same, run_sql, tuples
 from tillstream.plans.monitors import stream_failure_spikes
 from tillstream.plans.processing import merchant_revenue_stream, watermarked_merchant_revenue
+from tillstream.plans.processing_sql import MERCHANT_REVENUE_STREAM_SQL
+from tillstream.sources.files import BATCH_BYTES_SETTING
 from tillstream.streaming.fan_out import FanOut, FanOutSettings
+from tillstream.streaming.reorder import RELEASE_ROWS_SETTING
 from tillstream.streaming.runner import TRIGGER_SETTING
 
+AT_ONCE = timedelta(0)
+
 
 @pytest.fixture
 def deliver(tmp_path):
@@ -21,8 +28,8 @@ def deliver(tmp_path):
     return lambda *changes: awkward.write_tables(tmp_path / "data", {"transaction_changes": list(changes)})
 
 
-def paid(seq, clock, amount):
-    return change(seq, None, payment(f"p{seq}", f"2024-01-05 {clock}", amount))
+def paid(seq, clock, amount, status="SUCCESS"):
+    return change(seq, None, payment(f"p{seq}", f"2024-01-05 {clock}", amount, status), f"2024-01-05 {clock}")
 
 
 def minutes(result):
@@ -31,7 +38,7 @@ def minutes(result):
 
 def test_a_minute_closes_five_seconds_after_its_end_and_is_written_once(spark, tmp_path, deliver):
     def run(*changes, **options):
-        result = merchant_revenue_stream(spark, deliver(*changes), tmp_path / "work", **options)
+        result = merchant_revenue_stream(spark, deliver(*changes), tmp_path / "work", reordering=AT_ONCE, **options)
         assert result.count() == len(minutes(result))
         return minutes(result)
 
@@ -44,13 +51,37 @@ def test_a_minute_closes_five_seconds_after_its_end_and_is_written_once(spark, t
 
 
 def test_a_change_that_missed_its_batch_counts_once(spark, tmp_path, deliver):
-    overtaken = {**paid(1, "09:00:10", "1"), "published_at": awkward.at("2024-02-24 00:00:01")}
+    overtaken = paid(1, "09:00:10", "1")
     merchant_revenue_stream(spark, deliver(paid(2, "09:00:11", "2")), tmp_path / "work")
     merchant_revenue_stream(spark, deliver(overtaken), tmp_path / "work")
     result = merchant_revenue_stream(spark, deliver(overtaken), tmp_path / "work", end_of_input=True)
     assert minutes(result) == {"09:00": 3}
 
 
+def test_a_change_overtaken_beyond_the_allowance_is_kept_for_repair_but_a_replay_is_not(spark, tmp_path, deliver):
+    released = paid(2, "09:00:11", "2")
+    merchant_revenue_stream(spark, deliver(released, paid(3, "11:00:11", "4")), tmp_path / "work")
+    merchant_revenue_stream(spark, deliver(paid(1, "09:00:10", "1"), released), tmp_path / "work")
+    assert pq.read_table(tmp_path / "work/tables/straggling_changes/data")["seq"].to_pylist() == [1]
+
+
+def test_a_log_cut_in_arrival_order_gives_the_minutes_of_the_whole_log(spark, tmp_path, large_dir):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, 1)
+    session.conf.set(RELEASE_ROWS_SETTING, 20_000)
+    log, folder = pq.read_table(f"{large_dir}/transaction_changes.parquet"), tmp_path / "transaction_changes.parquet"
+    folder.mkdir()
+    pq.write_table(pq.read_table(f"{large_dir}/merchants.parquet"), tmp_path / "merchants.parquet")
+    # Many changes overtake each other around the row at which the first run stops.
+    for stretches in ([(0, 12_444)], [(12_444, 30_000), (30_000, None)]):
+        for start, end in stretches:
+            pq.write_table(log[start:end], folder / f"{start}.parquet")
+        result = merchant_revenue_stream(session, str(tmp_path), tmp_path / "work", end_of_input=end is None)
+    assert_same(result, run_sql(large_dir, MERCHANT_REVENUE_STREAM_SQL))
+    assert len(list(tmp_path.glob("work/progress/*/commits/[0-9]"))) == 3
+    assert len(list(tmp_path.glob("work/tables/open_windows/commits/*.json"))) == 3
+
+
 def test_the_watermark_drops_only_what_is_late_for_a_closed_minute(spark, tmp_path, deliver):
     def run(*changes):
         return minutes(watermarked_merchant_revenue(spark, deliver(*changes), tmp_path / "work"))
@@ -58,7 +89,8 @@ def test_the_watermark_drops_only_what_is_late_for_a_closed_minute(spark, tmp_pa
     second = paid(2, "09:01:50", "10")
     assert run(paid(1, "09:00:10", "1"), second) == {"09:00": 1}
     late, early_in_open_minute = paid(3, "09:00:20", "2"), paid(4, "09:01:01", "20")
-    assert run(second, late, early_in_open_minute, paid(5, "09:02:05", "100")) == {"09:00": 1, "09:01": 30}
+    pending = paid(5, "09:02:05", "100", "PENDING")
+    assert run(second, late, early_in_open_minute, pending) == {"09:00": 1, "09:01": 30}
 
 
 def test_the_main_job_names_all_missing_settings_before_it_starts():
@@ -69,11 +101,12 @@ def test_the_main_job_names_all_missing_settings_before_it_starts():
 def test_a_running_job_picks_up_new_changes_and_new_merchants(spark, tmp_path, deliver):
     session = spark.newSession()
     session.conf.set(TRIGGER_SETTING, "200 milliseconds")
-    job = FanOut(session, FanOutSettings(deliver(paid(1, "09:00:10", "1")), *(f"{tmp_path}/{name}" for name in "abc")))
+    settings = FanOutSettings(deliver(paid(1, "09:00:10", "1")), *(f"{tmp_path}/{name}" for name in "abc"))
+    job = FanOut(session, settings, reordering=AT_ONCE)
 
-    def wait_until_applied(seq):
+    def wait_until_applied(count):
         deadline = time.monotonic() + 300
-        while job.revenue.open_windows.notes().get("seq") != seq:
+        while job.revenue.buffer.waiting.notes().get("ranges") != count:
             assert not query.awaitTermination(0.2) and time.monotonic() < deadline
 
     query = job.start()
@@ -87,7 +120,7 @@ def test_a_running_job_picks_up_new_changes_and_new_merchants(spark, tmp_path, d
     assert tuples(job.enriched.current().select("transaction_id", "merchant_name")) == Counter(
         [("p1", None), ("p2", "New")]
     )
-    assert minutes(job.revenue.output.read()) == {"09:00": 1}
+    assert minutes(job.minutes.read()) == {"09:00": 1}
 
 
 def test_a_late_outcome_turns_a_later_hour_into_a_spike(spark, tmp_path, deliver):

@@ -53,8 +53,7 @@ def test_expiry_removes_files_and_leaves_young_months_alone(spark, awkward_dir,
     assert [months_written(table, commit) for commit in (1, 2, 3)] == [{"202402", "202403"}, {"202401"}, set()]
 
 
-def test_compaction_counts_every_appended_row_and_then_finds_nothing_more(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillstream.storage.table.FOLDERS_PER_CLASS", 2)
+def test_compaction_counts_every_appended_row_and_then_finds_nothing_more(spark, awkward_dir, tmp_path):
     session = spark.newSession()
     session.conf.set(BATCH_BYTES_SETTING, 1)
     for part in awkward.deliveries(in_log_order=False):
@@ -101,7 +100,7 @@ def test_a_second_replay_adds_nothing(spark, awkward_dir, tmp_path):
     assert unresolved.count() == sum(row["letter_count"] for row in outcomes if row not in recovered)
 
 
-def test_defaults_fill_absent_columns_but_not_nulls(spark, tmp_path):
+def test_each_load_is_taken_once_and_defaults_fill_absent_columns_but_not_nulls(spark, tmp_path):
     loads = {
         "short": "5 AS amount",
         "nulls": "string(NULL) AS currency, timestamp(NULL) AS updated_at",
@@ -109,7 +108,8 @@ def test_defaults_fill_absent_columns_but_not_nulls(spark, tmp_path):
     }
     for name, columns in loads.items():
         spark.sql(f"SELECT '{name}' AS transaction_id, {columns}").write.parquet(f"{tmp_path}/{name}")
-    loaded = ingestion.load_payment_files(spark, str(tmp_path), list(loads))
+    for names in (["short"], list(loads), list(loads)):
+        loaded = ingestion.load_payment_files(spark, str(tmp_path), names, tmp_path / "work")
     now = datetime(2024, 3, 1)
     assert sorted(tuples(loaded.select("transaction_id", "amount", "currency", "updated_at", "ingested_at"))) == [
         ("nulls", None, None, None, now),

@@ -1,5 +1,8 @@
 """Streams end with the same result however their input is split, and wherever they crash."""
 
+from datetime import timedelta
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,6 +16,7 @@ from tillstream.storage.table import Table
 
 IN_ANY_ORDER = [
     "archive_raw_changes",
+    "backfill_then_follow_changes",
     "changes_to_serving_tables",
     "enrich_transactions_stream",
     "route_dead_letters",
@@ -29,7 +33,8 @@ IN_ANY_ORDER = [
     "stream_velocity_alerts",
     "upsert_transactions_final",
 ]
-IN_LOG_ORDER = ["fan_out_enriched_and_revenue", "merchant_revenue_stream"]
+# These put changes back in log order, which for shuffled parts takes an allowance as long as the log.
+REORDERING = ["fan_out_enriched_and_revenue", "merchant_revenue_stream"]
 CRASH = "crash staged by the test"
 
 
@@ -53,9 +58,12 @@ def crashing_folders():
 def results(spark, tmp_path_factory, crashing_folders, side_by_side):
     root = tmp_path_factory.mktemp("restarts")
 
-    def run_in_parts(name):
-        job, data_dir, work_dir = JOBS[name], f"{root}/{name}/data", f"{root}/{name}/work"
-        first, second, third = awkward.deliveries(name in IN_LOG_ORDER)
+    def run_in_parts(name, in_log_order):
+        folder = f"{root}/{name}-{in_log_order}"
+        job, data_dir, work_dir = JOBS[name], f"{folder}/data", f"{folder}/work"
+        if name in REORDERING and not in_log_order:
+            job = partial(job, reordering=timedelta(days=365))
+        first, second, third = awkward.deliveries(in_log_order)
         job(spark, awkward.write_tables(data_dir, first), work_dir)
 
         awkward.write_tables(data_dir, second)
@@ -64,22 +72,25 @@ def results(spark, tmp_path_factory, crashing_folders, side_by_side):
             try:
                 job(spark, data_dir, work_dir)
                 break
-            except StreamingQueryException as error:
+            except (RuntimeError, StreamingQueryException) as error:
                 assert CRASH in str(error)
         else:
             pytest.fail("restarts keep repeating a commit")
         crashing_folders.remove(work_dir)
 
-        ending = {"end_of_input": True} if name in IN_LOG_ORDER else {}
+        ending = {"end_of_input": True} if name in REORDERING else {}
         return job(spark, awkward.write_tables(data_dir, third), work_dir, **ending).drop("error").toArrow()
 
     return side_by_side(test_result_survives_splits_and_crashes, run_in_parts)
 
 
-@pytest.mark.parametrize("name", IN_LOG_ORDER + IN_ANY_ORDER)
-def test_result_survives_splits_and_crashes(results, awkward_dir, name):
+@pytest.mark.parametrize(
+    ("name", "in_log_order"),
+    [(name, True) for name in REORDERING] + [(name, False) for name in REORDERING + IN_ANY_ORDER],
+)
+def test_result_survives_splits_and_crashes(results, awkward_dir, name, in_log_order):
     statement = MALFORMED_MESSAGES_SQL if name == "route_dead_letters" else STATEMENTS[name]
-    assert_same(results[name,].result(), run_sql(awkward_dir, statement))
+    assert_same(results[name, in_log_order].result(), run_sql(awkward_dir, statement))
 
 
 def test_a_backlog_is_read_in_bounded_batches_and_replays_may_be_spread(spark, tmp_path, awkward_dir):

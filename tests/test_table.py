@@ -9,9 +9,11 @@ from pyspark.errors import PySparkException
 from tests.comparing import assert_same, tuples
 from tillstream import scratch
 from tillstream.operators.versions import HighestSinceDelete, LastWins
+from tillstream.plans.upkeep import compact_tables
 from tillstream.storage.keyed import KeyedTable
 from tillstream.storage.layout import KeyedLayout, Layout, by_month
 from tillstream.storage.table import Batch, Table
+from tillstream.storage.workspace import Workspace
 
 MONTHLY = Layout("id BIGINT, time TIMESTAMP", by_month("time"), sort_by=("id",))
 
@@ -80,29 +82,59 @@ def test_purge_deletes_only_what_the_same_object_wrote(spark, tmp_path):
     assert contents(table) == Counter([(4, 202401), (3, 202402)])
 
 
-def test_many_small_upserts_are_gathered(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillstream.storage.table.FOLDERS_PER_CLASS", 4)
+def test_the_compaction_job_gathers_crowded_partitions_of_any_table(spark, tmp_path):
     layout = KeyedLayout(
         "id BIGINT, value INT, revision BIGINT, is_deleted BOOLEAN", rule=LastWins(("id",), ("revision",))
     )
-    table = KeyedTable(spark, tmp_path, layout)
+    workspace = Workspace(spark, tmp_path)
+    keyed, monthly = workspace.inside("job").keyed_table("keyed", layout), workspace.table("monthly", MONTHLY)
     for value in range(5):
-        table.upsert(
+        keyed.upsert(
             spark.sql(f"SELECT {value % 2} AS id, {value} AS value, {value == 3} AS is_deleted"), Batch("w", value)
         )
-    assert len(table.read().inputFiles()) == 2 and table.has(Batch("w", 4))
-    assert tuples(table.current()) == Counter([(0, 4)])
-
-
-def test_large_folders_are_never_gathered(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillstream.storage.table.FOLDERS_PER_CLASS", 2)
-    monkeypatch.setattr("tillstream.storage.table.SIZE_CLASSES", (10_000,))
-    table = Table(spark, tmp_path, Layout("id BIGINT"))
-    for count in (20_000, 1, 20_000, 1):
-        table.append(spark.range(count).coalesce(1))
-    assert table.read().count() == 40_002
-    commits = sorted(Path(file).parent.name[:8] for file in table.read().inputFiles())
-    assert commits == ["commit=1", "commit=3", "commit=5"]
+        monthly.append(rows(spark, (value, 1 + (value == 4))))
+    assert compact_tables(spark, tmp_path, min_folders=4).count() == 9
+    assert keyed.read().count() == 2 and keyed.has(Batch("w", 4))
+    assert tuples(keyed.current()) == Counter([(0, 4)])
+    assert sorted(Path(file).parts[-3][:8] for file in monthly.read().inputFiles()) == ["commit=5", "commit=6"]
+    assert len(contents(monthly)) == 5
+
+
+def test_reading_by_hours_keeps_every_row_in_the_spans(spark, tmp_path):
+    table = Table(spark, tmp_path, MONTHLY)
+    table.append(spark.range(4_000).selectExpr("id", "timestamp_seconds(id * 1800) AS time"))
+    spans = spark.range(40).selectExpr("timestamp_seconds(id * id * 3600) AS start", "if(id < 39, start, NULL) AS end")
+    found = {id_ for (id_,) in tuples(table.read(table.hours_spanning(spans, "start", "end")).select("id"))}
+    assert found >= {2 * n * n + half for n in range(40) for half in (0, 1)} | set(range(2 * 39 * 39, 4_000))
+    assert len(found) < 1_600
+
+
+@pytest.mark.parametrize(
+    "rule", [LastWins(("id",), ("seq",)), HighestSinceDelete(("id",), ("seq",), rank="time")], ids=repr
+)
+def test_one_month_reads_right_when_rows_are_deleted_or_move_and_skips_other_months(spark, tmp_path, rule):
+    def upsert(*versions):
+        given = spark.createDataFrame(versions, "id BIGINT, seq BIGINT, month INT")
+        time = "make_timestamp(2024, month, 9, 0, 0, 0, 'UTC') AS time"
+        table.upsert(given.selectExpr("id", "seq", time, "month IS NULL AS is_deleted"))
+
+    def ids_in(month):
+        return sorted(row.id for row in table.current_in([month]).collect())
+
+    columns = "id BIGINT, seq BIGINT, time TIMESTAMP, is_deleted BOOLEAN"
+    table = KeyedTable(spark, tmp_path, KeyedLayout(columns, by_month("time"), rule=rule))
+    upsert(*((id_, 1, 1) for id_ in (1, 1, 2, 3, 4, 5)), (2, 2, None), (3, 2, 2), (6, 1, 3))
+    assert ids_in(202401) == [1, 4, 5]
+    for _ in range(2):
+        table.consolidate()
+    assert table.version() == 2 and table.read().count() == 6
+    assert [path.name for path in tmp_path.glob("data/commit=2-*/month_key=*")] == ["month_key=202401"]
+
+    upsert((4, 3, None), (5, 3, 2))
+    assert ids_in(202401) == [1] and ids_in(202402) == [3, 5]
+    assert not any("commit=1-" in file for file in table.current_in([202401]).inputFiles())
+    upsert((2, 1, 1), (3, 1, 1), (7, 4, 1))
+    assert ids_in(202401) == [1, 7]
 
 
 @pytest.mark.parametrize(

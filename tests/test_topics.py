@@ -5,7 +5,9 @@ from collections import Counter
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
-from tests import slow_avro
+import pytest
+
+from tests import awkward, slow_avro
 from tests.comparing import assert_same, records, run_sql, tuples
 from tillstream.operators.messages import avro_payment_feed, avro_revenue_feed, decode_messages, encode_messages
 from tillstream.plans import topics
@@ -66,6 +68,20 @@ def test_avro_upserts_are_byte_exact(spark, awkward_dir):
     assert tuples(topics.encode_avro_upserts(spark, awkward_dir)) == expected
 
 
+@pytest.mark.parametrize(
+    "publisher", [topics.encode_enriched_upserts, topics.encode_avro_upserts, topics.encode_revenue_messages]
+)
+def test_a_publisher_that_runs_again_sends_only_what_is_new(spark, tmp_path, publisher):
+    def published(*numbers):
+        payments = {number: awkward.payment(f"p{number}", f"2024-01-05 09:0{number}") for number in numbers}
+        changes = [awkward.change(number, None, row) for number, row in payments.items()]
+        tables = {"source_transactions": list(payments.values()), "transaction_changes": changes}
+        data_dir = awkward.write_tables(tmp_path / "data", {**tables, "customers": [], "merchants": []})
+        return publisher(spark, data_dir, tmp_path / "work").count()
+
+    assert [published(1, 2), published(), published(3)] == [2, 2, 3]
+
+
 def test_avro_upserts_reach_the_serving_table_by_the_registered_schema(spark, sample_dir, tmp_path):
     topics.encode_avro_upserts(spark, sample_dir, tmp_path)
     workspace = Workspace(spark, tmp_path)

@@ -20,6 +20,7 @@ from tillstream.plans import (
     risk,
     serving,
     topics,
+    upkeep,
 )
 from tillstream.session import build_session
 from tillstream.streaming.runner import TRIGGER_SETTING
@@ -30,6 +31,7 @@ _JOB_MODULES = (
     topics,
     serving,
     dead_letters,
+    upkeep,
     replicas,
     audits,
     operations,

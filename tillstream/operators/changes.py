@@ -69,11 +69,6 @@ def snapshot_events(rows: DataFrame, source: SourceTable, taken_at: datetime) ->
     return events.withColumns({"committed_at": F.lit(taken_at), "published_at": F.lit(taken_at)})
 
 
-def snapshot_then_changes(rows: DataFrame, changes: DataFrame, source: SourceTable, taken_at: datetime) -> DataFrame:
-    """The snapshot of a table followed by each change that the snapshot doesn't contain yet."""
-    return snapshot_events(rows, source, taken_at).unionByName(once(committed_since(changes, taken_at)))
-
-
 def signed_images(changes: DataFrame) -> DataFrame:
     """One row per `image` of each change, with `sign` -1 for the before-image and 1 for the after-image."""
     return changes.selectExpr("*", "stack(2, -1, before, 1, after) AS (sign, image)").where("image IS NOT NULL")

@@ -5,6 +5,8 @@ times the hour's share of such a day. Windows run over one row per merchant and
 however busy the merchant is.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,6 @@ from tillstream.functions.payments import total
 from tillstream.functions.times import DAY, HOUR, cut_to, period_number
 
 HISTORY_DAYS = 28
-MIN_HISTORY_DAYS = 14
 # An hour's verdict depends on nothing older: a silence is followed for one history, and each day needs another.
 LOOKBACK_DAYS = 2 * HISTORY_DAYS
 # Factors and shares stay near their broader average until about this many payments speak for another value.
@@ -24,8 +25,6 @@ RUSH_MIN_PAYMENTS = 5
 RUSH_MIN_FACTOR = 2
 # Revenue also surges without a rush of payments if it is this many times that of the best hour in the history.
 RECORD_FACTOR = 10
-# Records and silences are judged only for merchants with this many payments in their history.
-REGULAR_PAYMENTS = 10
 
 _BY_DAY = "PARTITION BY merchant_id ORDER BY day"
 _FRAME = f"RANGE BETWEEN {HISTORY_DAYS} PRECEDING AND 1 PRECEDING"
@@ -33,6 +32,18 @@ _HISTORY = f"OVER ({_BY_DAY} {_FRAME})"
 _SAME_WEEKDAYS = f"OVER (PARTITION BY merchant_id, pmod(day, 7) ORDER BY day {_FRAME})"
 
 
+@dataclass(frozen=True)
+class Evidence:
+    """What a merchant's history must hold: `days` since its start for any verdict, `payments` for all but rushes."""
+
+    days: int = 14
+    payments: int = 10
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.days <= HISTORY_DAYS:
+            raise ValueError(f"between 1 and {HISTORY_DAYS} days of history can be asked for")
+
+
 def merchant_days(minutes: DataFrame) -> DataFrame:
     """Served minutes as one row per merchant and day, with the `revenue` and `payments` of its active `hours`."""
     day, hour = cut_to("window_start", DAY), F.pmod(period_number("window_start", HOUR), F.lit(24))
@@ -45,13 +56,26 @@ def merchant_days(minutes: DataFrame) -> DataFrame:
     )
 
 
-def find_anomalies(days: DataFrame, now: int) -> DataFrame:
+def watch_levels(days: DataFrame, today: int, needed: Evidence) -> DataFrame:
+    """What each merchant is `watched_for` on the epoch day `today`: 'everything', 'rushes' or 'nothing'."""
+    dated = days.where("size(hours) > 0").selectExpr("*", f"{today} - unix_seconds(day_start) DIV 86400 AS age")
+    in_history = f"FILTER (WHERE age BETWEEN 1 AND {HISTORY_DAYS})"
+    histories = dated.groupBy("merchant_id").agg(
+        F.expr(f"coalesce(max(age) {in_history}, 0) AS known_days"),
+        F.expr(f"coalesce(sum({_added('map_values(hours).payments')}) {in_history}, 0) AS known_payments"),
+    )
+    level = F.when(F.col("known_days") < needed.days, "nothing")
+    level = level.when(F.col("known_payments") < needed.payments, "rushes").otherwise("everything")
+    return histories.withColumn("watched_for", level)
+
+
+def find_anomalies(days: DataFrame, now: int, needed: Evidence) -> DataFrame:
     """The surges and silences in `merchant_days`. Hours before the epoch hour `now` are complete.
 
     A surge shows as soon as an hour's running total is out of line. A silence is reported once, in the complete
     hour by which the payments missed since the last one are too many for chance.
     """
-    scored = _expected_hours(_with_history(_with_quiet_days(days, now // 24)), now).selectExpr(
+    scored = _expected_hours(_with_history(_with_quiet_days(days, now // 24), needed), now).selectExpr(
         "*",
         f"""CASE WHEN payments >= {RUSH_MIN_PAYMENTS} AND payments >= {RUSH_MIN_FACTOR} * expected
                  THEN sqrt(2 * abs(payments * ln(payments / expected) - payments + expected)) END AS rush""",
@@ -107,14 +131,14 @@ def _by_hour(days: str) -> str:
         seen -> seen.total - greatest(seen.top - seen.next - 1, 0)))"""
 
 
-def _with_history(days: DataFrame) -> DataFrame:
+def _with_history(days: DataFrame, needed: Evidence) -> DataFrame:
     """The days that can be judged, with what their history says: the `expected_total` and its hourly `shares`."""
     history = days.selectExpr(
         "merchant_id",
         "day",
         "today.hours",
         f"day - min(nvl2(today, day, NULL)) {_HISTORY} AS known_days",
-        f"sum(today.payments) {_HISTORY} >= {REGULAR_PAYMENTS} AS is_regular",
+        f"sum(today.payments) {_HISTORY} >= {needed.payments} AS is_regular",
         f"sum(today.revenue) {_HISTORY} / sum(today.payments) {_HISTORY} AS mean_amount",
         f"max(today.best_hour) {_HISTORY} AS best_hour",
         f"max(today.last_hour) {_HISTORY} AS active_before",
@@ -123,7 +147,7 @@ def _with_history(days: DataFrame) -> DataFrame:
     )
     may_rush = f"array_max(map_values(hours).payments) >= {RUSH_MIN_PAYMENTS}"
     profiles = (
-        history.where(f"known_days >= {MIN_HISTORY_DAYS} AND (is_regular OR {may_rush})")
+        history.where(f"known_days >= {needed.days} AND (is_regular OR {may_rush})")
         .withColumns({name: F.expr(_by_hour(name)) for name in ("past", "alike")})
         .withColumns({f"{name}_total": F.expr(_added(name)) for name in ("past", "alike")})
     )

@@ -30,8 +30,16 @@ class LastWins:
     keys: tuple[str, ...]
     order: tuple[str, ...]
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return *self.keys, *self.order
+
+    def deciding(self, versions: DataFrame) -> DataFrame:
+        """Each key's last version, be it a delete or not."""
+        return latest(versions, self.keys, self.order)
+
     def resolve(self, versions: DataFrame) -> DataFrame:
-        winners = latest(versions, self.keys, self.order)
+        winners = self.deciding(versions)
         return winners.where(f"NOT {DELETED}").drop(DELETED) if DELETED in versions.columns else winners
 
     def fold(self, versions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -47,6 +55,15 @@ class HighestSinceDelete:
     order: tuple[str, ...]
     rank: str
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return *self.keys, *self.order, self.rank
+
+    def deciding(self, versions: DataFrame) -> DataFrame:
+        """Each key's winner, and its last delete, which stays to stop late old versions."""
+        winners = self.resolve(versions).withColumn(DELETED, F.lit(False))
+        return winners.unionByName(latest(versions.where(DELETED), self.keys, self.order))
+
     def resolve(self, versions: DataFrame) -> DataFrame:
         position = _struct(self.order)
         deletes = versions.where(DELETED).groupBy(*self.keys).agg(F.expr(f"max({position}) AS _deleted_at"))

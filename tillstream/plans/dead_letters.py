@@ -14,6 +14,7 @@ from tillstream.sources.files import read_table, stream_table
 from tillstream.storage.layout import Layout, by_month
 from tillstream.storage.maintenance import expire
 from tillstream.storage.workspace import Workspace
+from tillstream.streaming.live import LETTER_LIFETIME
 from tillstream.streaming.runner import catch_up, wait_for
 from tillstream.streaming.serving import DEAD_LETTERS, start_dead_letter_routing
 
@@ -24,7 +25,6 @@ RETRY_FEED = Layout(f"{_POSITION}, msg_key STRING, msg_value STRING", sort_by=PO
 LAST_REPLAY = Layout(
     f"{_POSITION}, letter_count BIGINT, first_failed_at TIMESTAMP, outcome STRING, msg_key STRING, msg_value STRING"
 )
-LETTER_LIFETIME = timedelta(days=30)
 
 
 def route_dead_letters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

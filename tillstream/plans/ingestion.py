@@ -1,15 +1,16 @@
 """Jobs that bring payments and their changes in."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.payments import TOTAL, is_valid, verdict
 from tillstream.operators.avro import decode_changes
-from tillstream.operators.changes import committed_since, once, snapshot_then_changes, unwrap_changes
+from tillstream.operators.changes import compact_changes, unwrap_changes
 from tillstream.operators.defaults import combine_loads
 from tillstream.operators.messages import MESSAGE_ORDER
 from tillstream.operators.timeline import Timeline, sum_before
@@ -17,10 +18,9 @@ from tillstream.plans.dates import COPY_TIME, NOW
 from tillstream.schemas import SOURCE_TABLES, TRANSACTIONS
 from tillstream.sources.files import read_table, stream_table
 from tillstream.storage.layout import Layout
-from tillstream.storage.table import INITIAL_LOAD
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming import ingest
-from tillstream.streaming.runner import wait_for
+from tillstream.streaming.runner import run_stages, wait_for
 
 CLEAN_PAYMENTS = Layout(TRANSACTIONS.columns)
 QUARANTINE = Layout(f"{TRANSACTIONS.columns}, verdict STRING")
@@ -32,29 +32,29 @@ def capture_snapshot_then_changes(
 ) -> DataFrame:
     """Write one change feed per source table, and return all events numbered per row.
 
-    The first start writes a snapshot event for every copied row and then the changes made since the copy.
-    Later starts add only the changes that a feed doesn't have yet.
+    The first start writes a snapshot event for every copied row. Streams then add each change made since the copy,
+    and on later starts read only the files that are new.
     """
     workspace = Workspace(spark, work_dir)
-    events = []
-    for source in SOURCE_TABLES:
-        feed = workspace.table(f"{source.name}_feed", Layout(source.log_columns))
-        log = read_table(spark, data_dir, source.log)
-        if feed.has(INITIAL_LOAD):
-            written = feed.read().select("seq").dropna()
-            feed.append(once(committed_since(log, copied_at)).join(written, "seq", "left_anti"))
-        else:
-            copy = read_table(spark, data_dir, source.copy)
-            feed.append(snapshot_then_changes(copy, log, source, copied_at), INITIAL_LOAD)
-        events.append(
-            feed.read().selectExpr(
-                f"'{source.name}' AS table_name",
-                f"string({source.key}) AS row_key",
-                "op",
-                "seq",
-                "after IS NULL AS is_delete",
-            )
+    feeds = {source: workspace.table(f"{source.name}_feed", Layout(source.log_columns)) for source in SOURCE_TABLES}
+
+    def start_feeds() -> Iterator[StreamingQuery]:
+        for source, feed in feeds.items():
+            copy, log = read_table(spark, data_dir, source.copy), stream_table(spark, data_dir, source.log)
+            progress = workspace.progress(f"{source.name}_feed")
+            yield ingest.start_snapshot_then_changes(copy, log, source, copied_at, feed, progress)
+
+    run_stages(spark, start_feeds)
+    events = (
+        feed.read().selectExpr(
+            f"'{source.name}' AS table_name",
+            f"string({source.key}) AS row_key",
+            "op",
+            "seq",
+            "after IS NULL AS is_delete",
         )
+        for source, feed in feeds.items()
+    )
     timeline = Timeline.of(reduce(DataFrame.union, events), ["table_name", "row_key"], ["seq"])
     numbered = timeline.scan(earlier=sum_before("1")).rows
     return numbered.selectExpr("table_name", "row_key", "earlier + 1 AS event_number", "op", "seq", "is_delete")
@@ -151,7 +151,18 @@ def validate_transactions(spark: SparkSession, data_dir: str, work_dir: str | No
 def load_payment_files(
     spark: SparkSession, data_dir: str, loads: Sequence[str], work_dir: str | None = None, now: datetime = NOW
 ) -> DataFrame:
-    """Append the Parquet `loads`, named relative to `data_dir`, to one table, filling in their absent columns."""
+    """Append the Parquet `loads`, named relative to `data_dir`, to one table, filling in their absent columns.
+
+    A load is taken once: one whose name the table has seen before is skipped.
+    """
     table = Workspace(spark, work_dir).table("loaded_payments", LOADED_PAYMENTS)
-    table.append(combine_loads((spark.read.parquet(f"{data_dir}/{load}") for load in loads), now))
+    taken = table.notes().get("loads", [])
+    if new := sorted(set(loads) - set(taken)):
+        rows = combine_loads((spark.read.parquet(f"{data_dir}/{load}") for load in new), now)
+        table.append(rows, notes={"loads": taken + new})
     return table.read()
+
+
+def compact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that the change log adds up to: the last image of each that isn't deleted."""
+    return compact_changes(read_table(spark, data_dir, "transaction_changes"), TRANSACTIONS)

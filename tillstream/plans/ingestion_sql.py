@@ -1,6 +1,6 @@
 """The results of the ingestion jobs in DuckDB SQL."""
 
-from tillstream.plans.common_sql import AFTER_COLUMNS, CHANGES, COPY_TIME
+from tillstream.plans.common_sql import AFTER_COLUMNS, CHANGES, COPY_TIME, last_changes
 
 CAPTURE_SNAPSHOT_THEN_CHANGES_SQL = f"""
 WITH events(table_name, row_key, op, seq, is_delete) AS (
@@ -55,3 +55,8 @@ SELECT transaction_id, status, amount,
            AS verdict
 FROM source_transactions
 """
+
+COMPACT_CHANGE_LOG_SQL = f"""
+SELECT transaction_id, {AFTER_COLUMNS}, seq
+FROM {last_changes("transaction_changes", "transaction_id")} WHERE after IS NOT NULL
+"""

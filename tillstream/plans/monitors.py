@@ -1,10 +1,14 @@
 """Jobs that watch the streams and keep tables of alerts and live figures. None drops anything as late."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.sources.files import file_lookup, stream_table
+from tillstream.functions.times import DAY
+from tillstream.operators.messages import latest_revenue
+from tillstream.operators.rhythm import Evidence, merchant_days, watch_levels
+from tillstream.plans.dates import NOW
+from tillstream.sources.files import file_lookup, read_table, stream_table
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming import anomalies, customers, payments, traffic
 from tillstream.streaming.runner import wait_for
@@ -102,13 +106,37 @@ def stream_match_refunds(
     return matches.current()
 
 
-def revenue_anomalies(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The days on which a merchant's served revenue surged or fell silent, against its own last four weeks."""
+def revenue_anomalies(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    min_days: int = Evidence.days,
+    min_payments: int = Evidence.payments,
+) -> DataFrame:
+    """The hours in which a merchant's served revenue surged or fell silent, against its own last four weeks.
+
+    Those weeks must reach `min_days` back, and hold `min_payments` for anything but a rush of payments to be judged.
+    `anomaly_watch_levels` shows whom that leaves out.
+    """
     workspace = Workspace(spark, work_dir)
     watch = anomalies.AnomalyWatch(
         minutes=workspace.keyed_table("watched_minutes", anomalies.MINUTES),
         days=workspace.keyed_table("merchant_days", anomalies.MERCHANT_DAYS),
         anomalies=workspace.keyed_table("revenue_anomalies", anomalies.ANOMALIES),
+        needed=Evidence(min_days, min_payments),
     )
     wait_for(watch.start(stream_table(spark, data_dir, "revenue_messages"), workspace.progress("revenue_anomalies")))
     return watch.anomalies.current()
+
+
+def anomaly_watch_levels(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = NOW,
+    min_days: int = Evidence.days,
+    min_payments: int = Evidence.payments,
+) -> DataFrame:
+    """Each served merchant with the history it has at `now`, and what `revenue_anomalies` can therefore find."""
+    minutes = latest_revenue(read_table(spark, data_dir, "revenue_messages"), "total_revenue", "transaction_count")
+    days = merchant_days(minutes.where("merchant_id IS NOT NULL"))
+    return watch_levels(days, int(now.timestamp() // DAY.total_seconds()), Evidence(min_days, min_payments))

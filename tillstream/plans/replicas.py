@@ -13,7 +13,7 @@ from tillstream.operators.temporal import as_of_join, validity_periods
 from tillstream.plans.dates import BACK_TEST_TIME, COPY_TIME, NOW
 from tillstream.schemas import CUSTOMERS, MERCHANTS, TRANSACTIONS, SourceTable
 from tillstream.sources.files import read_table
-from tillstream.storage.layout import Layout, Partitioning, by_month
+from tillstream.storage.layout import Layout, Partitioning, by_bucket, by_month
 from tillstream.storage.maintenance import merge_changes
 from tillstream.storage.table import INITIAL_LOAD
 from tillstream.storage.workspace import Workspace
@@ -34,7 +34,7 @@ def _merged_copy(
     copied_at: datetime,
     partitioning: Partitioning | None = None,
 ) -> DataFrame:
-    spark = workspace.spark
+    spark, partitioning = workspace.spark, partitioning or by_bucket(source.key)
     table = workspace.table(
         f"merged_{source.name}", Layout(f"{source.columns}, last_seq BIGINT", partitioning, (source.key,))
     )
@@ -109,7 +109,7 @@ def enrich_as_of_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     Payments older than the logs get the earliest details known.
     """
     payments = valid_transactions(read_table(spark, data_dir, "source_transactions"), "transaction_time")
-    payments = payments.select("transaction_id", "transaction_time", "customer_id", "merchant_id")
+    enriched = payments = payments.select("transaction_id", "transaction_time", "customer_id", "merchant_id")
     lookups = (
         ("customer", CUSTOMERS, "after.full_name AS customer_name, after.city AS customer_city"),
         ("merchant", MERCHANTS, "after.merchant_name, after.category AS merchant_category"),
@@ -118,5 +118,7 @@ def enrich_as_of_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
         versions = read_table(spark, data_dir, source.log).selectExpr(
             "*", f"struct({details}, seq AS {name}_seq) AS version"
         )
-        payments = as_of_join(payments, versions, source.key, "transaction_time", name, extend_first=True)
-    return payments.select("transaction_id", "transaction_time", "customer.*", "merchant.*")
+        enriched = as_of_join(
+            enriched, versions, source.key, "transaction_time", name, extend_first=True, like=payments
+        )
+    return enriched.select("transaction_id", "transaction_time", "customer.*", "merchant.*")

@@ -2,15 +2,25 @@
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.payments import total
+from tillstream.functions.times import MINUTE, cut_to
+from tillstream.operators.avro import ENRICHED_SCHEMA_ID
 from tillstream.operators.changes import committed_since, last_change
 from tillstream.operators.enrich import ENRICHED_COLUMNS, enrich_payments, preview, valid_transactions
-from tillstream.operators.joins import join_aggregate
-from tillstream.operators.messages import MESSAGE_ORDER, PAYMENT_FEED, REVENUE_FEED, decode_messages, values_only
+from tillstream.operators.joins import join_aggregate, join_null_safe
+from tillstream.operators.messages import (
+    MESSAGE_ORDER,
+    PAYMENT_FEED,
+    REVENUE_FEED,
+    avro_payment_feed,
+    decode_messages,
+    values_only,
+)
 from tillstream.operators.revenue import (
     WINDOW_KEY,
     is_closed,
@@ -23,11 +33,14 @@ from tillstream.operators.versions import LastWins
 from tillstream.plans.dates import COPY_TIME
 from tillstream.schemas import CUSTOMERS, ENRICHED_PAYMENT, MERCHANTS
 from tillstream.scratch import cached
-from tillstream.sources.files import read_dimensions, read_table, stream_table
+from tillstream.sources.files import file_lookup, read_dimensions, read_table, stream_table
 from tillstream.storage.layout import KeyedLayout, Layout, by_month
 from tillstream.storage.table import INITIAL_LOAD
 from tillstream.storage.workspace import Workspace
-from tillstream.streaming.revenue import REVENUE_MINUTES, RUNNING_TOTALS
+from tillstream.streaming.bookkeeping import LEDGER, Bookkeeper
+from tillstream.streaming.enrichment import ENRICHED_UPSERTS
+from tillstream.streaming.live import LiveStores
+from tillstream.streaming.revenue import NAMED_TOTALS, REVENUE_MINUTES, RUNNING_TOTALS
 from tillstream.streaming.runner import catch_up, wait_for
 from tillstream.streaming.serving import DEAD_LETTERS, RECEIPT, SERVED_PAYMENTS, SERVED_REVENUE, start_serving
 
@@ -66,6 +79,22 @@ def serve_enriched_transactions(spark: SparkSession, data_dir: str, work_dir: st
     return table.current().drop(*MESSAGE_ORDER)
 
 
+def serve_avro_upserts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the Avro topic of enriched payments into a monthly serving table, whichever registered schema wrote them."""
+    workspace = Workspace(spark, work_dir).inside("avro_serving")
+    stores = LiveStores.of(workspace)
+    feed = avro_payment_feed(ENRICHED_SCHEMA_ID, required=("amount", "transaction_time"))
+    messages = stream_table(spark, data_dir, "avro_enriched_messages")
+    progress, registry = workspace.progress("served_payments"), partial(read_table, spark, data_dir, "output_schemas")
+    wait_for(start_serving(messages, feed, stores.payments, stores.dead_letters, progress, registry))
+    return stores.payments.current().drop(*MESSAGE_ORDER)
+
+
+def served_payments_of_month(spark: SparkSession, work_dir: str, month: int) -> DataFrame:
+    """The payments that the serving table in `work_dir` has in a `month` such as 202401, without reading the rest."""
+    return LiveStores.of(Workspace(spark, work_dir)).payments.current_in([month]).drop(*MESSAGE_ORDER)
+
+
 def serve_merchant_revenue(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the revenue topic into its monthly serving table, and return the latest row of each merchant minute."""
     workspace = Workspace(spark, work_dir)
@@ -97,6 +126,34 @@ def backfill_merchant_revenue(spark: SparkSession, data_dir: str, work_dir: str
     return table.read().drop("month_key")
 
 
+def backfill_then_follow_changes(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, copied_at: datetime = COPY_TIME
+) -> DataFrame:
+    """Fill a payment and a revenue table from the source copy once, then keep them current from the change stream.
+
+    Returns each merchant minute as the revenue table has it, beside what the payment table adds up to.
+    """
+    workspace = Workspace(spark, work_dir).inside("followed")
+    payments = workspace.keyed_table("payments", ENRICHED_UPSERTS)
+    revenue = workspace.keyed_table("revenue", NAMED_TOTALS)
+    books = Bookkeeper(workspace.keyed_table("ledger", LEDGER), revenue, file_lookup(spark, data_dir), payments.upsert)
+    copy = valid_transactions(read_table(spark, data_dir, "source_transactions"), "transaction_time")
+    books.backfill(copy, *read_dimensions(spark, data_dir))
+
+    copy = valid_transactions(stream_table(spark, data_dir, "source_transactions", at_once=True), "transaction_time")
+    changes = committed_since(stream_table(spark, data_dir, "transaction_changes"), copied_at)
+    wait_for(books.start(changes, workspace.progress("changes"), copy))
+
+    added_up = payments.current().groupBy(cut_to("transaction_time", MINUTE).alias("window_start"), "merchant_id")
+    added_up = added_up.agg(
+        F.count("*").alias("payment_count"),
+        total("amount").alias("payment_amount"),
+        F.count("seq").alias("streamed_count"),
+    )
+    minutes = revenue.current().select(*WINDOW_KEY, "merchant_name", "transaction_count", "total_revenue")
+    return join_null_safe(minutes, added_up, WINDOW_KEY, "full")
+
+
 def preview_enriched(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """Any few enriched payments, as a quick look at a table of any size."""
     return preview(read_table(spark, data_dir, "source_transactions"), *read_dimensions(spark, data_dir), rows)
@@ -109,9 +166,8 @@ def compact_serving_months(spark: SparkSession, data_dir: str, work_dir: str | N
     """
     workspace = Workspace(spark, work_dir)
     versions = values_only(decode_messages(stream_table(spark, data_dir, "enriched_messages"), PAYMENT_FEED))
-    # Filled as a plain table, since a keyed one would drop outdated versions already as it gathers small files.
-    catch_up(versions, workspace.table("appended_payments", APPENDED_PAYMENTS), workspace.progress("appended_payments"))
     table = workspace.keyed_table("appended_payments", APPENDED_PAYMENTS)
+    catch_up(versions, table, workspace.progress("appended_payments"))
     before = table.read().groupBy("month_key").agg(F.count("*").alias("rows_before"))
     table.compact()
     # A payment now has at most one row per month, which bounds this window.

@@ -1,6 +1,7 @@
 """The results of the serving jobs in DuckDB SQL."""
 
 from tillstream.plans.common_sql import (
+    AFTER_COLUMNS,
     COPY_TIME,
     DECODED_PAYMENTS,
     SERVED_PAYMENTS,
@@ -70,3 +71,15 @@ SELECT window_start, merchant_id, count(*) FILTER (is_late) AS late_images,
        sum(sign)::BIGINT AS repaired_count, {total("sign * amount")} AS repaired_revenue
 FROM {TIMED_IMAGES} GROUP BY ALL HAVING bool_or(is_late)
 """
+
+BACKFILL_THEN_FOLLOW_CHANGES_SQL = f"""
+WITH changed AS {last_changes("transaction_changes", "transaction_id", f"committed_at >= {COPY_TIME}")},
+states AS (
+    SELECT transaction_id, {AFTER_COLUMNS}, seq FROM changed
+    UNION ALL SELECT *, NULL FROM source_transactions ANTI JOIN changed USING (transaction_id))
+SELECT date_trunc('minute', transaction_time::TIMESTAMP) AS window_start, merchant_id, merchant_name,
+       count(*) AS transaction_count, {total("amount")} AS total_revenue,
+       count(*) AS payment_count, {total("amount")} AS payment_amount, count(seq) AS streamed_count
+FROM states LEFT JOIN merchants USING (merchant_id)
+WHERE status = 'SUCCESS' AND amount > 0 AND transaction_time IS NOT NULL GROUP BY ALL
+"""

@@ -1,4 +1,4 @@
-"""Jobs that publish to topics and look after stored ones."""
+"""Jobs that publish to topics and look after stored ones. A publisher that runs again sends only what is new."""
 
 from dataclasses import replace
 from datetime import datetime, timedelta
@@ -7,36 +7,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.payments import is_valid
-from tillstream.operators.avro import ENRICHED_SCHEMA_ID
+from tillstream.operators.avro import ENRICHED_SCHEMA_ID, REVENUE_SCHEMA_ID
 from tillstream.operators.changes import once
-from tillstream.operators.enrich import enrich_payments, enriched_upserts, valid_transactions
+from tillstream.operators.enrich import enrich_payments, valid_transactions
 from tillstream.operators.messages import (
     PAYMENT_FEED,
     REVENUE_FEED,
+    as_registered,
     avro_payment_feed,
+    avro_revenue_feed,
     compact_messages,
     encode_messages,
 )
-from tillstream.operators.revenue import merchant_revenue
 from tillstream.plans.dates import NOW
+from tillstream.plans.processing import merchant_revenue_per_minute
 from tillstream.schemas import topic_columns
-from tillstream.sources.files import read_dimensions, read_table, stream_table
+from tillstream.sources.files import file_lookup, read_dimensions, read_table, stream_table
 from tillstream.storage.layout import Layout, by_week
 from tillstream.storage.maintenance import expire
+from tillstream.storage.table import Batch
 from tillstream.storage.workspace import Workspace
-from tillstream.streaming.runner import catch_up
+from tillstream.streaming.enrichment import enrich_batch
+from tillstream.streaming.live import TOPIC_RETENTION
+from tillstream.streaming.runner import catch_up, for_each_result, wait_for
 
 STORED_TOPIC = Layout(topic_columns("STRING"), sort_by=("msg_partition", "msg_offset"))
 RETAINED_TOPIC = replace(STORED_TOPIC, partitioning=by_week("received_at"))
-TOPIC_RETENTION = timedelta(days=7)
 
 
 def encode_enriched_upserts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish each change of a valid payment as a JSON upsert, or as a tombstone when it stops being valid."""
-    changes = read_table(spark, data_dir, "transaction_changes").where(is_valid("before") | is_valid("after"))
-    upserts = enriched_upserts(once(changes, "transaction_id", "after"), *read_dimensions(spark, data_dir))
-    topic = Workspace(spark, work_dir).topic("enriched_upserts")
-    topic.publish(encode_messages(upserts, PAYMENT_FEED, "seq"), offset="seq")
+    workspace, lookup = Workspace(spark, work_dir), file_lookup(spark, data_dir)
+    topic = workspace.topic("enriched_upserts")
+
+    def publish(changes: DataFrame, batch: Batch) -> None:
+        topic.publish(encode_messages(enrich_batch(changes, lookup), PAYMENT_FEED, "seq"), batch, offset="seq")
+
+    changes = stream_table(spark, data_dir, "transaction_changes").where(is_valid("before") | is_valid("after"))
+    first_deliveries = once(changes, "transaction_id", "after")
+    wait_for(for_each_result(first_deliveries, publish, workspace.progress("upsert_publisher"), "append"))
     return topic.read().selectExpr("msg_offset AS seq", "msg_key", "msg_value IS NULL AS is_tombstone", "msg_value")
 
 
@@ -47,21 +56,28 @@ def encode_avro_upserts(
     payments = valid_transactions(read_table(spark, data_dir, "source_transactions"))
     enriched = enrich_payments(payments, *read_dimensions(spark, data_dir))
     topic = Workspace(spark, work_dir).topic("enriched_avro", payload="BINARY")
-    topic.publish(encode_messages(enriched, avro_payment_feed(schema_id)))
+    topic.publish_news(encode_messages(enriched, avro_payment_feed(schema_id)))
     return topic.read().selectExpr("string(msg_key) AS transaction_id", "msg_key", "msg_value")
 
 
 def encode_revenue_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish each merchant minute with a composite JSON key, and return the messages with fields parsed back."""
-    minutes = merchant_revenue(
-        read_table(spark, data_dir, "source_transactions"), read_table(spark, data_dir, "merchants")
-    )
     topic = Workspace(spark, work_dir).topic("revenue_minutes")
-    topic.publish(encode_messages(minutes, REVENUE_FEED))
+    topic.publish_news(encode_messages(merchant_revenue_per_minute(spark, data_dir), REVENUE_FEED))
     parsed = REVENUE_FEED.value.decode(topic.read())
     return parsed.select("msg_key", "msg_value", "merchant_name", "total_revenue", "transaction_count")
 
 
+def encode_avro_revenue(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, schema_id: int = REVENUE_SCHEMA_ID
+) -> DataFrame:
+    """Publish each merchant minute with a JSON key and a value in the Avro schema that the registry has for it."""
+    feed = as_registered(avro_revenue_feed(schema_id), read_table(spark, data_dir, "output_schemas"))
+    topic = Workspace(spark, work_dir).topic("revenue_avro", payload="BINARY")
+    topic.publish_news(encode_messages(merchant_revenue_per_minute(spark, data_dir), feed))
+    return topic.read().selectExpr("string(msg_key) AS msg_key", "msg_value")
+
+
 def compact_upsert_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the enriched topic with only the last message of each key, and without keys that end in a tombstone."""
     compacted = Workspace(spark, work_dir).table("compacted_enriched_messages", STORED_TOPIC)

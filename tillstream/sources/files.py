@@ -27,22 +27,22 @@ def read_dimensions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     return read_table(spark, data_dir, "customers"), read_table(spark, data_dir, "merchants")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False) -> DataFrame:
-    """An input table as a stream, from its first file and on through files added later.
-
-    A backlog is worked off in batches of bounded size. Jobs that depend on log order ask for the
-    `whole_backlog` at once, because files are in arrival order and only a batch can be sorted.
-    """
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    # Spark would otherwise skip files that are copied in with a modification time older than a week.
-    reader = reader.option("maxFileAge", "36500d")
-    if not whole_backlog:
-        reader = reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+def stream_table(spark: SparkSession, data_dir: str, name: str, at_once: bool = False) -> DataFrame:
+    """An input table as a stream, from its first file and on through files added later."""
     entry = f"{name}.parquet"
     if Folder(spark, data_dir).is_file(entry):
         # The file source takes a folder or a pattern, so a single file is named by a pattern with one choice.
         entry = f"{{{entry}}}"
-    return reader.parquet(f"{data_dir}/{entry}")
+    return stream_files(spark, f"{data_dir}/{entry}", INPUT_TABLES[name], at_once)
+
+
+def stream_files(spark: SparkSession, path: str, columns: str, at_once: bool = False) -> DataFrame:
+    """Parquet files as a stream. A backlog comes in bounded batches, unless it is a snapshot to read `at_once`."""
+    # Spark would otherwise skip files that are copied in with a modification time older than a week.
+    reader = spark.readStream.schema(columns).option("maxFileAge", "36500d")
+    if not at_once:
+        reader = reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+    return reader.parquet(path)
 
 
 def file_lookup(spark: SparkSession, data_dir: str) -> Lookup:

@@ -9,13 +9,16 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.joins import matching_rows
 from tillstream.operators.versions import DELETED
 from tillstream.storage.layout import KeyedLayout
-from tillstream.storage.table import Batch, Table
+from tillstream.storage.table import Batch, Partitions, Table
 
 # A layout that has this column gets it filled with a number that grows with every upsert. Within an upsert,
 # deletes come first.
 REVISION = "revision"
+# The note with the last commit after which each key had only its deciding versions.
+_CONSOLIDATED = "consolidated"
 
 
 class KeyedTable(Table):
@@ -33,17 +36,43 @@ class KeyedTable(Table):
         withdrawn = outdated.selectExpr(*rows.columns, f"true AS {DELETED}")
         self.upsert(withdrawn.union(rows.selectExpr("*", "false")), batch, notes)
 
-    def current(self, partitions: Collection[int | None] | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def current(self, partitions: Partitions = None, matching: DataFrame | None = None) -> DataFrame:
         """One row per key that is not deleted.
 
         `partitions` must hold the deciding versions of the wanted keys, and `matching` may have only key columns.
         """
-        versions = self.read(partitions, matching).drop(*self.layout.partition_columns)
-        return self.layout.rule.resolve(versions).drop(REVISION)
+        return self._resolve(self.read(partitions, matching))
 
-    def compact(self, partitions: Collection[int | None] | None = None) -> None:
-        """Rewrite partitions, each on its own, without their outdated versions. `current` is unaffected."""
-        self.replace(self._fold(self.read(partitions)), partitions)
+    def current_in(self, partitions: Collection[int]) -> DataFrame:
+        """The `current` rows that lie in `partitions`, even though keys move between partitions or are deleted.
+
+        Of the rest of the table, this reads only what was written since `consolidate`. Just when such later rows
+        fall into `partitions` are their keys also looked up elsewhere, since they may be stale retries.
+        """
+        head = self._head()
+        recent = [part for part in head.parts if part.version > head.notes.get(_CONSOLIDATED, 0)]
+        elsewhere = [part for part in head.parts if part not in recent and part.partition not in partitions]
+        versions = self._load([part for part in head.parts if part not in elsewhere])
+        arrivals = [part for part in recent if part.partition in partitions]
+        if arrivals and elsewhere:
+            keys = self._load(arrivals).select(*self.layout.rule.keys)
+            versions = versions.union(matching_rows(self._load(elsewhere), keys))
+        return self._resolve(versions).where(self.layout.partition_of_row().isin(list(partitions)))
+
+    def consolidate(self) -> None:
+        """Keep only each key's current version and its last delete, in a partitioned table. `current` is unaffected.
+
+        Unlike `compact`, this looks across partitions and forgets the runners-up. So a delete that is older than
+        stored versions, but arrives only afterwards, can no longer make one of those current.
+        """
+        head = self._head()
+        if any(part.version > head.notes.get(_CONSOLIDATED, 0) for part in head.parts):
+            identity = [*self.layout.rule.columns, *[DELETED] * self.layout.has_deletes]
+            deciding = self.layout.rule.deciding(self.read().select(*identity, *self.layout.partition_columns))
+            self.retain(deciding, identity, {_CONSOLIDATED: head.version + 1})
+
+    def _resolve(self, versions: DataFrame) -> DataFrame:
+        return self.layout.rule.resolve(versions.drop(*self.layout.partition_columns)).drop(REVISION)
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         return self.layout.rule.fold(rows, within=self.layout.partition_columns)

@@ -1,30 +1,44 @@
 """Declarations of stored tables: columns, folders, sort order and how versions of a row combine."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import month_key, week_key
-from tillstream.operators.versions import DELETED, MergeRule
+from tillstream.operators.versions import DELETED, HighestSinceDelete, LastWins, MergeRule
+
+KEY_BUCKETS = 16
+
+_NUMBERINGS = {
+    "month_key": month_key,
+    "week_key": week_key,
+    "key_bucket": lambda key: F.pmod(F.hash(key), F.lit(KEY_BUCKETS)),
+}
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """One folder per period of the column `time`. `period` numbers the periods in ascending order."""
+    """One folder per month, week or hash bucket of `column`, as `name` says."""
 
     name: str
-    time: str
-    period: Callable[[Column | str], Column]
+    column: str
+
+    def number(self, value: Column | str) -> Column:
+        """The folder of a value. Periods are numbered in ascending order."""
+        return _NUMBERINGS[self.name](value)
 
 
 def by_month(time: str) -> Partitioning:
-    return Partitioning("month_key", time, month_key)
+    return Partitioning("month_key", time)
 
 
 def by_week(time: str) -> Partitioning:
-    return Partitioning("week_key", time, week_key)
+    return Partitioning("week_key", time)
+
+
+def by_bucket(key: str) -> Partitioning:
+    return Partitioning("key_bucket", key)
 
 
 @dataclass(frozen=True)
@@ -41,7 +55,7 @@ class Layout:
 
     def partition_of_row(self) -> Column:
         """A row's partition; null for an undated row and for every row of an unpartitioned table."""
-        return self.partitioning.period(self.partitioning.time) if self.partitioning else F.lit(None).cast("int")
+        return self.partitioning.number(self.partitioning.column) if self.partitioning else F.lit(None).cast("int")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -53,3 +67,12 @@ class KeyedLayout(Layout):
     @property
     def has_deletes(self) -> bool:
         return f"{DELETED} BOOLEAN" in self.columns
+
+
+def layout_from(saved: dict) -> Layout:
+    """The layout that `dataclasses.asdict` turned into `saved`."""
+    plain = saved["columns"], saved["partitioning"] and Partitioning(**saved["partitioning"]), tuple(saved["sort_by"])
+    if "rule" not in saved:
+        return Layout(*plain)
+    keys, order, rank = tuple(saved["rule"]["keys"]), tuple(saved["rule"]["order"]), saved["rule"].get("rank")
+    return KeyedLayout(*plain, rule=HighestSinceDelete(keys, order, rank) if rank else LastWins(keys, order))

@@ -27,7 +27,7 @@ def merge_changes(table: Table, changes: DataFrame, source: SourceTable) -> None
     trace, so `changes` must not hold an old insert without the delete that followed it.
     """
     key = source.key
-    stored = table.read().withColumn("stored_in", table.layout.partition_of_row())
+    stored = table.read(matching=changes.select(key)).withColumn("stored_in", table.layout.partition_of_row())
     decided = last_change(changes, key).join(
         stored.selectExpr(key, "last_seq", "stored_in", "true AS is_stored"), key, "left"
     )

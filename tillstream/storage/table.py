@@ -11,27 +11,29 @@ the table. A crash before that file appears leaves the table as it was. A table
 import json
 import time
 import uuid
-from bisect import bisect
-from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.operators.joins import matching_rows
+from tillstream.operators.joins import join_null_safe, matching_rows
+from tillstream.operators.versions import latest
+from tillstream.scratch import cached
 from tillstream.storage.folders import Folder
-from tillstream.storage.layout import Layout
+from tillstream.storage.hours import Hours
+from tillstream.storage.layout import Layout, layout_from
 
-# A partition's folders are rewritten as one when this many of one size class have piled up.
-FOLDERS_PER_CLASS = 16
-# The upper bounds of the classes in bytes. Larger folders are left alone, so no append stalls on a huge rewrite.
-SIZE_CLASSES = (16 * 2**20, 256 * 2**20, 4 * 2**30)
 # How long replaced folders stay for readers that started before the replacement.
 READER_GRACE = timedelta(hours=6)
 
+# Some of a table's partitions, by their numbers or their hours, or None for all.
+Partitions = Collection[int | None] | Hours | None
+
 
 class Batch(NamedTuple):
     """Names a write, so that the table can ignore it when it is repeated. Numbers ascend per writer."""
@@ -41,12 +43,17 @@ class Batch(NamedTuple):
 
 
 INITIAL_LOAD = Batch("initial-load")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class _Part(NamedTuple):
     folder: str
     partition: int | None
-    size: int
+
+    @property
+    def version(self) -> int:
+        """The commit that added this folder."""
+        return int(self.folder.removeprefix("data/commit=").partition("-")[0])
 
 
 @dataclass(frozen=True)
@@ -55,6 +62,7 @@ class _Commit:
     parts: list[_Part] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
     notes: dict[str, object] = field(default_factory=dict)
+    layout: dict | None = None
 
     @property
     def file(self) -> str:
@@ -63,10 +71,24 @@ class _Commit:
     def has(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
 
-    def parts_in(self, partitions: Collection[int | None] | None) -> list[_Part]:
+    def parts_in(self, partitions: Partitions) -> list[_Part]:
         return [part for part in self.parts if partitions is None or part.partition in partitions]
 
 
+def _last_commit(root: Folder) -> _Commit:
+    names = root.names("commits")
+    if not names:
+        return _Commit()
+    saved = json.loads(root.read_text(f"commits/{names[-1]}"))
+    return _Commit(**{**saved, "parts": [_Part(*part[:2]) for part in saved["parts"]]})
+
+
+def stored_layout(spark: SparkSession, path: str) -> Layout | None:
+    """The layout with which the table at `path` was last written, or None if there is no table."""
+    saved = _last_commit(Folder(spark, path)).layout
+    return saved and layout_from(saved)
+
+
 class Table:
     """A stored table. One that was never written reads as empty."""
 
@@ -91,32 +113,39 @@ class Table:
     def has(self, batch: Batch) -> bool:
         return self._head().has(batch)
 
-    def partitions(self) -> set[int | None]:
-        return {part.partition for part in self._head().parts}
+    def partitions(self, min_folders: int = 1) -> set[int | None]:
+        """The stored partitions, or only those that consist of at least `min_folders` writes."""
+        folders = Counter(part.partition for part in self._head().parts)
+        return {partition for partition, count in folders.items() if count >= min_folders}
 
-    def partitions_spanning(self, rows: DataFrame, start: Column | str, end: Column | str | None = None) -> set[int]:
-        """The stored partitions that overlap any row's span from `start` through `end`, or onwards if None."""
-        stored = self.partitions() - {None}
-        if not stored:
-            return stored
-        period = self.layout.partitioning.period
-        spans = rows.select(period(start).alias("first"), period(start if end is None else end).alias("last"))
-        spans = spans.dropna().distinct().collect()
-        return {p for p in stored if any(first <= p and (end is None or p <= last) for first, last in spans)}
+    def hours_spanning(self, rows: DataFrame, start: Column | str, end: Column | str | None = None) -> Hours:
+        """What to `read` for the times from any row's `start` through its `end`, or onwards without one."""
+        if not self.partitions() - {None}:
+            return Hours([], set())
+        last = F.lit(None).cast("timestamp") if end is None else end
+        return Hours.spanning(rows, start, last, self.layout.partitioning)
 
-    def read(self, partitions: Collection[int | None] | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, partitions: Partitions = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows stored now, with the partition column last. Later writes don't affect the result.
 
-        `partitions` limits which folders are read, and `matching` keeps the rows that agree with one of its own.
+        `partitions` limits which folders or hours are read, and `matching` keeps the rows that agree with one of
+        its own.
         """
         parts = self._head().parts_in(partitions)
-        return matching_rows(self._load(parts), matching) if parts and matching is not None else self._load(parts)
+        rows = self._load(parts)
+        if parts and isinstance(partitions, Hours):
+            rows = rows.where(partitions.hold(self.layout.partitioning.column))
+        return matching_rows(rows, matching) if parts and matching is not None else rows
 
     def append(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping | None = None) -> None:
         """Add `rows`, unless `batch` was written before."""
         head = self._head()
         if not head.has(batch):
-            self._gather_small_folders(self._commit(head, rows, batch=batch, notes=notes))
+            self._commit(head, rows, batch=batch, notes=notes)
+
+    def annotate(self, notes: Mapping) -> None:
+        """Commit `notes` without any rows."""
+        self._commit(self._head(), None, notes=notes)
 
     def replace(
         self,
@@ -130,6 +159,27 @@ class Table:
         if not head.has(batch):
             self._commit(head, rows, head.parts_in(partitions), batch, notes)
 
+    def retain(self, kept: DataFrame, identity: Sequence[str], notes: Mapping | None = None) -> None:
+        """Keep one stored row for each of `kept`, and rewrite only the partitions that hold others.
+
+        `kept` needs just the partition column and the columns of `identity`, which tell stored rows apart.
+        """
+        (partition,) = self.layout.partition_columns
+        names = [partition, *identity]
+        with cached(kept.select(names)) as wanted:
+            signs = self.read().selectExpr(partition, "1 AS sign").union(wanted.selectExpr(partition, "-1"))
+            affected = {number for number, surplus in signs.groupBy(partition).sum("sign").collect() if surplus}
+            if affected:
+                rows = latest(join_null_safe(self.read(affected), wanted, names, "left_semi"), names, identity)
+                self.replace(rows, affected, notes=notes)
+            elif notes:
+                self.annotate(notes)
+
+    def compact(self, partitions: Collection[int | None] | None = None) -> None:
+        """Rewrite partitions, each on its own and as one folder. A keyed table drops versions that can't matter."""
+        rows = self._fold(self.read(partitions))
+        self.replace(rows if self.layout.partitioning else rows.hint("rebalance"), partitions)
+
     def purge(self, grace: timedelta = timedelta(0)) -> None:
         """Delete what this object wrote itself and then replaced, at least `grace` ago."""
         deadline = time.monotonic() - grace.total_seconds()
@@ -148,11 +198,7 @@ class Table:
         return rows
 
     def _head(self) -> _Commit:
-        names = self._root.names("commits")
-        if not names:
-            return _Commit()
-        saved = json.loads(self._root.read_text(f"commits/{names[-1]}"))
-        return _Commit(**{**saved, "parts": [_Part(*part) for part in saved["parts"]]})
+        return _last_commit(self._root)
 
     def _load(self, parts: Collection[_Part]) -> DataFrame:
         columns = ", ".join([self.layout.columns, *(f"{name} INT" for name in self.layout.partition_columns)])
@@ -163,14 +209,11 @@ class Table:
 
     def _parts_under(self, folder: str) -> list[_Part]:
         if not self.layout.partitioning:
-            return [_Part(folder, None, self._root.size(folder))]
+            return [_Part(folder, None)]
         values = {f"{folder}/{name}": name.partition("=")[2] for name in self._root.names(folder)}
-        return [
-            _Part(name, None if value == "__HIVE_DEFAULT_PARTITION__" else int(value), self._root.size(name))
-            for name, value in values.items()
-        ]
+        return [_Part(name, None if value == _NULL_PARTITION else int(value)) for name, value in values.items()]
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def _write(self, rows: DataFrame, folder: str) -> list[_Part]:
         schema = StructType.fromDDL(self.layout.columns)
         rows = rows.selectExpr(*schema.names).to(schema)
         partition = self.layout.partition_columns
@@ -180,23 +223,23 @@ class Table:
         if self.layout.sort_by:
             rows = rows.sortWithinPartitions(*partition, *self.layout.sort_by)
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition or None)
+        return self._parts_under(folder)
 
     def _commit(
         self,
         head: _Commit,
-        rows: DataFrame,
+        rows: DataFrame | None,
         replaced: Collection[_Part] = (),
         batch: Batch | None = None,
         notes: Mapping | None = None,
-    ) -> _Commit:
-        folder = f"data/commit={head.version + 1}-{uuid.uuid4().hex}"
-        self._write(rows, folder)
-        added = self._parts_under(folder)
+    ) -> None:
+        added = [] if rows is None else self._write(rows, f"data/commit={head.version + 1}-{uuid.uuid4().hex}")
         commit = _Commit(
             version=head.version + 1,
             parts=[part for part in head.parts if part not in replaced] + added,
             batches={**head.batches, batch.writer: batch.number} if batch else head.batches,
             notes={**head.notes, **(notes or {})},
+            layout=asdict(self.layout),
         )
         self._root.publish_text(commit.file, json.dumps(asdict(commit)))
 
@@ -204,15 +247,3 @@ class Table:
         self._own = (self._own - outdated) | {commit.file, *(part.folder for part in added)}
         self._own_replaced_at.update(dict.fromkeys(outdated, time.monotonic()))
         self.purge(READER_GRACE)
-        return commit
-
-    def _gather_small_folders(self, head: _Commit) -> None:
-        """Keep a stream's many small appends quick to read."""
-        peers = defaultdict(list)
-        for part in head.parts:
-            if part.size < SIZE_CLASSES[-1]:
-                peers[part.partition, bisect(SIZE_CLASSES, part.size)].append(part)
-        crowded = [part for parts in peers.values() if len(parts) >= FOLDERS_PER_CLASS for part in parts]
-        if crowded:
-            rows = self._fold(self._load(crowded))
-            self._commit(head, rows if self.layout.partitioning else rows.hint("rebalance"), crowded)

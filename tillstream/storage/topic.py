@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.operators.joins import join_null_safe
+from tillstream.operators.versions import latest
 from tillstream.schemas import topic_columns
 from tillstream.storage.folders import Folder
 from tillstream.storage.table import Batch
@@ -22,7 +24,7 @@ class Topic:
         self._root.create()
 
     def publish(self, messages: DataFrame, batch: Batch | None = None, offset: str | None = None) -> None:
-        """Append the `msg_key` and `msg_value` of `messages`, unless `batch` was the last one published.
+        """Append the `msg_key` and `msg_value` of `messages`, unless `batch` was published before.
 
         Offsets order the messages of one key. They come from the column `offset`. Without one, a key may
         occur only once in `messages`, and the number of the segment serves as the offset.
@@ -43,11 +45,19 @@ class Topic:
             .write.parquet(f"{self._root.path}/{segment}", mode="append")
         )
 
+    def publish_news(self, messages: DataFrame) -> None:
+        """Publish those `messages`, one per key, that differ from the key's last one, so a rerun adds nothing."""
+        if self._root.names():
+            published = latest(self.read().select("msg_key", "msg_value", "msg_offset"), ["msg_key"], ["msg_offset"])
+            messages = messages.withColumn("msg_key", messages["msg_key"].cast(self.payload))
+            messages = join_null_safe(messages, published, ["msg_key", "msg_value"], "left_anti")
+        self.publish(messages)
+
     def _segment_for(self, batch: Batch | None) -> tuple[int, str]:
-        """The next segment's number and name, or the last one's if it was begun for the same batch."""
+        """The number and name of the segment that was begun for `batch`, or else of the next one."""
         label = f"{batch.writer}-{batch.number}" if batch else uuid.uuid4().hex
-        last_number, _, last_label = max(self._root.names(), default="0").partition("-")
-        number = int(last_number) + (label != last_label)
+        numbers = {name.partition("-")[2]: int(name.partition("-")[0]) for name in self._root.names()}
+        number = numbers.get(label, max(numbers.values(), default=0) + 1)
         return number, f"{number:012d}-{label}"
 
     def read(self) -> DataFrame:

@@ -1,14 +1,16 @@
 """The folder in which a job keeps its tables, topics, models and stream progress."""
 
 import uuid
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 from tillstream.scratch import shared_folder
+from tillstream.storage.folders import Folder
 from tillstream.storage.keyed import KeyedTable
 from tillstream.storage.layout import KeyedLayout, Layout
-from tillstream.storage.table import Table
+from tillstream.storage.table import Table, stored_layout
 from tillstream.storage.topic import Topic
 
 
@@ -36,6 +38,16 @@ class Workspace:
     def keyed_table(self, name: str, layout: KeyedLayout) -> KeyedTable:
         return KeyedTable(self.spark, self.table_path(name), layout)
 
+    def stored_tables(self) -> Iterator[Table]:
+        """Every table that a job has written here or in a workspace `inside` this one."""
+        root = Folder(self.spark, self.path)
+        for name in root.names("tables"):
+            if layout := stored_layout(self.spark, self.table_path(name)):
+                yield self.keyed_table(name, layout) if isinstance(layout, KeyedLayout) else self.table(name, layout)
+        for name in root.names():
+            if root.exists(f"{name}/tables"):
+                yield from self.inside(name).stored_tables()
+
     def topic(self, name: str, payload: str = "STRING") -> Topic:
         return Topic(self.spark, f"{self.path}/topics/{name}", payload)
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.times import DAY, HOUR, cut_to, micros, period_number, shifted
+from tillstream.functions.times import DAY, HOUR, cut_to, period_number, shifted
 from tillstream.operators.joins import matching_rows
 from tillstream.operators.messages import LATEST_WINDOW, REVENUE_FEED, decode_messages, values_only
 from tillstream.operators.revenue import WINDOW_KEY, WINDOW_TOTALS
-from tillstream.operators.rhythm import LOOKBACK_DAYS, find_anomalies, merchant_days
+from tillstream.operators.rhythm import LOOKBACK_DAYS, Evidence, find_anomalies, merchant_days
 from tillstream.operators.versions import LastWins
 from tillstream.scratch import cached
 from tillstream.storage.keyed import KeyedTable
@@ -49,6 +49,7 @@ class AnomalyWatch:
     minutes: KeyedTable
     days: KeyedTable
     anomalies: KeyedTable
+    needed: Evidence = Evidence()
 
     def start(self, messages: DataFrame, progress: str) -> StreamingQuery:
         windows = values_only(decode_messages(messages, REVENUE_FEED)).where("merchant_id IS NOT NULL")
@@ -61,24 +62,29 @@ class AnomalyWatch:
             self._judge(windows, batch)
 
     def _roll_up(self, touched: DataFrame, batch: Batch) -> None:
-        weeks = self.minutes.partitions_spanning(touched, "day_start", "day_start")
-        versions = self.minutes.read(weeks).withColumn("day_start", cut_to("window_start", DAY))
+        hours = self.minutes.hours_spanning(touched, "day_start", shifted("day_start", DAY - HOUR))
+        versions = self.minutes.read(hours).withColumn("day_start", cut_to("window_start", DAY))
         served = LATEST_WINDOW.resolve(matching_rows(versions, touched))
         self.days.upsert(merchant_days(served), batch)
 
     def _judge(self, windows: DataFrame, batch: Batch) -> None:
+        """Judge the batch's merchants from their earliest changed day on, and all others only for new hours."""
         before = self.anomalies.notes().get("hour")
-        first_hour, now = windows.agg(
-            F.least(F.min(period_number("day_start", HOUR)), F.lit(before)),
-            F.greatest(F.max(period_number("ingested_at", HOUR)), F.lit(before)),
-        ).first()
+        now = windows.agg(F.greatest(F.max(period_number("ingested_at", HOUR)), F.lit(before))).first()[0]
         if now is None:
             return
-        # Within an hour only the batch's merchants can change; a new hour can find any merchant silent.
-        merchants = windows.select("merchant_id") if now == before else None
-        since = F.timestamp_micros(F.lit(first_hour * micros(HOUR)))
-        months = self.days.partitions_spanning(windows, shifted(since, -LOOKBACK_DAYS * DAY))
-        is_affected = F.col("hour_start") >= since
-        found = find_anomalies(self.days.current(months, merchants), now).where(is_affected)
-        outdated = self.anomalies.current(matching=merchants).where(is_affected)
-        self.anomalies.restate(found, outdated, batch, {"hour": now})
+        last_judged = F.timestamp_seconds(F.lit(before).cast("bigint") * HOUR.seconds)
+        changed = windows.groupBy("merchant_id").agg(F.least(F.min("day_start"), last_judged).alias("since"))
+        verdicts = self._verdicts_since(changed, now, changed.select("merchant_id"))
+        verdicts = [rows.join(changed, "merchant_id").where("hour_start >= since").drop("since") for rows in verdicts]
+        if before not in (None, now):
+            everyone = self._verdicts_since(windows.sparkSession.range(1).select(last_judged.alias("since")), now)
+            fresh = (rows.where(F.col("hour_start") >= last_judged) for rows in everyone)
+            verdicts = [own.union(rows.join(changed, "merchant_id", "anti")) for own, rows in zip(verdicts, fresh)]
+        self.anomalies.restate(*verdicts, batch, {"hour": now})
+
+    def _verdicts_since(self, starts: DataFrame, now: int, merchants: DataFrame | None = None) -> list[DataFrame]:
+        """The anomalies as they are now and as they are stored, both complete from the earliest `since` on."""
+        history = self.days.hours_spanning(starts, shifted(cut_to("since", DAY), -LOOKBACK_DAYS * DAY))
+        found = find_anomalies(self.days.current(history, merchants), now, self.needed)
+        return [found, self.anomalies.current(self.anomalies.hours_spanning(starts, "since"), merchants)]

@@ -6,28 +6,25 @@
 Each query has its own checkpoint, so each can stop and resume without the others.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.payments import AMOUNT, TOTAL
 from tillstream.functions.strict_json import JsonType, epoch_millis, money
-from tillstream.operators.enrich import enriched_upserts
 from tillstream.operators.messages import PAYMENT_FEED, REVENUE_FEED, Feed, JsonValue, PlainKey, encode_messages
-from tillstream.operators.revenue import WINDOW_KEY, contribution, describe_windows, signed_moves, sum_windows
-from tillstream.operators.versions import DELETED, LastWins, latest
-from tillstream.schemas import CUSTOMERS, MERCHANTS, REVENUE_MINUTE
-from tillstream.scratch import cached
+from tillstream.operators.revenue import WINDOW_KEY
+from tillstream.operators.versions import LastWins
+from tillstream.schemas import REVENUE_MINUTE
 from tillstream.sources.files import Lookup
 from tillstream.sources.kafka import KafkaTopic
 from tillstream.storage.keyed import KeyedTable
-from tillstream.storage.layout import KeyedLayout, by_week
 from tillstream.storage.table import Batch
 from tillstream.storage.topic import Topic
 from tillstream.storage.workspace import Workspace
-from tillstream.streaming.lifespans import for_each_with_lifespans
+from tillstream.streaming.bookkeeping import LEDGER, Bookkeeper
 from tillstream.streaming.revenue import RUNNING_TOTALS
 from tillstream.streaming.serving import DEAD_LETTERS, RECEIPT, SERVED_PAYMENTS, SERVED_REVENUE, start_serving
 
@@ -52,41 +49,33 @@ CHAIN_REVENUE = replace(
     columns=f"{REVENUE_MINUTE.replace(AMOUNT, TOTAL)}, {RECEIPT}, is_deleted BOOLEAN",
     rule=LastWins(WINDOW_KEY, ("msg_offset",)),
 )
-# What each payment currently adds to revenue; `after` is null if it adds nothing.
-LEDGER = KeyedLayout(
-    "transaction_id STRING, seq BIGINT, committed_at TIMESTAMP, "
-    "after STRUCT<window_start TIMESTAMP, merchant_id BIGINT, amount DECIMAL(15,2)>",
-    by_week("committed_at"),
-    sort_by=("transaction_id",),
-    rule=LastWins(("transaction_id",), ("seq",)),
-)
 
 
 @dataclass(frozen=True)
 class Channel:
-    """A topic and the format of its messages."""
+    """A topic, the format of its messages and, for Avro, the registry of their schemas."""
 
     topic: Topic | KafkaTopic
     feed: Feed
+    registry: Callable[[], DataFrame] | None = None
 
-    def send(self, rows: DataFrame, batch: Batch) -> None:
-        self.topic.publish(encode_messages(rows, self.feed), batch)
+    def send(self, rows: DataFrame, batch: Batch, offset: str | None = None) -> None:
+        """Publish `rows`. Those of one key are ordered by the column `offset`; without it a key may occur once."""
+        self.topic.publish(encode_messages(rows, self.feed, *filter(None, [offset])), batch, offset)
 
 
 class ServingChain:
     """Ends with the last state of each valid, dated payment in `payments`, and exactly their totals in `revenue`."""
 
     def __init__(self, workspace: Workspace, lookup: Lookup, payment_channel: Channel, revenue_channel: Channel):
-        self.workspace, self.lookup = workspace, lookup
-        self.payment_channel, self.revenue_channel = payment_channel, revenue_channel
-        self.ledger = workspace.keyed_table("ledger", LEDGER)
-        self.totals = workspace.keyed_table("totals", RUNNING_TOTALS)
+        self.workspace, self.payment_channel, self.revenue_channel = workspace, payment_channel, revenue_channel
+        books = workspace.keyed_table("ledger", LEDGER), workspace.keyed_table("totals", RUNNING_TOTALS)
+        self.publisher = Bookkeeper(*books, lookup, payment_channel.send, revenue_channel.send)
         self.payments = workspace.keyed_table("enriched_transactions", CHAIN_PAYMENTS)
         self.revenue = workspace.keyed_table("merchant_revenue", CHAIN_REVENUE)
 
     def start_publisher(self, changes: DataFrame) -> StreamingQuery:
-        narrowed = changes.select("transaction_id", "seq", "committed_at", "after")
-        return for_each_with_lifespans(narrowed, self._publish, self.workspace.progress("publisher"))
+        return self.publisher.start(changes, self.workspace.progress("publisher"))
 
     def start_consumers(self) -> list[StreamingQuery]:
         return [
@@ -97,34 +86,4 @@ class ServingChain:
     def _start_consumer(self, name: str, channel: Channel, table: KeyedTable) -> StreamingQuery:
         letters = self.workspace.table(f"{name}_dead_letters", DEAD_LETTERS)
         progress = self.workspace.progress(f"{name}_consumer")
-        return start_serving(channel.topic.stream(), channel.feed, table, letters, progress)
-
-    def _publish(self, changes: DataFrame, lifespans: DataFrame, batch: Batch) -> None:
-        """Send what is new against the ledger, which, unlike a before-image, is right after lost changes."""
-        weeks = self.ledger.partitions_spanning(lifespans, "first_commit", "last_commit")
-        booked = self.ledger.current(weeks, matching=lifespans.select("transaction_id"))
-        news = (
-            latest(changes, ["transaction_id"], ["seq"])
-            .withColumns({"payment": F.col("after"), "after": contribution("after")})
-            .join(booked.selectExpr("transaction_id", "seq AS booked_seq", "after AS before"), "transaction_id", "left")
-            .where("booked_seq IS NULL OR seq > booked_seq")
-        )
-        # Each write depends only on tables written after it, so a repeated batch resumes where it broke off.
-        with cached(news):
-            self._publish_payments(news.where("before IS NOT NULL OR after IS NOT NULL"), batch)
-            self._publish_revenue(signed_moves(news), batch)
-            self.ledger.upsert(news, batch)
-
-    def _publish_payments(self, news: DataFrame, batch: Batch) -> None:
-        images = news.selectExpr("transaction_id", "seq", "nvl2(after, payment, NULL) AS after")
-        ids = images.select("after.customer_id", "after.merchant_id")
-        upserts = enriched_upserts(images, self.lookup(CUSTOMERS, ids), self.lookup(MERCHANTS, ids))
-        self.payment_channel.send(upserts, batch)
-
-    def _publish_revenue(self, moves: DataFrame, batch: Batch) -> None:
-        months = self.totals.partitions_spanning(moves, "window_start", "window_start")
-        standing = self.totals.current(months, matching=moves.select(*WINDOW_KEY))
-        totals = sum_windows(moves.unionByName(standing)).selectExpr("*", f"transaction_count = 0 AS {DELETED}")
-        with cached(totals):
-            self.revenue_channel.send(describe_windows(totals, self.lookup(MERCHANTS, totals)), batch)
-            self.totals.upsert(totals, batch)
+        return start_serving(channel.topic.stream(), channel.feed, table, letters, progress, channel.registry)

@@ -27,19 +27,19 @@ SESSIONS = KeyedLayout(
     "customer_id BIGINT, session_start TIMESTAMP, session_end TIMESTAMP, attempt_count BIGINT, merchant_count BIGINT, "
     "total_amount DECIMAL(25,2), revision BIGINT, is_deleted BOOLEAN",
     by_week("session_end"),
-    sort_by=("customer_id", "session_start"),
+    sort_by=("session_end",),
     rule=LastWins(("customer_id", "session_start"), ("revision",)),
 )
 # One attempt for each session and merchant, which is enough to tell whether a merchant is new to a session.
 VISITS = Layout(
     "customer_id BIGINT, merchant_id BIGINT, event_time TIMESTAMP, seq BIGINT",
     by_week("event_time"),
-    sort_by=("customer_id",),
+    sort_by=("event_time",),
 )
 ATTEMPTS = Layout(
     "seq BIGINT, transaction_id STRING, customer_id BIGINT, amount DECIMAL(15,2), event_time TIMESTAMP",
     by_week("event_time"),
-    sort_by=("customer_id", "event_time"),
+    sort_by=("event_time",),
 )
 VELOCITY_ALERTS = KeyedLayout(
     "seq BIGINT, transaction_id STRING, customer_id BIGINT, event_time TIMESTAMP, attempt_count BIGINT, "
@@ -60,8 +60,8 @@ def start_sessions(
 
     def apply(attempts: DataFrame, batch: Batch) -> None:
         reach = _extent(attempts, "event_time", "event_time", gap)
-        # Sessions only grow, so the weeks from `since` onwards hold the newest version of any that reaches it.
-        known = sessions.current(sessions.partitions_spanning(reach, "since"), matching=reach.select("customer_id"))
+        # Sessions only grow, so the hours from `since` onwards hold the newest version of any that reaches it.
+        known = sessions.current(sessions.hours_spanning(reach, "since"), matching=reach.select("customer_id"))
         with (
             cached(_overlapping(known, "session_start", "session_end", reach)) as touched,
             cached(_visits_during(touched, visits)) as seen,
@@ -85,8 +85,8 @@ def _overlapping(rows: DataFrame, start: str, end: str, extent: DataFrame) -> Da
 
 
 def _visits_during(sessions: DataFrame, visits: Table) -> DataFrame:
-    weeks = visits.partitions_spanning(sessions, "session_start", "session_end")
-    stored = visits.read(weeks, matching=sessions.select("customer_id"))
+    hours = visits.hours_spanning(sessions, "session_start", "session_end")
+    stored = visits.read(hours, matching=sessions.select("customer_id"))
     return _overlapping(stored, "event_time", "event_time", _extent(sessions, "session_start", "session_end"))
 
 
@@ -108,8 +108,8 @@ def start_velocity_alerts(
                 .agg(F.expr("max(step) >= 0 AS is_affected"))
             )
             first, last = shifted("event_time", -2 * span), shifted("event_time", 2 * span)
-            weeks = history.partitions_spanning(attempts, first, last)
-            stored = history.read(weeks, matching=attempts.select("customer_id")).withColumn("slot", slot)
+            hours = history.hours_spanning(attempts, first, last)
+            stored = history.read(hours, matching=attempts.select("customer_id")).withColumn("slot", slot)
             nearby = join_aggregate(stored, slots, ["customer_id", "slot"]).select(*attempts.columns, "is_affected")
             with cached(attempts.selectExpr("*", "true AS is_affected").union(nearby).distinct()) as context:
                 alerts.upsert(velocity_alerts(context, span, threshold).where("is_affected"), batch)

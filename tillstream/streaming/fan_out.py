@@ -3,19 +3,35 @@
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
+from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.functions.payments import is_valid
+from tillstream.operators.changes import once
+from tillstream.operators.messages import MESSAGE_ORDER
+from tillstream.schemas import TRANSACTIONS
 from tillstream.scratch import cached
 from tillstream.session import build_session
 from tillstream.sources.files import Lookup, file_lookup, stream_table
 from tillstream.storage.keyed import KeyedTable
 from tillstream.storage.table import Batch, Table
-from tillstream.streaming.enrichment import ENRICHED_UPSERTS, upsert_enriched
-from tillstream.streaming.revenue import OPEN_WINDOWS, REVENUE_MINUTES, MinuteRevenue
-from tillstream.streaming.runner import TRIGGER_SETTING, for_each_batch, wait_for
+from tillstream.storage.workspace import Workspace
+from tillstream.streaming.chain import Channel
+from tillstream.streaming.enrichment import ENRICHED_UPSERTS, enrich_batch, upsert_enriched
+from tillstream.streaming.reorder import REORDERING_ALLOWANCE, ReorderBuffer
+from tillstream.streaming.revenue import (
+    OPEN_WINDOWS,
+    REVENUE_CHANGES,
+    REVENUE_MINUTES,
+    MinuteRevenue,
+    OrderedRevenue,
+    narrow_for_revenue,
+)
+from tillstream.streaming.runner import TRIGGER_SETTING, for_each_result, wait_for
 
 
 @dataclass(frozen=True)
@@ -38,42 +54,92 @@ class FanOutSettings:
         return cls(**{field.name: environment.get(f"TILLSTREAM_{field.name.upper()}", "") for field in fields(cls)})
 
 
-class FanOut:
-    """Both outputs share one checkpoint, and each ignores a batch it has already, so they resume in step."""
+def _narrow(changes: DataFrame, *extra: str) -> DataFrame:
+    """What revenue needs of each change, its key, and its after-image as `payment` if that is valid."""
+    payment = F.when(is_valid("after"), F.col("after")).alias("payment")
+    return narrow_for_revenue(changes, F.col("transaction_id"), payment, *map(F.expr, extra))
+
 
-    def __init__(self, spark: SparkSession, settings: FanOutSettings, lookup: Lookup | None = None):
+class FanOut:
+    """Writes two tables. They share one checkpoint, and each ignores a batch it has already, so they resume in step.
+
+    Payments are upserted as their changes arrive. Minutes wait until those changes are back in log order.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        settings: FanOutSettings,
+        lookup: Lookup | None = None,
+        reordering: timedelta = REORDERING_ALLOWANCE,
+    ):
         self.spark, self.settings = spark, settings
         self.lookup = lookup or file_lookup(spark, settings.data_dir)
         self.enriched = KeyedTable(spark, settings.enriched_table, ENRICHED_UPSERTS)
-        self.revenue = MinuteRevenue(
-            output=Table(spark, settings.revenue_table, REVENUE_MINUTES),
-            open_windows=Table(spark, f"{settings.progress}/open_windows", OPEN_WINDOWS),
-            lookup=self.lookup,
-        )
+        self.minutes = Table(spark, settings.revenue_table, REVENUE_MINUTES)
+        self.revenue = OrderedRevenue(Workspace(spark, settings.progress), self.minutes.append, self.lookup, reordering)
 
     def start(self, changes: DataFrame | None = None) -> StreamingQuery:
         """Start on `changes`, by default the payment change log in the data folder."""
         if changes is None:
-            changes = stream_table(self.spark, self.settings.data_dir, "transaction_changes", whole_backlog=True)
-        narrowed = changes.selectExpr(
-            "transaction_id",
-            "seq",
-            "published_at",
-            "struct(before.merchant_id, before.amount, before.status, before.transaction_time) AS before",
-            "after",
-        )
-        return for_each_batch(narrowed, self._apply, f"{self.settings.progress}/stream")
+            changes = stream_table(self.spark, self.settings.data_dir, "transaction_changes")
+        return for_each_result(once(_narrow(changes)), self._apply, f"{self.settings.progress}/stream", "append")
 
     def _apply(self, changes: DataFrame, batch: Batch) -> None:
-        with cached(changes):
-            upsert_enriched(self.enriched, self.lookup, changes, batch)
-            self.revenue.apply(self.revenue.narrow(changes), batch)
+        images = changes.selectExpr("transaction_id", "seq", "payment AS after")
+        upsert_enriched(self.enriched, self.lookup, images, batch)
+        self.revenue.buffer.land(changes, batch)
+
+
+class TopicFanOut:
+    """Publishes to two topics: a message for each change of a valid payment, in log order, and one per closed minute.
+
+    It reads decoded messages. Where several carry the same seq, that with the lowest offset, then partition, counts.
+    """
+
+    _COLUMNS = (
+        f"{REVENUE_CHANGES}, transaction_id STRING, payment {TRANSACTIONS.image}, was_valid BOOLEAN, "
+        "position STRUCT<msg_offset BIGINT, msg_partition BIGINT>"
+    )
+
+    def __init__(self, state: Workspace, lookup: Lookup, payments: Channel, revenue: Channel, reordering: timedelta):
+        self.state, self.lookup, self.payments = state, lookup, payments
+        self.minutes = MinuteRevenue(revenue.send, state.table("open_windows", OPEN_WINDOWS), lookup)
+        self.buffer = ReorderBuffer(state, self._COLUMNS, self._publish, reordering)
+
+    def start(self, changes: DataFrame) -> StreamingQuery:
+        position = f"struct({', '.join(MESSAGE_ORDER)}) AS position"
+        messages = _narrow(changes.withColumn("was_valid", is_valid("before")), "was_valid", position)
+        earliest = messages.groupBy("seq").agg(F.min("position").alias("earliest"))
+
+        def land(rows: DataFrame, batch: Batch) -> None:
+            counting = rows.where("earliest IS NOT NULL").selectExpr("seq", "earliest AS position")
+            self.buffer.land(rows.join(counting, ["seq", "position"], "left_semi"), batch)
+
+        stream = messages.unionByName(earliest, allowMissingColumns=True)
+        return for_each_result(stream, land, self.state.progress("publisher"))
+
+    def catch_up(self, end_of_input: bool = False) -> None:
+        """After the stream has stopped, publish what is due, or everything at the `end_of_input`."""
+        self.buffer.release(end_of_input)
+        if end_of_input:
+            self.minutes.finish()
+
+    def _publish(self, released: DataFrame, batch: Batch) -> None:
+        firsts = released.groupBy("seq").agg(F.min_by(F.struct("*"), "position").alias("first")).select("first.*")
+        with cached(firsts) as changes:
+            images = changes.where("was_valid OR payment IS NOT NULL")
+            images = images.selectExpr("transaction_id", "seq", "payment AS after")
+            self.payments.send(enrich_batch(images, self.lookup), batch, offset="seq")
+            self.minutes.apply(changes, batch)
 
 
 def main() -> None:
     """Run the job as a service that is set up by environment variables, with a batch every ten seconds."""
     settings = FanOutSettings.from_environment(os.environ)
-    wait_for(FanOut(build_session("tillstream fan-out", settings={TRIGGER_SETTING: "10 seconds"}), settings).start())
+    seconds = float(os.environ.get("TILLSTREAM_REORDERING_SECONDS", REORDERING_ALLOWANCE.total_seconds()))
+    spark = build_session("tillstream fan-out", settings={TRIGGER_SETTING: "10 seconds"})
+    wait_for(FanOut(spark, settings, reordering=timedelta(seconds=seconds)).start())
 
 
 if __name__ == "__main__":

@@ -1,26 +1,31 @@
 """Streams that land the payment change log: as an archive, as a clean feed and as a table of current rows."""
 
 from collections.abc import Callable
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.times import utc_date
 from tillstream.operators.avro import decode_changes
-from tillstream.operators.changes import image_columns, once
+from tillstream.operators.changes import committed_since, image_columns, once, snapshot_events
 from tillstream.operators.messages import MESSAGE_ORDER
 from tillstream.operators.versions import HighestSinceDelete, LastWins
-from tillstream.schemas import TRANSACTIONS, topic_columns
+from tillstream.schemas import TRANSACTIONS, SourceTable, topic_columns
 from tillstream.scratch import cached
+from tillstream.sources.files import stream_files
 from tillstream.storage.folders import Folder
 from tillstream.storage.keyed import KeyedTable
 from tillstream.storage.layout import KeyedLayout, Layout, by_month
-from tillstream.storage.table import Batch, Table
-from tillstream.streaming.runner import for_each_batch, start
+from tillstream.storage.table import INITIAL_LOAD, Batch, Table
+from tillstream.streaming.runner import for_each_batch, for_each_result, start
 
 ARCHIVE_COLUMNS = f"{TRANSACTIONS.log_columns}, year INT, month INT, day INT"
-DECODED_CHANGES = f"transaction_id STRING, seq BIGINT, committed_at TIMESTAMP, after {TRANSACTIONS.image}"
+_DECODED_CHANGES = (
+    f"transaction_id STRING, seq BIGINT, before {TRANSACTIONS.image}, after {TRANSACTIONS.image}, "
+    "committed_at TIMESTAMP, msg_offset BIGINT, msg_partition BIGINT"
+)
 
 REPLICA = KeyedLayout(
     f"{TRANSACTIONS.columns}, seq BIGINT, is_deleted BOOLEAN",
@@ -38,6 +43,14 @@ AVRO_REPLICA = KeyedLayout(
 AVRO_DEAD_LETTERS = Layout(f"{topic_columns('BINARY')}, reason STRING", by_month("received_at"), ("received_at",))
 
 
+def start_snapshot_then_changes(
+    rows: DataFrame, changes: DataFrame, source: SourceTable, taken_at: datetime, feed: Table, progress: str
+) -> StreamingQuery:
+    """Append to `feed` the snapshot of a table, once, and then each change that the snapshot doesn't contain yet."""
+    feed.append(snapshot_events(rows, source, taken_at), INITIAL_LOAD)
+    return for_each_result(once(committed_since(changes, taken_at)), feed.append, progress, "append")
+
+
 def start_archive(changes: DataFrame, path: str, progress: str) -> StreamingQuery:
     """Store every delivery unchanged in year=/month=/day= folders, by the UTC date of its publication.
 
@@ -59,7 +72,7 @@ def start_replay_filter(changes: DataFrame, path: str, progress: str) -> Streami
 def start_replica(changes: DataFrame, replica: KeyedTable, progress: str) -> StreamingQuery:
     """Upsert every change into a table of the `REPLICA` layout, whose merge rule makes replays harmless."""
     versions = changes.selectExpr("transaction_id", *image_columns(TRANSACTIONS), "seq", "after IS NULL AS is_deleted")
-    return for_each_batch(versions, replica.upsert, progress)
+    return for_each_batch(versions, lambda rows, batch: replica.upsert(rows.distinct(), batch), progress)
 
 
 def start_avro_ingest(
@@ -90,20 +103,28 @@ def start_avro_ingest(
 def start_avro_decoding(
     messages: DataFrame, registry: Callable[[], DataFrame], path: str, letters: Table, progress: str
 ) -> StreamingQuery:
-    """Decode the topic into a folder of `DECODED_CHANGES` for other queries to stream, each at least once.
+    """Decode the topic into the folder `path`, for other queries to read with `stream_decoded_changes`.
 
     Messages carry no commit time, so the time of receipt stands in for it.
     """
+    folder = Folder(messages.sparkSession, path)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        with cached(decode_changes(rows, registry()).drop("before")) as decoded:
+        segment = f"{batch.writer}-{batch.number}"
+        with cached(decode_changes(rows, registry())) as decoded:
             letters.append(_undecodable(decoded), batch)
-            changes = decoded.selectExpr("transaction_id", "seq", "received_at AS committed_at", "after")
-            changes.where("transaction_id IS NOT NULL").write.parquet(path, mode="append")
+            if not folder.exists(f"{segment}/_SUCCESS"):
+                columns = ("transaction_id", "seq", "before", "after", "received_at AS committed_at", *MESSAGE_ORDER)
+                decoded.where("seq IS NOT NULL").selectExpr(*columns).write.parquet(f"{path}/{segment}", mode="append")
 
-    Folder(messages.sparkSession, path).create()
+    folder.create()
     return for_each_batch(messages, apply, progress)
 
 
+def stream_decoded_changes(spark: SparkSession, path: str) -> DataFrame:
+    """The changes, with both images and their message's position, that `start_avro_decoding` writes to `path`."""
+    return stream_files(spark, f"{path}/*", _DECODED_CHANGES)
+
+
 def _undecodable(decoded: DataFrame) -> DataFrame:
     return decoded.where("outcome NOT IN ('ok', 'tombstone')").withColumnRenamed("outcome", "reason")

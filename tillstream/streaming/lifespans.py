@@ -1,7 +1,7 @@
 """An index in the state store from each payment to the time over which it has changed.
 
 Payment ids are random, so finding a batch's payments in a history table would mean reading all of it. With
-their lifespans, a job reads only the weeks in which they can be. The state is two times per payment, however
+their lifespans, a job reads only the hours in which they can be. The state is two times per payment, however
 many changes it has.
 """
 
@@ -16,12 +16,21 @@ from tillstream.streaming.runner import for_each_result
 
 
 def for_each_with_lifespans(
-    changes: DataFrame, apply: Callable[[DataFrame, DataFrame, Batch], None], progress: str
+    changes: DataFrame,
+    apply: Callable[[DataFrame, DataFrame, Batch], None],
+    progress: str,
+    earlier: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Call `apply` with each batch, and with the `first_commit` and `last_commit` so far of each payment in it."""
-    lifespans = changes.groupBy("transaction_id").agg(
-        F.min("committed_at").alias("first_commit"), F.max("committed_at").alias("last_commit")
-    )
+    """Call `apply` with each batch, and with the `first_commit` and `last_commit` so far of each payment in it.
+
+    The stream `earlier` has the `transaction_id` and `committed_at` of what was stored before the first change.
+    """
+    times = changes.selectExpr("transaction_id", "committed_at", "true AS has_changed")
+    if earlier is not None:
+        times = times.union(earlier.selectExpr("transaction_id", "committed_at", "false"))
+    bounds = F.min("committed_at").alias("first_commit"), F.max("committed_at").alias("last_commit")
+    lifespans = times.groupBy("transaction_id").agg(*bounds, F.max("has_changed").alias("has_changed"))
+    lifespans = (lifespans if earlier is None else lifespans.where("has_changed")).drop("has_changed")
 
     def split(rows: DataFrame, batch: Batch) -> None:
         delivered = rows.where("first_commit IS NULL").select(*changes.columns)

@@ -25,20 +25,20 @@ from tillstream.streaming.runner import for_each_batch
 STATUS_HISTORY = Layout(
     "transaction_id STRING, seq BIGINT, committed_at TIMESTAMP, status STRING",
     by_week("committed_at"),
-    sort_by=("transaction_id",),
+    sort_by=("committed_at",),
 )
 _SPELL = "start_seq BIGINT, transaction_id STRING, deadline TIMESTAMP, ended_at TIMESTAMP, end_status STRING"
 WAITING_PAYMENTS = Layout(_SPELL)
 TIMEOUT_ALERTS = KeyedLayout(
     f"{_SPELL}, revision BIGINT, is_deleted BOOLEAN",
     by_month("deadline"),
-    sort_by=("transaction_id",),
+    sort_by=("deadline",),
     rule=LastWins(("transaction_id", "start_seq"), ("revision",)),
 )
 SETTLEMENTS_AND_REFUNDS = Layout(
     "transaction_id STRING, seq BIGINT, committed_at TIMESTAMP, amount DECIMAL(15,2), is_refund BOOLEAN",
     by_week("committed_at"),
-    sort_by=("transaction_id",),
+    sort_by=("committed_at",),
 )
 # More settlements can only raise a refund's match, so the version with the highest one is the right one.
 REFUND_MATCHES = KeyedLayout(
@@ -65,15 +65,15 @@ def start_timeout_alerts(
         is_overdue = F.unix_micros("deadline") < F.coalesce(F.unix_micros("ended_at"), F.lit(now))
 
         touched = lifespans.select("transaction_id")
-        weeks = history.partitions_spanning(lifespans, "first_commit", "last_commit")
-        earlier = history.read(weeks, matching=touched).select(*statuses.columns)
+        hours = history.hours_spanning(lifespans, "first_commit", "last_commit")
+        earlier = history.read(hours, matching=touched).select(*statuses.columns)
         untouched = waiting.read().join(touched, "transaction_id", "left_anti")
-        months = alerts.partitions_spanning(lifespans, "first_commit", shifted("last_commit", patience))
+        deadlines = alerts.hours_spanning(lifespans, "first_commit", shifted("last_commit", patience))
         with (
             cached(statuses.union(earlier)) as context,
             cached(pending_spells(context, patience).unionByName(untouched)) as spells,
         ):
-            alerts.restate(spells.where(is_overdue), alerts.current(months, matching=touched), batch)
+            alerts.restate(spells.where(is_overdue), alerts.current(deadlines, matching=touched), batch)
             waiting.replace(spells.where("ended_at IS NULL").where(~is_overdue), batch=batch, notes={"now": now})
         history.append(statuses, batch)
 
@@ -88,7 +88,7 @@ def start_refund_matching(
     def apply(events: DataFrame, batch: Batch) -> None:
         with cached(events):
             first, last = shifted("committed_at", -within), shifted("committed_at", within)
-            earlier = history.read(history.partitions_spanning(events, first, last), events.select("transaction_id"))
+            earlier = history.read(history.hours_spanning(events, first, last), events.select("transaction_id"))
             context = events.union(earlier.select(*events.columns))
             with cached(matching_rows(context, context.where("is_refund").select("transaction_id"))) as relevant:
                 matches.upsert(match_refunds(relevant, within), batch)

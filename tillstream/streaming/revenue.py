@@ -4,16 +4,16 @@
 watermark, and `start_running_revenue` never.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.payments import is_valid, total
+from tillstream.functions.payments import AMOUNT, TOTAL, is_valid, total
 from tillstream.functions.times import event_time, micros
-from tillstream.operators.changes import signed_images
+from tillstream.operators.changes import once, signed_images
 from tillstream.operators.revenue import (
     ALLOWED_LATENESS,
     WINDOW_KEY,
@@ -33,7 +33,9 @@ from tillstream.sources.files import Lookup
 from tillstream.storage.keyed import KeyedTable
 from tillstream.storage.layout import KeyedLayout, Layout, by_month
 from tillstream.storage.table import Batch, Table
-from tillstream.streaming.runner import for_each_batch, for_each_result
+from tillstream.storage.workspace import Workspace
+from tillstream.streaming.reorder import ReorderBuffer
+from tillstream.streaming.runner import BatchHandler, for_each_result
 
 REVENUE_MINUTES = Layout(REVENUE_MINUTE, by_month("window_start"), sort_by=WINDOW_KEY)
 OPEN_WINDOWS = Layout(WINDOW_TOTALS)
@@ -43,65 +45,82 @@ RUNNING_TOTALS = KeyedLayout(
     sort_by=WINDOW_KEY,
     rule=LastWins(WINDOW_KEY, ("revision",)),
 )
+# The running totals with the merchant's details, ready to be served.
+NAMED_TOTALS = replace(
+    RUNNING_TOTALS, columns=f"{REVENUE_MINUTE.replace(AMOUNT, TOTAL)}, revision BIGINT, is_deleted BOOLEAN"
+)
 
+_SHARE = f"STRUCT<window_start TIMESTAMP, merchant_id BIGINT, amount {AMOUNT}>"
+# The columns that `narrow_for_revenue` leaves.
+REVENUE_CHANGES = f"seq BIGINT, before {_SHARE}, after {_SHARE}, latest_time BIGINT, committed_at TIMESTAMP"
 _END_OF_INPUT = Batch("end-of-input")
-_MARKS = ("seq", "published", "latest_time")
+
+
+def narrow_for_revenue(changes: DataFrame, *extra: Column) -> DataFrame:
+    return revenue_changes(changes, F.col("committed_at"), *extra)
 
 
 @dataclass(frozen=True)
 class MinuteRevenue:
-    """Appends each minute to `output` once, when the clock has passed its end by `lateness`.
+    """Hands each minute to `emit` once, when the clock has passed its end by `lateness`.
 
-    The result is the same for any batches that follow the log's order; inside a batch any order will do. All
-    that is carried over are the clock, the open minutes, and the highest seq and publication time so far. A
-    delivery beyond either mark is new, and any other is a replay. So a change that was overtaken on its way and
-    missed its batch still counts, judged by the clock at its arrival.
+    Changes must come in ascending ranges of seq, as a `ReorderBuffer` releases them; inside a range any order will
+    do. The result is the same wherever the ranges end. Only the clock and the open minutes are carried over.
     """
 
-    output: Table
+    emit: BatchHandler
     open_windows: Table
     lookup: Lookup
     lateness: timedelta = ALLOWED_LATENESS
 
-    def start(self, changes: DataFrame, progress: str) -> StreamingQuery:
-        return for_each_batch(self.narrow(changes), self.apply, progress)
-
-    @staticmethod
-    def narrow(changes: DataFrame) -> DataFrame:
-        return revenue_changes(changes, F.unix_micros("published_at").alias("published"))
-
     def apply(self, narrowed: DataFrame, batch: Batch) -> None:
-        """Take in a batch of changes as `narrow` gives them."""
-        saved = self.open_windows.notes()
-        is_new = f"seq > {saved['seq']} OR published > {saved['published']}" if saved else "true"
-        with cached(narrowed.where(is_new)) as fresh:
-            marks = fresh.agg(*(F.greatest(F.max(name), F.lit(saved.get(name))).alias(name) for name in _MARKS)).first()
-            if marks.seq is None or marks.asDict() == saved:
-                return
-            if self.output.has(_END_OF_INPUT):
-                raise RuntimeError(f"new changes arrived after the input of {self.output.path} was declared complete")
-            moves = signed_moves(with_clock(fresh.drop("published"), saved.get("latest_time")), "clock")
-            on_time = moves.where(~is_closed("clock", self.lateness)).drop("clock")
-            with cached(sum_windows(on_time.unionByName(self.open_windows.read()))) as totals:
-                closed = is_closed(marks.latest_time, self.lateness)
-                # The state moves last, so a batch repeated after a crash starts from the same state.
-                self._emit(totals.where(closed), batch)
-                self.open_windows.replace(totals.where(~closed), batch=batch, notes=marks.asDict())
+        """Take in the next range of changes, in the columns of `REVENUE_CHANGES`."""
+        if self.open_windows.has(batch):
+            return
+        start = self.open_windows.notes().get("clock")
+        clock = narrowed.agg(F.greatest(F.max("latest_time"), F.lit(start))).first()[0]
+        moves = signed_moves(with_clock(narrowed.select("seq", "before", "after", "latest_time"), start), "clock")
+        on_time = moves.where(~is_closed("clock", self.lateness)).drop("clock")
+        with cached(sum_windows(on_time.unionByName(self.open_windows.read()))) as totals:
+            closed = is_closed(clock, self.lateness)
+            # The state moves last, so a range repeated after a crash starts from the same state.
+            self._emit(totals.where(closed), batch)
+            self.open_windows.replace(totals.where(~closed), batch=batch, notes={"clock": clock})
 
     def finish(self) -> None:
-        """Declare the input complete and append the minutes that are still open."""
+        """Emit the minutes that are still open, as the input has ended."""
         self._emit(self.open_windows.read(), _END_OF_INPUT)
 
     def _emit(self, totals: DataFrame, batch: Batch) -> None:
-        self.output.append(revenue_rows(totals, self.lookup(MERCHANTS, totals)), batch)
+        self.emit(revenue_rows(totals, self.lookup(MERCHANTS, totals)), batch)
+
+
+class OrderedRevenue:
+    """`MinuteRevenue` behind a `ReorderBuffer`, for first deliveries that come in the order of their arrival."""
+
+    def __init__(self, state: Workspace, emit: BatchHandler, lookup: Lookup, allowance: timedelta):
+        self.minutes = MinuteRevenue(emit, state.table("open_windows", OPEN_WINDOWS), lookup)
+        self.buffer = ReorderBuffer(state, REVENUE_CHANGES, self.minutes.apply, allowance)
+
+    def start(self, changes: DataFrame, progress: str) -> StreamingQuery:
+        return for_each_result(once(narrow_for_revenue(changes)), self.buffer.land, progress, "append")
+
+    def catch_up(self, end_of_input: bool = False) -> None:
+        """After the stream has stopped, emit the minutes that its changes close, or all at the `end_of_input`."""
+        self.buffer.release(end_of_input)
+        if end_of_input:
+            self.minutes.finish()
 
 
 def with_lateness(changes: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
-    """The valid signed images of a change stream, with a watermark `lateness` behind their `event_time`."""
-    images = signed_images(changes).where(is_valid("image")).where("image.transaction_time IS NOT NULL")
-    timed = images.select(
-        "seq", "sign", "image.merchant_id", "image.amount", event_time("image.transaction_time").alias("event_time")
-    )
+    """The dated images of a change stream, with a watermark `lateness` behind their `event_time`.
+
+    An image's `weight` is its sign if it counts as revenue. The others have weight 0 and only move time on.
+    """
+    images = signed_images(changes).where("image.transaction_time IS NOT NULL")
+    weight = F.when(is_valid("image"), F.col("sign")).otherwise(0).alias("weight")
+    time = event_time("image.transaction_time").alias("event_time")
+    timed = images.select("seq", "sign", weight, "image.merchant_id", "image.amount", time)
     return timed.withWatermark("event_time", f"{micros(lateness)} microseconds")
 
 
@@ -117,7 +136,7 @@ def start_watermarked_revenue(
     totals = (
         windowed.dropDuplicates(["seq", "sign", "window"])
         .groupBy("window", "merchant_id")
-        .agg(total("sign * amount").alias("total_revenue"), F.sum("sign").alias("transaction_count"))
+        .agg(total("weight * amount").alias("total_revenue"), F.sum("weight").alias("transaction_count"))
         .selectExpr("window.start AS window_start", "merchant_id", "total_revenue", "transaction_count")
     )
 

@@ -42,6 +42,11 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+def keeps_running(spark: SparkSession) -> bool:
+    """Whether queries wait for more input, rather than stop when they have worked off what is there."""
+    return bool(spark.conf.get(TRIGGER_SETTING, None))
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, progress: str) -> StreamingQuery:
     """Start a query that saves its progress in the folder `progress` and resumes from there."""
     interval = spark.conf.get(TRIGGER_SETTING, None)
@@ -102,7 +107,7 @@ def run_stages(spark: SparkSession, *stages: Callable[[], Iterable[StreamingQuer
     try:
         for start_stage in stages:
             running += start_stage()
-            if not spark.conf.get(TRIGGER_SETTING, None):
+            if not keeps_running(spark):
                 wait_for(*running)
         wait_for(*running)
     finally:
@@ -112,6 +117,6 @@ def run_stages(spark: SparkSession, *stages: Callable[[], Iterable[StreamingQuer
 
 def catch_up(stream: DataFrame, table: Table, progress: str) -> None:
     """Append to `table` the rows that have arrived since the last call, and return."""
-    if stream.sparkSession.conf.get(TRIGGER_SETTING, None):
+    if keeps_running(stream.sparkSession):
         raise ValueError(f"this job runs once per start; schedule it instead of setting {TRIGGER_SETTING}")
     wait_for(for_each_batch(stream, table.append, progress))

@@ -72,8 +72,8 @@ def start_sliding_revenue(
             "settlement_count",
             "revenue",
         )
-        months = windows.partitions_spanning(settlements, shifted("committed_at", -size), "committed_at")
-        standing = windows.current(months, matching=added.select(*_CATEGORY_WINDOW))
+        hours = windows.hours_spanning(settlements, shifted("committed_at", -size), "committed_at")
+        standing = windows.current(hours, matching=added.select(*_CATEGORY_WINDOW))
         windows.upsert(added.unionByName(standing).groupBy(*_CATEGORY_WINDOW, "window_end").agg(*sums), batch)
 
     first_deliveries = once(
@@ -92,9 +92,7 @@ def start_failure_watch(changes: DataFrame, hours: KeyedTable, progress: str) ->
     )
 
     def apply(changed: DataFrame, batch: Batch) -> None:
-        stored = hours.current(
-            hours.partitions_spanning(changed, shifted("hour_start", -DAY), shifted("hour_start", DAY))
-        )
+        stored = hours.current(hours.hours_spanning(changed, shifted("hour_start", -DAY), shifted("hour_start", DAY)))
         unchanged = join_null_safe(stored, changed.select(*_METHOD_HOUR), _METHOD_HOUR, "left_anti")
         counts = changed.selectExpr("*", "true AS is_changed").union(unchanged.selectExpr(*changed.columns, "false"))
         hours.upsert(_flag_affected_hours(counts), batch)
