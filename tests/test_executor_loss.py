@@ -5,7 +5,7 @@ import pytest
 from tests import awkward
 from tests.comparing import assert_same, run_sql
 from tests.statements import JOBS, STATEMENTS
-from tillstream.operators import graph
+from tillstream.scratch import Steps
 from tillstream.storage.table import Table
 
 
@@ -27,7 +27,7 @@ def losses(spark, monkeypatch):
         return run
 
     monkeypatch.setattr(Table, "_write", after_a_loss(Table._write))
-    monkeypatch.setattr(graph, "cut_lineage", after_a_loss(graph.cut_lineage))
+    monkeypatch.setattr(Steps, "advance", after_a_loss(Steps.advance))
 
 
 @pytest.mark.parametrize("name", ["stream_sliding_revenue", "running_merchant_revenue"])

@@ -19,6 +19,8 @@ def test_components_of_long_chains_a_hub_and_random_links(spark):
     assert tuples(connected_components(spark.createDataFrame(pairs, "a BIGINT, b BIGINT"))) == expected
 
 
-def test_a_chain_that_takes_many_iterations(spark):
+def test_a_chain_that_takes_many_iterations_leaves_only_its_last_step(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillstream.scratch.shared_folder", lambda _: tmp_path)
     roots = connected_components(spark.range(20_000).selectExpr("id AS a", "id + 1 AS b"))
     assert tuples(roots.groupBy("root").count()) == {(0, 20_000): 1}
+    assert len(list(tmp_path.glob("tillstream/*"))) == 1

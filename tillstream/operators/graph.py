@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import join_aggregate
-from tillstream.scratch import cut_lineage
+from tillstream.scratch import Steps, cut_lineage
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -19,9 +19,10 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     Roots get no row. This alternates the large-star and small-star steps of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (2014), which never add links and flatten long chains in few steps.
     """
-    links = cut_lineage(pairs.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+    steps = Steps(pairs.sparkSession)
+    links = steps.advance(pairs.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
     while not _is_flat(links):
-        links = cut_lineage(_small_star(_large_star(links)))
+        links = steps.advance(_small_star(_large_star(links)))
     return links
 
 

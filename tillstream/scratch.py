@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.session import is_single_machine
+from tillstream.storage.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -29,9 +30,23 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     A written table has a true size. `checkpoint()` would carry over the planner's estimate, which every
     self-join squares, so that in an iterative job the number of its digits grows exponentially.
     """
-    path = f"{shared_folder(rows.sparkSession)}/tillstream/step-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Steps(rows.sparkSession).advance(rows)
+
+
+class Steps:
+    """Cuts lineage in a loop whose steps each need only the one before, which is deleted once the next is written."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, f"{shared_folder(spark)}/tillstream")
+        self._last: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        name = f"step-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self._folder.path}/{name}")
+        if self._last:
+            self._folder.remove(self._last)
+        self._last = name
+        return rows.sparkSession.read.schema(rows.schema).parquet(f"{self._folder.path}/{name}")
 
 
 @contextmanager
