@@ -29,13 +29,7 @@ ENRICH_TRANSACTIONS_STREAM_SQL = f"SELECT * FROM {_FINAL_PAYMENTS}"
 MERCHANT_REVENUE_STREAM_SQL = f"SELECT * FROM {_ON_TIME_MINUTES}"
 
 # Holds for a log that is read as one batch. Spark's watermark starts at the epoch, so older minutes are late.
-WATERMARKED_MERCHANT_REVENUE_SQL = f"""
-SELECT * FROM {revenue_minutes(TIMED_IMAGES)}
-WHERE window_end > TIMESTAMP '1970-01-01'
-  AND window_end <= (
-      SELECT make_timestamp(max(greatest(before.transaction_time, after.transaction_time))) - INTERVAL 5 SECOND
-      FROM transaction_changes)
-"""
+WATERMARKED_MERCHANT_REVENUE_SQL = f"{NET_REVENUE_FROM_CHANGES_SQL} WHERE window_end > TIMESTAMP '1970-01-01'"
 
 STREAM_ENRICH_LIVE_DIMENSIONS_SQL = f"""
 SELECT p.seq, p.transaction_id, p.after.amount, c.after.full_name AS customer_name, c.after.city AS customer_city,

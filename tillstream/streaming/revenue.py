@@ -7,12 +7,12 @@ watermark, and `start_running_revenue` never.
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.payments import AMOUNT, TOTAL, is_valid, total
-from tillstream.functions.times import event_time, micros
+from tillstream.functions.times import DAY, event_time, micros
 from tillstream.operators.changes import once, signed_images
 from tillstream.operators.revenue import (
     ALLOWED_LATENESS,
@@ -27,9 +27,10 @@ from tillstream.operators.revenue import (
     with_clock,
 )
 from tillstream.operators.versions import LastWins
-from tillstream.schemas import MERCHANTS, REVENUE_MINUTE
+from tillstream.schemas import MERCHANTS, REVENUE_MINUTE, TRANSACTIONS
 from tillstream.scratch import cached
-from tillstream.sources.files import Lookup
+from tillstream.sources.files import Lookup, stream_files
+from tillstream.storage.folders import Folder
 from tillstream.storage.keyed import KeyedTable
 from tillstream.storage.layout import KeyedLayout, Layout, by_month
 from tillstream.storage.table import Batch, Table
@@ -124,6 +125,22 @@ def with_lateness(changes: DataFrame, lateness: timedelta = ALLOWED_LATENESS) ->
     return timed.withWatermark("event_time", f"{micros(lateness)} microseconds")
 
 
+class EndOfTime:
+    """A stream of changes that stays empty until `announce`, and then moves any watermark past every minute."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        Folder(spark, path).create()
+
+    def stream(self) -> DataFrame:
+        return stream_files(self.spark, self.path, TRANSACTIONS.log_columns)
+
+    def announce(self) -> None:
+        """Send an image that is no revenue and is dated a day before the last possible time."""
+        image = F.struct(F.lit(2**63 - micros(DAY)).alias("transaction_time"))
+        self.spark.range(1, numPartitions=1).select(image.alias("after")).write.parquet(self.path, mode="append")
+
+
 def start_watermarked_revenue(
     changes: DataFrame, lookup: Lookup, output: Table, progress: str, lateness: timedelta = ALLOWED_LATENESS
 ) -> StreamingQuery:
