@@ -39,5 +39,6 @@ def test_texts_are_shuffled_once(spark):
     assert "ReusedExchange" in result._jdf.queryExecution().executedPlan().toString()
 
 
-def test_empty_table(spark):
+def test_empty_table_and_one_without_repeats(spark):
+    assert remove_repeated_passages(documents(spark, [(1, prose(1, 50))])).first().text == prose(1, 50)
     assert remove_repeated_passages(documents(spark, [])).collect() == []
