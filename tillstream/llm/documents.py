@@ -11,6 +11,16 @@ from tillstream.scratch import cut_lineage
 
 # The most row keys, of two longs each, that are sent to every executor: about 64 MB as a hash table.
 MAX_BROADCAST_ROW_KEYS = 1_000_000
+_ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python in batches of 8 MB, unless its user chose a size.
+
+    Spark's default is eight times that, and the JVM and every Python worker hold on to a multiple of it.
+    """
+    if spark.conf.get(_ARROW_BYTES_SETTING, None) is None:
+        spark.conf.set(_ARROW_BYTES_SETTING, "8m")
 
 
 def raw_text() -> Column:

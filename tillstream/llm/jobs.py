@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.decontamination import mark_contamination
-from tillstream.llm.documents import in_fold
+from tillstream.llm.documents import in_fold, limit_arrow_batches
 from tillstream.llm.exact_dedup import mark_exact_duplicates
 from tillstream.llm.jaccard_join import jaccard_join
 from tillstream.llm.lattice import Vocabulary
@@ -33,6 +33,7 @@ TOXICITY_TEST_FOLD, LIKELIHOOD_TEST_FOLD = 0, 1
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of `TABLES` with its declared schema."""
+    limit_arrow_batches(spark)
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

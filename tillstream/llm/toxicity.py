@@ -97,8 +97,8 @@ def train_toxicity_model(
     keys = _telling_keys(sample)
     features = text_udf(lambda texts: _features(texts, keys).to_arrow(), FEATURES_TYPE)
     examples = sample.select("draw", "toxic", features("text").alias("features")).toArrow().sort_by("draw")
-    swaps = sample.select("text").mapInArrow(partial(_counterfactuals, groups=identity_terms), "a string, b string")
-    pairs = swaps.select(features("a").alias("a"), features("b").alias("b")).where("a != b")
+    swap = partial(_counterfactuals, groups=identity_terms, keys=keys)
+    pairs = sample.select("text").mapInArrow(swap, f"a {FEATURES_TYPE}, b {FEATURES_TYPE}").where("a != b")
     weights = _fit(examples, pairs.groupBy("a", "b").count().toArrow(), len(keys), pairing_weight)
     used = weights[1:] > 0
     return ToxicityModel(keys[used], weights[1:][used], float(weights[0]))
@@ -130,7 +130,7 @@ def _telling_keys(sample: DataFrame) -> np.ndarray:
     """The sorted hashes of the words and stems that toxic texts hold significantly more often, by a G-test."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced_batches(batches, 4 * 2**20):
+        for batch in sliced_batches(batches, 2 * 2**20):
             owners, hashes = _tokens(batch["text"])
             samples, numbers = group_values(hashes)
             held = SparseRows.counting(len(batch), owners, numbers)
@@ -149,8 +149,10 @@ def _telling_keys(sample: DataFrame) -> np.ndarray:
     return np.sort(keys.to_numpy().view(np.uint64))
 
 
-def _counterfactuals(batches: Iterator[pa.RecordBatch], groups: Sequence[Sequence[str]]) -> Iterator[pa.RecordBatch]:
-    """Each sentence that has identity terms, paired with versions in which others of their kind replace them."""
+def _counterfactuals(
+    batches: Iterator[pa.RecordBatch], groups: Sequence[Sequence[str]], keys: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """The features `a` of each sentence with identity terms, and `b` of versions with others of their kind."""
     others = {term: [*group[:at], *group[at + 1 :]] or [term] for group in groups for at, term in enumerate(group)}
     if not others:
         return
@@ -164,9 +166,8 @@ def _counterfactuals(batches: Iterator[pa.RecordBatch], groups: Sequence[Sequenc
         texts = pc.utf8_lower(batch["text"])
         texts = texts.filter(pc.match_substring_regex(texts, "|".join(map(re.escape, others))))
         sentences = filter(mention.search, pc.split_pattern_regex(texts, r"[.!?\n]+").flatten().to_pylist())
-        pairs = [{"a": text, "b": swapped(text, turn)} for text in sentences for turn in range(_SWAPS_PER_SENTENCE)]
-        if pairs:
-            yield pa.RecordBatch.from_pylist(pairs)
+        if pairs := [(text, swapped(text, turn)) for text in sentences for turn in range(_SWAPS_PER_SENTENCE)]:
+            yield pa.record_batch([_features(pa.array(side), keys).to_arrow() for side in zip(*pairs)], ["a", "b"])
 
 
 def _fit(examples: pa.Table, pairs: pa.Table, width: int, pairing_weight: float) -> np.ndarray:
