@@ -40,8 +40,8 @@ _SWAPS_PER_SENTENCE = 3
 # The first so many bytes of a word are features too, which carries evidence over to its other forms.
 _STEM_BYTES = (4, 6)
 _MAX_FEATURES = 20_000
-# The likelihood-ratio statistic at which a feature is more common in toxic texts with a p-value of 0.0001.
-_MIN_EVIDENCE = 13.83
+# The likelihood-ratio statistic at which a feature is more common in toxic texts with a p-value of 0.001.
+_MIN_EVIDENCE = 9.55
 _SPARSITY, _RIDGE = 0.1, 0.02
 _FILTER_BITS = 20
 
