@@ -4,9 +4,10 @@ import re
 
 import pytest
 
+from tillstream.operators import timeline
 from tillstream.operators.enrich import enrich_customer, enrich_merchant
 from tillstream.operators.joins import join_aggregate
-from tillstream.plans import audits, processing, reports, risk
+from tillstream.plans import audits, processing, replicas, reports, risk
 
 
 @pytest.fixture
@@ -51,6 +52,13 @@ def test_trailing_totals_pair_no_rows(spark, awkward_dir, plan):
     )
 
 
+def test_the_second_as_of_join_looks_for_hot_keys_without_running_the_first(spark, sample_dir, plan, monkeypatch):
+    sampled = []
+    monkeypatch.setattr(timeline, "_choose_cuts", lambda placed, has_keys: sampled.append(plan(placed)))
+    replicas.enrich_as_of_event_time(spark, sample_dir)
+    assert len(sampled) == 2 and not any("Window" in text for text in sampled)
+
+
 @pytest.fixture
 def session(spark):
     """Without automatic broadcasts, and with thresholds at which small tables count as skewed."""

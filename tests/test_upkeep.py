@@ -5,9 +5,9 @@ from datetime import UTC, datetime
 import pyarrow.parquet as pq
 
 from tests import awkward
-from tests.comparing import assert_same, run_sql
+from tests.comparing import assert_same, run_sql, tuples
 from tests.statements import STATEMENTS
-from tillstream.plans import dead_letters, serving, upkeep
+from tillstream.plans import dead_letters, processing, serving, upkeep
 from tillstream.plans.dates import NOW
 from tillstream.sources.files import stream_table
 from tillstream.storage.workspace import Workspace
@@ -39,3 +39,30 @@ def test_upkeep_can_be_aimed_at_what_the_single_feed_jobs_wrote(spark, awkward_d
     assert_same(upkeep.maintain_stores(spark, tmp_path), run_sql(awkward_dir, stored))
     january = f"FROM ({STATEMENTS['serve_enriched_transactions']}) WHERE month(transaction_time) = 1"
     assert_same(serving.served_payments_of_month(spark, tmp_path, 202401), run_sql(awkward_dir, january))
+
+
+def test_repair_completes_the_minutes_that_the_stream_wrote_and_only_once(spark, awkward_dir, tmp_path):
+    last = max(tuples(processing.merchant_revenue_stream(spark, awkward_dir, tmp_path).select("window_start")))[0]
+    table = tmp_path / "tables/revenue_minutes"
+    for _ in range(2):
+        repaired = upkeep.repair_revenue_table(spark, awkward_dir, table)
+    complete = f"{STATEMENTS['net_revenue_from_changes']} WHERE window_start <= '{last}'"
+    assert_same(repaired, run_sql(awkward_dir, complete))
+    assert len(list(table.glob("commits/*.json"))) == 2
+
+
+def test_refresh_renews_names_in_the_table_that_the_stream_wrote(spark, tmp_path):
+    payments = [awkward.payment(f"p{month}", f"2024-0{month}-05", merchant_id=month) for month in (1, 2)]
+    rename = {**awkward.change(1, None, payments[0]), "merchant_id": 2, "after": {"merchant_name": "New"}}
+    tables = {
+        "transaction_changes": [awkward.change(seq, None, row) for seq, row in enumerate(payments)],
+        "merchants": [{"merchant_id": number, "merchant_name": "Old"} for number in (1, 2)],
+        "merchant_changes": [rename],
+    }
+    data_dir = awkward.write_tables(tmp_path / "data", {**tables, "customers": [], "customer_changes": []})
+    processing.enrich_transactions_stream(spark, data_dir, tmp_path)
+    table = tmp_path / "tables/enriched_upserts"
+    assert [upkeep.refresh_payment_table(spark, data_dir, table).count() for _ in range(2)] == [1, 0]
+    served = processing.enrich_transactions_stream(spark, data_dir, tmp_path)
+    assert tuples(served.select("transaction_id", "merchant_name")) == {("p1", "Old"): 1, ("p2", "New"): 1}
+    assert [path.name for path in table.glob("data/commit=2-*/month_key=*")] == ["month_key=202402"]

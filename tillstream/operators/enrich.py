@@ -4,6 +4,8 @@ Both dimensions grow with the business, so there is no broadcast hint. Spark bro
 size is under the session's threshold; beyond that it shuffles, and adaptive execution splits hot ids.
 """
 
+from datetime import datetime
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +13,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillstream.functions.payments import is_valid
 from tillstream.functions.times import MILLISECOND, cut_to
-from tillstream.operators.changes import image_columns
+from tillstream.operators.changes import committed_since, image_columns, last_change
+from tillstream.operators.joins import join_aggregate
 from tillstream.operators.versions import DELETED
 from tillstream.schemas import ENRICHED_PAYMENT, TRANSACTIONS, column_types
 
 ENRICHED_COLUMNS = tuple(column_types(ENRICHED_PAYMENT))
+# For each dimension, the enriched columns with the source columns that they come from.
+_DETAILS = {
+    "customer": {"customer_name": "full_name", "customer_city": "city"},
+    "merchant": {"merchant_name": "merchant_name", "merchant_category": "category"},
+}
 
 
 def valid_transactions(payments: DataFrame, *required: str) -> DataFrame:
@@ -53,6 +61,26 @@ def enriched_upserts(changes: DataFrame, customers: DataFrame, merchants: DataFr
     return enrich_payments(payments, customers, merchants, "seq", DELETED)
 
 
+def with_dimension_news(
+    payments: DataFrame, customer_changes: DataFrame, merchant_changes: DataFrame, since: datetime
+) -> DataFrame:
+    """Add the last change of each payment's `customer` and `merchant`; null where there was none `since` then."""
+    for name, changes in zip(_DETAILS, (customer_changes, merchant_changes)):
+        key = f"{name}_id"
+        news = last_change(committed_since(changes, since), key).select(key, F.struct("after").alias(name))
+        payments = join_aggregate(payments, news, [key], "left")
+    return payments
+
+
+def renew_details(payments: DataFrame) -> DataFrame:
+    """Take over what `with_dimension_news` found, and say whether `customer_changed` and `merchant_changed`."""
+    for name, details in _DETAILS.items():
+        renewed = {served: f"nvl2({name}, {name}.after.{column}, {served})" for served, column in details.items()}
+        renewed[f"{name}_changed"] = " OR ".join(f"NOT {served} <=> {new}" for served, new in renewed.items())
+        payments = payments.withColumns({column: F.expr(value) for column, value in renewed.items()})
+    return payments
+
+
 def preview(payments: DataFrame, customers: DataFrame, merchants: DataFrame, count: int) -> DataFrame:
     """Any `count` valid payments, enriched.
 

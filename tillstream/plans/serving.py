@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 from tillstream.functions.payments import total
 from tillstream.functions.times import MINUTE, cut_to
 from tillstream.operators.avro import ENRICHED_SCHEMA_ID
-from tillstream.operators.changes import committed_since, last_change
-from tillstream.operators.enrich import ENRICHED_COLUMNS, enrich_payments, preview, valid_transactions
-from tillstream.operators.joins import join_aggregate, join_null_safe
+from tillstream.operators.changes import committed_since
+from tillstream.operators.enrich import (
+    ENRICHED_COLUMNS,
+    enrich_payments,
+    preview,
+    renew_details,
+    valid_transactions,
+    with_dimension_news,
+)
+from tillstream.operators.joins import join_null_safe
 from tillstream.operators.messages import (
     MESSAGE_ORDER,
     PAYMENT_FEED,
@@ -31,9 +38,9 @@ from tillstream.operators.revenue import (
 )
 from tillstream.operators.versions import LastWins
 from tillstream.plans.dates import COPY_TIME
-from tillstream.schemas import CUSTOMERS, ENRICHED_PAYMENT, MERCHANTS
+from tillstream.schemas import ENRICHED_PAYMENT
 from tillstream.scratch import cached
-from tillstream.sources.files import file_lookup, read_dimensions, read_table, stream_table
+from tillstream.sources.files import file_lookup, read_dimension_logs, read_dimensions, read_table, stream_table
 from tillstream.storage.layout import KeyedLayout, Layout, by_month
 from tillstream.storage.table import INITIAL_LOAD
 from tillstream.storage.workspace import Workspace
@@ -62,12 +69,6 @@ LAST_REPAIR = Layout(
     "on_time_revenue DECIMAL(25,2), repaired_count BIGINT, repaired_revenue DECIMAL(25,2)"
 )
 
-# For each dimension: its name in a refresh, and the served columns with the source columns they come from.
-_SERVED_DETAILS = {
-    CUSTOMERS: ("customer", {"customer_name": "full_name", "customer_city": "city"}),
-    MERCHANTS: ("merchant", {"merchant_name": "merchant_name", "merchant_category": "category"}),
-}
-
 
 def serve_enriched_transactions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the enriched topic into its monthly serving table, and return the latest row of each payment."""
@@ -190,17 +191,9 @@ def refresh_served_names(
     table = workspace.keyed_table("refreshed_payments", REFRESHED_PAYMENTS)
     table.upsert(_enriched_source(spark, data_dir), INITIAL_LOAD)
 
-    payments = table.read()
-    for source, (name, _) in _SERVED_DETAILS.items():
-        news = last_change(committed_since(read_table(spark, data_dir, source.log), copied_at), source.key)
-        news = news.select(source.key, F.struct("after").alias(name))
-        payments = join_aggregate(payments, news, [source.key], "left")
+    payments = with_dimension_news(table.read(), *read_dimension_logs(spark, data_dir), copied_at)
     # All versions of a payment have the same ids, so only payments with news need their versions resolved.
-    payments = table.layout.rule.resolve(payments.where("customer IS NOT NULL OR merchant IS NOT NULL"))
-    for name, details in _SERVED_DETAILS.values():
-        renewed = {served: f"nvl2({name}, {name}.after.{column}, {served})" for served, column in details.items()}
-        renewed[f"{name}_changed"] = " OR ".join(f"NOT {served} <=> {new}" for served, new in renewed.items())
-        payments = payments.withColumns({column: F.expr(value) for column, value in renewed.items()})
+    payments = renew_details(table.layout.rule.resolve(payments.where("customer IS NOT NULL OR merchant IS NOT NULL")))
 
     refreshed = workspace.table("last_refresh", LAST_REFRESH)
     refreshed.replace(payments.where("customer_changed OR merchant_changed"))

@@ -1,12 +1,17 @@
-"""Jobs that keep the tables of running streams small and quick to read. Run them between runs of those streams."""
+"""Jobs that keep the tables of running streams small, quick and right. Run them between runs of those streams."""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstream.plans.dates import NOW
-from tillstream.sources.files import stream_table
-from tillstream.storage.workspace import Workspace
+from tillstream.operators.enrich import renew_details, with_dimension_news
+from tillstream.operators.revenue import WINDOW_KEY, revenue_from_changes
+from tillstream.plans.dates import COPY_TIME, NOW
+from tillstream.scratch import cached
+from tillstream.sources.files import read_dimension_logs, read_table, stream_table
+from tillstream.storage.maintenance import partitions_of
+from tillstream.storage.workspace import Workspace, open_table
 from tillstream.streaming.live import LETTER_LIFETIME, TOPIC_RETENTION, LiveStores
 from tillstream.streaming.runner import wait_for
 
@@ -47,3 +52,34 @@ def compact_tables(spark: SparkSession, work_dir: str, min_folders: int = 16) ->
             table.compact(crowded)
         unused += [(table.path, folder) for folder in table.unused_folders()]
     return spark.createDataFrame(unused, "table STRING, unused_folder STRING")
+
+
+def repair_revenue_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Give the minutes that a revenue stream has appended to the folder `table` their late and straggling changes.
+
+    Minutes after its last one are left to the stream, and months without a correction stay as they are.
+    """
+    stored, figures = open_table(spark, table), [*WINDOW_KEY, "total_revenue", "transaction_count"]
+    last = stored.read().agg(F.max(F.unix_micros("window_start"))).first()[0]
+    changes, merchants = read_table(spark, data_dir, "transaction_changes"), read_table(spark, data_dir, "merchants")
+    with cached(revenue_from_changes(changes, merchants).where(F.unix_micros("window_start") <= last)) as complete:
+        both = complete.select(figures).union(stored.read().select(figures))
+        if wrong := partitions_of(stored, both.groupBy(figures).count().where("count = 1")):
+            stored.replace(complete.where(stored.layout.partition_of_row().isin(wrong)), wrong)
+    return stored.read().drop("month_key")
+
+
+def refresh_payment_table(spark: SparkSession, data_dir: str, table: str, since: datetime = COPY_TIME) -> DataFrame:
+    """Renew the customer and merchant details in the folder `table`, which any stream of enriched payments writes.
+
+    Only months with outdated details are rewritten, and no version changes its rank. Returns the renewed versions.
+    """
+    stored, logs = open_table(spark, table), read_dimension_logs(spark, data_dir)
+
+    def renewed(months: set[int | None] | None = None) -> DataFrame:
+        return renew_details(with_dimension_news(stored.read(months), *logs, since))
+
+    changed = renewed().where("customer_changed OR merchant_changed").drop("customer", "merchant")
+    if outdated := partitions_of(stored, changed):
+        stored.replace(renewed(outdated), outdated)
+    return changed

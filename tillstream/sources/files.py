@@ -27,6 +27,11 @@ def read_dimensions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     return read_table(spark, data_dir, "customers"), read_table(spark, data_dir, "merchants")
 
 
+def read_dimension_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The changes of customers and of merchants."""
+    return read_table(spark, data_dir, "customer_changes"), read_table(spark, data_dir, "merchant_changes")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, at_once: bool = False) -> DataFrame:
     """An input table as a stream, from its first file and on through files added later."""
     entry = f"{name}.parquet"

@@ -8,13 +8,14 @@ from tillstream.scratch import cut_lineage
 from tillstream.storage.table import Table
 
 
-def _partitions_of(table: Table, rows: DataFrame) -> set[int | None]:
+def partitions_of(table: Table, rows: DataFrame) -> set[int | None]:
+    """The partitions of `table` in which `rows` belong."""
     return {row[0] for row in rows.select(table.layout.partition_of_row()).distinct().collect()}
 
 
 def expire(table: Table, is_expired: Column) -> None:
     """Remove the rows for which `is_expired`, a condition that is never null, holds."""
-    affected = _partitions_of(table, table.read().where(is_expired))
+    affected = partitions_of(table, table.read().where(is_expired))
     if affected:
         table.replace(table.read(affected).where(~is_expired), affected)
         table.purge()

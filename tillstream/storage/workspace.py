@@ -18,6 +18,14 @@ def _unique_name() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
+def open_table(spark: SparkSession, path: str) -> Table:
+    """The table that some job has written at `path`."""
+    layout = stored_layout(spark, path)
+    if not layout:
+        raise FileNotFoundError(f"there is no table at {path}")
+    return KeyedTable(spark, path, layout) if isinstance(layout, KeyedLayout) else Table(spark, path, layout)
+
+
 class Workspace:
     """A job that is given the same `path` again resumes. Without one it starts afresh in the shared folder."""
 
@@ -42,8 +50,8 @@ class Workspace:
         """Every table that a job has written here or in a workspace `inside` this one."""
         root = Folder(self.spark, self.path)
         for name in root.names("tables"):
-            if layout := stored_layout(self.spark, self.table_path(name)):
-                yield self.keyed_table(name, layout) if isinstance(layout, KeyedLayout) else self.table(name, layout)
+            if stored_layout(self.spark, self.table_path(name)):
+                yield open_table(self.spark, self.table_path(name))
         for name in root.names():
             if root.exists(f"{name}/tables"):
                 yield from self.inside(name).stored_tables()
