@@ -16,7 +16,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import group_values, pack, ranges, run_starts, unpack
@@ -59,7 +59,7 @@ def map_with_totals(
         firsts = np.flatnonzero(run_starts(buckets))
         offsets = np.append(firsts, len(keys))
         return pa.table({
-            "bucket": buckets[firsts],
+            "bucket": buckets[firsts].astype(np.int32),
             "block": pa.repeat(block["block"][0], len(firsts)),
             "first_entry": firsts,
             "keys": pack(keys.astype(entry_type), offsets),
@@ -86,10 +86,17 @@ def map_with_totals(
         return finish(block, fingerprints, totals[entries])
 
     rows = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), raw_text().alias("text"))
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(parts))).groupBy("block")
-    asked = blocks.applyInArrow(ask, "bucket long, block long, first_entry long, keys binary, counts binary")
-    answered = asked.groupBy("bucket").applyInArrow(answer, "block long, answers binary")
-    return blocks.cogroup(answered.groupBy("block")).applyInArrow(meet, schema)
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(parts)).cast("int"))
+    blocks = _dealt(rows, "block", parts)
+    asked = blocks.applyInArrow(ask, "bucket int, block int, first_entry long, keys binary, counts binary")
+    answered = _dealt(asked, "bucket", parts).applyInArrow(answer, "block int, answers binary")
+    return blocks.cogroup(_dealt(answered, "block", parts)).applyInArrow(meet, schema)
+
+
+def _dealt(rows: DataFrame, number: str, parts: int) -> GroupedData:
+    """Groups of equal size, dealt to tasks in turn. Hashing would give some tasks three times their share."""
+    tasks = min(parts, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(tasks, number).groupBy(number)
 
 
 def _entries(fingerprints: Fingerprints, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
