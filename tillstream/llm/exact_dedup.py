@@ -12,7 +12,7 @@ from tillstream.llm.documents import ascii_lower, raw_text, stored_with_row_numb
 from tillstream.scratch import cut_lineage
 
 MIN_COUNTERS, MAX_COUNTERS = 1_000, 500_000
-_MERGE_FAN_IN = 64
+_ROWS_PER_COUNTER, _MERGE_FAN_IN = 3, 64
 
 
 def mark_exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataFrame:
@@ -54,22 +54,23 @@ def drop_exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataF
 def misra_gries(rows: DataFrame, column: str, counters: int) -> DataFrame:
     """At most `counters` values of `column`, among them all that have over `1 / (counters + 1)` of the rows.
 
-    Each comes with a `weight` that falls short of its count by that share at most. Every partition is summarised,
+    Each comes with a `weight` that falls short of its count by that share at most. Short runs of rows are summarised,
     and summaries are merged in a tree, as in Agarwal et al., "Mergeable Summaries" (2012): add the counters, then
-    take the largest one that does not fit off all of them.
+    take the largest one that does not fit off all of them. So no step gathers more than a multiple of `counters`.
     """
-    summaries = rows.select(F.spark_partition_id().alias("summary"), column, F.lit(1).alias("weight"))
-    last = summaries.agg(F.max("summary")).first()[0] or 0
+    run = F.floor(F.monotonically_increasing_id() / (_ROWS_PER_COUNTER * counters))
+    summaries = rows.select(run.alias("summary"), column, F.lit(1).alias("weight"))
+    unmerged = summaries.select("summary").distinct().count()
     largest_first = Window.partitionBy("summary").orderBy(F.desc("weight"))
     whole_summary = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     decrement = F.coalesce(F.nth_value("weight", counters + 1).over(whole_summary), F.lit(0))
     while True:
         summaries = summaries.groupBy("summary", column).agg(F.sum("weight").alias("weight"))
         summaries = summaries.withColumn("weight", F.col("weight") - decrement).where("weight > 0")
-        if not last:
+        if unmerged <= 1:
             return summaries.drop("summary")
-        last //= _MERGE_FAN_IN
-        summaries = summaries.withColumn("summary", F.col("summary") % (last + 1))
+        unmerged = -(-unmerged // _MERGE_FAN_IN)
+        summaries = summaries.withColumn("summary", F.pmod(F.xxhash64("summary"), F.lit(unmerged)))
 
 
 def _digest() -> Column:
