@@ -10,7 +10,6 @@ Regions too large for a task are split by Spark, round after round. The rest are
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 from itertools import count
@@ -51,7 +50,9 @@ def join_regions(members: DataFrame, threshold: Fraction, task_places: int) -> D
         return pa.concat_tables(_join_recursively(region, threshold))
 
     small = reduce(DataFrame.unionByName, _task_sized_regions(members, float(1 - threshold), task_places))
-    return small.groupBy("region").applyInArrow(join_region, "node long, root long, links long")
+    # Ranges give tasks equally many members, where hashing would put several full regions into one.
+    regions = small.repartitionByRange("region").groupBy("region")
+    return regions.applyInArrow(join_region, "node long, root long, links long")
 
 
 def _task_sized_regions(members: DataFrame, radius: float, task_places: int) -> Iterator[DataFrame]:
