@@ -10,6 +10,9 @@ from tests.llm.corpora import documents, edited, ids_and_texts, in_order, odd_ro
 from tillstream.llm import voronoi
 from tillstream.llm.jaccard_join import drop_near_duplicates, jaccard_join
 
+# Texts, and lengths of unique endings for them: short enough to link, too long, and too long but for shorter ones.
+FORMS = [("linked", 9), ("unlinked", 10), ("bridged", 12), ("bridged", 1)]
+
 
 def shingles_of(text):
     words = words_of(text, lower=True)
@@ -34,6 +37,7 @@ def families():
     banner, chain, tie = prose("banner", 40), prose("chain", 200).split(), prose("tie", 20).split()
     texts = [edited(prose(family, 120), (family, i), i % 5) for family in range(4) for i in range(4 + 9 * family)]
     texts += [f"{banner} {prose(('tail', i), i)}" for i in range(25)]
+    texts += [f"{prose(form, 60)} {prose((form, i), size)}" for form, size in FORMS for i in range(size, 60, 15)]
     texts += [" ".join(chain[start : start + 60]) for start in range(0, 140, 7)]
     texts += [" ".join(tie), " ".join(tie[:16]), " ".join(tie[5:]), "Two Words", "two\nwords", "TWO", "É", "é"]
     return [((place * 37) % 1009, text) for place, text in enumerate(texts)]
@@ -67,7 +71,7 @@ def region_of(sets):
 
 
 @pytest.mark.parametrize("slack", [0, 0.125, 1])
-def test_each_close_pair_meets_in_exactly_one_subregion_of_two_rounds(slack):
+def test_each_close_pair_meets_in_exactly_one_subregion_of_two_levels(slack):
     def split(region):
         rows, cells, sides = voronoi._place(region, region[:: len(region) // 3 + 1], 0.25, slack)
         return [voronoi._with_sides(region.take(rows[cells == cell]), sides[cells == cell]) for cell in set(cells)]

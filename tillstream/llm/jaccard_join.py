@@ -8,6 +8,9 @@ With ties going to the rarest shingle, a set lies in the cell of its rarest shin
 from the cell of its `i`-th next. The intersection of two linked documents lies in some cell and within the radius
 of both, so both are in that cell's window. (Set-join papers know this window as the prefix.) Windows that hold a
 single document are dropped, which settles most of a corpus without moving its sets.
+
+A shingle that occurs once is in no intersection. So sets of one size that differ only in such shingles, like copies
+of a form with a serial number, are equally far from every other set, and are joined as a single node.
 """
 
 import hashlib
@@ -29,7 +32,7 @@ from tillstream.operators.graph import connected_components
 from tillstream.operators.joins import join_aggregate
 from tillstream.scratch import cut_lineage
 
-_SET_SCHEMA = "doc_id long, text_key long, size long, digest binary, cells array<long>, shingles binary"
+_SETS = "doc_id long, text_key long, size long, links_twins boolean, digest binary, cells array<long>, shingles binary"
 
 
 def jaccard_join(
@@ -42,7 +45,7 @@ def jaccard_join(
     has no effect on the result.
 
     Gives one row per input row: `doc_id`, `n_shingles`, `component_id` (the smallest id reachable by links) and
-    `n_links` (the other rows it is linked to). Equal sets are joined as one and no list of pairs is ever made.
+    `n_links` (the other rows it is linked to). No list of pairs is ever made.
 
     A null or blank text has no shingles and no links. Texts of any length are read to their end. Every row is a
     document of its own, so a row given twice is linked to its twin. A null id never names a component that has
@@ -71,16 +74,16 @@ def drop_near_duplicates(
 
 
 def _components(docs: DataFrame, threshold: float, shingle_words: int, task_places: int) -> DataFrame:
-    """The result of `jaccard_join` with each row's `text_key` and whether it `leads` its component."""
+    """The result of `jaccard_join` with each row's `text_key` and, if linked, whether it `leads` its component."""
     if not 0 < threshold <= 1 or shingle_words < 1 or task_places < 4:
         raise ValueError("the threshold must lie in (0, 1], a shingle needs a word and a task four places")
     least = Fraction(threshold).limit_denominator(10**6)
     shingles, describe = partial(_Shingles, width=shingle_words), partial(_describe_sets, threshold=least)
     # Frequencies only order the shingles, and any order is exact, so short keys will do.
-    sets = stored_with_row_numbers(map_with_totals(docs, shingles, describe, _SET_SCHEMA, key_bytes=4))
+    sets = stored_with_row_numbers(map_with_totals(docs, shingles, describe, _SETS, key_bytes=4))
 
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")
-    classes = sets.where("digest IS NOT NULL").groupBy("digest")
+    classes = sets.where("digest IS NOT NULL").groupBy("digest", "links_twins")
     classes = classes.agg(F.min("row").alias("node"), F.count("*").alias("copies"), F.min(rank).alias("leader"))
     classes = cut_lineage(classes)
     nodes = sets.where("digest IS NOT NULL").selectExpr("row AS node", "size", "cells", "shingles")
@@ -90,16 +93,19 @@ def _components(docs: DataFrame, threshold: float, shingle_words: int, task_plac
     roots = connected_components(found.selectExpr("node AS a", "root AS b"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = classes.join(roots, "node", "left").join(links, "node", "left")
-    classes = classes.selectExpr(
-        "digest", "leader", "coalesce(root, node) AS root", "coalesce(links, 0) + copies - 1 AS n_links"
-    )
+    n_links = "coalesce(links, 0) + if(links_twins, copies - 1, 0) AS n_links"
+    classes = classes.selectExpr("digest", "leader", "coalesce(root, node) AS root", n_links)
     leaders = classes.groupBy("root").agg(F.min("leader").alias("leader"))
     classes = join_aggregate(classes.drop("leader"), leaders, ["root"])
 
-    own = ("doc_id", "text_key", "size AS n_shingles")
-    alone = sets.where("digest IS NULL").selectExpr(*own, "doc_id AS component_id", "0L AS n_links", "true AS leads")
-    leads = "leader.doc_id <=> doc_id AND leader.text_key = text_key"
-    return alone.union(sets.join(classes, "digest").selectExpr(*own, "leader.doc_id", "n_links", leads))
+    return sets.join(classes, "digest").unionByName(sets.where("digest IS NULL"), allowMissingColumns=True).selectExpr(
+        "doc_id",
+        "text_key",
+        "size AS n_shingles",
+        "if(n_links > 0, leader.doc_id, doc_id) AS component_id",
+        "coalesce(n_links, 0) AS n_links",
+        "leader.doc_id <=> doc_id AND leader.text_key = text_key AS leads",
+    )
 
 
 class _Shingles:
@@ -115,23 +121,27 @@ class _Shingles:
 
 
 def _describe_sets(block: pa.Table, shingles: _Shingles, totals: np.ndarray, threshold: Fraction) -> pa.Table:
-    """Each set's size and, if it may share a window with another set, its digest, those cells and its shingles."""
-    sizes, digests, cells, packed = np.zeros(len(block), np.int64), *([None] * len(block) for _ in range(3))
-    for row, (start, end) in enumerate(zip(shingles.offsets, shingles.offsets[1:])):
-        hashes, frequencies = shingles.keys[start:end], totals[start:end]
-        sizes[row] = size = np.count_nonzero(run_starts(np.sort(hashes)))
-        cells_in_reach = size * (threshold.denominator - threshold.numerator) // threshold.denominator + 1
-        unshared = np.count_nonzero(frequencies == 1)
-        if size and unshared < cells_in_reach:
-            distinct, firsts = np.unique(hashes, return_index=True)
-            rarest_first = distinct[frequencies[firsts].argsort(kind="stable")]
-            cells[row] = rarest_first[unshared:cells_in_reach].view(np.int64)
-            packed[row] = distinct.tobytes()
-            digests[row] = hashlib.blake2b(packed[row], digest_size=16).digest()
+    """Each set's `size` and, if it may share a window, those `cells` and its `shingles` that occur more than once.
+
+    Sets with the same `digest` are twins, and `links_twins` says whether they are linked to each other.
+    """
+    digests, cells, packed = ([None] * len(block) for _ in range(3))
+    bounds = list(map(slice, shingles.offsets, shingles.offsets[1:]))
+    sizes = np.array([np.count_nonzero(run_starts(np.sort(shingles.keys[own]))) for own in bounds])
+    unshared = np.diff(np.flatnonzero(totals == 1).searchsorted(shingles.offsets))
+    cells_in_reach = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator + 1
+    for row in np.flatnonzero((sizes > 0) & (unshared < cells_in_reach)):
+        hashes, frequencies = shingles.keys[bounds[row]], totals[bounds[row]]
+        shared, firsts = np.unique(hashes[frequencies > 1], return_index=True)
+        rarest_first = shared[frequencies[frequencies > 1][firsts].argsort(kind="stable")]
+        cells[row] = rarest_first[: cells_in_reach[row] - unshared[row]].view(np.int64)
+        packed[row] = shared.tobytes()
+        digests[row] = hashlib.blake2b(packed[row] + sizes[row].tobytes(), digest_size=16).digest()
     return pa.table({
         "doc_id": block["doc_id"],
         "text_key": block["text_key"],
         "size": sizes,
+        "links_twins": (sizes - unshared) * threshold.denominator >= (sizes + unshared) * threshold.numerator,
         "digest": pa.array(digests, pa.binary()),
         "cells": pa.array(cells, pa.list_(pa.int64())),
         "shingles": pa.array(packed, pa.binary()),

@@ -6,7 +6,7 @@ are at most `radius` apart, the triangle inequality gives `d(x, j) <= d(x, i) +
 So a region falls into one smaller region per cell, and one per two cells that holds their two boundary windows as
 its left and right side. Every close pair meets in exactly one of these.
 
-Regions too large for a task are split by Spark, round after round. The rest are split further within their task.
+Regions too large for a task are split by Spark, level by level. The rest are split further within their task.
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import group_values, owners_of, unpack
+from tillstream.llm.arrays import group_values, list_array, owners_of, unpack
 from tillstream.llm.words import scramble
 from tillstream.scratch import cut_lineage
 
@@ -29,7 +29,7 @@ MEMBER_SCHEMA = "region string, side int, node long, copies long, size long, shi
 
 # A set with more elements than this takes up several of a task's places.
 _ELEMENTS_PER_PLACE = 1024
-_MAX_PIVOTS = 16
+_MAX_PIVOTS = 96
 _LOCAL_PIVOTS = 4
 _MIN_PAIRS_TO_SPLIT = 32
 _MATRIX_COLUMNS = 4096
@@ -39,8 +39,9 @@ _ROUNDING = 1e-9
 def join_regions(members: DataFrame, threshold: Fraction, task_places: int) -> DataFrame:
     """Find the pairs within each region whose similarity is at least `threshold`, without listing them.
 
-    `members` has the columns of `MEMBER_SCHEMA` and is read several times. A `node` stands for `copies` documents with
-    the same `size` distinct `shingles`. Two nodes with a common value in `met_in` are left to another region.
+    `members` has the columns of `MEMBER_SCHEMA` and is read several times. A `node` stands for `copies` sets of `size`
+    elements, of which `shingles` lists all that another set may hold. Two nodes with a common value in `met_in` are
+    left to another region.
 
     Gives rows of a linked `node`, a `root` that it is connected with and `links`, a part of the number of documents
     that it is linked to. A node's parts add up to that number.
@@ -56,10 +57,13 @@ def join_regions(members: DataFrame, threshold: Fraction, task_places: int) -> D
 
 
 def _task_sized_regions(members: DataFrame, radius: float, task_places: int) -> Iterator[DataFrame]:
-    """Round by round, the members of the regions that fit a task. Four sets always fit, whatever their size."""
+    """Level by level, the members of the regions that fit a task. Four sets always fit, whatever their size."""
     places = F.least(F.ceil(F.col("size") / _ELEMENTS_PER_PLACE), F.lit(task_places // 4))
+    load = F.sum(places) / task_places
+    # At worst a subregion has two whole cells, or one cell of each side. A quarter is added for uneven cells.
+    pivots = F.least(F.ceil(load * F.when(F.min("side") == BOTH, 2.5).otherwise(1.25)), F.lit(_MAX_PIVOTS))
     for depth in count():
-        loads = members.groupBy("region").agg(F.ceil(F.sum(places) / task_places).alias("tasks"))
+        loads = members.groupBy("region").agg(F.ceil(load).alias("tasks"), pivots.alias("pivots"))
         large = cut_lineage(loads.where("tasks > 1"))
         if large.isEmpty():
             yield members
@@ -69,25 +73,27 @@ def _task_sized_regions(members: DataFrame, radius: float, task_places: int) ->
 
 
 def _split_large_regions(members: DataFrame, radius: float, depth: int) -> DataFrame:
-    """Deal each region over as many lanes as it needs `tasks`, and split every lane by the region's pivots."""
+    """Deal each region over as many lanes as it needs `tasks`, and split every lane by the region's `pivots`."""
     # Near copies all have the same nearest pivot. Counting almost equal distances as ties spreads them over the
     # cells, and as the allowance grows to 1, any region must shrink.
     slack = min(0.125 * 2**depth, 1.0)
 
     def split_lane(lane: pa.Table, pivots: pa.Table) -> pa.Table:
         rows, cells, sides = _place(lane, pivots.sort_by("slot"), radius, slack, depth)
-        names = [f"{pivots['region'][0].as_py()}/{cell}" for cell in range(len(pivots) ** 2)]
-        placed = _with_sides(lane.drop_columns(["region", "lane"]).take(rows), sides)
-        return placed.append_column("region", pa.array(names).take(cells))
+        targets = pa.StructArray.from_arrays([cells, sides.astype(np.int32)], ["cell", "new_side"])
+        targets = list_array(targets, rows.searchsorted(np.arange(len(lane) + 1)))
+        return lane.drop_columns("lane").append_column("targets", targets)
 
     draw = F.xxhash64("node", F.lit(depth))
-    slots = members.withColumn("slot", F.pmod(draw, F.least(3 * F.col("tasks"), F.lit(_MAX_PIVOTS))))
+    slots = members.withColumn("slot", F.pmod(draw, F.col("pivots")))
     pivots = slots.groupBy("region", "tasks", "slot").agg(F.min_by(F.struct("size", "shingles"), draw).alias("pivot"))
     pivots = pivots.selectExpr("region", "explode(sequence(0L, tasks - 1)) AS lane", "slot", "pivot.*")
-    lanes = members.withColumn("lane", F.pmod(F.xxhash64(draw), F.col("tasks"))).drop("tasks")
+    lanes = members.withColumn("lane", F.pmod(F.xxhash64(draw), F.col("tasks"))).drop("tasks", "pivots")
     pivots = pivots.toDF(*pivots.columns)
     paired = lanes.groupBy("region", "lane").cogroup(pivots.groupBy("region", "lane"))
-    return paired.applyInArrow(split_lane, MEMBER_SCHEMA)
+    placed = paired.applyInArrow(split_lane, f"{MEMBER_SCHEMA}, targets array<struct<cell: long, new_side: int>>")
+    moved = {"region": F.concat_ws("/", "region", "cell"), "side": F.col("new_side")}
+    return placed.select("*", F.inline("targets")).withColumns(moved).drop("targets", "cell", "new_side")
 
 
 def _place(
