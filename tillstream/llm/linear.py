@@ -59,7 +59,7 @@ class SparseRows:
     def from_arrow(cls, features: pa.ChunkedArray) -> "SparseRows":
         lists = features.combine_chunks()
         columns, values = (field.to_numpy() for field in lists.flatten().flatten())
-        return cls(len(lists), owners_of(lists.value_lengths().to_numpy()), columns.astype(np.int64), values)
+        return cls(len(lists), owners_of(lists.value_lengths().to_numpy()), columns, values)
 
     def to_arrow(self) -> pa.ListArray:
         """A column of `FEATURES_TYPE`."""
@@ -71,6 +71,11 @@ class SparseRows:
     def offsets(self) -> np.ndarray:
         return self.rows.searchsorted(np.arange(self.height + 1))
 
+    def with_columns(self, wanted: np.ndarray) -> "SparseRows":
+        """Only the columns for which `wanted` holds, numbered anew."""
+        kept = wanted[self.columns]
+        return SparseRows(self.height, self.rows[kept], (np.cumsum(wanted) - 1)[self.columns[kept]], self.values[kept])
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         offsets, sums = self.offsets, np.zeros(self.height)
         filled = np.flatnonzero(np.diff(offsets))
@@ -104,8 +109,9 @@ class SoftmaxModel:
 
 def fit_softmax(features: SparseRows, targets: np.ndarray, ridge: float = 0.01, steps: int = 40) -> SoftmaxModel:
     """Minimise the cross-entropy to `targets`, which has a distribution over the classes in each row."""
-    used, columns = np.unique(features.columns, return_inverse=True)
-    features = replace(features, columns=columns)
+    # Most features occur in a single text, which they could only memorise. They keep the weight 0.
+    is_used = np.bincount(features.columns) > 1
+    used, features = np.flatnonzero(is_used), features.with_columns(is_used)
 
     def objective(point: np.ndarray) -> Evaluation:
         def gradient() -> np.ndarray:
@@ -115,8 +121,8 @@ def fit_softmax(features: SparseRows, targets: np.ndarray, ridge: float = 0.01,
         logs = SoftmaxModel(point[:, 1:], point[:, 0]).log_probabilities(features)
         return ridge / 2 * (point**2).sum() - (targets * logs).sum(), gradient
 
-    # Rare features take long steps, but no longer than the floor of 1 allows, or they would memorise their texts.
-    curvature = np.append(features.height, np.bincount(columns, features.values**2)) + 1
+    # Rare features take long steps, up to the limit that the added 1 sets.
+    curvature = np.append(features.height, np.bincount(features.columns, features.values**2)) + 1
     point = minimise(objective, np.zeros((targets.shape[1], len(used) + 1)), curvature, steps)
     weights = np.zeros((len(point), 2**HASH_BITS), np.float32)
     weights[:, used] = point[:, 1:]
