@@ -32,7 +32,7 @@ TOXICITY_TEST_FOLD, LIKELIHOOD_TEST_FOLD = 0, 1
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of `TABLES` with its declared schema."""
+    """One of `TABLES` with its declared schema, in a session that is set up for batches of long texts."""
     limit_arrow_batches(spark)
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
