@@ -1,12 +1,14 @@
 """Linear text models: features are made in tasks, fitted on a sample of bounded size, and applied in tasks."""
 
-from collections.abc import Callable
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillstream.llm.arrays import list_array, owners_of, run_starts
 from tillstream.llm.documents import literal_rows
@@ -39,6 +41,18 @@ def training_sample(labelled: DataFrame, limit: SampleLimit) -> DataFrame:
     return rows.join(chosen, "draw", "semi").dropDuplicates(["draw"])
 
 
+def fit_on_executor(sample: DataFrame, fit: Callable[[pa.Table], tuple]) -> tuple:
+    """Apply `fit` to a bounded training sample in a task, so that only the fitted arrays come back."""
+    schema = to_arrow_schema(sample.schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            yield pa.record_batch({"fitted": [pickle.dumps(fit(pa.Table.from_batches(batches).sort_by("draw")))]})
+
+    fitted = sample.repartition(1).mapInArrow(run, "fitted binary").collect()
+    return pickle.loads(fitted[0].fitted) if fitted else fit(schema.empty_table())
+
+
 @dataclass(frozen=True)
 class SparseRows:
     """A matrix of `height` rows as its non-zero entries, ordered by row."""

@@ -7,7 +7,7 @@ for all documents, so a rate follows from the steps so far and the rates never h
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from tillstream.llm.linear import (
     SampleLimit,
     SoftmaxModel,
     SparseRows,
+    fit_on_executor,
     fit_softmax,
     hashed_frequencies,
     training_sample,
@@ -55,15 +56,19 @@ def train_domain_classifier(labelled: DataFrame, label: str, limit: SampleLimit
 
     Rows with a null label are ignored, and a repeated row counts once. Without any row there is one unknown domain.
     """
+
+    def fit(sample: pa.Table) -> tuple:
+        domains = tuple(sorted(sample["domain"].unique().to_pylist())) or (UNKNOWN_DOMAIN,)
+        if len(domains) > MAX_DOMAINS:
+            raise ValueError(f"{label} has more than {MAX_DOMAINS} values")
+        targets = np.eye(len(domains))[positions_in(sample["domain"].combine_chunks(), pa.array(domains))]
+        return domains, *astuple(fit_softmax(SparseRows.from_arrow(sample["features"]), targets, steps=20))
+
     rows = labelled.select(valid_text().alias("text"), F.col(label).cast("string").alias("domain")).dropna()
     features = text_udf(lambda texts: _features(split_words(texts)).to_arrow(), FEATURES_TYPE)(F.col("text"))
     sample = training_sample(rows, limit).select("draw", "domain", features.alias("features"))
-    sample = sample.toArrow().sort_by("draw")
-    domains = tuple(sorted(sample["domain"].unique().to_pylist())) or (UNKNOWN_DOMAIN,)
-    if len(domains) > MAX_DOMAINS:
-        raise ValueError(f"{label} has more than {MAX_DOMAINS} values")
-    targets = np.eye(len(domains))[positions_in(sample["domain"].combine_chunks(), pa.array(domains))]
-    return DomainClassifier(domains, fit_softmax(SparseRows.from_arrow(sample["features"]), targets, steps=20))
+    domains, weights, biases = fit_on_executor(sample, fit)
+    return DomainClassifier(domains, SoftmaxModel(weights, biases))
 
 
 @dataclass(frozen=True)

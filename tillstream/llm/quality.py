@@ -5,7 +5,7 @@ accurate each one is, and the resulting posterior labels train a linear scorer o
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 from math import inf
 
@@ -21,6 +21,7 @@ from tillstream.llm.linear import (
     SampleLimit,
     SoftmaxModel,
     SparseRows,
+    fit_on_executor,
     fit_softmax,
     hashed_frequencies,
     sigmoid,
@@ -138,11 +139,13 @@ def train_quality_model(
     patterns = texts.select(votes).groupBy("votes").count().toArrow()
     label_model = fit_label_model(matrix(patterns), patterns["count"].to_numpy())
 
+    def fit(sample: pa.Table) -> tuple:
+        good = label_model.posteriors(matrix(sample))
+        return astuple(fit_softmax(SparseRows.from_arrow(sample["features"]), np.column_stack([1 - good, good])))
+
     features = text_udf(lambda texts: _features(split_words(texts)).to_arrow(), FEATURES_TYPE)(F.col("text"))
-    sample = training_sample(texts, limit).select("draw", votes, features.alias("features")).toArrow().sort_by("draw")
-    good = label_model.posteriors(matrix(sample))
-    scorer = fit_softmax(SparseRows.from_arrow(sample["features"]), np.column_stack([1 - good, good]))
-    return QualityModel(label_model, scorer)
+    sample = training_sample(texts, limit).select("draw", votes, features.alias("features"))
+    return QualityModel(label_model, SoftmaxModel(*fit_on_executor(sample, fit)))
 
 
 def labeller_votes(labellers: Sequence[Labeller] = LABELLERS) -> Column:

@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import group_values, sliced_batches, text_udf
 from tillstream.llm.documents import valid_text
-from tillstream.llm.linear import FEATURES_TYPE, Evaluation, SampleLimit, SparseRows, minimise, sigmoid, training_sample
+from tillstream.llm.linear import (
+    FEATURES_TYPE,
+    Evaluation,
+    SampleLimit,
+    SparseRows,
+    fit_on_executor,
+    minimise,
+    sigmoid,
+    training_sample,
+)
 from tillstream.llm.words import hash_ranges, split_terms
 from tillstream.scratch import cut_lineage
 
@@ -96,12 +105,12 @@ def train_toxicity_model(
 
     keys = _telling_keys(sample)
     features = text_udf(lambda texts: _features(texts, keys).to_arrow(), FEATURES_TYPE)
-    examples = sample.select("draw", "toxic", features("text").alias("features")).toArrow().sort_by("draw")
+    examples = sample.select("draw", "toxic", features("text").alias("features"))
     swap = partial(_counterfactuals, groups=identity_terms, keys=keys)
     pairs = sample.select("text").mapInArrow(swap, f"a {FEATURES_TYPE}, b {FEATURES_TYPE}").where("a != b")
-    weights = _fit(examples, pairs.groupBy("a", "b").count().toArrow(), len(keys), pairing_weight)
-    used = weights[1:] > 0
-    return ToxicityModel(keys[used], weights[1:][used], float(weights[0]))
+    fit = partial(_fit, pairs=pairs.groupBy("a", "b").count().toArrow(), width=len(keys), pairing_weight=pairing_weight)
+    bias, weights = fit_on_executor(examples, fit)
+    return ToxicityModel(keys[weights > 0], weights[weights > 0], bias)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -170,7 +179,7 @@ def _counterfactuals(
             yield pa.record_batch([_features(pa.array(side), keys).to_arrow() for side in zip(*pairs)], ["a", "b"])
 
 
-def _fit(examples: pa.Table, pairs: pa.Table, width: int, pairing_weight: float) -> np.ndarray:
+def _fit(examples: pa.Table, pairs: pa.Table, width: int, pairing_weight: float) -> tuple[float, np.ndarray]:
     """The bias and the weights that minimise log loss, the pairing penalty and an elastic-net penalty."""
     features, labels = SparseRows.from_arrow(examples["features"]), examples["toxic"].to_numpy()
     originals, swaps = SparseRows.from_arrow(pairs["a"]), SparseRows.from_arrow(pairs["b"])
@@ -192,4 +201,5 @@ def _fit(examples: pa.Table, pairs: pa.Table, width: int, pairing_weight: float)
 
     curvature = np.bincount(features.columns, features.values**2, width) + 8 * originals.transposed_times(prices, width)
     floor = np.append(-np.inf, np.zeros(width))
-    return minimise(objective, np.zeros(width + 1), np.append(len(labels), curvature) + 1, 300, floor)
+    point = minimise(objective, np.zeros(width + 1), np.append(len(labels), curvature) + 1, 300, floor)
+    return float(point[0]), point[1:]
