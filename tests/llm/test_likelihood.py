@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, prose, words_of
+from tillstream.llm import likelihood
 from tillstream.llm.lattice import Lattice, Vocabulary
 from tillstream.llm.likelihood import END, score_likelihood
 
@@ -47,6 +48,12 @@ def test_lattice_sums_over_every_segmentation():
     assert lattice.expected_uses(VOCABULARY.log_probabilities, counts) == pytest.approx(uses)
 
 
+def test_a_long_text_without_spaces_matches_one_forward_pass():
+    word = prose("unspaced", 4_000, "ka lo al aa té xy 語").replace(" ", "")
+    marginals = Lattice(pa.array([f" {word}", END]), VOCABULARY).log_marginals(VOCABULARY.log_probabilities)
+    assert marginals.sum() / math.log(10) == pytest.approx(log10_marginal(word, VOCABULARY.log_probabilities))
+
+
 @pytest.mark.parametrize("max_common_words", [0, 200])
 def test_matches_brute_force_and_adapting_helps_held_out_texts(spark, max_common_words):
     rows = [*((number, prose(number, 80).title()) for number in range(20)), *odd_rows()]
@@ -67,6 +74,18 @@ def test_matches_brute_force_and_adapting_helps_held_out_texts(spark, max_common
     assert all(row.vocabulary_score < row.score < 0 for row in scored if row.doc_id in range(0, 20, 2))
 
 
+def test_hot_words_stay_out_of_the_join_even_if_long_or_never_trained_on(spark):
+    long_word = "kalo" * 20
+    rows = [(number, f"own{number} {long_word if number % 2 else 'unseen'}") for number in range(60)]
+    counts = likelihood._token_counts(documents(spark, rows).withColumn("trained_on", F.col("doc_id") % 2 == 1))
+
+    def common(places):
+        return {row.token for row in counts.where(likelihood._summarise(counts, places)[2]).collect()}
+
+    assert common(5) == {END, "unseen", long_word}
+    assert common(4) == {END, "unseen"}
+
+
 def test_without_training_rows_the_vocabulary_decides(spark):
     row = score_likelihood(documents(spark, [(1, "Kalo lo")]), VOCABULARY, F.lit(False), passes=1).first()
     assert (row.train_tokens, row.base_score) == (0, 0)

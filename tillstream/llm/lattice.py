@@ -66,35 +66,42 @@ class Vocabulary:
 class Lattice:
     """Every occurrence of a piece in a batch of tokens, as an edge between two of their byte boundaries.
 
-    The recursions advance through all tokens at once, one byte position at a time.
+    Every path passes through a boundary that no piece spans, so the stretches between such boundaries are lattices of
+    their own. The recursions advance through all stretches at once, one byte position at a time, which keeps text
+    without spaces as cheap as words.
     """
 
     def __init__(self, tokens: pa.Array, vocabulary: Vocabulary):
         data, offsets = unpack(tokens, np.uint8)
         owners = owners_of(np.diff(offsets))
         starts, lengths, pieces = _occurrences(data, offsets[1:][owners], vocabulary)
-        positions = starts - offsets[owners[starts]]
+        entered, left = (np.bincount(starts + step, minlength=len(data) + 1) for step in (1, lengths))
+        joints = np.flatnonzero(np.cumsum(entered - left) == 0)
+        stretches, numbers = owners_of(np.diff(joints)), np.arange(len(joints) - 1)
+        self._tokens, self._owners = len(tokens), owners[joints[:-1]]
+
+        positions = starts - joints[stretches[starts]]
         order = np.sort(positions << 32 | np.arange(len(positions))) & 0xFFFFFFFF
         starts = starts[order]
-        self._owners, self._pieces = owners[starts], pieces[order]
-        # A token has one boundary more than bytes.
-        self._sources = starts + self._owners
+        self._stretches, self._pieces = stretches[starts], pieces[order]
+        # A stretch has one boundary more than bytes.
+        self._sources = starts + self._stretches
         self._targets = self._sources + lengths[order]
-        self._firsts, self._lasts = offsets[:-1] + np.arange(len(tokens)), offsets[1:] + np.arange(len(tokens))
-        self._boundaries = len(data) + len(tokens)
+        self._firsts, self._lasts = joints[:-1] + numbers, joints[1:] + numbers
+        self._boundaries = len(data) + len(numbers)
         cuts = [0, *np.cumsum(np.bincount(positions)).tolist()]
         self._by_position = list(map(slice, cuts, cuts[1:]))
 
     def log_marginals(self, log_probabilities: np.ndarray) -> np.ndarray:
         """For each token, the natural log of the summed probability of all its segmentations."""
-        return self._forward(log_probabilities[self._pieces])[self._lasts]
+        return np.bincount(self._owners, self._forward(log_probabilities[self._pieces])[self._lasts], self._tokens)
 
     def expected_uses(self, log_probabilities: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, in expectation, when each token is spelled `counts` times."""
         weights = log_probabilities[self._pieces]
         forward, backward = self._forward(weights), self._backward(weights)
-        logs = forward[self._sources] + weights + backward[self._targets] - forward[self._lasts][self._owners]
-        return np.bincount(self._pieces, np.exp(logs) * counts[self._owners], len(log_probabilities))
+        logs = forward[self._sources] + weights + backward[self._targets] - forward[self._lasts][self._stretches]
+        return np.bincount(self._pieces, np.exp(logs) * counts[self._owners][self._stretches], len(log_probabilities))
 
     def _forward(self, weights: np.ndarray) -> np.ndarray:
         sums = np.full(self._boundaries, -np.inf)

@@ -24,8 +24,8 @@ from tillstream.scratch import cut_lineage
 
 # The token, and the piece, that ends every text. No word can contain it.
 END = "\n"
-# With `max_common_words`, this bounds the table that is sent to the executors: 36 MB by default.
-_MAX_COMMON_WORD_BYTES = 32
+# The table that is sent to the executors has `max_common_words` places of this size, 36 MB in all by default.
+_PLACE_BYTES = 32
 _COUNTING_BYTES = 16 * 2**20
 _LATTICE_BYTES = 2**18
 _MEASURES = ("known", "base_score", "score", "vocabulary_score")
@@ -57,9 +57,8 @@ def score_likelihood(
         raise ValueError("the vocabulary's scores need a positive weight, or unused pieces would be impossible")
     trained_on = F.lit(True) if training is None else training.eqNullSafe(True)
     texts = docs.select(F.col("doc_id").cast("long"), trained_on.alias("trained_on"), raw_text().alias("text"))
-    counts = texts.drop("doc_id").mapInArrow(_count_tokens, "token string, count long")
-    counts = cut_lineage(counts.groupBy("token").agg(F.sum("count").alias("count")))
-    total, distinct, least_common = _summarise(counts, max_common_words)
+    counts = cut_lineage(_token_counts(texts))
+    total, distinct, is_common = _summarise(counts, max_common_words)
 
     adapted = vocabulary
     for _ in range(passes):
@@ -67,8 +66,8 @@ def score_likelihood(
         adapted = replace(vocabulary, log_probabilities=np.log(uses / uses.sum()))
     tokens = cut_lineage(_score_tokens(counts, vocabulary, adapted, total + 0.5 * (distinct + 1)))
 
-    is_common = (F.col("count") >= least_common) & (F.octet_length("token") <= _MAX_COMMON_WORD_BYTES)
-    common = docs.sparkSession.sparkContext.broadcast(tokens.where(is_common).drop("count").toArrow().combine_chunks())
+    common = tokens.where(is_common).select("token", *_MEASURES)
+    common = docs.sparkSession.sparkContext.broadcast(common.toArrow().combine_chunks())
     schema = "doc_id long, trained_on boolean, n_tokens long, rare array<string>"
     schema += "".join(f", {name} double" for name in _MEASURES)
     rows = stored_with_row_numbers(texts.mapInArrow(partial(_sum_common_tokens, common=common), schema))
@@ -90,24 +89,36 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     return owners, pa.concat_arrays([words.filter(real), pa.array([END] * len(texts), words.type)]).dictionary_encode()
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every token with its occurrences in training, which may be none."""
-    for batch in sliced_batches(batches, _COUNTING_BYTES):
-        owners, tokens = _tokens(batch["text"])
-        in_training = tokens.indices.filter(batch["trained_on"].take(owners))
-        counts = np.bincount(in_training, minlength=len(tokens.dictionary))
-        yield pa.record_batch({"token": tokens.dictionary, "count": counts})
-
-
-def _summarise(counts: DataFrame, max_common_words: int) -> tuple[int, int, int]:
-    """All and distinct training tokens, and a count that no more than `max_common_words` tokens reach."""
-    classes = counts.where("count > 0").groupBy(F.length(F.bin("count")).alias("bits"))
-    total, distinct, least_common = 0, 0, 2**62
-    for bits, occurrences, tokens in sorted(classes.agg(F.sum("count"), F.count("*")).collect(), reverse=True):
-        total, distinct = total + occurrences, distinct + tokens
-        if distinct <= max_common_words:
+def _token_counts(texts: DataFrame) -> DataFrame:
+    """Every `token` with its `occurrences` in all texts and its `count` in training, which may be 0."""
+
+    def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced_batches(batches, _COUNTING_BYTES):
+            owners, tokens = _tokens(batch["text"])
+            occurrences = np.bincount(tokens.indices)
+            counts = np.bincount(tokens.indices.filter(batch["trained_on"].take(owners)), minlength=len(occurrences))
+            yield pa.record_batch({"token": tokens.dictionary, "occurrences": occurrences, "count": counts})
+
+    counted = texts.select("trained_on", "text").mapInArrow(count_tokens, "token string, occurrences long, count long")
+    return counted.groupBy("token").agg(F.sum("occurrences").alias("occurrences"), F.sum("count").alias("count"))
+
+
+def _summarise(counts: DataFrame, max_common_words: int) -> tuple[int, int, Column]:
+    """All and distinct training tokens, and the condition for the common ones, which fit `max_common_words` places.
+
+    Tokens compete by their occurrences in all texts per place taken. So a frequent one stays out of the join even if
+    it is long or was never seen in training.
+    """
+    places = F.ceil(F.octet_length("token") / _PLACE_BYTES)
+    uses_per_place = F.floor(F.col("occurrences") / places)
+    classes = counts.groupBy(F.length(F.bin(uses_per_place)))
+    classes = classes.agg(F.sum("count"), F.count_if(F.col("count") > 0), F.sum(places))
+    total, distinct, taken, least_common = 0, 0, 0, 2**62
+    for bits, count, tokens, size in sorted(classes.collect(), reverse=True):
+        total, distinct, taken = total + count, distinct + tokens, taken + size
+        if taken <= max_common_words:
             least_common = 2 ** (bits - 1)
-    return total, distinct, least_common
+    return total, distinct, uses_per_place >= least_common
 
 
 def _spelling() -> Column:
@@ -130,7 +141,7 @@ def _expected_uses(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
 
 def _score_tokens(counts: DataFrame, vocabulary: Vocabulary, adapted: Vocabulary, smoothed_total: float) -> DataFrame:
-    """Each token with its `count` and what it adds to each of `_MEASURES`."""
+    """Each token with its `occurrences` and what one of them adds to each of `_MEASURES`."""
     weightings = {"score": adapted.log_probabilities, "vocabulary_score": vocabulary.log_probabilities}
 
     def marginals(spellings: pa.Array) -> pa.Array:
@@ -141,7 +152,7 @@ def _score_tokens(counts: DataFrame, vocabulary: Vocabulary, adapted: Vocabulary
     scores = text_udf(marginals, "struct<score: double, vocabulary_score: double>")(_spelling())
     return counts.withColumn("scores", scores).select(
         "token",
-        "count",
+        "occurrences",
         (F.col("count") > 0).cast("double").alias("known"),
         F.log10((F.col("count") + 0.5) / smoothed_total).alias("base_score"),
         "scores.*",
