@@ -15,6 +15,8 @@ from tillstream.streaming.runner import BatchHandler, keeps_running
 REORDERING_ALLOWANCE = timedelta(hours=2)
 RELEASE_ROWS_SETTING = "spark.tillstream.maxRowsPerRelease"
 DEFAULT_RELEASE_ROWS = 2_000_000_000
+# Spark lists up to this many folders without starting a job for it.
+_MAX_FOLDERS = 32
 
 
 class ReorderBuffer:
@@ -23,6 +25,9 @@ class ReorderBuffer:
     `columns` must include `seq` and `committed_at`. A scheduled job lands its whole backlog before it releases any of
     it, so only the order between runs matters. A change that arrives after a higher one was released is too late to
     be put in its place. It goes to the table `stragglers`, from where it can be repaired, and is never just dropped.
+
+    A release only moves a mark. The changes behind it stay in `waiting` until they are half of the table, or it has
+    too many folders, so that a small batch does not rewrite hours of held changes.
     """
 
     def __init__(self, workspace: Workspace, columns: str, consume: BatchHandler, allowance: timedelta):
@@ -33,47 +38,76 @@ class ReorderBuffer:
     def land(self, changes: DataFrame, batch: Batch) -> None:
         """Store a batch that holds no replays. A stream that keeps running also releases what is due."""
         if not self.waiting.has(batch):
-            notes = self.waiting.notes()
-            if notes.get("complete") and not changes.isEmpty():
-                raise RuntimeError(f"new changes arrived after the input of {self.waiting.path} was declared complete")
-            if "released" in notes:
-                is_behind = F.col("seq") <= notes["released"]
-                if not changes.where(is_behind).isEmpty():
-                    self.stragglers.append(changes.where(is_behind), batch)
-                changes = changes.where(~is_behind)
-            self.waiting.append(changes.hint("rebalance"), batch)
+            self._store(changes, batch)
         if keeps_running(self.spark):
             self.release()
 
     def release(self, end_of_input: bool = False) -> None:
-        """Hand on all changes below the first one that is still within the allowance, or all at the `end_of_input`."""
+        """Hand on the changes that have waited out the allowance, or all at the `end_of_input`."""
         # The ranges are committed before any is consumed, so a restart repeats the same ranges under the same names.
         self._consume_ranges()
-        ends = self._range_ends(self.waiting.read() if end_of_input else self._due())
-        if ends or end_of_input and not self.waiting.notes().get("complete"):
-            self.waiting.annotate({"complete": end_of_input} | ({"ends": ends, "released": ends[-1]} if ends else {}))
+        notes = self.waiting.notes()
+        held = _above(self.waiting.read(), notes.get("released"))
+        count, ends = self._ranges(held if end_of_input else self._due(held, notes.get("now") or 0))
+        if ends:
+            ranges = {"start": notes.get("released"), "ends": ends, "released": ends[-1]}
+            self.waiting.annotate({"complete": end_of_input, "spent": notes.get("spent", 0) + count, **ranges})
             self._consume_ranges()
+        elif end_of_input and not notes.get("complete"):
+            self.waiting.annotate({"complete": True})
+
+    def _store(self, changes: DataFrame, batch: Batch) -> None:
+        notes = self.waiting.notes()
+        is_behind = (F.col("seq") <= F.lit(notes.get("released"))).eqNullSafe(True)
+        newest = F.max("seq"), F.unix_micros(F.max_by("committed_at", "seq"))
+        count, behind, head, now = changes.agg(F.count("*"), F.count_if(is_behind), *newest).first()
+        if count and notes.get("complete"):
+            raise RuntimeError(f"new changes arrived after the input of {self.waiting.path} was declared complete")
+        if behind:
+            self.stragglers.append(changes.where(is_behind), batch)
+        if count > behind:
+            progress = {"stored": notes.get("stored", 0) + count - behind}
+            if head >= notes.get("head", head):
+                progress |= {"head": head, "now": now}
+            self.waiting.append(changes.where(~is_behind).hint("rebalance"), batch, progress)
 
-    def _due(self) -> DataFrame:
-        rows, committed = self.waiting.read(), F.unix_micros("committed_at")
-        newest = rows.agg(F.max(committed)).first()[0] or 0
-        first_held = rows.where(committed > newest - micros(self.allowance)).agg(F.min("seq")).first()[0]
-        return rows if first_held is None else rows.where(F.col("seq") < first_held)
+    def _due(self, held: DataFrame, now: int) -> DataFrame:
+        """The changes through the last one that is older than the allowance, and below the first that is within it.
 
-    def _range_ends(self, due: DataFrame) -> list[int]:
+        `now` is the commit time of the highest seq, not the latest commit time, which one wrong clock would pin for
+        good. For the same reason a change dated more than the allowance ahead holds nothing back. It can still
+        release those before it early, if a batch ends with it.
+        """
+        seq, committed = F.col("seq"), F.col("committed_at")
+        since, until = (F.timestamp_micros(F.lit(now + sign * micros(self.allowance))) for sign in (-1, 1))
+        ripe = held.where(seq <= F.lit(held.where(committed <= since).agg(F.max(seq)).first()[0]))
+        first_recent = ripe.where((committed > since) & (committed <= until)).agg(F.min(seq)).first()[0]
+        return ripe if first_recent is None else ripe.where(seq < first_recent)
+
+    def _ranges(self, due: DataFrame) -> tuple[int, list[int]]:
+        """The number of `due` changes, and the last seq of each range into which they are cut."""
         count, last = due.agg(F.count("*"), F.max("seq")).first()
         ranges = -(-count // int(self.spark.conf.get(RELEASE_ROWS_SETTING, str(DEFAULT_RELEASE_ROWS))))
         if ranges <= 1:
-            return [last] * ranges
+            return count, [last] * ranges
         inner = due.agg(F.percentile_approx("seq", [step / ranges for step in range(1, ranges)])).first()[0]
-        return sorted({min(end, last) for end in inner} | {last})
+        return count, sorted({min(end, last) for end in inner} | {last})
 
     def _consume_ranges(self) -> None:
         notes = self.waiting.notes()
         if not notes.get("ends"):
             return
-        rest = stored = self.waiting.read()
+        stored = self.waiting.read()
+        rest = _above(stored, notes["start"])
         for number, end in enumerate(notes["ends"], notes.get("ranges", 0)):
             self.consume(rest.where(F.col("seq") <= end), Batch("release", number))
-            rest = stored.where(F.col("seq") > end)
-        self.waiting.replace(rest.hint("rebalance"), notes={"ends": [], "ranges": number + 1})
+            rest = _above(stored, end)
+        done, left = {"ends": [], "ranges": number + 1}, notes["stored"] - notes["spent"]
+        if left <= notes["spent"] or self.waiting.partitions(_MAX_FOLDERS):
+            self.waiting.replace(rest.hint("rebalance"), notes=done | {"stored": left, "spent": 0})
+        else:
+            self.waiting.annotate(done)
+
+
+def _above(changes: DataFrame, seq: int | None) -> DataFrame:
+    return changes if seq is None else changes.where(F.col("seq") > seq)
