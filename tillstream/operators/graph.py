@@ -98,13 +98,13 @@ def spread_risk(links: DataFrame, flagged: DataFrame, iterations: int, damping:
     links = cut_lineage(links.withColumn("merchant_base", F.lit(0.0)))
 
     scores = {"customer": customers.selectExpr("*", "customer_base AS now", f"{1 - damping}D * customer_base AS next")}
-    sender, receiver = "merchant", "customer"
+    sender, receiver, steps = "merchant", "customer", Steps(links.sparkSession)
     for steps_left in reversed(range(iterations)):
         sender, receiver = receiver, sender
         scores[receiver] = _send_scores(links, scores[sender], sender, receiver, damping)
         # Counting from the end also catches the last step but one, whose scores are used twice.
         if steps_left % STEPS_PER_CHECKPOINT == 1:
-            scores[receiver] = cut_lineage(scores[receiver])
+            scores[receiver] = steps.advance(scores[receiver])
 
     def members(side: str, risk: str) -> DataFrame:
         identity = (f"'{side}' AS member_type", f"{side}_id AS member_id", f"{side}_base > 0 AS is_flagged")

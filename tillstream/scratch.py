@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from tillstream.storage.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary_steps: ContextVar[list["Steps"]] = ContextVar("temporary_steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; on a single machine, a temporary one if that is unset."""
@@ -39,15 +42,37 @@ class Steps:
     def __init__(self, spark: SparkSession):
         self._folder = Folder(spark, f"{shared_folder(spark)}/tillstream")
         self._last: str | None = None
+        _temporary_steps.get([]).append(self)
 
     def advance(self, rows: DataFrame) -> DataFrame:
         name = f"step-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._folder.path}/{name}")
-        if self._last:
-            self._folder.remove(self._last)
+        self.discard()
         self._last = name
         return rows.sparkSession.read.schema(rows.schema).parquet(f"{self._folder.path}/{name}")
 
+    def discard(self) -> None:
+        """Delete the step that this object wrote last."""
+        if self._last:
+            self._folder.remove(self._last)
+        self._last = None
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """At the end of the block, delete what `cut_lineage` and new `Steps` wrote inside it on this thread.
+
+    A result that is needed afterwards must be stored before then, for instance by `Steps` made outside the block.
+    """
+    begun = []
+    outer = _temporary_steps.set(begun)
+    try:
+        yield
+    finally:
+        _temporary_steps.reset(outer)
+        for steps in begun:
+            steps.discard()
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
