@@ -82,6 +82,20 @@ def test_purge_deletes_only_what_the_same_object_wrote(spark, tmp_path):
     assert contents(table) == Counter([(4, 202401), (3, 202402)])
 
 
+def test_a_writer_lists_no_history_yet_notices_another_that_has_purged_its_commits(spark, tmp_path, monkeypatch):
+    stream, upkeep = Table(spark, tmp_path, MONTHLY), Table(spark, tmp_path, MONTHLY)
+    stream.annotate({"step": 0})
+    with monkeypatch.context() as patch:
+        patch.delattr("tillstream.storage.folders.Folder.names")
+        stream.annotate({"step": 1})
+        assert stream.notes() == {"step": 1}
+    for step in range(2, 9):
+        upkeep.annotate({"step": step})
+    upkeep.purge()
+    assert (stream.version(), stream.notes()) == (9, {"step": 8})
+    assert sorted(int(file.stem) for file in tmp_path.glob("commits/*.json")) == [1, 2, 3, 9]
+
+
 def test_the_compaction_job_gathers_crowded_partitions_of_any_table(spark, tmp_path):
     layout = KeyedLayout(
         "id BIGINT, value INT, revision BIGINT, is_deleted BOOLEAN", rule=LastWins(("id",), ("revision",))

@@ -64,6 +64,11 @@ class _Commit:
     notes: dict[str, object] = field(default_factory=dict)
     layout: dict | None = None
 
+    @classmethod
+    def from_json(cls, text: str) -> "_Commit":
+        saved = json.loads(text)
+        return cls(**{**saved, "parts": [_Part(*part[:2]) for part in saved["parts"]]})
+
     @property
     def file(self) -> str:
         return f"commits/{self.version:012d}.json"
@@ -77,10 +82,7 @@ class _Commit:
 
 def _last_commit(root: Folder) -> _Commit:
     names = root.names("commits")
-    if not names:
-        return _Commit()
-    saved = json.loads(root.read_text(f"commits/{names[-1]}"))
-    return _Commit(**{**saved, "parts": [_Part(*part[:2]) for part in saved["parts"]]})
+    return _Commit.from_json(root.read_text(f"commits/{names[-1]}")) if names else _Commit()
 
 
 def stored_layout(spark: SparkSession, path: str) -> Layout | None:
@@ -97,6 +99,7 @@ class Table:
         self._root = Folder(spark, path)
         self._own: set[str] = set()
         self._own_replaced_at: dict[str, float] = {}
+        self._own_last: _Commit | None = None
 
     @property
     def path(self) -> str:
@@ -198,6 +201,9 @@ class Table:
         return rows
 
     def _head(self) -> _Commit:
+        """The last commit. While it is this object's own, the history is not listed, however long it has grown."""
+        if self._own_last and not self._root.exists(_Commit(self._own_last.version + 1).file):
+            return self._own_last
         return _last_commit(self._root)
 
     def _load(self, parts: Collection[_Part]) -> DataFrame:
@@ -241,9 +247,14 @@ class Table:
             notes={**head.notes, **(notes or {})},
             layout=asdict(self.layout),
         )
-        self._root.publish_text(commit.file, json.dumps(asdict(commit)))
+        text = json.dumps(asdict(commit))
+        self._root.publish_text(commit.file, text)
 
         outdated = self._own & {head.file, *(part.folder for part in replaced)}
-        self._own = (self._own - outdated) | {commit.file, *(part.folder for part in added)}
+        self._own = (self._own - outdated) | {part.folder for part in added}
+        # The commit with which a writer takes over is never purged, as it tells the one before that it is behind.
+        if head is self._own_last or not head.version:
+            self._own.add(commit.file)
+        self._own_last = _Commit.from_json(text)
         self._own_replaced_at.update(dict.fromkeys(outdated, time.monotonic()))
         self.purge(READER_GRACE)
