@@ -52,6 +52,18 @@ def test_rates_stop_at_their_bounds_and_an_unnamed_domain_keeps_its_share(docs,
         assert rates[number] == pytest.approx({"law": 1, "web": 0, "code": 0.5}[DOMAINS[number % 7]], abs=0.03)
 
 
+def test_a_mix_without_repeats_shrinks_only_as_far_as_its_scarcest_domain_demands(docs, classifier):
+    def thinned(weights, min_budget):
+        return fit_mixture(docs, classifier, weights, max_rate=1, min_budget=min_budget, max_steps=8)
+
+    rows = thinned({"code": 1, "law": 1, "web": 2}, 0.1).rates().collect()
+    taken, tokens = totals(rows, "rate"), sum(row.n_tokens for row in rows)
+    assert taken / taken.sum() == pytest.approx([0.25, 0.25, 0.5], rel=1e-3)
+    assert all(row.rate > 0.95 for row in rows if row.doc_id in range(420) and row.domain == "law")
+    assert thinned({"code": 1, "law": 99}, 0.8).targets.sum() == pytest.approx(0.8 * tokens)
+    assert thinned({}, 0.1).sample(docs).count() == len(rows)
+
+
 def test_empty_tables(spark):
     classifier = train_domain_classifier(documents(spark, []).withColumn("source", F.lit(None)), "source")
     assert fit_mixture(documents(spark, []), classifier, {"web": 1}).rates().collect() == []

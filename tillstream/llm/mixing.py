@@ -120,6 +120,7 @@ def fit_mixture(
     weights: Mapping[str, float],
     budget: float = 1.0,
     max_rate: float = 4.0,
+    min_budget: float | None = None,
     tolerance: float = 1e-4,
     max_steps: int = 50,
 ) -> Mixture:
@@ -128,18 +129,22 @@ def fit_mixture(
     Domains that `weights` leaves out keep their share; the others divide the rest in proportion to their weights,
     and names that the classifier does not know are ignored. Descent starts from equal rates and ends when no total
     moves by more than `tolerance` of the mix. Targets out of reach are approached as far as the rates allow.
+    With a `min_budget`, the mix first shrinks, to that size at most, until its scarcest domain can fill its share.
 
     A null text counts as empty: it has no tokens, and its rate follows from the classifier's prior. Texts of any
     length are read whole. Repeated rows each count and draw alike; `doc_id` only seeds the draw and may be null.
     Other columns are ignored, and an empty table gives an empty mixture.
     """
-    if budget <= 0 or max_rate <= 0 or any(weight < 0 for weight in weights.values()):
-        raise ValueError("the budget and the largest rate must be positive, and no weight may be negative")
+    min_budget = budget if min_budget is None else min_budget
+    if not 0 < min_budget <= budget or max_rate <= 0 or any(weight < 0 for weight in weights.values()):
+        raise ValueError("budgets and the largest rate must be positive, the budgets in order, and no weight negative")
     members = docs.select("doc_id", text_key().alias("text_key"), classifier.membership().alias("member"))
     members = cut_lineage(members.select("doc_id", "text_key", "member.*"))
     gram = _gram_matrix(members, len(classifier.domains))
-    available, first_rate = gram.sum(axis=1), float(min(budget, max_rate))
-    targets = budget * _target_tokens(classifier.domains, available, weights)
+    available = gram.sum(axis=1)
+    wanted = _target_tokens(classifier.domains, available, weights)
+    budget = np.clip(max_rate / _highest_rate(gram, wanted), min_budget, budget)
+    targets, first_rate = budget * wanted, float(min(budget, max_rate))
     mixture = Mixture(classifier, members, targets, first_rate * available, first_rate, float(max_rate))
 
     # Weighting the squared errors by the inverse Gram matrix makes 1 a safe step length and nearly an exact one.
@@ -177,6 +182,14 @@ def _target_tokens(domains: tuple[str, ...], available: np.ndarray, weights: Map
     return np.where(named, shares / (shares.sum() or 1) * available[named].sum(), available)
 
 
+def _highest_rate(gram: np.ndarray, wanted: np.ndarray) -> float:
+    """A rate that no document need exceed for the `wanted` tokens.
+
+    If each domain has a rate and a document takes their mean under its posterior, the totals are `gram @ rates`.
+    """
+    return 1 + np.linalg.lstsq(gram, wanted - gram.sum(axis=1), rcond=None)[0].max(initial=0)
+
+
 def _copies(rate: Column, key: Column, seed: int) -> Column:
     """The rate, rounded up with the probability of its fraction, by a draw that is the same in every run."""
     uniform = F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), key, F.lit(seed)), 32) / 2**32
