@@ -14,10 +14,11 @@ from tillstream.llm.jobs import DOMAIN_LABEL, DOMAIN_WEIGHTS, SHARDS, read_table
 from tillstream.llm.mixing import fit_mixture, train_domain_classifier
 from tillstream.llm.sharding import assign_shards
 from tillstream.llm.toxicity import train_toxicity_model
-from tillstream.scratch import cut_lineage
+from tillstream.scratch import Steps, temporary_tables
 
-# The share of the cleaned tokens that the mixture keeps. Weights are met by thinning, as repeats were just removed.
-MIXTURE_BUDGET = 0.7
+# Weights are met by thinning, as repeats were just removed. However scarce a domain is, the mixture is planned with
+# at least this share of the cleaned tokens.
+MIN_MIXTURE_BUDGET = 0.5
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +38,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin the documents out so that their predicted domains have the target shares of the tokens."""
+    """Thin the documents out, no more than it takes to give the predicted domains their shares of the tokens."""
     classifier = train_domain_classifier(docs, DOMAIN_LABEL)
-    return fit_mixture(docs, classifier, DOMAIN_WEIGHTS, budget=MIXTURE_BUDGET, max_rate=1).sample(docs)
+    return fit_mixture(docs, classifier, DOMAIN_WEIGHTS, max_rate=1, min_budget=MIN_MIXTURE_BUDGET).sample(docs)
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +58,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written to the shared folder and read again by the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to `documents`. Each result is written to the shared folder and read again by the next.
+
+    What a stage wrote on the way, and the result before it, are then deleted, so only the final corpus stays.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), Steps(spark)
     for _, stage in STAGES:
-        docs = cut_lineage(stage(spark, docs, sf_dir))
+        with temporary_tables():
+            docs = results.advance(stage(spark, docs, sf_dir))
     return docs

@@ -13,6 +13,8 @@ TOXIC = [(number, f"{prose(number, 100)} idiot") for number in range(100, 130)]
 COPIES = [(200, CLEAN[0][1]), (201, edited(CLEAN[1][1], 0, 1))]
 ITEM = prose("item", 30)
 LEAKS = [(300, f"{prose('leak', 90)} {ITEM}")]
+# Of these two languages' tokens, German should have 28% and has 20%.
+GERMAN = [(number, prose(number, 100, "ung keit ver sch ein ach")) for number in range(400, 500)]
 
 
 @pytest.fixture(scope="module")
@@ -26,20 +28,27 @@ def data_dir(tmp_path_factory):
 
 
 def test_each_stage_removes_its_own_kind_and_nothing_else(spark, data_dir):
-    docs = documents(spark, CLEAN + TOXIC + COPIES + LEAKS + odd_rows())
-    docs, kept = docs.withColumn("lang", F.when(F.col("doc_id") < 9000, "en")), {}
+    docs = documents(spark, CLEAN + GERMAN + TOXIC + COPIES + LEAKS + odd_rows())
+    docs, kept = docs.withColumn("lang", F.when(F.col("doc_id") < 400, "en").when(F.col("doc_id") < 9000, "de")), {}
     columns = docs.columns
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
         docs = cut_lineage(stage(spark, docs, data_dir))
         kept[name] = ids_and_texts(docs)
-    assert kept["toxicity"] == in_order(CLEAN + COPIES + LEAKS + odd_rows())
-    assert kept["jaccard_join"] == in_order({*CLEAN, *LEAKS, *odd_rows()})
-    assert kept["decontamination"] == in_order({*CLEAN, *odd_rows()})
-    assert set(kept["mixing"]) < set(kept["decontamination"]) and 60 < len(kept["mixing"]) < 95
+    assert kept["toxicity"] == in_order(CLEAN + GERMAN + COPIES + LEAKS + odd_rows())
+    assert kept["jaccard_join"] == in_order({*CLEAN, *GERMAN, *LEAKS, *odd_rows()})
+    assert kept["decontamination"] == in_order({*CLEAN, *GERMAN, *odd_rows()})
+    assert set(kept["mixing"]) < set(kept["decontamination"])
+    assert 55 < len({*kept["mixing"]} & {*CLEAN}) < 80 and len({*kept["mixing"]} & {*GERMAN}) >= 98
     assert kept["sharding"] == kept["mixing"] and docs.columns == [*columns, "shard"]
 
 
+def test_a_run_leaves_only_its_result_and_does_not_thin_a_single_domain(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillstream.scratch.shared_folder", lambda _: tmp_path)
+    assert in_order(corpus_pipeline.run(spark, data_dir).select("doc_id", "text").collect()) == in_order(CLEAN)
+    assert len(list(tmp_path.glob("tillstream/*"))) == 1
+
+
 def test_empty_tables(spark, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         pq.write_table(pa.table({"text": pa.array([], pa.string())}), tmp_path / f"{name}.parquet")
