@@ -11,6 +11,7 @@ A block sends a fingerprint once however often it holds it, so a passage in a th
 Blocks and buckets depend only on content, so a task that runs again gives the same rows.
 """
 
+import math
 from collections.abc import Callable
 from typing import Protocol
 
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 from tillstream.llm.arrays import group_values, pack, ranges, run_starts, unpack
 from tillstream.llm.documents import raw_text, text_key
 
-BLOCK_BYTES = 6 * 2**20
+MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 6 * 2**20, 64 * 2**20
 
+# The text whose fingerprints, about thirty, should share a packed row.
+_ROW_TEXT_BYTES = 192
 _MAX_TOTAL = 2**32 - 1
 _ANSWER = np.dtype([("entry", "<u4"), ("total", "<u4")])
 
@@ -41,17 +44,17 @@ def map_with_totals(
     finish: Callable[[pa.Table, Fingerprints, np.ndarray], pa.Table],
     schema: str,
     key_bytes: int = 8,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Apply `finish(block, fingerprints, totals)` to blocks of the columns `doc_id`, `text_key` and `text`.
 
     `totals` has the occurrences in the corpus of each fingerprint that `fingerprint(texts)` found, up to 2 ** 32 - 1.
     Only `key_bytes` of a key are sent. Keys that agree in them within a bucket are counted together, so a total is
     never too low and is the same in every block. Buckets grow in number with the corpus, which keeps the chance
-    of that near `2 ** (20 - 8 * key_bytes)` per fingerprint at any size.
+    of that below `2 ** (25 - 8 * key_bytes)` per fingerprint at any size. `block_bytes` defaults to `block_size`.
     """
     size = docs.agg(F.sum(F.octet_length(raw_text()) + 64)).first()[0] or 0
-    parts = max(size // block_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
+    parts = max(size // (block_bytes or block_size(size)) + 1, docs.sparkSession.sparkContext.defaultParallelism)
     entry_type = np.dtype(f"<u{key_bytes}")
 
     def ask(block: pa.Table) -> pa.Table:
@@ -93,6 +96,15 @@ def map_with_totals(
     return blocks.cogroup(_dealt(answered, "block", parts)).applyInArrow(meet, schema)
 
 
+def block_size(corpus_bytes: int) -> int:
+    """How much text a block holds: the least up to about 200 GB of corpus, and the most from about 20 TB.
+
+    There are as many buckets as blocks. With small blocks, a large corpus would leave a single fingerprint in each
+    packed row, and one that all blocks report would outweigh the rest of its bucket.
+    """
+    return min(max(math.isqrt(_ROW_TEXT_BYTES * corpus_bytes), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+
+
 def _dealt(rows: DataFrame, number: str, parts: int) -> GroupedData:
     """Groups of equal size, dealt to tasks in turn. Hashing would give some tasks three times their share."""
     tasks = min(parts, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -7,18 +7,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillstream.llm.arrays import covered, list_array, offsets_of, pack, ranges
-from tillstream.llm.census import BLOCK_BYTES, map_with_totals
+from tillstream.llm.census import map_with_totals
 from tillstream.llm.words import SECOND_BASE, RollingHash, Words, split_words
 
 _SCHEMA = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 35, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 35, block_bytes: int | None = None) -> DataFrame:
     """Cut out every word covered by a run of `window` words that also starts elsewhere, in any document.
 
     Words stand between ASCII white space and are compared unchanged. All occurrences go, the first too, and windows
-    are judged on the input. Two different windows are taken for equal with a chance of about 1e-13 per window.
-    `block_bytes` is how much text a task holds at once and has no effect on the result.
+    are judged on the input. Two different windows are taken for equal with a chance below 2e-12 per window.
+    `block_bytes` is how much text a task holds at once, by default 6 to 64 MB. It has no effect on the result.
 
     Gives one row per input row: `doc_id`; the `text` that is left, with its own spacing; `n_words` before and
     `n_removed`; and the maximal `removed` intervals as word positions from 0, with `end` excluded.
