@@ -10,6 +10,7 @@ from tests import awkward
 from tests.awkward import change, payment
 from tests.comparing import tuples
 from tillstream.plans.processing import enrich_from_database
+from tillstream.plans.serving import backfill_merchant_revenue
 from tillstream.schemas import CUSTOMERS, MERCHANTS
 from tillstream.sources.database import Database
 
@@ -47,6 +48,14 @@ def test_each_batch_sees_the_database_as_it_is_then(spark, tmp_path, url, execut
     )
 
 
+def test_a_backfill_takes_merchants_from_the_database(spark, tmp_path, url, execute):
+    execute("INSERT INTO merchants VALUES (1, 'Live name', 'Food', NULL)")
+    payments = [payment("a", "2024-01-05"), payment("b", "2024-01-05", merchant_id=2)]
+    data_dir = awkward.write_tables(tmp_path, {"source_transactions": payments})
+    minutes = backfill_merchant_revenue(spark, data_dir, url=url)
+    assert tuples(minutes.select("merchant_id", "merchant_name")) == Counter([(1, "Live name"), (2, None)])
+
+
 def test_few_ids_are_fetched_by_key_and_many_by_range(spark, url, execute, monkeypatch):
     monkeypatch.setattr("tillstream.sources.database.IDS_PER_STATEMENT", 2)
     for number in range(20):

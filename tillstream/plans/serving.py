@@ -38,8 +38,9 @@ from tillstream.operators.revenue import (
 )
 from tillstream.operators.versions import LastWins
 from tillstream.plans.dates import COPY_TIME
-from tillstream.schemas import ENRICHED_PAYMENT
+from tillstream.schemas import ENRICHED_PAYMENT, MERCHANTS
 from tillstream.scratch import cached
+from tillstream.sources.database import Database
 from tillstream.sources.files import file_lookup, read_dimension_logs, read_dimensions, read_table, stream_table
 from tillstream.storage.layout import KeyedLayout, Layout, by_month
 from tillstream.storage.table import INITIAL_LOAD
@@ -118,12 +119,19 @@ def backfill_enriched_transactions(spark: SparkSession, data_dir: str, work_dir:
     return table.read()
 
 
-def backfill_merchant_revenue(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rebuild all months of the revenue minutes from the source tables, so that nothing is lost to lateness."""
+def backfill_merchant_revenue(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, url: str | None = None
+) -> DataFrame:
+    """Rebuild all months of the revenue minutes from the source tables, so that nothing is lost to lateness.
+
+    With a JDBC `url`, merchants are named as the live database has them now, not as they were copied.
+    """
+    if url:
+        merchants = Database.with_login_from_environment(spark, url).read_dimension(MERCHANTS)
+    else:
+        merchants = read_table(spark, data_dir, "merchants")
     table = Workspace(spark, work_dir).table("backfilled_revenue", REVENUE_MINUTES)
-    table.replace(
-        merchant_revenue(read_table(spark, data_dir, "source_transactions"), read_table(spark, data_dir, "merchants"))
-    )
+    table.replace(merchant_revenue(read_table(spark, data_dir, "source_transactions"), merchants))
     return table.read().drop("month_key")
 
 
