@@ -1,14 +1,19 @@
 """What a small batch reads and writes must follow the batch, not the history before it."""
 
+from collections import Counter
 from contextlib import contextmanager
 
 import pytest
 
 from tests import awkward
 from tests.awkward import change, payment
+from tests.comparing import tuples
 from tillstream.plans import processing, replicas
+from tillstream.sources.files import stream_table
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.enrichment import ENRICHED_CHANGES
+from tillstream.streaming.live import LiveStores
+from tillstream.streaming.runner import wait_for
 
 
 @contextmanager
@@ -81,3 +86,27 @@ def test_a_dimension_change_restates_only_its_own_period_and_its_replay_nothing(
     assert versions_after(renamed(1), renamed(6), payments=daily) == 9
     assert versions_after(renamed(1)) == 9
     assert versions_after(renamed(4)) == 11
+
+
+def test_the_live_stores_fetch_each_message_once_and_keep_odd_ones_whole(spark, tmp_path):
+    # These messages, the corrupted ones too, are made up for the test.
+    good = '{"amount":1.50,"transaction_time":0}'
+    sent = {
+        "enriched_messages": [("a", good), ("a", good), ("b", None), (None, good), ("c", "{"), ("", None)],
+        "revenue_messages": [(None, None), ("{}", "")],
+    }
+    topics = {
+        name: [
+            {"msg_partition": 0, "msg_offset": offset, "msg_key": key, "msg_value": value, "received_at": 0}
+            for offset, (key, value) in enumerate(messages)
+        ]
+        for name, messages in sent.items()
+    }
+    data_dir, stores = awkward.write_tables(tmp_path, topics), LiveStores.of(Workspace(spark, tmp_path / "work"))
+    query = stores.start(*(stream_table(spark, data_dir, name) for name in topics), f"{tmp_path}/progress")
+    wait_for(query)
+    for table, messages in zip((stores.enriched_topic, stores.revenue_topic), sent.values()):
+        assert tuples(table.read().select("msg_key", "msg_value")) == Counter(messages)
+    assert tuples(stores.dead_letters.read().select("raw_message")) == {(good,): 1, ("{",): 1, ("",): 3}
+    assert tuples(stores.payments.read().select("transaction_id", "is_deleted")) == {("a", False): 2, ("b", True): 1}
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 8

@@ -165,6 +165,11 @@ def decode_messages(messages: DataFrame, feed: Feed) -> DataFrame:
     return decoded.withColumns(verdicts).drop("key_error", "value_error")
 
 
+def without_parsed_text(decoded: DataFrame) -> DataFrame:
+    """Decoded messages with no raw key, and with a raw value only where a dead letter needs it."""
+    return decoded.withColumn("msg_value", F.expr("nvl2(fault, msg_value, NULL)")).drop("msg_key")
+
+
 def well_formed(decoded: DataFrame) -> DataFrame:
     """The typed rows and tombstones among decoded messages, with their positions."""
     return decoded.where("fault IS NULL").drop("msg_key", "msg_value", "received_at", "fault", "error")

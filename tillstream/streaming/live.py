@@ -19,6 +19,7 @@ from tillstream.operators.messages import (
     decode_messages,
     values_only,
     well_formed,
+    without_parsed_text,
 )
 from tillstream.schemas import topic_columns
 from tillstream.scratch import cached
@@ -60,12 +61,15 @@ class LiveStores:
         return for_each_batch(messages, self._store, progress)
 
     def _store(self, messages: DataFrame, batch: Batch) -> None:
+        enriched, revenue = messages.where("is_payment"), messages.where("NOT is_payment")
+        # A filter on a micro-batch doesn't reach its sources, so on its own each feed would fetch both topics.
         with (
-            cached(decode_messages(messages.where("is_payment"), PAYMENT_FEED)) as payments,
-            cached(decode_messages(messages.where("NOT is_payment"), REVENUE_FEED)) as minutes,
+            cached(messages),
+            cached(without_parsed_text(decode_messages(enriched, PAYMENT_FEED))) as payments,
+            cached(without_parsed_text(decode_messages(revenue, REVENUE_FEED))) as minutes,
         ):
-            self.enriched_topic.append(payments, batch)
-            self.revenue_topic.append(minutes, batch)
+            self.enriched_topic.append(enriched, batch)
+            self.revenue_topic.append(revenue, batch)
             letters = dead_letters(payments, PAYMENT_FEED), dead_letters(minutes, REVENUE_FEED)
             self.dead_letters.append(merge_dead_letters(letters), batch)
             self.payments.upsert(well_formed(payments), batch)
