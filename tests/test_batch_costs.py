@@ -2,6 +2,7 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 import pytest
 
@@ -110,3 +111,17 @@ def test_the_live_stores_fetch_each_message_once_and_keep_odd_ones_whole(spark,
     assert tuples(stores.dead_letters.read().select("raw_message")) == {(good,): 1, ("{",): 1, ("",): 3}
     assert tuples(stores.payments.read().select("transaction_id", "is_deleted")) == {("a", False): 2, ("b", True): 1}
     assert sum(progress.numInputRows for progress in query.recentProgress) == 8
+
+
+def test_expiry_reads_only_the_month_of_the_cutoff(spark, tmp_path):
+    stores, cutoff = LiveStores.of(Workspace(spark, tmp_path)), awkward.at("2024-02-01 00:30")
+    old, kept = [awkward.at("2024-02-01") - 1] * 1_000, [cutoff, cutoff, None, *[awkward.at("2024-03-01")] * 1_000]
+    times = spark.createDataFrame([(time,) for time in (*old, cutoff - 1, *kept)], "time BIGINT")
+    message = ("0L AS msg_partition", "time AS msg_offset", "'' AS msg_key", "'' AS msg_value")
+    stores.revenue_topic.append(times.selectExpr(*message, "timestamp_micros(time) AS received_at"))
+    with measured(spark) as records:
+        for _ in range(2):
+            stores.maintain(datetime(2024, 2, 8, 0, 30, tzinfo=UTC))
+    assert tuples(stores.revenue_topic.read().select("msg_offset")) == Counter((time,) for time in kept)
+    assert stores.revenue_topic.version() == 2 and stores.dead_letters.version() == 0
+    assert 0 < records["read"] < 10

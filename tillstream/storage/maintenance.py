@@ -1,6 +1,9 @@
 """Rewrites of stored tables that touch only the partitions concerned, each in a single commit."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillstream.operators.changes import image_columns, last_change
 from tillstream.schemas import SourceTable
@@ -13,11 +16,19 @@ def partitions_of(table: Table, rows: DataFrame) -> set[int | None]:
     return {row[0] for row in rows.select(table.layout.partition_of_row()).distinct().collect()}
 
 
-def expire(table: Table, is_expired: Column) -> None:
-    """Remove the rows for which `is_expired`, a condition that is never null, holds."""
-    affected = partitions_of(table, table.read().where(is_expired))
-    if affected:
-        table.replace(table.read(affected).where(~is_expired), affected)
+def expire(table: Table, is_expired: Column, cutoff: datetime | None = None) -> None:
+    """Remove the rows for which `is_expired`, a condition that is never null, holds.
+
+    If it compares the time by which the table is partitioned with a `cutoff`, pass that too. Only the cutoff's own
+    partition is read then, since those before it go as a whole and those after it stay.
+    """
+    outlived, undecided = set(), table.partitions()
+    if cutoff:
+        ((border,),) = table.spark.sql("VALUES 0").select(table.layout.partitioning.number(F.lit(cutoff))).collect()
+        outlived, undecided = {number for number in undecided - {None} if number < border}, undecided & {border}
+    affected = partitions_of(table, table.read(undecided).where(is_expired))
+    if outlived or affected:
+        table.replace(table.read(affected).where(~is_expired), outlived | affected)
         table.purge()
 
 

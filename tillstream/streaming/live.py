@@ -79,8 +79,8 @@ class LiveStores:
         self, now: datetime, retention: timedelta = TOPIC_RETENTION, lifetime: timedelta = LETTER_LIFETIME
     ) -> None:
         """Expire and compact while no stream runs. Each store changes in one commit, and what is served stays."""
-        expire(self.revenue_topic, F.col("received_at") < now - retention)
-        expire(self.dead_letters, F.col("ingested_at") <= now - lifetime)
+        expire(self.revenue_topic, F.col("received_at") < now - retention, cutoff=now - retention)
+        expire(self.dead_letters, F.col("ingested_at") <= now - lifetime, cutoff=now - lifetime)
         # Compaction only asks whether a value is null, so the values stay out of its shuffle.
         headers = self.enriched_topic.read().withColumn("msg_value", F.expr("left(msg_value, 0)"))
         self.enriched_topic.retain(compact_messages(headers), MESSAGE_ORDER)
