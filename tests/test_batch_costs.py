@@ -9,8 +9,12 @@ import pytest
 from tests import awkward
 from tests.awkward import change, payment
 from tests.comparing import tuples
+from tillstream.operators.versions import HighestSinceDelete, LastWins
 from tillstream.plans import processing, replicas
 from tillstream.sources.files import stream_table
+from tillstream.storage.keyed import KeyedTable
+from tillstream.storage.layout import KeyedLayout, by_month
+from tillstream.storage.table import ROW_TAG
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.enrichment import ENRICHED_CHANGES
 from tillstream.streaming.live import LiveStores
@@ -125,3 +129,34 @@ def test_expiry_reads_only_the_month_of_the_cutoff(spark, tmp_path):
     assert tuples(stores.revenue_topic.read().select("msg_offset")) == Counter((time,) for time in kept)
     assert stores.revenue_topic.version() == 2 and stores.dead_letters.version() == 0
     assert 0 < records["read"] < 10
+
+
+@pytest.mark.parametrize(
+    ("rule", "shuffles"), [(LastWins(("id",), ("seq",)), 4), (HighestSinceDelete(("id",), ("seq",), rank="time"), 5)]
+)
+def test_consolidation_drops_copies_without_a_shuffle_for_that(spark, tmp_path, rule, shuffles):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    time = "timestamp_seconds(nullif(id % 3, 0) * 2000000) AS time"
+    versions = session.range(1_000).selectExpr("nullif(id, 1) id", "nullif(id, 2) seq", time, "id < 1 is_deleted")
+    layout = KeyedLayout("id BIGINT, seq BIGINT, time TIMESTAMP, is_deleted BOOLEAN", by_month("time"), rule=rule)
+    table, repeated = KeyedTable(session, tmp_path, layout), versions.where("id IS NULL OR id < 5")
+    table.upsert(versions.union(repeated))
+    table.upsert(repeated)
+    forwards, backwards = (table.read_tagged().orderBy(ROW_TAG, ascending=up).limit(2_000) for up in (True, False))
+    assert tuples(rule.deciding(forwards, ROW_TAG)) == tuples(rule.deciding(backwards, ROW_TAG))
+    with measured(session) as records:
+        table.consolidate()
+    assert tuples(table.read().drop("month_key")) == tuples(versions)
+    assert records["shuffled"] == pytest.approx(shuffles * 1_000, abs=100)
+
+
+def test_topic_compaction_keeps_one_copy_of_a_message_that_was_stored_many_times(spark, tmp_path):
+    # The messages are made up for the test.
+    sent = [(0, "a", "old"), (1, "a", "new"), (2, None, "keyless"), (3, "", ""), (4, "b", "old"), (5, "b", None)]
+    messages = spark.createDataFrame(sent * 2, "msg_offset BIGINT, msg_key STRING, msg_value STRING")
+    stores = LiveStores.of(Workspace(spark, tmp_path))
+    for _ in range(2):
+        stores.enriched_topic.append(messages.selectExpr("*", "0L msg_partition", "timestamp_micros(0) received_at"))
+    stores.maintain(datetime(2024, 3, 1, tzinfo=UTC))
+    assert tuples(stores.enriched_topic.read().select(*messages.columns)) == {(1, "a", "new"): 1, (3, "", ""): 1}

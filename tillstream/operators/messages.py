@@ -194,6 +194,7 @@ def latest_revenue(messages: DataFrame, *fields: str) -> DataFrame:
     return LATEST_WINDOW.resolve(versions.select(*WINDOW_KEY, *fields, *LATEST_WINDOW.order))
 
 
-def compact_messages(messages: DataFrame) -> DataFrame:
+def compact_messages(messages: DataFrame, *tie_breakers: str) -> DataFrame:
     """The last message of each key, unparsed and with its offset, unless it is a tombstone."""
-    return latest(messages.where("msg_key IS NOT NULL"), ["msg_key"], MESSAGE_ORDER).where("msg_value IS NOT NULL")
+    last = latest(messages.where("msg_key IS NOT NULL"), ["msg_key"], [*MESSAGE_ORDER, *tie_breakers])
+    return last.where("msg_value IS NOT NULL")

@@ -34,9 +34,9 @@ class LastWins:
     def columns(self) -> tuple[str, ...]:
         return *self.keys, *self.order
 
-    def deciding(self, versions: DataFrame) -> DataFrame:
+    def deciding(self, versions: DataFrame, *tie_breakers: str) -> DataFrame:
         """Each key's last version, be it a delete or not."""
-        return latest(versions, self.keys, self.order)
+        return latest(versions, self.keys, [*self.order, *tie_breakers])
 
     def resolve(self, versions: DataFrame) -> DataFrame:
         winners = self.deciding(versions)
@@ -59,17 +59,17 @@ class HighestSinceDelete:
     def columns(self) -> tuple[str, ...]:
         return *self.keys, *self.order, self.rank
 
-    def deciding(self, versions: DataFrame) -> DataFrame:
+    def deciding(self, versions: DataFrame, *tie_breakers: str) -> DataFrame:
         """Each key's winner, and its last delete, which stays to stop late old versions."""
-        winners = self.resolve(versions).withColumn(DELETED, F.lit(False))
-        return winners.unionByName(latest(versions.where(DELETED), self.keys, self.order))
+        winners = self.resolve(versions, *tie_breakers).withColumn(DELETED, F.lit(False))
+        return winners.unionByName(latest(versions.where(DELETED), self.keys, [*self.order, *tie_breakers]))
 
-    def resolve(self, versions: DataFrame) -> DataFrame:
+    def resolve(self, versions: DataFrame, *tie_breakers: str) -> DataFrame:
         position = _struct(self.order)
         deletes = versions.where(DELETED).groupBy(*self.keys).agg(F.expr(f"max({position}) AS _deleted_at"))
         survivors = join_null_safe(versions.where(f"NOT {DELETED}"), deletes, self.keys, "left")
         survivors = survivors.where(f"_deleted_at IS NULL OR {position} > _deleted_at").drop("_deleted_at", DELETED)
-        return latest(survivors, self.keys, [self.rank, *self.order])
+        return latest(survivors, self.keys, [self.rank, *self.order, *tie_breakers])
 
     def fold(self, versions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """Drop versions followed by a delete or by a better one.

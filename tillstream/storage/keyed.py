@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillstream.operators.joins import matching_rows
 from tillstream.operators.versions import DELETED
 from tillstream.storage.layout import KeyedLayout
-from tillstream.storage.table import Batch, Partitions, Table
+from tillstream.storage.table import ROW_TAG, Batch, Partitions, Table
 
 # A layout that has this column gets it filled with a number that grows with every upsert. Within an upsert,
 # deletes come first.
@@ -68,8 +68,8 @@ class KeyedTable(Table):
         head = self._head()
         if any(part.version > head.notes.get(_CONSOLIDATED, 0) for part in head.parts):
             identity = [*self.layout.rule.columns, *[DELETED] * self.layout.has_deletes]
-            deciding = self.layout.rule.deciding(self.read().select(*identity, *self.layout.partition_columns))
-            self.retain(deciding, identity, {_CONSOLIDATED: head.version + 1})
+            versions = self.read_tagged().select(*identity, *self.layout.partition_columns, ROW_TAG)
+            self.retain(self.layout.rule.deciding(versions, ROW_TAG), identity, {_CONSOLIDATED: head.version + 1})
 
     def _resolve(self, versions: DataFrame) -> DataFrame:
         return self.layout.rule.resolve(versions.drop(*self.layout.partition_columns)).drop(REVISION)

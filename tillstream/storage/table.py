@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.operators.joins import join_null_safe, matching_rows
-from tillstream.operators.versions import latest
 from tillstream.scratch import cached
 from tillstream.storage.folders import Folder
 from tillstream.storage.hours import Hours
@@ -43,6 +42,7 @@ class Batch(NamedTuple):
 
 
 INITIAL_LOAD = Batch("initial-load")
+ROW_TAG = "_row_tag"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -140,6 +140,11 @@ class Table:
             rows = rows.where(partitions.hold(self.layout.partitioning.column))
         return matching_rows(rows, matching) if parts and matching is not None else rows
 
+    def read_tagged(self, partitions: Partitions = None) -> DataFrame:
+        """`read` with the column `ROW_TAG`, which stands for a row's place in its file and so tells copies apart."""
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        return self.read(partitions).withColumn(ROW_TAG, place if self._head().parts_in(partitions) else F.lit(0))
+
     def append(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping | None = None) -> None:
         """Add `rows`, unless `batch` was written before."""
         head = self._head()
@@ -163,17 +168,18 @@ class Table:
             self._commit(head, rows, head.parts_in(partitions), batch, notes)
 
     def retain(self, kept: DataFrame, identity: Sequence[str], notes: Mapping | None = None) -> None:
-        """Keep one stored row for each of `kept`, and rewrite only the partitions that hold others.
+        """Keep the rows of `read_tagged` that are in `kept`, and rewrite only the partitions that hold others.
 
-        `kept` needs just the partition column and the columns of `identity`, which tell stored rows apart.
+        `kept` needs just the partition column, the columns of `identity` and the tag, which tell stored rows apart.
+        Among copies it must choose by the tag, so that it has the same rows if part of it is computed again.
         """
         (partition,) = self.layout.partition_columns
-        names = [partition, *identity]
+        names = [partition, *identity, ROW_TAG]
         with cached(kept.select(names)) as wanted:
             signs = self.read().selectExpr(partition, "1 AS sign").union(wanted.selectExpr(partition, "-1"))
             affected = {number for number, surplus in signs.groupBy(partition).sum("sign").collect() if surplus}
             if affected:
-                rows = latest(join_null_safe(self.read(affected), wanted, names, "left_semi"), names, identity)
+                rows = join_null_safe(self.read_tagged(affected), wanted, names, "left_semi")
                 self.replace(rows, affected, notes=notes)
             elif notes:
                 self.annotate(notes)

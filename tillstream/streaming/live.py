@@ -26,7 +26,7 @@ from tillstream.scratch import cached
 from tillstream.storage.keyed import KeyedTable
 from tillstream.storage.layout import Layout, by_month
 from tillstream.storage.maintenance import expire
-from tillstream.storage.table import Batch, Table
+from tillstream.storage.table import ROW_TAG, Batch, Table
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.runner import for_each_batch
 from tillstream.streaming.serving import DEAD_LETTERS, SERVED_PAYMENTS, SERVED_REVENUE
@@ -82,8 +82,8 @@ class LiveStores:
         expire(self.revenue_topic, F.col("received_at") < now - retention, cutoff=now - retention)
         expire(self.dead_letters, F.col("ingested_at") <= now - lifetime, cutoff=now - lifetime)
         # Compaction only asks whether a value is null, so the values stay out of its shuffle.
-        headers = self.enriched_topic.read().withColumn("msg_value", F.expr("left(msg_value, 0)"))
-        self.enriched_topic.retain(compact_messages(headers), MESSAGE_ORDER)
+        headers = self.enriched_topic.read_tagged().withColumn("msg_value", F.expr("left(msg_value, 0)"))
+        self.enriched_topic.retain(compact_messages(headers.drop("received_at"), ROW_TAG), MESSAGE_ORDER)
         self.enriched_topic.purge()
         for table in (self.payments, self.revenue):
             table.consolidate()
