@@ -7,7 +7,7 @@ import pytest
 from tillstream.operators import timeline
 from tillstream.operators.enrich import enrich_customer, enrich_merchant
 from tillstream.operators.joins import join_aggregate
-from tillstream.plans import audits, processing, replicas, reports, risk
+from tillstream.plans import audits, processing, replicas, reports, risk, serving
 
 
 @pytest.fixture
@@ -36,6 +36,11 @@ def test_only_needed_fields_of_images_are_read(spark, sample_dir, plan):
     assert "payment_method" not in plan(processing.net_revenue_from_changes(spark, sample_dir))
 
 
+def test_the_followed_tables_are_compared_without_their_other_columns(spark, awkward_dir, plan):
+    text = plan(serving.backfill_then_follow_changes(spark, awkward_dir))
+    assert not re.search("customer_name|payment_method|merchant_category|window_end", text)
+
+
 def test_leaders_are_cut_before_the_shuffle(spark, sample_dir, plan):
     assert re.search(r"row_number\(\), 10, Partial", plan(reports.top_merchants_daily(spark, sample_dir)))
 

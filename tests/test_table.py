@@ -170,6 +170,25 @@ def test_compaction_never_changes_what_later_versions_add_up_to(spark, tmp_path,
     assert_same(table.current(), rule.resolve(versions))
 
 
+@pytest.mark.parametrize(
+    "rule", [LastWins(("id",), ("seq",)), HighestSinceDelete(("id",), ("seq",), rank="time")], ids=repr
+)
+def test_some_columns_of_the_current_rows_are_those_of_the_whole_rows(spark, tmp_path, rule):
+    rng = random.Random(9)
+    made = [
+        (rng.choice([None, rng.randint(0, 60)]), seq, rng.choice([None, 1, 40]), rng.random() < 0.2)
+        for seq in range(200)
+    ]
+    made += [(id_, None, 1, False) for id_ in range(70)]
+    versions = spark.createDataFrame(made * 2, "id BIGINT, seq BIGINT, day INT, is_deleted BOOLEAN")
+    versions = versions.selectExpr("*", "timestamp_seconds(day * 86400) AS time")
+    table = KeyedTable(spark, tmp_path, KeyedLayout(versions.schema.toDDL(), by_month("time"), rule=rule))
+    assert table.current(columns=["day"]).isEmpty()
+    table.upsert(versions)
+    for columns in (["day"], ["seq", "id"]):
+        assert_same(table.current(columns=columns), table.current().select(columns))
+
+
 def test_a_cluster_gets_no_machine_local_scratch_folder(spark, monkeypatch):
     assert scratch.shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.never.set")

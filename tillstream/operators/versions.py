@@ -19,7 +19,9 @@ def _struct(columns: Sequence[str]) -> str:
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes last by `order`. Tasks reduce their own rows before the shuffle."""
     others = [name for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(F.expr(f"max_by({_struct(others)}, {_struct(order)}) AS _winner"))
+    # An order that covers all columns is the row itself, and need not be sorted and shuffled beside it.
+    winner = f"max({_struct(order)})" if set(others) == set(order) else f"max_by({_struct(others)}, {_struct(order)})"
+    winners = rows.groupBy(*keys).agg(F.expr(f"{winner} AS _winner"))
     return winners.selectExpr(*(name if name in keys else f"_winner.{name}" for name in rows.columns))
 
 
@@ -38,8 +40,8 @@ class LastWins:
         """Each key's last version, be it a delete or not."""
         return latest(versions, self.keys, [*self.order, *tie_breakers])
 
-    def resolve(self, versions: DataFrame) -> DataFrame:
-        winners = self.deciding(versions)
+    def resolve(self, versions: DataFrame, *tie_breakers: str) -> DataFrame:
+        winners = self.deciding(versions, *tie_breakers)
         return winners.where(f"NOT {DELETED}").drop(DELETED) if DELETED in versions.columns else winners
 
     def fold(self, versions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -69,7 +71,8 @@ class HighestSinceDelete:
         deletes = versions.where(DELETED).groupBy(*self.keys).agg(F.expr(f"max({position}) AS _deleted_at"))
         survivors = join_null_safe(versions.where(f"NOT {DELETED}"), deletes, self.keys, "left")
         survivors = survivors.where(f"_deleted_at IS NULL OR {position} > _deleted_at").drop("_deleted_at", DELETED)
-        return latest(survivors, self.keys, [self.rank, *self.order, *tie_breakers])
+        merit = [self.rank, *self.order, *(name for name in tie_breakers if name != DELETED)]
+        return latest(survivors, self.keys, merit)
 
     def fold(self, versions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """Drop versions followed by a delete or by a better one.

@@ -153,13 +153,13 @@ def backfill_then_follow_changes(
     changes = committed_since(stream_table(spark, data_dir, "transaction_changes"), copied_at)
     wait_for(books.start(changes, workspace.progress("changes"), copy))
 
-    added_up = payments.current().groupBy(cut_to("transaction_time", MINUTE).alias("window_start"), "merchant_id")
-    added_up = added_up.agg(
+    served = payments.current(columns=["transaction_time", "merchant_id", "amount", "seq"])
+    added_up = served.groupBy(cut_to("transaction_time", MINUTE).alias("window_start"), "merchant_id").agg(
         F.count("*").alias("payment_count"),
         total("amount").alias("payment_amount"),
         F.count("seq").alias("streamed_count"),
     )
-    minutes = revenue.current().select(*WINDOW_KEY, "merchant_name", "transaction_count", "total_revenue")
+    minutes = revenue.current(columns=[*WINDOW_KEY, "merchant_name", "transaction_count", "total_revenue"])
     return join_null_safe(minutes, added_up, WINDOW_KEY, "full")
 
 

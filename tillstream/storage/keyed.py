@@ -4,7 +4,7 @@ An upsert only appends the new versions, so its cost follows the batch and not t
 the versions of each key, and compaction drops those that can no longer matter.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,12 +36,20 @@ class KeyedTable(Table):
         withdrawn = outdated.selectExpr(*rows.columns, f"true AS {DELETED}")
         self.upsert(withdrawn.union(rows.selectExpr("*", "false")), batch, notes)
 
-    def current(self, partitions: Partitions = None, matching: DataFrame | None = None) -> DataFrame:
+    def current(
+        self, partitions: Partitions = None, matching: DataFrame | None = None, columns: Sequence[str] = ()
+    ) -> DataFrame:
         """One row per key that is not deleted.
 
         `partitions` must hold the deciding versions of the wanted keys, and `matching` may have only key columns.
+        Name the `columns` if only some are needed: a later `select` doesn't keep the others out of scan and shuffle.
         """
-        return self._resolve(self.read(partitions, matching))
+        versions = self.read(partitions, matching)
+        if not columns:
+            return self._resolve(versions)
+        rule = self.layout.rule
+        others = [name for name in versions.columns if name in (*columns, DELETED) and name not in rule.columns]
+        return rule.resolve(versions.select(*rule.columns, *others), *others).select(*columns)
 
     def current_in(self, partitions: Collection[int]) -> DataFrame:
         """The `current` rows that lie in `partitions`, even though keys move between partitions or are deleted.
