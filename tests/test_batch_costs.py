@@ -3,21 +3,25 @@
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from unittest.mock import Mock
 
 import pytest
 
 from tests import awkward
 from tests.awkward import change, payment
 from tests.comparing import tuples
+from tillstream.operators.enrich import valid_transactions
 from tillstream.operators.versions import HighestSinceDelete, LastWins
 from tillstream.plans import processing, replicas
-from tillstream.sources.files import stream_table
+from tillstream.sources.files import file_lookup, read_dimensions, read_table, stream_table
 from tillstream.storage.keyed import KeyedTable
 from tillstream.storage.layout import KeyedLayout, by_month
 from tillstream.storage.table import ROW_TAG
 from tillstream.storage.workspace import Workspace
-from tillstream.streaming.enrichment import ENRICHED_CHANGES
+from tillstream.streaming.bookkeeping import LEDGER, Bookkeeper
+from tillstream.streaming.enrichment import ENRICHED_CHANGES, ENRICHED_UPSERTS
 from tillstream.streaming.live import LiveStores
+from tillstream.streaming.revenue import NAMED_TOTALS
 from tillstream.streaming.runner import wait_for
 
 
@@ -160,3 +164,22 @@ def test_topic_compaction_keeps_one_copy_of_a_message_that_was_stored_many_times
         stores.enriched_topic.append(messages.selectExpr("*", "0L msg_partition", "timestamp_micros(0) received_at"))
     stores.maintain(datetime(2024, 3, 1, tzinfo=UTC))
     assert tuples(stores.enriched_topic.read().select(*messages.columns)) == {(1, "a", "new"): 1, (3, "", ""): 1}
+
+
+def test_a_backfill_sums_its_minutes_without_the_source_even_after_a_crash(spark, tmp_path, monkeypatch):
+    counted = [payment("twice", "2024-01-05")] * 2 + [payment(None, "2024-01-05", merchant_id=None)]
+    ignored = [payment("undated", "2024-01-05", transaction_time=None), payment("free", "2024-01-05", "0.00")] * 500
+    tables = {"source_transactions": counted + ignored, "customers": [], "merchants": []}
+    data_dir, work = awkward.write_tables(tmp_path, tables), Workspace(spark, tmp_path / "work")
+    payments, totals = work.keyed_table("payments", ENRICHED_UPSERTS), work.keyed_table("totals", NAMED_TOTALS)
+    books = Bookkeeper(work.keyed_table("ledger", LEDGER), totals, file_lookup(spark, data_dir), payments.upsert)
+    copy = valid_transactions(read_table(spark, data_dir, "source_transactions"), "transaction_time")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="staged"):
+        patch.setattr(totals, "upsert", Mock(side_effect=RuntimeError("staged")))
+        books.backfill(copy, *read_dimensions(spark, data_dir))
+    with measured(spark) as records:
+        for _ in range(2):
+            books.backfill(copy, *read_dimensions(spark, data_dir))
+    minutes = totals.read().select("merchant_id", "transaction_count", "total_revenue")
+    assert tuples(minutes) == {(1, 2, 20): 1, (None, 1, 10): 1}
+    assert records["read"] == len(counted)

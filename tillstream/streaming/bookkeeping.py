@@ -47,14 +47,16 @@ class Bookkeeper:
 
     def backfill(self, payments: DataFrame, customers: DataFrame, merchants: DataFrame) -> None:
         """Book valid, dated `payments` as the state before any change. Only the first call has an effect."""
-        if self.ledger.has(INITIAL_LOAD):
+        if self.ledger.has(INITIAL_LOAD) and self.totals.has(INITIAL_LOAD):
             return
         payments = payments.withColumns({"seq": F.lit(None), "window_start": cut_to("transaction_time", MINUTE)})
         self.send_payments(enrich_payments(payments, customers, merchants, "seq"), INITIAL_LOAD)
-        totals = sum_windows(payments.selectExpr(*WINDOW_KEY, "amount AS total_revenue", "1L AS transaction_count"))
-        self._store_totals(describe_windows(totals, merchants), INITIAL_LOAD)
         booked = ("transaction_time AS committed_at", "struct(window_start, merchant_id, amount) AS after")
         self.ledger.upsert(payments.selectExpr("transaction_id", "seq", *booked), INITIAL_LOAD)
+        # Unlike the source, the ledger holds only what counts, and a minute's payments lie together in it.
+        shares = self.ledger.read().where("seq IS NULL").select("after.*")
+        totals = sum_windows(shares.selectExpr(*WINDOW_KEY, "amount AS total_revenue", "1L AS transaction_count"))
+        self._store_totals(describe_windows(totals, merchants), INITIAL_LOAD)
 
     def start(self, changes: DataFrame, progress: str, backfilled: DataFrame | None = None) -> StreamingQuery:
         """Follow `changes`. After a backfill, `backfilled` is a stream with all of its payments in the first batch."""
