@@ -37,7 +37,7 @@ def measured(spark):
             yield newest_first.next()
 
     context, records = spark.sparkContext._jsc.sc(), {"read": 0, "shuffled": 0}
-    last_before = next(stages()).stageId()
+    last_before = next((stage.stageId() for stage in stages()), -1)
     yield records
     for stage in stages():
         if stage.stageId() <= last_before:
@@ -183,3 +183,19 @@ def test_a_backfill_sums_its_minutes_without_the_source_even_after_a_crash(spark
     minutes = totals.read().select("merchant_id", "transaction_count", "total_revenue")
     assert tuples(minutes) == {(1, 2, 20): 1, (None, 1, 10): 1}
     assert records["read"] == len(counted)
+
+
+def test_the_chain_reads_the_merchants_once_for_each_of_its_topics(spark, tmp_path):
+    nameless = payment("nameless", "2024-01-05", merchant_id=None)
+    tables = {
+        "transaction_changes": [insert(1, "2024-01-05"), change(2, None, nameless)] * 2,
+        "merchants": [{"merchant_id": number, "category": "Food"} for number in (1, *range(5_000))],
+        "customers": [],
+    }
+    with measured(spark) as records:
+        served = processing.changes_to_serving_tables(spark, awkward.write_tables(tmp_path, tables))
+    assert tuples(served.select("merchant_category", "revenue", "window_revenue")) == {
+        ("Food", 10, 10): 1,
+        (None, 10, 10): 1,
+    }
+    assert records["read"] == pytest.approx(2 * 5_000, abs=200)

Don't join merchants for totals that are stored without them

Symptom: changes_to_serving_tables read and joined the merchants three times for each batch.
Evidence: the third join fed the publisher's own totals table, which stores no merchant details, so its result was thrown away.
Fix: store the plain totals unless the table has columns for those details.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 660 -> 622 s, shuffle 1.78 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 7.35 -> 3.96 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2008 -> 1878 s, shuffle 11.80 -> 10.47 GB, spill 0.00 -> 0.00 GB, read 50.17 -> 28.21 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 666 -> 783 s, shuffle 1.77 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 7.35 -> 3.96 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -10,7 +10,7 @@ from tillstream.functions.times import MINUTE, cut_to
 from tillstream.operators.enrich import enrich_payments
 from tillstream.operators.revenue import WINDOW_KEY, contribution, describe_windows, signed_moves, sum_windows
 from tillstream.operators.versions import DELETED, LastWins, latest
-from tillstream.schemas import MERCHANTS
+from tillstream.schemas import MERCHANTS, column_types
 from tillstream.scratch import cached
 from tillstream.sources.files import Lookup
 from tillstream.storage.keyed import KeyedTable
@@ -56,7 +56,7 @@ class Bookkeeper:
         # Unlike the source, the ledger holds only what counts, and a minute's payments lie together in it.
         shares = self.ledger.read().where("seq IS NULL").select("after.*")
         totals = sum_windows(shares.selectExpr(*WINDOW_KEY, "amount AS total_revenue", "1L AS transaction_count"))
-        self._store_totals(describe_windows(totals, merchants), INITIAL_LOAD)
+        self._store_totals(totals, merchants, INITIAL_LOAD)
 
     def start(self, changes: DataFrame, progress: str, backfilled: DataFrame | None = None) -> StreamingQuery:
         """Follow `changes`. After a backfill, `backfilled` is a stream with all of its payments in the first batch."""
@@ -87,10 +87,13 @@ class Bookkeeper:
         hours = self.totals.hours_spanning(moves, "window_start", "window_start")
         standing = self.totals.current(hours, matching=moves.select(*WINDOW_KEY)).select(*moves.columns)
         with cached(sum_windows(moves.union(standing))) as totals:
-            self._store_totals(describe_windows(totals, self.lookup(MERCHANTS, totals)), batch)
+            self._store_totals(totals, self.lookup(MERCHANTS, totals), batch)
 
-    def _store_totals(self, minutes: DataFrame, batch: Batch) -> None:
-        minutes = minutes.withColumn(DELETED, F.col("transaction_count") == 0)
+    def _store_totals(self, totals: DataFrame, merchants: DataFrame, batch: Batch) -> None:
+        totals = totals.withColumn(DELETED, F.col("transaction_count") == 0)
+        described = describe_windows(totals, merchants)
         if self.send_revenue:
-            self.send_revenue(minutes, batch)
-        self.totals.upsert(minutes, batch)
+            self.send_revenue(described, batch)
+        # Spark would join the merchants again even for a table that stores none of their details.
+        details = set(described.columns) - set(totals.columns)
+        self.totals.upsert(described if details & column_types(self.totals.layout.columns).keys() else totals, batch)
