@@ -1,13 +1,17 @@
 """Properties of physical plans that small tables can't reveal through timing."""
 
 import re
+from contextlib import contextmanager
 
 import pytest
 
+from tests.awkward import change, payment, write_tables
+from tests.comparing import records, tuples
 from tillstream.operators import timeline
 from tillstream.operators.enrich import enrich_customer, enrich_merchant
 from tillstream.operators.joins import join_aggregate
 from tillstream.plans import audits, processing, replicas, reports, risk, serving
+from tillstream.scratch import cached
 
 
 @pytest.fixture
@@ -41,6 +45,27 @@ def test_the_followed_tables_are_compared_without_their_other_columns(spark, awk
     assert not re.search("customer_name|payment_method|merchant_category|window_end", text)
 
 
+def test_the_chain_carries_only_what_its_next_steps_use(spark, tmp_path, plan, monkeypatch):
+    @contextmanager
+    def watched(rows):
+        with cached(rows):
+            held.extend(records(rows))
+            yield rows
+
+    held = []
+    for module in ("runner", "serving"):
+        monkeypatch.setattr(f"tillstream.streaming.{module}.cached", watched)
+    paid, refunded, undated = (payment(name, "2024-01-05", merchant_id=None) for name in ("", "refunded", "undated"))
+    images = [paid, refunded, undated, {**refunded, "status": None}, {**undated, "transaction_time": None}]
+    changes = [change(seq, None, image) for seq, image in enumerate(images)] * 2
+    data_dir = write_tables(tmp_path, {"transaction_changes": changes, "customers": [], "merchants": []})
+    served = processing.changes_to_serving_tables(spark, data_dir)
+    assert tuples(served.select("transaction_count", "revenue", "window_revenue")) == {(1, 10, 10): 1}
+    assert {row["after"]["status"] for row in held if row.get("after")} == {"SUCCESS"}
+    assert {row["msg_value"] for row in held if "fault" in row} == {None}
+    assert not re.search("customer_name|payment_method|merchant_name|window_end", plan(served))
+
+
 def test_leaders_are_cut_before_the_shuffle(spark, sample_dir, plan):
     assert re.search(r"row_number\(\), 10, Partial", plan(reports.top_merchants_daily(spark, sample_dir)))
 

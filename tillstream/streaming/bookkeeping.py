Carry only the data that the chain's next steps use

Symptom: changes_to_serving_tables cached, read again and shuffled data that nothing used afterwards.
Evidence: its stages read 645 MB, mostly from cached batches that held invalid images and the raw text of parsed messages; its report shuffled all columns of both tables.
Fix: drop those images, texts and columns before they are cached or shuffled.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 660 -> 622 s, shuffle 1.78 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 7.35 -> 3.96 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2008 -> 1878 s, shuffle 11.80 -> 10.47 GB, spill 0.00 -> 0.00 GB, read 50.17 -> 28.21 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 666 -> 783 s, shuffle 1.77 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 7.35 -> 3.96 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.functions.payments import is_valid
 from tillstream.functions.times import MINUTE, cut_to
 from tillstream.operators.enrich import enrich_payments
 from tillstream.operators.revenue import WINDOW_KEY, contribution, describe_windows, signed_moves, sum_windows
@@ -62,7 +63,9 @@ class Bookkeeper:
         """Follow `changes`. After a backfill, `backfilled` is a stream with all of its payments in the first batch."""
         if backfilled is not None:
             backfilled = backfilled.selectExpr("transaction_id", "transaction_time AS committed_at")
-        narrowed = changes.select("transaction_id", "seq", "committed_at", "after")
+        # An image that isn't valid is booked like a delete, so it need not be cached and shuffled with the batch.
+        image = F.when(is_valid("after"), F.col("after").dropFields("transaction_id"))
+        narrowed = changes.select("transaction_id", "seq", "committed_at", image.alias("after"))
         return for_each_with_lifespans(narrowed, self._book, progress, backfilled)
 
     def _book(self, changes: DataFrame, lifespans: DataFrame, batch: Batch) -> None:
@@ -90,10 +93,10 @@ class Bookkeeper:
             self._store_totals(totals, self.lookup(MERCHANTS, totals), batch)
 
     def _store_totals(self, totals: DataFrame, merchants: DataFrame, batch: Batch) -> None:
-        totals = totals.withColumn(DELETED, F.col("transaction_count") == 0)
-        described = describe_windows(totals, merchants)
+        described, is_emptied = describe_windows(totals, merchants), F.col("transaction_count") == 0
         if self.send_revenue:
-            self.send_revenue(described, batch)
+            self.send_revenue(described.withColumn(DELETED, is_emptied), batch)
         # Spark would join the merchants again even for a table that stores none of their details.
         details = set(described.columns) - set(totals.columns)
-        self.totals.upsert(described if details & column_types(self.totals.layout.columns).keys() else totals, batch)
+        stored = described if details & column_types(self.totals.layout.columns).keys() else totals
+        self.totals.upsert(stored.withColumn(DELETED, is_emptied), batch)

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.dead_letters import dead_letters, merge_dead_letters
-from tillstream.operators.messages import LATEST_PAYMENT, LATEST_WINDOW, Feed, decode_messages, values_only, well_formed
+from tillstream.operators.messages import (
+    LATEST_PAYMENT,
+    LATEST_WINDOW,
+    Feed,
+    decode_messages,
+    values_only,
+    well_formed,
+    without_parsed_text,
+)
 from tillstream.operators.revenue import WINDOW_KEY
 from tillstream.schemas import ENRICHED_PAYMENT, REVENUE_MINUTE
 from tillstream.scratch import cached
@@ -51,7 +59,7 @@ def start_serving(
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         readable = replace(feed, value=feed.value.for_reading(registry(), rows)) if registry else feed
-        with cached(decode_messages(rows, readable)) as decoded:
+        with cached(without_parsed_text(decode_messages(rows, readable))) as decoded:
             letters.append(dead_letters(decoded, feed), batch)
             table.upsert(well_formed(decoded) if table.layout.has_deletes else values_only(decoded), batch)
 
